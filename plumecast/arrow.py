@@ -31,13 +31,22 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> Sequence:
 
 
 def from_numpy(rows: Sequence, kind: pa.DataType) -> pa.Array:
-    """The inverse of `to_numpy`."""
-    if not pa.types.is_list(kind) or not len(rows):
+    """An Arrow column from scalars, or from arrays with an axis for each level of the list type."""
+    levels = []
+    while pa.types.is_list(kind):
+        levels.append(kind)
+        kind = kind.value_type
+    if not levels:
         return pa.array(rows, kind, from_pandas=True)
-    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    nested = pa.types.is_list(kind.value_type)
-    items = [item for row in rows for item in row] if nested else np.concatenate(rows)
-    return pa.ListArray.from_arrays(offsets, from_numpy(items, kind.value_type), type=kind)
+
+    shapes = np.zeros((len(rows), len(levels)), dtype=np.int64)
+    for shape, row in zip(shapes, rows):
+        shape[: np.ndim(row)] = np.shape(row)
+    column = pa.array(np.concatenate(rows, axis=None) if len(rows) else [], kind, from_pandas=True)
+    for axis, level in reversed(list(enumerate(levels))):
+        lengths = shapes[:, axis].repeat(shapes[:, :axis].prod(axis=1))
+        column = pa.ListArray.from_arrays(pa.array(np.pad(lengths.cumsum(), (1, 0)), pa.int32()), column, type=level)
+    return column
 
 
 def map_batches(

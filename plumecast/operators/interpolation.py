@@ -1,7 +1,8 @@
 """Filling the gaps between a series' knots. Nothing is ever filled before the first or after the last.
 
-A method is a *curve*: an expression for the value at a step that lies between knot `i` and the next.
-It is evaluated on the series' own row and only in gaps, so filling needs no shuffle and no sort.
+A *gap* follows knot `i`, which lies at `step` and has `value`; the next knot is `width` steps on, along
+the slope `secant`. A method is a *curve*: an expression for the value `run` steps into a gap. It is
+evaluated on the series' own row and only in gaps, so filling needs no shuffle and no sort.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plumecast.arrow import map_rows
 from plumecast.execution import evaluate_once
-from plumecast.functions.arrays import array_sum, let
+from plumecast.functions.arrays import array_sum, let, nulls
 from plumecast.functions.numbers import NOISE
 from plumecast.operators.splines import natural_slopes, smoothing_spline
 from plumecast.settings import FILL_METHODS
@@ -37,16 +38,17 @@ def interpolate(series: DataFrame, method: str = "linear", order: int = 3, into:
 
 def with_values(series: DataFrame) -> DataFrame:
     """Add the array `value`: like a filled series, but with its gaps left null."""
-    return series.withColumn("value", _along(lambda i, step: F.lit(None).cast("double")))
+    runs = F.transform("knots", lambda knot, i: F.array_prepend(nulls(F.coalesce(_width(i), F.lit(1)) - 1), knot["value"]))
+    return series.withColumn("value", F.flatten(runs))
 
 
 def _prepare(series: DataFrame, name: str, order: int) -> tuple[DataFrame, Curve]:
     """The named curve, and the series with the helper columns that it reads."""
     match name:
         case "linear":
-            return series, _line
+            return series, lambda gap, run: gap["value"] + gap["secant"] * run
         case "previous":
-            return series, lambda i, step: _value(i)
+            return series, lambda gap, run: gap["value"]
         case "nearest":
             return series, _nearest
         case "quadratic":
@@ -62,14 +64,16 @@ def _prepare(series: DataFrame, name: str, order: int) -> tuple[DataFrame, Curve
         case "natural_spline":
             return _solve(series, "slopes", natural_slopes), _hermite
     smoothed = _solve(series, "smoothed", partial(smoothing_spline, degree=order))
-    return smoothed, lambda i, step: F.col("smoothed")[step - F.col("first_step")]
+    return smoothed, lambda gap, run: F.col("smoothed")[gap["step"] + run - F.col("first_step")]
 
 
 def _along(curve: Curve) -> Column:
     def up_to_next(knot: Column, i: Column) -> Column:
-        start, end = knot["step"] + 1, _step(i + 1) - 1
-        gap = F.transform(F.sequence(start, end), lambda step: curve(i, step))
-        return F.when(start <= end, F.array_prepend(gap, knot["value"])).otherwise(F.array(knot["value"]))
+        width, value = _width(i), knot["value"]
+        facts = {"i": i, "step": knot["step"], "value": value, "width": width, "secant": _secant(i)}
+        described = F.struct(*(fact.alias(name) for name, fact in facts.items()))
+        filling = let(described, lambda gap: F.transform(F.sequence(F.lit(1), width - 1), lambda run: curve(gap, run)))
+        return F.when(width > 1, F.array_prepend(filling, value)).otherwise(F.array(value))
 
     return F.flatten(F.transform("knots", up_to_next))
 
@@ -100,12 +104,8 @@ def _secant(i: Column) -> Column:
     return (_value(i + 1) - _value(i)) / _width(i)
 
 
-def _line(i: Column, step: Column) -> Column:
-    return _value(i) + _secant(i) * (step - _step(i))
-
-
-def _nearest(i: Column, step: Column) -> Column:
-    return F.when(step - _step(i) <= _step(i + 1) - step, _value(i)).otherwise(_value(i + 1))
+def _nearest(gap: Column, run: Column) -> Column:
+    return F.when(2 * run <= gap["width"], gap["value"]).otherwise(_value(gap["i"] + 1))
 
 
 def _lagrange(points: Column, step: Column, offset: Column) -> Column:
@@ -120,26 +120,25 @@ def _lagrange(points: Column, step: Column, offset: Column) -> Column:
     return offset + array_sum(points, term)
 
 
-def _local_polynomial(degree: int, i: Column, step: Column) -> Column:
-    around = F.slice("knots", F.greatest(i - degree, F.lit(0)) + 1, 2 * degree + 2)
+def _local_polynomial(degree: int, gap: Column, run: Column) -> Column:
+    step = gap["step"] + run
     by_distance = F.transform(
-        around,
+        F.slice("knots", F.greatest(gap["i"] - degree, F.lit(0)) + 1, 2 * degree + 2),
         lambda knot: F.struct(F.abs(knot["step"] - step), knot["step"].alias("step"), knot["value"].alias("value")),
     )
     nearest = F.slice(F.sort_array(by_distance), 1, degree + 1)
-    return let(nearest, lambda points: _lagrange(points, step, _value(i)))
+    return let(nearest, lambda points: _lagrange(points, step, gap["value"]))
 
 
-def _global_polynomial(i: Column, step: Column) -> Column:
-    return F.when(F.size("knots") <= MAX_GLOBAL_KNOTS, _lagrange(F.col("knots"), step, _value(i)))
+def _global_polynomial(gap: Column, run: Column) -> Column:
+    return F.when(F.size("knots") <= MAX_GLOBAL_KNOTS, _lagrange(F.col("knots"), gap["step"] + run, gap["value"]))
 
 
-def _hermite(i: Column, step: Column) -> Column:
+def _hermite(gap: Column, run: Column) -> Column:
     """The cubic with the two knots' values and `slopes`: their straight line plus a bend."""
-    run, secant = step - _step(i), _secant(i)
-    share = run / _width(i)
-    bend = (1 - share) * (F.col("slopes")[i] - secant) - share * (F.col("slopes")[i + 1] - secant)
-    return _value(i) + run * (secant + (1 - share) * bend)
+    share, secant, slopes = run / gap["width"], gap["secant"], F.col("slopes")
+    bend = (1 - share) * (slopes[gap["i"]] - secant) - share * (slopes[gap["i"] + 1] - secant)
+    return gap["value"] + run * (secant + (1 - share) * bend)
 
 
 def _local_slopes(rule: Callable[[Column], Column]) -> Column:

@@ -1,106 +1,107 @@
 """Resampling: from any number of readings to one mean per station, target and period."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, label_of, step_of
 from plumecast.execution import distribute, materialize
 from plumecast.functions.arrays import literal_array
 from plumecast.functions.numbers import stable_sum
-from plumecast.operators.series import to_knots
+from plumecast.operators.series import SERIES, with_knots
 from plumecast.settings import TARGETS
 
 
-@dataclass(frozen=True)
-class Panel:
-    """Resampled measurements.
+def period_means(observations: DataFrame, frequency: str = "D", targets: Mapping[str, str] = TARGETS) -> DataFrame:
+    """One row per station and `step` with readings: `mean_i` and `n_i` for the target at each place i.
 
-    `periods` has one row per `station` and `step` with readings. Its arrays `totals` and `counts` hold
-    the sum and number of each target's measurements.
+    This is the only step that sees raw readings. Each task sums its own rows first and the shuffle key
+    includes the period, so a station that sends a third of all readings weighs no more than any other.
     """
+    return observations.groupBy("station", step_of(F.col("ts"), frequency).alias("step")).agg(
+        *((stable_sum(F.col(name)) / F.count(name)).alias(f"mean_{i}") for i, name in enumerate(targets.values())),
+        *(F.count(name).alias(f"n_{i}") for i, name in enumerate(targets.values())),
+    )
+
 
-    periods: DataFrame
+def by_target(periods: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Period means as cells: station, target, step, `value` and `n`."""
+    cells = [F.struct(F.lit(name), F.expr(f"mean_{i} AS value"), F.expr(f"n_{i} AS n")) for i, name in enumerate(targets)]
+    rows = periods.select("station", "step", F.inline(F.array(*cells)).alias("target", "value", "n"))
+    return rows.select(*SERIES, "step", "value", "n")
+
+
+@dataclass(frozen=True)
+class Panel:
+    """Resampled measurements. `stations` has a row per station, with the columns of `period_means` as sorted arrays."""
+
+    stations: DataFrame
     targets: tuple[str, ...]
     frequency: str
 
+    @classmethod
+    def of(cls, periods: DataFrame, targets: Sequence[str], frequency: str) -> "Panel":
+        columns = periods.drop("station").columns
+        timeline = F.sort_array(F.collect_list(F.struct(*columns))).alias("timeline")
+        stations = distribute(periods, "station").groupBy("station").agg(timeline)
+        return cls(stations.selectExpr("station", *(f"timeline.{name}" for name in columns)), tuple(targets), frequency)
+
     def materialized(self) -> tuple["Panel", Calendar]:
         """The panel computed once, and the calendar it spans; the readings are not scanned again."""
-        periods = materialize(self.periods)
-        first, last = periods.selectExpr("coalesce(min(step), 0)", "coalesce(max(step), -1)").first()
-        return replace(self, periods=periods), Calendar(first, last)
+        panel = replace(self, stations=materialize(self.stations))
+        return panel, panel.calendar(self.frequency)
 
-    def between(self, first: int, last: int) -> "Panel":
-        return replace(self, periods=self.periods.where(F.col("step").between(first, last)))
+    def calendar(self, frequency: str) -> Calendar:
+        """The periods of a frequency from the network's first reading to its last."""
+        ends = F.expr("min(step[0])"), F.expr("max(element_at(step, -1))")
+        first, last = self.stations.select(*(step_of(label_of(end, self.frequency), frequency) for end in ends)).first()
+        return Calendar(0, -1) if first is None else Calendar(first, last)
 
     def coarsened(self, frequency: str) -> "Panel":
         """The same measurements at a lower frequency. Each still counts once: these are no means of means."""
         places = range(len(self.targets))
-        step = step_of(label_of(F.col("step"), self.frequency), frequency)
-        periods = self.periods.groupBy("station", step.alias("step")).agg(
-            F.array(*(stable_sum(F.col("totals")[place]) for place in places)).alias("totals"),
-            F.array(*(F.sum(F.col("counts")[place]) for place in places)).alias("counts"),
-        )
-        return Panel(periods, self.targets, frequency)
+        step = step_of(label_of(F.col("step"), self.frequency), frequency).alias("step")
+        means = [(stable_sum(F.expr(f"mean_{i} * n_{i}")) / F.sum(f"n_{i}")).alias(f"mean_{i}") for i in places]
+        counts = [F.sum(f"n_{i}").alias(f"n_{i}") for i in places]
+        return Panel.of(self._periods().groupBy("station", step).agg(*means, *counts), self.targets, frequency)
 
-    def rows(self, calendar: Calendar | None = None) -> DataFrame:
-        """station, step and the array `means`; with a calendar, also for the steps without readings."""
-        means = ", ".join(f"try_divide(totals[{place}], counts[{place}])" for place in range(len(self.targets)))
-        return self._by_station(calendar).selectExpr("station", "step", f"array({means}) AS means")
+    def series(self) -> DataFrame:
+        """The series table with `knots`: the (step, value) structs of the periods that have a value, in order."""
+        knots = F.expr("filter(arrays_zip(step, value), knot -> knot.value IS NOT NULL)")
+        return with_knots(by_target(self.stations, self.targets), knots).drop("step", "value", "n")
 
     def cells(self, calendar: Calendar | None = None) -> DataFrame:
         """station, target, step, the mean `value` and the count `n`; with a calendar, for all of its steps."""
-        targets = F.posexplode(literal_array(self.targets)).alias("place", "target")
-        return (
-            self._by_station(calendar)
-            .select("*", targets)
-            .selectExpr(
-                "station",
-                "target",
-                "step",
-                "try_divide(totals[place], counts[place]) AS value",
-                "coalesce(counts[place], 0L) AS n",
-            )
-        )
+        return by_target(self._periods(calendar), self.targets)
 
-    def series(self) -> DataFrame:
-        """The series table of knots."""
-        return to_knots(self.cells())
+    def rows(self, calendar: Calendar | None = None) -> DataFrame:
+        """station, step and the array `means` by target; with a calendar, for all of its steps."""
+        means = ", ".join(f"mean_{i}" for i in range(len(self.targets)))
+        return self._periods(calendar).selectExpr("station", "step", f"array({means}) AS means")
 
-    def _by_station(self, calendar: Calendar | None) -> DataFrame:
+    def _periods(self, calendar: Calendar | None = None) -> DataFrame:
         # Every later window or grouping by station or by series reuses this partitioning.
-        periods = distribute(self.periods, "station")
+        stations, places = distribute(self.stations, "station"), range(len(self.targets))
+        arrays = stations.drop("station").columns
         if calendar is None:
-            return periods
+            return stations.select("station", F.inline(F.arrays_zip(*arrays)))
         # Each period brings the empty steps up to the next one, so no grid is built and joined.
-        timeline = Window.partitionBy("station").orderBy("step")
-        start = F.when(F.row_number().over(timeline) == 1, calendar.first).otherwise(F.col("step"))
-        end = F.lead("step", 1, calendar.last + 1).over(timeline) - 1
-        return (
-            periods.withColumns({"start": start, "end": end})
-            .withColumn("grid_step", F.explode(F.sequence("start", "end")))
-            .selectExpr(
-                "station",
-                "grid_step AS step",
-                "IF(grid_step = step, totals, NULL) AS totals",
-                "IF(grid_step = step, counts, NULL) AS counts",
-            )
+        following = F.expr(f"array_append(slice(step, 2, size(step)), {calendar.last + 1}) AS following")
+        periods = stations.select("station", F.expr("step[0] AS first"), F.inline(F.arrays_zip(*arrays, following)))
+        steps = F.expr(f"explode(sequence(IF(step = first, {calendar.first}, step), following - 1))")
+        return periods.withColumn("grid_step", steps).selectExpr(
+            "station",
+            "grid_step AS step",
+            *(f"IF(grid_step = step, mean_{i}, NULL) AS mean_{i}" for i in places),
+            *(f"IF(grid_step = step, n_{i}, 0) AS n_{i}" for i in places),
         )
 
 
 def resample(observations: DataFrame, frequency: str = "D", targets: Mapping[str, str] = TARGETS) -> Panel:
-    """Sum up observations by station and period.
-
-    This is the only step that sees raw readings. Each task sums its own rows first and the shuffle key
-    includes the period, so a station that sends a third of all readings weighs no more than any other.
-    """
-    periods = observations.groupBy("station", step_of(F.col("ts"), frequency).alias("step")).agg(
-        F.array(*(stable_sum(F.col(name)) for name in targets.values())).alias("totals"),
-        F.array(*(F.count(name) for name in targets.values())).alias("counts"),
-    )
-    return Panel(periods, tuple(targets), frequency)
+    """The mean of each target's measurements per station and hour, day, week or month."""
+    return Panel.of(period_means(observations, frequency, targets), list(targets), frequency)
 
 
 def target_columns(array: str, targets: Mapping[str, str] = TARGETS) -> list[Column]:

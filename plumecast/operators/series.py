@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar
+from plumecast.execution import evaluate_once
 from plumecast.functions.arrays import literal_array, nulls
 
 SERIES = ("station", "target")
@@ -30,15 +31,9 @@ def target_place(targets: Sequence[str]) -> Column:
     return (F.array_position(literal_array(targets), F.col("target")) - 1).cast("int")
 
 
-def to_knots(cells: DataFrame) -> DataFrame:
-    """A series table with `knots`: the (step, value) structs of the cells that have a value, in order."""
-    knot = F.when(F.col("value").isNotNull(), F.struct("step", "value"))
-    return with_span(cells.groupBy(*SERIES).agg(F.sort_array(F.collect_list(knot)).alias("knots")))
-
-
-def with_span(series: DataFrame) -> DataFrame:
-    """Set `first_step` and `last_step` to those of the outer knots; null for a series without any."""
-    return series.withColumns(
+def with_knots(series: DataFrame, knots: Column) -> DataFrame:
+    """Set `knots`, and `first_step` and `last_step` to those of the outer ones; null for a series without any."""
+    return evaluate_once(series, "knots", knots).withColumns(
         {"first_step": F.expr("get(knots, 0).step"), "last_step": F.expr("try_element_at(knots, -1).step")}
     )
 
@@ -55,7 +50,7 @@ def pack(cells: DataFrame, *columns: str) -> DataFrame:
 
 
 def unpack(series: DataFrame, *columns: str, keep: Sequence[str] = SERIES) -> DataFrame:
-    """The cells of the given arrays; shorter ones are continued with nulls."""
+    """The cells of the given arrays; shorter ones are continued with nulls, and none may be null itself."""
     cells = series.select(*keep, "first_step", F.posexplode(F.arrays_zip(*columns)).alias("offset", "cell"))
     return cells.selectExpr(*keep, "first_step + offset AS step", "cell.*")
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.calendars import Folds, day_step, label_of, labelled_step
-from plumecast.operators.panel import resample, target_columns
+from plumecast.calendars import Calendar, Folds, day_step, label_of, labelled_step
+from plumecast.operators.panel import period_means, resample, target_columns
 from plumecast.operators.profiles import catalog
 from plumecast.operators.selection import select_by_name
 from plumecast.operators.series import SERIES
 from plumecast.plans.inputs import daily_grid, daily_panel
+from plumecast.settings import TARGETS
 from plumecast.sinks.sheets import read_sheets, write_sheets
 from plumecast.sources.readings import read_observations
 from plumecast.storage import output_folder, publishing
@@ -30,8 +31,7 @@ def weekly_monthly_series_grids(spark: SparkSession, data_dir: str) -> DataFrame
     daily, _ = daily_panel(spark, data_dir).materialized()
 
     def grid(frequency: str) -> DataFrame:
-        panel, calendar = daily.coarsened(frequency).materialized()
-        cells = panel.cells(calendar)
+        cells = daily.coarsened(frequency).cells(daily.calendar(frequency))
         return cells.select(F.lit(frequency).alias("freq"), *SERIES, labelled_step(frequency), "value", "n")
 
     return grid("W").unionByName(grid("M"))
@@ -54,9 +54,9 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_windows(spark: SparkSession, data_dir: str, folds: Folds = Folds(), context_length: int = 90) -> DataFrame:
     """The data set's size and calendar, its training cut, and per test fold its end and the admissible origins."""
-    panel = daily_panel(spark, data_dir)
+    periods = period_means(read_observations(spark, data_dir))
     first, last = F.col("first"), F.col("last")
-    extent = panel.periods.selectExpr("count(DISTINCT station) AS n_stations", "min(step) AS first", "max(step) AS last")
+    extent = periods.selectExpr("count(DISTINCT station) AS n_stations", "min(step) AS first", "max(step) AS last")
     days = {
         "first_day": first,
         "last_day": last,
@@ -70,7 +70,7 @@ def dataset_windows(spark: SparkSession, data_dir: str, folds: Folds = Folds(),
     return by_fold.select(
         "fold",
         "n_stations",
-        (F.col("n_stations") * len(panel.targets)).alias("n_series"),
+        (F.col("n_stations") * len(TARGETS)).alias("n_series"),
         (last - first + 1).cast("bigint").alias("n_days"),
         *(label_of(step).alias(name) for name, step in days.items()),
     )
@@ -85,7 +85,7 @@ def select_series_by_name(
     end: str = "2019-11-17",
 ) -> DataFrame:
     """The daily values from `start` to `end` of the series whose names match `keep` and not `drop`."""
-    cells = daily_panel(spark, data_dir).between(day_step(start), day_step(end)).cells().where("value IS NOT NULL")
+    cells = daily_panel(spark, data_dir, Calendar(day_step(start), day_step(end))).cells().where("value IS NOT NULL")
     return select_by_name(cells, keep, drop).select(*SERIES, labelled_step(), "series_name", "value")
 
 

@@ -1,14 +1,28 @@
 """The starting points that many jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumecast.calendars import Calendar
+from plumecast.calendars import Calendar, Folds, step_of
+from plumecast.execution import distribute, materialize
+from plumecast.forecasting.evaluation import Channels
+from plumecast.forecasting.model import INPUTS
 from plumecast.operators.panel import Panel, resample
+from plumecast.operators.records import LINE, cut_tracks, on_strict_calendar, problem_rows, to_tracks, with_problems
+from plumecast.operators.series import SERIES
+from plumecast.sources.channels import parse_records
+from plumecast.sources.feature_files import STORED_SERIES, stored_series
 from plumecast.sources.readings import read_observations
+from plumecast.sources.tables import read_table
+from plumecast.storage import Folder
 
 
-def daily_panel(spark: SparkSession, data_dir: str) -> Panel:
-    return resample(read_observations(spark, data_dir))
+def daily_panel(spark: SparkSession, data_dir: str, within: Calendar | None = None) -> Panel:
+    """The daily means of all readings, or of those measured `within` some days."""
+    observations = read_observations(spark, data_dir)
+    if within:
+        observations = observations.where(step_of(F.col("ts")).between(within.first, within.last))
+    return resample(observations)
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +39,27 @@ def daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cell for every series and every day from the network's first to its last reading."""
     panel, calendar = daily_panel(spark, data_dir).materialized()
     return panel.cells(calendar)
+
+
+def stored_tracks(spark: SparkSession, data_dir: str, folds: Folds) -> DataFrame:
+    """The track of every series in the files of earlier feature runs, with its center and scale."""
+    series = on_strict_calendar(stored_series(read_table(spark, data_dir, "feature_files")))
+    return to_tracks(series, [*STORED_SERIES, *SERIES, "center", "scale"], folds.horizon)
+
+
+def stored_forecast_inputs(spark: SparkSession, data_dir: str, folds: Folds) -> DataFrame:
+    """Every stored series up to the first admissible forecast day, with covariates over the horizon."""
+    origin = folds.first_forecast_origin(F.col("last_observed"))
+    return cut_tracks(stored_tracks(spark, data_dir, folds), origin, ahead=folds.horizon)
+
+
+def channel_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_records(read_table(spark, data_dir, "channel_lines"))
+
+
+def consistent_channels(spark: SparkSession, data_dir: str, output: Folder) -> Channels:
+    """The lines that are fit for training; the others are listed in the table `inconsistent_lines` of `output`."""
+    checked = materialize(distribute(with_problems(channel_records(spark, data_dir), keep=INPUTS), *LINE))
+    output.write_table("inconsistent_lines", problem_rows(checked))
+    sound = checked.where("size(problems) = 0")
+    return Channels(sound.where("channel = 'train'"), sound.where("channel = 'test'"), ("dataset_id", "line_no"))

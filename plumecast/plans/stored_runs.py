@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from plumecast.calendars import Folds, label_of, labelled_step
 from plumecast.execution import materialize
-from plumecast.operators.records import RECORD, cut_tracks, fold_cuts, on_strict_calendar, to_tracks, training_cut
+from plumecast.operators.records import RECORD, fold_cuts, training_cut
 from plumecast.operators.series import SERIES
 from plumecast.operators.stored_views import recent_features
+from plumecast.plans.inputs import stored_forecast_inputs, stored_tracks
 from plumecast.settings import ForecastSettings
 from plumecast.sinks.records import write_records, write_requests
 from plumecast.sources.feature_files import STORED_SERIES, run_steps, series_metadata, sheet_columns, stored_series
@@ -15,17 +16,6 @@ from plumecast.sources.tables import read_table
 from plumecast.storage import output_folder, publishing
 
 
-def _tracks(spark: SparkSession, data_dir: str, folds: Folds) -> DataFrame:
-    series = on_strict_calendar(stored_series(read_table(spark, data_dir, "feature_files")))
-    return to_tracks(series, [*STORED_SERIES, *SERIES, "center", "scale"], folds.horizon)
-
-
-def stored_forecast_inputs(spark: SparkSession, data_dir: str, folds: Folds) -> DataFrame:
-    """Every stored series up to the first admissible forecast day, with covariates over the horizon."""
-    origin = folds.first_forecast_origin(F.col("last_observed"))
-    return cut_tracks(_tracks(spark, data_dir, folds), origin, ahead=folds.horizon)
-
-
 def load_feature_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored wide sheets, whose columns differ from run to run, as one long table."""
     cells = sheet_columns(read_table(spark, data_dir, "feature_files")).select("*", F.inline("cells"))
@@ -48,7 +38,7 @@ def training_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: Folds = Folds()
 ) -> DataFrame:
     """One record per stored series, cut before the test folds; the complete ones are published as JSON lines."""
-    records = training_cut(_tracks(spark, data_dir, folds), folds)
+    records = training_cut(stored_tracks(spark, data_dir, folds), folds)
     records = materialize(records.select(*STORED_SERIES, *SERIES, *RECORD, "complete"))
     with publishing(output_folder(spark, output_dir, "training-records")) as output:
         write_records(records, output, [*STORED_SERIES, *SERIES])
@@ -60,7 +50,8 @@ def rolling_test_records(
 ) -> DataFrame:
     """One ever longer record per stored series and test fold; the complete ones are published as JSON lines."""
     keys, end_day = [*STORED_SERIES, "fold", *SERIES], label_of(F.col("end_step")).alias("end_day")
-    records = materialize(fold_cuts(_tracks(spark, data_dir, folds), folds).select(*keys, end_day, *RECORD, "complete"))
+    records = fold_cuts(stored_tracks(spark, data_dir, folds), folds)
+    records = materialize(records.select(*keys, end_day, *RECORD, "complete"))
     with publishing(output_folder(spark, output_dir, "test-records")) as output:
         write_records(records, output, keys)
     return records

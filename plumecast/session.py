@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has hundreds of stages; with the default of 100 their generated code is compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -136,7 +136,7 @@ class ClusterSettings(Settings):
 
     clusters: int = _within(5, 1, 100)
     iterations: int = _within(10, 1, 100)
-    centroid_length: int = _within(128, 1, 10_000)
+    centroid_length: int = _within(256, 1, 10_000)
 
 
 @dataclass(frozen=True)

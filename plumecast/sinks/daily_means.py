@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.calendars import labelled_step
-from plumecast.functions.arrays import literal_array
-from plumecast.operators.panel import resample
+from plumecast.operators.panel import by_target, period_means
+from plumecast.settings import TARGETS
 from plumecast.sources.uploads import good_lines, parse_uploads
 from plumecast.storage import Folder, UpsertTable, new_version
 
@@ -23,9 +23,8 @@ def daily_means_table(folder: Folder) -> UpsertTable:
 
 def daily_sums(observations: DataFrame) -> DataFrame:
     """What observations add to the table."""
-    panel = resample(observations)
-    sums = panel.periods.select("*", labelled_step(), F.posexplode(literal_array(panel.targets)).alias("i", "target"))
-    return sums.selectExpr("station", "target", "day", "totals[i] AS total", "counts[i] AS n").where("n > 0")
+    cells = by_target(period_means(observations), list(TARGETS)).where("n > 0")
+    return cells.select("station", "target", labelled_step(), F.expr("value * n AS total"), "n")
 
 
 def read_daily_means(folder: Folder) -> DataFrame:

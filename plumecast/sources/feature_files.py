@@ -17,10 +17,12 @@ STORED_SERIES = ("run_id", "position")
 SHEETS = {"target": "scaled", "covariate": "covariate_scaled", "od_label": "od_label", "joint_label": "joint_label"}
 COVARIATE_SUFFIX = "_dynamicFeat"
 
-# The kinds of JSON file, each with its lists and their types.
+# The lists in the JSON files, each with the kind of file that holds it and the type of its entries.
 _LISTS = {
-    "categories": {"primary_cat": "int", "secondary_cat": "int"},
-    "scaler": {"center": "double", "scale": "double"},
+    "primary_cat": ("categories", "int"),
+    "secondary_cat": ("categories", "int"),
+    "center": ("scaler", "double"),
+    "scale": ("scaler", "double"),
 }
 
 
@@ -83,21 +85,21 @@ def stored_series(files: DataFrame) -> DataFrame:
 
 def _metadata_parts(files: DataFrame) -> list[DataFrame]:
     headers = files.where("kind = 'target'").select("run_id", F.posexplode(_names()).alias("position", "name"))
-    lists = [(kind, name, sql_type) for kind, types in _LISTS.items() for name, sql_type in types.items()]
-    document = lenient_json_object(F.col("content"), ", ".join(f"{name} array<double>" for _, name, _ in lists))
+    names = headers.select(*STORED_SERIES, *split_series_name(strip_suffix(F.col("name"), COVARIATE_SUFFIX)))
+
+    document = lenient_json_object(F.col("content"), ", ".join(f"{name} array<double>" for name in _LISTS))
+    kinds = {kind for kind, _ in _LISTS.values()}
+    lists = {
+        name: F.coalesce(F.when(F.col("kind") == kind, F.col("document")[name]), F.array())
+        for name, (kind, _) in _LISTS.items()
+    }
     entries = (
-        evaluate_once(files.where(F.col("kind").isin(*_LISTS)), "document", document)
-        .select("run_id", "kind", "document.*")
-        .select("run_id", "kind", F.posexplode(F.arrays_zip(*(name for _, name, _ in lists))).alias("position", "entry"))
+        evaluate_once(files.where(F.col("kind").isin(*sorted(kinds))), "document", document)
+        .withColumns(lists)
+        .select("run_id", F.posexplode(F.arrays_zip(*lists)).alias("position", "entry"))
     )
-    numbers = [
-        F.when(F.col("kind") == kind, finite(F.col("entry")[name])).try_cast(sql_type).alias(name)
-        for kind, name, sql_type in lists
-    ]
-    return [
-        headers.select(*STORED_SERIES, *split_series_name(strip_suffix(F.col("name"), COVARIATE_SUFFIX))),
-        entries.select(*STORED_SERIES, *numbers),
-    ]
+    numbers = [finite(F.col("entry")[name]).try_cast(kind).alias(name) for name, (_, kind) in _LISTS.items()]
+    return [names, entries.select(*STORED_SERIES, *numbers)]
 
 
 def _pair_by_position(parts: list[DataFrame]) -> DataFrame:
