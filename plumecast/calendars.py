@@ -7,7 +7,7 @@ work at every frequency, and never meet a time zone or a clock change.
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FREQUENCIES = ("H", "D", "W", "M")
@@ -74,6 +74,10 @@ class Calendar:
     def extended(self, steps: int) -> "Calendar":
         return Calendar(self.first, self.last + steps)
 
+    def steps(self, spark: SparkSession) -> DataFrame:
+        """A row per `step`."""
+        return spark.range(self.first, self.last + 1, numPartitions=1).selectExpr("int(id) AS step")
+
 
 @dataclass(frozen=True)
 class Folds:

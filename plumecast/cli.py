@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from plumecast import plans
-from plumecast.plans.full_run import run, run_status
+from plumecast.plans.full_run import forecast_from, run, run_status
 from plumecast.session import build_session
 from plumecast.settings import RunSettings, Settings
 
@@ -46,18 +46,36 @@ def job_arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
     return {name: convert(parameters[name].annotation, value) for name, value in options.items()}
 
 
+def _read_settings(path: str) -> RunSettings:
+    try:
+        return RunSettings.from_dict(json.loads(Path(path).read_text()))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show()
+
+
 def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plumecast", description="Features, forecasts and explanations on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    commands.add_parser("run", help="carry out or resume a whole run").add_argument("config", type=Path)
+    commands.add_parser("run", help="carry out or resume a whole run").add_argument("config", type=_read_settings)
     commands.add_parser("status", help="show the stages of the latest run").add_argument("output_dir")
+    forecast = commands.add_parser("forecast", help="forecast from a finished run as of an earlier day")
+    forecast.add_argument("config", type=_read_settings)
+    forecast.add_argument("origin", help="the last day of history, as yyyy-MM-dd")
     job = commands.add_parser("job", help="run one job over a data folder")
     job.add_argument("name", choices=jobs, metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--options", type=json.loads, default={}, metavar="JSON", help="the job's keyword arguments")
-    job.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table instead of showing it")
+    for command in (forecast, job):
+        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
     return parser
 
 
@@ -69,14 +87,12 @@ def main(argv: Sequence[str] | None = None) -> None:
             for name, job in jobs.items():
                 print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         case "run":
-            settings = RunSettings.from_dict(json.loads(arguments.config.read_text()))
-            run(build_session(arguments.local), settings).show()
+            run(build_session(arguments.local), arguments.config).show()
         case "status":
             print(json.dumps(run_status(build_session(arguments.local), arguments.output_dir), indent=2))
+        case "forecast":
+            _deliver(forecast_from(build_session(arguments.local), arguments.config, arguments.origin), arguments.save)
         case "job":
-            options = job_arguments(jobs[arguments.name], arguments.options)
-            result = jobs[arguments.name](build_session(arguments.local), arguments.data_dir, **options)
-            if arguments.save:
-                result.write.parquet(arguments.save)
-            else:
-                result.show()
+            job = jobs[arguments.name]
+            options = job_arguments(job, arguments.options)
+            _deliver(job(build_session(arguments.local), arguments.data_dir, **options), arguments.save)

@@ -42,6 +42,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """`materialize` for input that a model passes over several times.
+
+    Rows are spread evenly and in an order fixed by their unique `keys`, so the model's sums come out
+    the same to the last digit however the source was ordered or split.
+    """
+    return materialize(distribute(frame, *keys).sortWithinPartitions(*keys))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache `frame` for the actions inside the block; lost partitions are recomputed."""
@@ -77,17 +86,20 @@ def skew_join(
     salt_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = 50_000,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of `facts` with a `lookup` of one row per key, however hot a key is.
 
     A key with more than `rows_per_salt` facts is split by the hash of `salt_by`, and only its lookup
     row is copied. Just the list of hot keys is broadcast: `MAX_HOT_KEYS` pairs of numbers at most.
+    If the `count` of facts per key is known already, passing it as `key_counts` saves a scan.
     """
     key_hash = F.xxhash64(*keys)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * task_count(facts.sparkSession)))
+    counted = facts.withColumn("count", F.lit(1)) if key_counts is None else key_counts
     hot_keys = F.broadcast(
-        facts.groupBy(key_hash.alias("_key"))
-        .count()
+        counted.groupBy(key_hash.alias("_key"))
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)

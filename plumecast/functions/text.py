@@ -12,16 +12,22 @@ _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _CSV_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
 
-def day_first_time(text: Column) -> Column:
-    """A real time written d/M/yyyy, optionally with H:mm or H:mm:ss, as a zoneless timestamp; else null.
-
-    Reordering the parts for a cast is about twice as fast as Spark's pattern parser.
-    """
-    day = F.substring_index(text, "/", 1)
+def _year_first(text: Column) -> Column:
+    # Reordering the parts for a cast is about twice as fast as Spark's pattern parser.
+    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
     month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year_and_clock = F.substring_index(text, "/", -1)
-    iso = F.concat(F.concat_ws("-", F.substring(year_and_clock, 1, 4), month, day), F.substring(year_and_clock, 5, 9))
-    return F.when(text.rlike(_DAY_FIRST_TIME), iso.try_cast("timestamp_ntz"))
+    return F.concat_ws("-", year, month, F.substring_index(text, "/", 1))
+
+
+def day_first_day(text: Column) -> Column:
+    """The day of a real time written d/M/yyyy, optionally with H:mm or H:mm:ss; else null."""
+    return F.when(text.rlike(_DAY_FIRST_TIME), _year_first(text).try_cast("date"))
+
+
+def day_first_time(text: Column, day: Column) -> Column:
+    """The zoneless time of such a text, given its `day_first_day`. Without a clock it is midnight."""
+    clock = F.substring(F.substring_index(text, "/", -1), 5, 9)
+    return F.when(day.isNotNull(), F.concat(_year_first(text), clock).try_cast("timestamp_ntz"))
 
 
 def iso_day(text: Column) -> Column:

@@ -38,8 +38,11 @@ def interpolate(series: DataFrame, method: str = "linear", order: int = 3, into:
 
 def with_values(series: DataFrame) -> DataFrame:
     """Add the array `value`: like a filled series, but with its gaps left null."""
-    runs = F.transform("knots", lambda knot, i: F.array_prepend(nulls(F.coalesce(_width(i), F.lit(1)) - 1), knot["value"]))
-    return series.withColumn("value", F.flatten(runs))
+
+    def up_to_next(knot: Column, i: Column) -> Column:
+        return F.array_prepend(nulls(F.coalesce(_width(i), F.lit(1)) - 1), knot["value"])
+
+    return series.withColumn("value", F.flatten(F.transform("knots", up_to_next)))
 
 
 def _prepare(series: DataFrame, name: str, order: int) -> tuple[DataFrame, Curve]:

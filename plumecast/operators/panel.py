@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, label_of, step_of
 from plumecast.execution import distribute, materialize
-from plumecast.functions.arrays import literal_array
 from plumecast.functions.numbers import stable_sum
 from plumecast.operators.series import SERIES, with_knots
 from plumecast.settings import TARGETS
@@ -20,7 +19,8 @@ def period_means(observations: DataFrame, frequency: str = "D", targets: Mapping
     This is the only step that sees raw readings. Each task sums its own rows first and the shuffle key
     includes the period, so a station that sends a third of all readings weighs no more than any other.
     """
-    return observations.groupBy("station", step_of(F.col("ts"), frequency).alias("step")).agg(
+    step = step_of(F.col("ts" if frequency == "H" else "day"), frequency)
+    return observations.groupBy("station", step.alias("step")).agg(
         *((stable_sum(F.col(name)) / F.count(name)).alias(f"mean_{i}") for i, name in enumerate(targets.values())),
         *(F.count(name).alias(f"n_{i}") for i, name in enumerate(targets.values())),
     )
@@ -28,9 +28,11 @@ def period_means(observations: DataFrame, frequency: str = "D", targets: Mapping
 
 def by_target(periods: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Period means as cells: station, target, step, `value` and `n`."""
-    cells = [F.struct(F.lit(name), F.expr(f"mean_{i} AS value"), F.expr(f"n_{i} AS n")) for i, name in enumerate(targets)]
-    rows = periods.select("station", "step", F.inline(F.array(*cells)).alias("target", "value", "n"))
-    return rows.select(*SERIES, "step", "value", "n")
+    cells = [
+        F.struct(F.lit(target).alias("target"), F.expr(f"mean_{i} AS value"), F.expr(f"n_{i} AS n"))
+        for i, target in enumerate(targets)
+    ]
+    return periods.select("station", "step", F.inline(F.array(*cells))).select(*SERIES, "step", "value", "n")
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,21 @@
 """Descriptive statistics of the feed, of series and of stations."""
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumecast.execution import evaluate_once
+from plumecast.functions.arrays import array_mean, indices, sorted_percentile
 from plumecast.functions.numbers import NOISE, finite, rounded
 from plumecast.functions.text import series_name
 from plumecast.operators.scaling import SKETCH_ACCURACY
 from plumecast.operators.series import SERIES, in_time_order, target_place, whole_series
 
+_FIVE_NUMBERS = ("minimum", "q1", "median", "q3", "maximum")
+
 
 def catalog(cells: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Per series: its name, target category, number of values, their first and last step, and its gaps."""
@@ -28,24 +33,41 @@ def catalog(cells: DataFrame, targets: Sequence[str]) -> DataFrame:
     )
 
 
-def profile(cells: DataFrame, calendar_length: int) -> DataFrame:
-    """Per series: completeness, distinct values, the most frequent one, moments and quartiles."""
-    level = rounded(F.col("value"))
-    quartiles = F.percentile("value", [0.25, 0.5, 0.75])
-    varies = F.stddev_samp("value") >= NOISE
-    return cells.groupBy(*SERIES).agg(
-        F.count("value").alias("n_values"),
-        (calendar_length - F.count("value")).alias("n_missing"),
-        F.size(F.collect_set(level)).cast("bigint").alias("n_distinct"),
-        F.count_if(level == 0).alias("n_zeros"),
-        F.mode(level, deterministic=True).alias("mode"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("minimum"),
-        *(quartiles[place].alias(name) for place, name in enumerate(["q1", "median", "q3"])),
-        F.max("value").alias("maximum"),
-        F.when(varies, F.skewness("value")).alias("skewness"),
-        F.when(varies, F.kurtosis("value")).alias("kurtosis"),
+def profile(series: DataFrame, calendar_length: int) -> DataFrame:
+    """Per series of knots: completeness, distinct values, the most frequent one, moments and quartiles."""
+    values, levels, count, mean = F.col("values"), F.col("levels"), F.size("values").cast("bigint"), F.col("mean")
+
+    def moment(order: int) -> Column:
+        return array_mean(values, lambda value: math.prod([value - mean] * (order - 1), start=value - mean))
+
+    def run(start: Column, i: Column) -> Column:
+        length = F.coalesce(F.get("starts", i + 1), F.size(values)) - start
+        return F.struct((-length).alias("rarity"), levels[start].alias("level"))
+
+    # Once the values are sorted, equal ones form runs: one per distinct value, the longest being the mode.
+    steps = {
+        "values": F.sort_array("knots.value"),
+        "levels": F.transform(values, lambda value: rounded(value)),
+        "starts": F.filter(indices(F.size(values)), lambda i: ~levels[i].eqNullSafe(F.get(levels, i - 1))),
+        "mean": array_mean(values),
+        "variance": moment(2),
+    }
+    for name, column in steps.items():
+        series = evaluate_once(series, name, column)
+    variance = F.col("variance")
+    sd = F.sqrt(F.try_divide(variance * count, count - 1))
+    return series.select(
+        *SERIES,
+        count.alias("n_values"),
+        (calendar_length - count).alias("n_missing"),
+        F.size("starts").cast("bigint").alias("n_distinct"),
+        (count - F.size(F.array_remove(levels, 0.0))).alias("n_zeros"),
+        F.array_min(F.transform("starts", run))["level"].alias("mode"),
+        mean,
+        sd.alias("sd"),
+        *(sorted_percentile(values, place / 4).alias(name) for place, name in enumerate(_FIVE_NUMBERS)),
+        F.when(sd >= NOISE, moment(3) / variance**1.5).alias("skewness"),
+        F.when(sd >= NOISE, moment(4) / variance**2 - 3).alias("kurtosis"),
     )
 
 

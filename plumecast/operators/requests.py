@@ -29,7 +29,7 @@ def _with_series(requests: DataFrame, series: DataFrame, how: str) -> DataFrame:
 
 
 def validate(requests: DataFrame, series: DataFrame, calendar: Calendar, folds: Folds, context: int) -> DataFrame:
-    """Each request's `status`; for admissible ones also the quantile levels and the number of values selected."""
+    """Add each request's `status`; for admissible ones also the quantile levels and the number of values selected."""
     start, origin = F.unix_date("context_start"), F.unix_date("forecast_day")
     last_start = folds.last_context_start(calendar.last, context)
     status = (
@@ -44,9 +44,8 @@ def validate(requests: DataFrame, series: DataFrame, calendar: Calendar, folds:
     selected = F.size(F.filter("steps", lambda step: step.between(start, origin))).cast("bigint")
     details = {"low_level": low, "high_level": high, "n_values": selected}
     judged = _with_series(requests, known, "left").withColumn("status", status)
-    return judged.select(
-        "request_id", "status", *(F.when(F.col("status") == "ok", value).alias(name) for name, value in details.items())
-    )
+    is_ok = F.col("status") == "ok"
+    return judged.withColumns({name: F.when(is_ok, value) for name, value in details.items()}).drop("steps")
 
 
 def mark_context(requests: DataFrame, series: DataFrame, calendar: Calendar) -> DataFrame:

@@ -1,12 +1,15 @@
 """Putting series of different size on one scale, and back."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.execution import evaluate_once
 from plumecast.functions.arrays import array_mean, let, sorted_percentile
 from plumecast.functions.numbers import denoised, usable_scale
-from plumecast.operators.series import SERIES
+from plumecast.operators.metrics import BOUNDS
+from plumecast.settings import TARGETS
 
 # The rank error of a sketch is at most 1 / accuracy.
 SKETCH_ACCURACY = 2_500
@@ -35,6 +38,11 @@ def unscaled(value: Column) -> Column:
     return value * F.col("scale") + F.col("center")
 
 
+def unscaled_bounds() -> list[Column]:
+    """The columns low, median and high back in their series' own units."""
+    return [unscaled(F.col(name)).alias(name) for name in BOUNDS]
+
+
 def standardized(values: Column | str, population: Column | str | None = None) -> Column:
     """An array minus the mean, divided by the population standard deviation, of itself or of `population`."""
 
@@ -49,10 +57,14 @@ def standardized(values: Column | str, population: Column | str | None = None) -
     return let(F.array_compact(values if population is None else population), by_moments)
 
 
-def sketch_robust_scaler(measurements: DataFrame) -> DataFrame:
+def sketch_robust_scaler(observations: DataFrame, targets: Mapping[str, str] = TARGETS) -> DataFrame:
     """n, q1, center, q3 and scale per series of raw measurements, from mergeable sketches of bounded size."""
-    sketches = measurements.groupBy(*SERIES).agg(
-        F.count("*").alias("n"), F.percentile_approx("value", [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("quartiles")
-    )
-    quartiles = sketches.selectExpr(*SERIES, "n", "quartiles[0] AS q1", "quartiles[1] AS center", "quartiles[2] AS q3")
-    return quartiles.withColumn("scale", usable_scale(F.col("q3") - F.col("q1")))
+
+    def sketch(target: str, name: str) -> Column:
+        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], SKETCH_ACCURACY)
+        named = (quartiles[place].alias(label) for place, label in enumerate(["q1", "center", "q3"]))
+        return F.struct(F.lit(target).alias("target"), F.count(name).alias("n"), *named)
+
+    stations = observations.groupBy("station").agg(F.array(*map(sketch, targets, targets.values())).alias("sketches"))
+    series = stations.select("station", F.inline_outer("sketches")).where("n > 0")
+    return series.withColumn("scale", usable_scale(F.col("q3") - F.col("q1")))

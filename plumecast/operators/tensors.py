@@ -88,6 +88,11 @@ def kernel_densities(dumps: DataFrame, kind: str = "weight", points: int = 500)
         returns="shares array<double>",
         keep=curve,
     )
-    totals = distribute(shares, *DUMP).select(*curve, F.posexplode("shares").alias("point", "share"))
-    totals = totals.groupBy(*curve, "point").agg(F.sum("share").alias("density"))
-    return totals.select(*DUMP, "point", _x(points).alias("x"), "density")
+    total = F.aggregate(
+        F.collect_list("shares"),
+        F.array_repeat(F.lit(0.0), points),
+        lambda sums, shares: F.zip_with(sums, shares, lambda a, b: a + b),
+    )
+    curves = distribute(shares, *DUMP).groupBy(*curve).agg(total.alias("densities"))
+    rows = curves.select(*curve, F.posexplode_outer("densities").alias("point", "density"))
+    return rows.select(*DUMP, "point", _x(points).alias("x"), "density")

@@ -20,7 +20,7 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     lines = parse_uploads(read_table(spark, data_dir, "csv_uploads"))
     with publishing(output_folder(spark, output_dir, "uploads")) as output, cached(lines):
         output.write_table("quarantine", bad_lines(lines))
-        return output.write_table("readings", good_lines(lines))
+        return output.write_table("readings", good_lines(lines).drop("day"))
 
 
 def merge_uploads_into_daily_means(

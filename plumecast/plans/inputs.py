@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, Folds, step_of
-from plumecast.execution import distribute, materialize
+from plumecast.execution import materialize_by
 from plumecast.forecasting.evaluation import Channels
 from plumecast.forecasting.model import INPUTS
 from plumecast.operators.panel import Panel, resample
@@ -21,7 +21,7 @@ def daily_panel(spark: SparkSession, data_dir: str, within: Calendar | None = No
     """The daily means of all readings, or of those measured `within` some days."""
     observations = read_observations(spark, data_dir)
     if within:
-        observations = observations.where(step_of(F.col("ts")).between(within.first, within.last))
+        observations = observations.where(step_of(F.col("day")).between(within.first, within.last))
     return resample(observations)
 
 
@@ -59,7 +59,7 @@ def channel_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consistent_channels(spark: SparkSession, data_dir: str, output: Folder) -> Channels:
     """The lines that are fit for training; the others are listed in the table `inconsistent_lines` of `output`."""
-    checked = materialize(distribute(with_problems(channel_records(spark, data_dir), keep=INPUTS), *LINE))
+    checked = materialize_by(with_problems(channel_records(spark, data_dir), keep=INPUTS), *LINE)
     output.write_table("inconsistent_lines", problem_rows(checked))
     sound = checked.where("size(problems) = 0")
     return Channels(sound.where("channel = 'train'"), sound.where("channel = 'test'"), ("dataset_id", "line_no"))

@@ -16,7 +16,7 @@ _MEASURES = ("no2", "o3", "pm10", "pm25", "so2", "co")
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily series' completeness, distinct values, most frequent value, moments and quartiles."""
     panel, calendar = daily_panel(spark, data_dir).materialized()
-    return profiles.profile(panel.cells(), calendar.length)
+    return profiles.profile(panel.series(), calendar.length)
 
 
 def series_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
@@ -43,7 +43,8 @@ def sample_profile_days(spark: SparkSession, data_dir: str, fraction: float = 0.
     panel, calendar = daily_panel(spark, data_dir).materialized()
     offsets = sample_indices(F.lit(calendar.length), round(fraction * calendar.length), F.lit(seed))
     # At most one row per day of the calendar.
-    drawn = spark.range(1).select(F.posexplode(offsets)).selectExpr("pos + 1 AS position", f"col + {calendar.first} AS step")
+    drawn = spark.range(1).select(F.posexplode(offsets))
+    drawn = drawn.selectExpr("pos + 1 AS position", f"col + {calendar.first} AS step")
     rows = panel.rows(calendar).join(F.broadcast(drawn), "step")
     return rows.select("station", "position", labelled_step(), *target_columns("means"))
 

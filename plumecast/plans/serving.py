@@ -1,13 +1,17 @@
-"""The requests that users sent to a hosted forecaster, and its replies."""
+"""Users' forecast requests: checking them, answering them, and reading a hosted forecaster's replies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumecast.calendars import Folds, labelled_step
 from plumecast.execution import materialize
+from plumecast.forecasting.history import answer_requests, learn_from_history
 from plumecast.operators import requests
 from plumecast.operators.metrics import BOUNDS
+from plumecast.operators.scaling import unscaled_bounds
 from plumecast.operators.series import SERIES
 from plumecast.plans.inputs import daily_series, daily_series_and_calendar
+from plumecast.settings import TARGETS, TrainingSettings
 from plumecast.sources.replies import parse_replies
 from plumecast.sources.tables import read_table
 from plumecast.storage import output_folder, publishing
@@ -23,7 +27,32 @@ def validate_forecast_requests(
 ) -> DataFrame:
     """Check each request against the known series and the admissible dates, and derive its quantile levels."""
     series, calendar = daily_series_and_calendar(spark, data_dir)
-    return requests.validate(read_table(spark, data_dir, "forecast_requests"), series, calendar, folds, context_length)
+    asked = read_table(spark, data_dir, "forecast_requests")
+    checked = requests.validate(asked, series, calendar, folds, context_length)
+    return checked.select("request_id", "status", "low_level", "high_level", "n_values")
+
+
+def answer_forecast_requests(
+    spark: SparkSession,
+    data_dir: str,
+    folds: Folds = Folds(),
+    training: TrainingSettings = TrainingSettings(),
+    seed: int = 0,
+) -> DataFrame:
+    """Answer all admissible requests in one batch, in place of a hosted forecaster.
+
+    The model learns from the days up to the first admissible forecast day, so no answer rests on anything
+    after its own request's day. A series that begins later than that gets no answers.
+    """
+    series, calendar = daily_series_and_calendar(spark, data_dir)
+    asked = read_table(spark, data_dir, "forecast_requests")
+    checked = requests.validate(asked, series, calendar, folds, training.context_length)
+    admissible = materialize(checked.where("status = 'ok'").select(*asked.columns))
+    cut = folds.first_forecast_origin(calendar.last)
+    model, records = learn_from_history(series, list(TARGETS), calendar, cut, folds.horizon, training)
+    day = F.date_add("forecast_day", "horizon").alias("day")
+    answers = answer_requests(admissible, model, records, seed)
+    return answers.select("request_id", "horizon", *SERIES, day, *unscaled_bounds())
 
 
 def mark_context_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +68,10 @@ def publish_forecast_replies(spark: SparkSession, data_dir: str, output_dir: str
     Publishes them as `forecasts`, and the unusable replies, each with its reason, as `quarantine`.
     """
     matched = materialize(_matched_replies(spark, data_dir, daily_series(spark, data_dir)))
-    rows = requests.forecast_rows(matched).select("reply_id", "horizon", "request_id", *SERIES, labelled_step(), *BOUNDS)
+    columns = ["reply_id", "horizon", "request_id", *SERIES, labelled_step(), *BOUNDS]
     with publishing(output_folder(spark, output_dir, "replies")) as output:
         output.write_table("quarantine", matched.where("reason IS NOT NULL").select("reply_id", "request_id", "reason"))
-        return output.write_table("forecasts", rows)
+        return output.write_table("forecasts", requests.forecast_rows(matched).select(*columns))
 
 
 def reply_subrange_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

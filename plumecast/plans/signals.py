@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.calendars import labelled_step
-from plumecast.execution import materialize
+from plumecast.execution import distribute, materialize_by
 from plumecast.functions.numbers import denoised
 from plumecast.operators.interpolation import interpolate, with_values
 from plumecast.operators.joint import joint_signals
-from plumecast.operators.panel import measurements
 from plumecast.operators.rolling import rolling_power, rolling_sum
 from plumecast.operators.scaling import scaled, sketch_robust_scaler, standardized, with_robust_scaler
 from plumecast.operators.series import SERIES, align, in_time_order, spanning, unpack
@@ -38,7 +37,7 @@ def scale_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of every series' raw measurements, for series too long to sort."""
-    return sketch_robust_scaler(measurements(read_observations(spark, data_dir)))
+    return sketch_robust_scaler(read_observations(spark, data_dir))
 
 
 def rolling_series_windows(spark: SparkSession, data_dir: str, width: int = 7, power: int = 2) -> DataFrame:
@@ -67,11 +66,13 @@ def daily_tail_total(spark: SparkSession, data_dir: str, settings: AnomalySettin
     return totals.select(labelled_step(), "n_series", "total", "is_outlier")
 
 
-def tail_anomaly_signals(spark: SparkSession, data_dir: str, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
+def tail_anomaly_signals(
+    spark: SparkSession, data_dir: str, settings: AnomalySettings = AnomalySettings()
+) -> DataFrame:
     """From raw readings to smoothed anomaly signals: resample, fill, scale, score the tails, cut off and roll."""
     series, calendar = daily_series_and_calendar(spark, data_dir)
-    filled = with_robust_scaler(interpolate(series), "filled").withColumn("scaled", scaled("filled"))
-    cells = unpack(align(filled, calendar, "filled", "scaled"), "filled", "scaled")
+    filled = with_robust_scaler(interpolate(distribute(series, *SERIES)), "filled")
+    cells = unpack(align(filled, calendar, "filled").withColumn("scaled", scaled("filled")), "filled", "scaled")
     return with_tail_signals(cells, "filled", settings).select(
         *SERIES, labelled_step(), "filled", "scaled", "score", "label", "score_smooth", "label_smooth"
     )
@@ -85,6 +86,6 @@ def approx_tail_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def joint_extremeness(spark: SparkSession, data_dir: str, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
     """How badly each day is reconstructed from the patterns in which all series usually move together."""
     series, calendar = daily_series_and_calendar(spark, data_dir)
-    values = materialize(align(with_values(spanning(series)), calendar, "value").select("value"))
-    signals = joint_signals(values, "value", calendar, settings)
+    values = align(with_values(spanning(series)), calendar, "value").select(*SERIES, "value")
+    signals = joint_signals(materialize_by(values, *SERIES), "value", calendar, settings)
     return signals.select(labelled_step(), "score", "label", "score_smooth", "label_sum")

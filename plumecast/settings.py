@@ -36,6 +36,9 @@ FILL_METHODS = {
 # The metrics of a training job, and their names in job listings.
 METRIC_NAMES = {"mean_wql": "test:mean_wQuantileLoss", "train_loss": "train:final_loss", "rmse": "test:RMSE"}
 
+# The most sample paths that one forecast may ask for.
+MAX_SAMPLES = 10_000
+
 
 def _within(default: Any, low: float, high: float = math.inf) -> Any:
     return field(default=default, metadata={"bounds": (low, high)})
@@ -221,7 +224,7 @@ class ForecastSettings(Settings):
     """A forecast's interval width in percent, and the number of sample paths it is read from."""
 
     confidence: float = 80
-    samples: int = _within(100, 1, 10_000)
+    samples: int = _within(100, 1, MAX_SAMPLES)
 
     def __post_init__(self) -> None:
         super().__post_init__()

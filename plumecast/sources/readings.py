@@ -1,7 +1,8 @@
 """The measurement feed.
 
-*Observations* are its usable rows: a `station`, a zoneless time `ts`, and measurement columns in
-which everything that is not a finite number is null.
+*Observations* are its usable rows: a `station`, a zoneless time `ts` and its `day`, and measurement
+columns in which everything that is not a finite number is null. Jobs that use only the day never pay for
+parsing the clock.
 """
 
 from collections.abc import Iterable, Mapping
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 
 from plumecast.execution import evaluate_once, spread
 from plumecast.functions.numbers import finite
-from plumecast.functions.text import day_first_time, decimal_number
+from plumecast.functions.text import day_first_day, day_first_time, decimal_number
 from plumecast.settings import TARGETS, SourceSettings
 from plumecast.sources.tables import read_table
 
 
 def to_observations(readings: DataFrame, columns: Iterable[str] = TARGETS.values()) -> DataFrame:
     """Keep the readings that have a station and a real day-first `date_text`."""
-    timed = evaluate_once(readings.where("station IS NOT NULL"), "ts", day_first_time(F.col("date_text")))
-    return timed.where("ts IS NOT NULL").withColumns({name: finite(F.col(name)) for name in columns})
+    text = F.col("date_text")
+    dated = evaluate_once(readings.where("station IS NOT NULL"), "day", day_first_day(text))
+    return _cleaned(dated.withColumn("ts", day_first_time(text, F.col("day"))), columns)
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +59,13 @@ def read_source(
     )
     if types[source.time_column] == "string":
         return to_observations(_spread_by_day(readings), columns.values()), columns
-    cleaned = {"ts": F.col("date_text").cast("timestamp_ntz")} | {name: finite(F.col(name)) for name in columns.values()}
-    return readings.withColumns(cleaned).dropna(subset=["station", "ts"]), columns
+    times = {"ts": F.col("date_text").cast("timestamp_ntz"), "day": F.col("date_text").cast("date")}
+    return _cleaned(readings.withColumns(times), columns.values()), columns
+
+
+def _cleaned(readings: DataFrame, columns: Iterable[str]) -> DataFrame:
+    usable = readings.where("station IS NOT NULL AND day IS NOT NULL")
+    return usable.withColumns({name: finite(F.col(name)) for name in columns})
 
 
 def _spread_by_day(readings: DataFrame) -> DataFrame:

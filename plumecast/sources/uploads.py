@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from plumecast.execution import evaluate_once
 from plumecast.functions.arrays import tail
 from plumecast.functions.numbers import finite
-from plumecast.functions.text import csv_fields, csv_unquote, day_first_time, decimal_number, has_open_quote
+from plumecast.functions.text import (
+    csv_fields,
+    csv_unquote,
+    day_first_day,
+    day_first_time,
+    decimal_number,
+    has_open_quote,
+)
 from plumecast.settings import TARGETS
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 
 def parse_uploads(uploads: DataFrame, targets: Mapping[str, str] = TARGETS) -> DataFrame:
-    """One row per non-empty line after a header: upload_id, line_no, station, ts and the measurements.
+    """One row per non-empty line after a header: upload_id, line_no, station, day, ts and the measurements.
 
     Columns are found by their exact names in each file's header. A bad line has a `reason` and keeps
     its text in `line`; both are null for a good one.
@@ -35,14 +42,15 @@ def parse_uploads(uploads: DataFrame, targets: Mapping[str, str] = TARGETS) -> D
         F.when(has_open_quote(F.col("line")), "open_quote")
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(F.coalesce("station", F.lit("")) == "", "no_station")
-        .when(F.col("ts").isNull(), "bad_date")
+        .when(F.col("day").isNull(), "bad_date")
     )
-    judged = evaluate_once(evaluate_once(lines, "ts", day_first_time(F.col("date_text"))), "reason", reason)
+    judged = evaluate_once(evaluate_once(lines, "day", day_first_day(F.col("date_text"))), "reason", reason)
     return judged.withColumns({name: decimal_number(F.trim(name)) for name in targets.values()}).select(
         "upload_id",
         (F.col("offset") + 2).alias("line_no"),
         "station",
-        "ts",
+        "day",
+        day_first_time(F.col("date_text"), F.col("day")).alias("ts"),
         *(finite(F.col(name)).alias(name) for name in targets.values()),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),

@@ -43,6 +43,5 @@ def start_forecast_errors(
 
 
 def read_forecast_errors(output: Folder) -> DataFrame:
-    return _table(output).read().selectExpr(
-        "target", "horizon", "n", "sqrt(squared_error / n) AS rmse", "width / n AS mean_width", "n_inside / n AS coverage"
-    )
+    figures = "sqrt(squared_error / n) AS rmse", "width / n AS mean_width", "n_inside / n AS coverage"
+    return _table(output).read().selectExpr("target", "horizon", "n", *figures)

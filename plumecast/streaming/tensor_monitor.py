@@ -52,13 +52,5 @@ def start_tensor_monitor(dumps: DataFrame, output: Folder, interval: str | None
 
 
 def read_tensor_monitor(output: Folder) -> DataFrame:
-    return _table(output).read().selectExpr(
-        "job_name",
-        "tensor_name",
-        "kind",
-        "n_steps",
-        "last_step",
-        "earliest.variance AS first_variance",
-        "latest.variance AS last_variance",
-        "first_bad_step",
-    )
+    table, variances = _table(output), ("earliest.variance AS first_variance", "latest.variance AS last_variance")
+    return table.read().selectExpr(*table.keys, "n_steps", "last_step", *variances, "first_bad_step")

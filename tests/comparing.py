@@ -22,7 +22,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     """Same columns and types, and the same rows in any order. Rows must differ in something but doubles and lists."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    keys = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    keys = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_list(f.type))]
     actual, expected = (table.sort_by([(key, "ascending") for key in keys]) for table in (actual, expected))
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks(), tolerance)

@@ -46,8 +46,18 @@ def readings() -> list[tuple]:
 
 def csv_uploads() -> list[tuple]:
     usual = "Date,Station,NO2,O3,PM10,PM2.5"
-    lines = ["1/6/2019 1:00,a,0.04, 12 ,1.2e+01,.5", "", usual, "1/6/2019,a,NA,inf,<12,1e999", "1/6/2019,a,1d,0x10,+3.,"]
-    lines += ["1/6/2019,a,1,2,3", "1/6/2019,a,1,2,3,4,5", "1/6/2019,,1,2,3,4", '1/6/2019,"a,1,2,3,4', "30/2/2019,a,1,2,3,4"]
+    lines = [
+        "1/6/2019 1:00,a,0.04, 12 ,1.2e+01,.5",
+        "",
+        usual,
+        "1/6/2019,a,NA,inf,<12,1e999",
+        "1/6/2019,a,1d,0x10,+3.,",
+        "1/6/2019,a,1,2,3",
+        "1/6/2019,a,1,2,3,4,5",
+        "1/6/2019,,1,2,3,4",
+        '1/6/2019,"a,1,2,3,4',
+        "30/2/2019,a,1,2,3,4",
+    ]
     contents = [
         "\n".join([usual, *lines, lines[0]]),
         "\N{BYTE ORDER MARK}" + usual + "\r\n2/6/2021,new,1,2,3,4\r\n\r\n2/6/2019,A,1,-0,3,1e7\r\n",
@@ -81,14 +91,16 @@ def feature_files() -> list[tuple]:
         | {"covariate": None, "categories": ['{"primary_cat": [1, 1], "secon'], "scaler": ['{"center": [1, 1]} x']},
         3: {"covariate": _sheet(["O3_a"], 80, 6), "scaler": ['[{"center": [1]}]']},
         4: {"target": [",O3_a"], "joint_label": ["", "2016-01-01"]},
-        5: plain | {"categories": ['{"primary_cat": [1], "secondary_cat": [0]}'], "scaler": ['{"center": [3], "scale": [2]}']},
+        5: plain
+        | {"categories": ['{"primary_cat": [1], "secondary_cat": [0]}'], "scaler": ['{"center": [3], "scale": [2]}']},
     }
     return [(run, kind, lines and "\n".join(lines)) for run, files in runs.items() for kind, lines in files.items()]
 
 
 def channel_lines() -> list[tuple]:
     good = {"start": "2016-02-28 06:00:00", "target": [1, "NaN", None], "dynamic_feat": [[1, 2, 3]] * 3, "cat": [0, 1]}
-    long_keys = {"start": good["start"], "target": [0.5, 1, 2], "feat_dynamic_real": [[4, 5, 6]] * 3, "feat_static_cat": [2, 3]}
+    long_keys = {"start": good["start"], "target": [0.5, 1, 2]}
+    long_keys |= {"feat_dynamic_real": [[4, 5, 6]] * 3, "feat_static_cat": [2, 3]}
     changes = [
         {"target": ["1.5", True, [2]], "cat": ["1", 7]},
         {"dynamic_feat": [[1, 2], [1, 2, 3, 4], [1, "NaN", 3], [1, 2, 3]]},
@@ -107,7 +119,8 @@ def channel_lines() -> list[tuple]:
 
 def _bundle(names: list, days: int, seed: int = 0) -> dict:
     random, width = np.random.default_rng(seed), len(names)
-    shapes = {"base_values": (days,), "values": (days, width), "data": (days, width), "interaction_values": (days, width, width)}
+    axes = {"base_values": 0, "values": 1, "data": 1, "interaction_values": 2}
+    shapes = {name: [days] + [width] * count for name, count in axes.items()}
     lists = {f"shap_{name}": random.normal(size=shape).round(2).tolist() for name, shape in shapes.items()}
     return lists | {"shap_feature_names": names}
 
