@@ -91,7 +91,7 @@ def sum_partitions(frame: DataFrame, partial: Callable[[Iterator[list]], np.ndar
     tree, so no process holds more than about 128 MB of them, and in partition order, so the total
     does not depend on which task ends first.
     """
-    fan_in = max(4, _BYTES_PER_SUM // (8 * size))
+    fan_in = max(4, _BYTES_PER_SUM // (8 * max(size, 1)))
     schema = "part long, share binary"
 
     def share_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from plumecast.session import shared_path
 
-# A key outside the heaviest 10,000 holds under 0.01% of the rows and is joined as it is.
-MAX_HOT_KEYS = 10_000
+# A hot key is cut into pieces of at most a quarter of a task's even share of the rows.
+_PIECES_PER_TASK = 4
 
 
 def task_count(spark: SparkSession) -> int:
@@ -85,31 +85,25 @@ def skew_join(
     *,
     salt_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = 50_000,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of `facts` with a `lookup` of one row per key, however hot a key is.
 
-    A key with more than `rows_per_salt` facts is split by the hash of `salt_by`, and only its lookup
-    row is copied. Just the list of hot keys is broadcast: `MAX_HOT_KEYS` pairs of numbers at most.
-    If the `count` of facts per key is known already, passing it as `key_counts` saves a scan.
+    The facts of a hot key are split by the hash of `salt_by`, and only that key's lookup row is copied.
+    All that is broadcast is two numbers per hot key, and since each holds over a quarter of a task's
+    share there are fewer than four per task. Passing the `count` of facts per key as `key_counts`,
+    if it is known already, saves a scan.
     """
-    key_hash = F.xxhash64(*keys)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * task_count(facts.sparkSession)))
+    key_hash, pieces = F.xxhash64(*keys), _PIECES_PER_TASK * task_count(facts.sparkSession)
     counted = facts.withColumn("count", F.lit(1)) if key_counts is None else key_counts
-    hot_keys = F.broadcast(
-        counted.groupBy(key_hash.alias("_key"))
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_key", salts.alias("_salts"))
-    )
+    sizes = counted.groupBy(key_hash.alias("_key")).agg(F.sum("count").alias("size"))
+    salts = F.ceil(F.col("size") * pieces / sizes.agg(F.sum("size")).scalar())
+    hot_keys = F.broadcast(sizes.select("_key", salts.alias("_salts")).where("_salts > 1"))
     key_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+        return distribute(marked.withColumn("_salt", salt).drop("_key", "_salts"), *keys, "_salt")
 
     return shuffle_join(
         salted(facts, F.pmod(F.xxhash64(*salt_by), key_salts)),
@@ -123,4 +117,4 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        return [future.result() for future in futures]

@@ -79,9 +79,9 @@ class Panel:
         return by_target(self._periods(calendar), self.targets)
 
     def rows(self, calendar: Calendar | None = None) -> DataFrame:
-        """station, step and the array `means` by target; with a calendar, for all of its steps."""
+        """station, step and the mean `values` by target; with a calendar, for all of its steps."""
         means = ", ".join(f"mean_{i}" for i in range(len(self.targets)))
-        return self._periods(calendar).selectExpr("station", "step", f"array({means}) AS means")
+        return self._periods(calendar).selectExpr("station", "step", f"array({means}) AS values")
 
     def _periods(self, calendar: Calendar | None = None) -> DataFrame:
         # Every later window or grouping by station or by series reuses this partitioning.

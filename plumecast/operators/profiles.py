@@ -89,7 +89,7 @@ def histograms(cells: DataFrame, bins: int = 50) -> DataFrame:
 def correlations(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Per station and pair of targets, over the steps that have both: Pearson, Spearman and 1 - Pearson²."""
     keys = ["station", "target_a", "target_b"]
-    means = F.col("means")
+    means = F.col("values")
 
     def pair(i: int, j: int) -> Column:
         both = means[i].isNotNull() & means[j].isNotNull()
@@ -121,7 +121,7 @@ def correlations(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
 
 def station_overview(rows: DataFrame, width: int, calendar_length: int) -> DataFrame:
     """Per station, seen as a table of `width` targets by step: missing cells; complete, empty and repeated lines."""
-    line = F.array(*(rounded(F.col("means")[place]) for place in range(width)))
+    line = F.array(*(rounded(F.col("values")[place]) for place in range(width)))
     lines = rows.groupBy("station", line.alias("line")).count().withColumn("known", F.size(F.array_compact("line")))
     return lines.groupBy("station").agg(
         F.expr(f"{calendar_length}L AS n_days"),

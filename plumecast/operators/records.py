@@ -120,7 +120,7 @@ def with_problems(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     }
     found = F.array_compact(F.array(*(F.when(F.expr(test), problem) for problem, test in tests.items())))
     problems = F.when(F.col("readable"), found).otherwise(F.array(F.lit("unreadable")))
-    compared = skew_join(shapes, models, ["dataset_id"], salt_by=LINE, how="left", rows_per_salt=5_000)
+    compared = skew_join(shapes, models, ["dataset_id"], salt_by=LINE, how="left")
     return compared.select(*LINE, *keep, problems.alias("problems"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, Folds
-from plumecast.execution import distribute, evaluate_once, skew_join
+from plumecast.execution import evaluate_once, skew_join
 from plumecast.functions.arrays import array_sum, indices, let, sorted_percentile, tail
 from plumecast.functions.numbers import rounded
 from plumecast.operators.interpolation import with_values
@@ -24,8 +24,7 @@ def _fails(test: Column | str) -> Column:
 
 
 def _with_series(requests: DataFrame, series: DataFrame, how: str) -> DataFrame:
-    # Each request is paired with a whole series, so far fewer of them make a task's worth of work.
-    return skew_join(requests, series, SERIES, salt_by=["request_id"], how=how, rows_per_salt=1_000)
+    return skew_join(requests, series, SERIES, salt_by=["request_id"], how=how)
 
 
 def validate(requests: DataFrame, series: DataFrame, calendar: Calendar, folds: Folds, context: int) -> DataFrame:
@@ -143,7 +142,6 @@ def subrange_quantiles(matched: DataFrame) -> DataFrame:
     Running totals along each path turn the mean of a range into one subtraction.
     """
     replies = matched.where("reason IS NULL AND size(get(samples, 0)) > 0")
-    replies = distribute(replies.select("reply_id", "confidence", "center", "scale", "samples"), "reply_id")
     horizons, levels = F.size(F.col("samples")[0]), interval_levels(F.col("confidence"))
 
     def totals_up_to(end: Column) -> Column:

@@ -32,7 +32,7 @@ def load_attribution_bundles(spark: SparkSession, data_dir: str, output_dir: str
     parsed = materialize(parse_bundles(read_table(spark, data_dir, "attribution_bundles")))
     with publishing(output_folder(spark, output_dir, "bundles")) as output:
         output.write_table("quarantine", parsed.where("reason IS NOT NULL").select(*_NAMED, "reason"))
-        stored = write_by_series(sound_bundles(parsed), output, "explanations")
+        stored = write_by_series(sound_bundles(parsed), output, "explanations", row_id="bundle_id")
     flagged = stored.withColumn("has_interactions", F.col("interactions").isNotNull())
     return explanations.attribution_rows(flagged, [*_NAMED, "has_interactions"]).select(
         *_NAMED, labelled_step(), "feature", "feature_value", "phi", "base", "has_interactions"

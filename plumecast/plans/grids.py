@@ -23,7 +23,7 @@ def daily_series_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_station_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's hourly means on one clock without holes, with a column per target."""
     panel, calendar = resample(read_observations(spark, data_dir), "H").materialized()
-    return panel.rows(calendar).select("station", labelled_step("H"), *target_columns("means"))
+    return panel.rows(calendar).select("station", labelled_step("H"), *target_columns("values"))
 
 
 def weekly_monthly_series_grids(spark: SparkSession, data_dir: str) -> DataFrame:

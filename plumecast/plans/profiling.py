@@ -46,7 +46,7 @@ def sample_profile_days(spark: SparkSession, data_dir: str, fraction: float = 0.
     drawn = spark.range(1).select(F.posexplode(offsets))
     drawn = drawn.selectExpr("pos + 1 AS position", f"col + {calendar.first} AS step")
     rows = panel.rows(calendar).join(F.broadcast(drawn), "step")
-    return rows.select("station", "position", labelled_step(), *target_columns("means"))
+    return rows.select("station", "position", labelled_step(), *target_columns("values"))
 
 
 def approx_readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,7 +157,11 @@ class SurrogateSettings(Settings):
 
 @dataclass(frozen=True)
 class FeatureSettings(Settings):
-    """The feature run. `targets` maps each target's name to the column that holds it."""
+    """The feature run.
+
+    `targets` maps each target's name to the column that holds it. With `sheets`, the features are also
+    written as wide CSV.
+    """
 
     targets: dict = field(default_factory=TARGETS.copy)
     frequency: str = _one_of("D", FREQUENCIES)
@@ -167,6 +171,7 @@ class FeatureSettings(Settings):
     fill_order: int = _within(3, 1, 5)
     covariate: str = _one_of("trend_season", ("trend_season", "smoothing"))
     neighbours: int = _within(2, 1)
+    sheets: bool = False
     trend: TrendSettings = TrendSettings()
     smoothing: SmoothingSettings = SmoothingSettings()
     anomalies: AnomalySettings = AnomalySettings()

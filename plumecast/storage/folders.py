@@ -86,7 +86,7 @@ class Folder:
     def read_table(self, name: str) -> DataFrame:
         table = self / name
         schema = StructType.fromJson(table.read_json(_SCHEMA_FILE))
-        return self.spark.read.schema(schema).parquet(table.path).select(*(f"`{name}`" for name in schema.names))
+        return self.spark.read.schema(schema).parquet(table.path).select(*schema.names)
 
 
 class Journal:

@@ -18,11 +18,9 @@ def physical_plan(frame, capsys):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_skew_join_equals_a_plain_join_and_spreads_hot_keys(spark, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    facts = session.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
-    lookup = session.range(500).selectExpr("id AS key", "id * 2 AS found")
-    joined = skew_join(facts, lookup, ["key"], salt_by=["id"], how=how, rows_per_salt=20)
+    facts = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(500).selectExpr("id AS key", "id * 2 AS found")
+    joined = skew_join(facts, lookup, ["key"], salt_by=["id"], how=how)
     rows = joined.withColumn("task", F.spark_partition_id()).collect()
     assert {row[:3] for row in rows} == set(map(tuple, facts.join(lookup, "key", how).collect()))
     assert len(rows) == len({row.id for row in rows})
