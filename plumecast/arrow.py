@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 _ROWS_PER_CALL = 256
+_BYTES_PER_CALL = 8 * 2**20
 _BYTES_PER_SUM = 128 * 2**20
 
 
@@ -59,7 +60,7 @@ def map_batches(
 ) -> DataFrame:
     """The `keep` columns, and those declared in `returns` as computed by `function`.
 
-    The function takes the `reads` columns of a few hundred rows and gives one tuple per row.
+    The function takes the `reads` columns of up to a few hundred rows and gives one tuple per row.
     """
     added = StructType.fromDDL(returns)
     schema = StructType([frame.schema[name] for name in keep] + added.fields)
@@ -68,8 +69,9 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_CALL):
-                rows = batch.slice(start, _ROWS_PER_CALL)
+            size = min(_ROWS_PER_CALL, 1 + batch.num_rows * _BYTES_PER_CALL // max(batch.nbytes, 1))
+            for start in range(0, batch.num_rows, size):
+                rows = batch.slice(start, size)
                 results = zip(*function(*(to_numpy(rows[name]) for name in reads)))
                 columns = [from_numpy(values, kind) for values, kind in zip(results, kinds, strict=True)]
                 yield pa.record_batch([rows[name] for name in keep] + columns, names=names)

@@ -90,6 +90,10 @@ class Folds:
     horizon: int = 15
     count: int = 3
 
+    def __post_init__(self) -> None:
+        if self.horizon < 1 or self.count < 1:
+            raise ValueError(f"horizon and count must be at least 1, not {self.horizon} and {self.count}")
+
     def train_end[T: (int, Column)](self, last: T) -> T:
         return last - (self.count + 1) * self.horizon
 

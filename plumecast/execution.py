@@ -1,10 +1,12 @@
 """How work is laid out on the cluster: partitioning, checkpoints and joins on hot keys."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,10 @@ def distribute(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
-def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Repartition a scan that would leave most cores idle. Large inputs are not shuffled."""
+def spread(scan: DataFrame, *keys: Column | str, splits_per_core: float = 1) -> DataFrame:
+    """Repartition a scan with too few splits to keep all cores busy. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= splits_per_core * cores else scan
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -89,20 +91,16 @@ def skew_join(
 ) -> DataFrame:
     """Inner or left join of `facts` with a `lookup` of one row per key, however hot a key is.
 
-    The facts of a hot key are split by the hash of `salt_by`, and only that key's lookup row is copied.
-    All that is broadcast is two numbers per hot key, and since each holds over a quarter of a task's
-    share there are fewer than four per task. Passing the `count` of facts per key as `key_counts`,
-    if it is known already, saves a scan.
+    The keys of the facts are counted first; pass the `count` per key as `key_counts` if it is known.
+    The facts of a hot key are then split by the hash of `salt_by`, and only that key's lookup row is
+    copied. All that is broadcast is two numbers per hot key, of which there are at most four per task.
     """
-    key_hash, pieces = F.xxhash64(*keys), _PIECES_PER_TASK * task_count(facts.sparkSession)
+    key_hash, key_salts = F.xxhash64(*keys).alias("_key"), F.coalesce("_salts", F.lit(1))
     counted = facts.withColumn("count", F.lit(1)) if key_counts is None else key_counts
-    sizes = counted.groupBy(key_hash.alias("_key")).agg(F.sum("count").alias("size"))
-    salts = F.ceil(F.col("size") * pieces / sizes.agg(F.sum("size")).scalar())
-    hot_keys = F.broadcast(sizes.select("_key", salts.alias("_salts")).where("_salts > 1"))
-    key_salts = F.coalesce("_salts", F.lit(1))
+    hot_keys = F.broadcast(_hot_keys(counted.select(key_hash, "count")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
+        marked = side.select("*", key_hash).join(hot_keys, "_key", "left")
         return distribute(marked.withColumn("_salt", salt).drop("_key", "_salts"), *keys, "_salt")
 
     return shuffle_join(
@@ -113,6 +111,17 @@ def skew_join(
     ).drop("_salt")
 
 
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys that are larger than one piece, each with the number of `_salts` that cuts it into pieces."""
+    pieces = _PIECES_PER_TASK * task_count(counts.sparkSession)
+    sizes = counts.rollup("_key").agg(F.sum("count").alias("size"))
+    largest = dict(sizes.orderBy(F.desc("size")).limit(pieces + 1).collect())
+    total = largest.pop(None, 0)
+    salts = {key: math.ceil(size * pieces / total) for key, size in largest.items() if size * pieces > total}
+    table = pa.table([pa.array(list(column), pa.int64()) for column in (salts, salts.values())], ["_key", "_salts"])
+    return counts.sparkSession.createDataFrame(table)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(len(actions)) as pool:

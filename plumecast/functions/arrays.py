@@ -1,12 +1,11 @@
 """Arrays, most of them holding one series with an entry per step."""
 
+import math
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumecast.functions.numbers import finite
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, evaluating `value` once.
@@ -50,9 +49,11 @@ def array_mean(array: Column, term: Callable[[Column], Column] = lambda entry: e
 
 def is_number_array(array: Column, *shape: Column) -> Column:
     """Whether a nested array has exactly the given sizes and holds only finite numbers. Never null."""
-    if not shape:
-        return finite(array).isNotNull()
-    entries_fit = F.forall(array, lambda entry: is_number_array(entry, *shape[1:]))
+    if len(shape) > 1:
+        entries_fit = F.forall(array, lambda entry: is_number_array(entry, *shape[1:]))
+    else:
+        # The overlap is null, and so no fit either, if the array holds a null.
+        entries_fit = ~F.arrays_overlap(array, literal_array([math.nan, math.inf, -math.inf]))
     return F.coalesce(array.isNotNull() & (F.size(array) == shape[0]) & entries_fit, F.lit(False))
 
 

@@ -75,7 +75,7 @@ class HistoryRanks:
         located = with_count_at_most(located, "found", "lowest", self.most_pages).selectExpr(
             *probes.columns, "coalesce(n, 0L) AS n", "inline(array(get(heads, found - 1)))"
         )
-        paged = skew_join(located, self.pages, [*SERIES, "page"], salt_by=identity, how="left")
+        paged = skew_join(materialize(located), self.pages, [*SERIES, "page"], salt_by=identity, how="left")
         smaller = "IF(get(levels, found - 1) = value, found - 1, found)"
         return with_count_at_most(paged, "found", "levels", self.page_size).selectExpr(
             *probes.columns,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, Folds, label_of
-from plumecast.execution import materialize, skew_join
+from plumecast.execution import skew_join
 from plumecast.functions.arrays import densify, head, indices, is_number_array
 from plumecast.functions.numbers import finite
 
@@ -76,7 +76,7 @@ def covariates_fit(ahead: int = 0) -> Column:
 
 def record_rows(records: DataFrame) -> DataFrame:
     """The readable lines as one row per day, with the first three covariates and two categories."""
-    entries = records.where("readable").select("*", F.posexplode("targets").alias("offset", "value"))
+    entries = records.select("*", F.posexplode(F.when(F.col("readable"), F.col("targets"))).alias("offset", "value"))
     covariates = {
         name: finite(F.get(F.get("dynamic_feat", place), "offset"))
         for place, name in enumerate(["covariate", "od_label", "joint_label"])
@@ -94,23 +94,22 @@ def with_problems(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The key and `keep` columns of parsed lines, with the list of their `problems`.
 
     A line must have as many covariates and categories as its data set's first readable train line.
-    Lines are parsed once; only the `keep` columns and a few numbers per line are stored and joined.
+    Only the `keep` columns and a few numbers per line are shuffled to meet that line's counts.
     """
-    shapes = materialize(
-        records.select(
-            *LINE,
-            *keep,
-            "readable",
-            F.size("dynamic_feat").alias("covariates"),
-            F.size("cat").alias("categories"),
-            covariates_fit().alias("lengths_fit"),
-            F.forall("dynamic_feat", lambda row: row.isNull() | is_number_array(row, F.size(row))).alias("all_known"),
-        )
+    shapes = records.select(
+        *LINE,
+        *keep,
+        "readable",
+        F.size("dynamic_feat").alias("covariates"),
+        F.size("cat").alias("categories"),
+        covariates_fit().alias("lengths_fit"),
+        F.forall("dynamic_feat", lambda row: row.isNull() | is_number_array(row, F.size(row))).alias("all_known"),
     )
+    readable_line = F.when(F.col("readable"), F.col("line_no"))
     models = (
-        shapes.where("readable AND channel = 'train'")
+        shapes.where("channel = 'train'")
         .groupBy("dataset_id")
-        .agg(*(F.min_by(name, "line_no").alias(f"model_{name}") for name in ("covariates", "categories")))
+        .agg(*(F.min_by(name, readable_line).alias(f"model_{name}") for name in ("covariates", "categories")))
     )
     tests = {
         "covariate_count": "covariates != model_covariates",

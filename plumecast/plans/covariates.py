@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Folds, label_of, labelled_step
+from plumecast.execution import distribute
 from plumecast.operators.interpolation import interpolate
 from plumecast.operators.panel import resample
 from plumecast.operators.series import SERIES, align, spanning, unpack
@@ -100,7 +101,8 @@ def hourly_trend_season_forecast(
 ) -> DataFrame:
     """The next hours of every hourly series, from a trend with daily, weekly and yearly seasons."""
     series = spanning(resample(read_observations(spark, data_dir), "H").series(), MIN_STEPS["H"])
-    curves = with_trend_curve(interpolate(series), F.lit(horizon), "H", settings, keep=[*SERIES, "last_step"])
+    filled = interpolate(distribute(series, *SERIES))
+    curves = with_trend_curve(filled, F.lit(horizon), "H", settings, keep=[*SERIES, "last_step"])
     hours = curves.select(*SERIES, "last_step", F.posexplode(F.slice("curve", -horizon, horizon)))
     forecasts = hours.selectExpr(*SERIES, "last_step + pos + 1 AS step", "pos + 1 AS horizon", "col AS estimate")
     return forecasts.select(*SERIES, labelled_step("H"), "horizon", "estimate")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.calendars import labelled_step
-from plumecast.execution import distribute, materialize_by
+from plumecast.execution import distribute
 from plumecast.functions.numbers import denoised
 from plumecast.operators.interpolation import interpolate, with_values
 from plumecast.operators.joint import joint_signals
@@ -86,6 +86,5 @@ def approx_tail_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def joint_extremeness(spark: SparkSession, data_dir: str, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
     """How badly each day is reconstructed from the patterns in which all series usually move together."""
     series, calendar = daily_series_and_calendar(spark, data_dir)
-    values = align(with_values(spanning(series)), calendar, "value").select(*SERIES, "value")
-    signals = joint_signals(materialize_by(values, *SERIES), "value", calendar, settings)
+    signals = joint_signals(align(with_values(spanning(series)), calendar, "value"), "value", calendar, settings)
     return signals.select(labelled_step(), "score", "label", "score_smooth", "label_sum")

@@ -15,6 +15,7 @@ _DEFAULTS = {
     # Recording a Python call site per column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=512m"
 
 
 def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -24,7 +25,7 @@ def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None
         settings |= {
             "spark.master": f"local[{local_cores}]",
             "spark.driver.memory": "12g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
             "spark.sql.shuffle.partitions": str(local_cores),
             # Lets files of a few megabytes be read by all cores.
             "spark.sql.files.openCostInBytes": "1m",

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.execution import evaluate_once
 from plumecast.functions.documents import lenient_json_object
 from plumecast.functions.text import iso_time
 
@@ -15,7 +14,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """Replace the column `line` by the record it holds, in either key style.
 
     Adds `readable`, `start`, `targets`, `dynamic_feat` and `cat`. Absent covariates and categories are
-    empty lists. A list entry that is no finite number is null or not finite.
+    empty lists. A list entry that is no finite number is null or not finite. Test `readable` inside
+    expressions; a filter on it makes Spark parse each line again.
     """
     fields = ["start string", "target array<double>"]
     for covariates, categories in KEY_STYLES.values():
@@ -28,7 +28,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     covariate_keys, category_keys = zip(*KEY_STYLES.values())
     start = iso_time(record["start"])
-    return evaluate_once(lines, "record", lenient_json_object(F.col("line"), ", ".join(fields))).select(
+    return lines.withColumn("record", lenient_json_object(F.col("line"), ", ".join(fields))).select(
         *(name for name in lines.columns if name != "line"),
         (start.isNotNull() & record["target"].isNotNull()).alias("readable"),
         start.alias("start"),

@@ -68,7 +68,7 @@ def sheet_columns(files: DataFrame) -> DataFrame:
 def run_steps(files: DataFrame) -> DataFrame:
     """One row per run with `steps`: the sorted days that any of its sheets has."""
     steps = F.sort_array(F.array_distinct(F.flatten(F.collect_list("rows.step"))))
-    return _with_rows(files).groupBy("run_id").agg(steps.alias("steps"))
+    return _with_rows(files).where("size(names) > 0").groupBy("run_id").agg(steps.alias("steps"))
 
 
 def series_metadata(files: DataFrame) -> DataFrame:

@@ -70,4 +70,4 @@ def _cleaned(readings: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def _spread_by_day(readings: DataFrame) -> DataFrame:
     # A day's readings stay together, so they still collapse before the next shuffle.
-    return spread(readings, F.substring_index("date_text", " ", 1))
+    return spread(readings, F.substring_index("date_text", " ", 1), splits_per_core=0.5)

@@ -27,6 +27,10 @@ def test_skew_join_equals_a_plain_join_and_spreads_hot_keys(spark, how):
     assert len({row.task for row in rows if row.key == 0}) > 1
 
 
+def test_skew_join_without_any_hot_key(spark):
+    assert skew_join(spark.range(900), spark.range(500), ["id"], salt_by=["id"]).count() == 500
+
+
 def test_partition_sums_go_through_a_tree_when_they_are_many(spark, monkeypatch):
     monkeypatch.setattr(arrow, "_BYTES_PER_SUM", 1)
 

@@ -34,11 +34,10 @@ def test_joint_scores_are_the_residuals_of_three_principal_components(spark, net
     assert_allclose(result.label_sum, labels.rolling(3).sum().fillna(0))
 
 
-def test_joint_scores_of_a_calendar_too_long_for_one_pass(spark):
-    random = np.random.default_rng(0)
-    values = pd.DataFrame(random.normal(size=(90, 3)) @ random.normal(size=(3, 40)) + random.normal(size=(90, 40)) / 5)
-    series = spark.createDataFrame([(column.tolist(),) for _, column in values.items()], "value array<double>")
-    result = joint_signals(series, "value", Calendar(0, 89), basis_cells=90 * 12).toPandas().sort_values("step")
+def test_joint_scores_of_pure_noise_need_many_passes_and_are_still_exact(spark):
+    values = pd.DataFrame(np.random.default_rng(0).normal(size=(500, 300)))
+    series = spark.createDataFrame([(str(name), "x", column.tolist()) for name, column in values.items()], CELL)
+    result = joint_signals(series, "value", Calendar(0, 499)).toPandas().sort_values("step")
     assert_allclose(result.score, reconstruction_errors(values), atol=1e-7)
 
 
