@@ -95,9 +95,11 @@ class Folds:
             raise ValueError(f"horizon and count must be at least 1, not {self.horizon} and {self.count}")
 
     def train_end[T: (int, Column)](self, last: T) -> T:
+        """The last step that a model may learn from."""
         return last - (self.count + 1) * self.horizon
 
     def fold_end(self, last: int | Column, fold: Column) -> Column:
+        """The last step of a fold, counting folds from 1."""
         return self.train_end(last) + fold * self.horizon
 
     def first_forecast_origin[T: (int, Column)](self, last: T) -> T:

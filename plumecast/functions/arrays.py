@@ -44,6 +44,7 @@ def array_sum(array: Column, term: Callable[[Column], Column] = lambda entry: en
 
 
 def array_mean(array: Column, term: Callable[[Column], Column] = lambda entry: entry) -> Column:
+    """The mean of `term` over an array without nulls; null if it is empty."""
     return F.try_divide(array_sum(array, term), F.size(array))
 
 

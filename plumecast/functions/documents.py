@@ -15,16 +15,29 @@ def _parse(text: Column, fields: str) -> Column:
     return F.from_json(framed, f"document struct<{fields}>, whole boolean, misfit string", _OPTIONS)
 
 
+def _flawless(parsed: Column) -> Column:
+    return F.when(parsed["whole"] & parsed["misfit"].isNull(), parsed["document"])
+
+
+def _untyped(text: Column, schema: StructType) -> Column:
+    """The fields as variants. Any value fits a variant, so this is null exactly if the text is no JSON object."""
+    return let(_parse(text, ", ".join(f"{name} variant" for name in schema.names)), _flawless)
+
+
 def json_object(text: Column, fields: str) -> Column:
-    """The given fields of a whole JSON object; null for any other text. A field of the wrong type is null."""
-    return let(_parse(text, fields), lambda parsed: F.when(parsed["whole"], parsed["document"]))
+    """The given fields of a whole JSON object; null for any other text. A field of the wrong type is null.
+
+    Spark skips over wrong types and broken syntax alike. Only where it has skipped something is the
+    text parsed a second time, to tell the two apart.
+    """
+    is_json = _untyped(text, StructType.fromDDL(fields)).isNotNull()
+    return let(_parse(text, fields), lambda parsed: F.coalesce(_flawless(parsed), F.when(is_json, parsed["document"])))
 
 
 def lenient_json_object(text: Column, fields: str) -> Column:
     """Like `json_object`, but a list entry of the wrong type is null on its own and spares its list.
 
-    Fields may be strings, doubles and nested arrays of them. Only documents with such an entry are
-    parsed a second time, entry by entry.
+    Fields may be strings, doubles and nested arrays of them.
     """
     schema = StructType.fromDDL(fields)
 
@@ -32,11 +45,7 @@ def lenient_json_object(text: Column, fields: str) -> Column:
         typed = [from_variant(untyped[field.name], field.dataType).alias(field.name) for field in schema]
         return F.when(untyped.isNotNull(), F.struct(*typed))
 
-    by_entry = let(json_object(text, ", ".join(f"{name} variant" for name in schema.names)), convert)
-    return let(
-        _parse(text, fields),
-        lambda parsed: F.when(parsed["whole"] & parsed["misfit"].isNull(), parsed["document"]).otherwise(by_entry),
-    )
+    return F.coalesce(let(_parse(text, fields), _flawless), let(_untyped(text, schema), convert))
 
 
 def from_variant(value: Column, kind: DataType) -> Column:

@@ -23,6 +23,7 @@ def rounded(number: Column, decimals: int = 9) -> Column:
 
 
 def denoised(number: Column) -> Column:
+    """The number, or exactly 0 if it is only noise."""
     return F.when(F.abs(number) < NOISE, 0.0).otherwise(number)
 
 

@@ -59,6 +59,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def csv_unquote(field: Column) -> Column:
+    """A field without its outer quotes, and with doubled inner quotes made single."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 

@@ -45,6 +45,7 @@ class Panel:
 
     @classmethod
     def of(cls, periods: DataFrame, targets: Sequence[str], frequency: str) -> "Panel":
+        """Gather `period_means` by station. A station has at most one per step of the calendar."""
         columns = periods.drop("station").columns
         timeline = F.sort_array(F.collect_list(F.struct(*columns))).alias("timeline")
         stations = distribute(periods, "station").groupBy("station").agg(timeline)

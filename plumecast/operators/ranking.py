@@ -41,6 +41,7 @@ class HistoryRanks:
 
     @classmethod
     def of(cls, measurements: DataFrame, page_size: int = 1023) -> "HistoryRanks":
+        """Rank the `value` of measurements by series. Repeats are counted before anything is sorted."""
         order = [*SERIES, "value"]
         # Range partitioning cuts a long history over many tasks; row numbers then rise with the value.
         numbered = materialize(

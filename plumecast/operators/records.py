@@ -59,6 +59,7 @@ def cut_tracks(tracks: DataFrame, end: Column, ahead: int = 0) -> DataFrame:
 
 
 def training_cut(tracks: DataFrame, folds: Folds) -> DataFrame:
+    """One record per track, ending before the test folds."""
     return cut_tracks(tracks, folds.train_end(F.col("last_observed")))
 
 
@@ -124,6 +125,7 @@ def with_problems(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def problem_rows(checked: DataFrame) -> DataFrame:
+    """One row per line and `problem`."""
     return checked.select(*LINE, F.explode("problems").alias("problem"))
 
 

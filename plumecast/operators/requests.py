@@ -119,6 +119,7 @@ def forecast_rows(matched: DataFrame) -> DataFrame:
 
 
 def scorable(forecasts: DataFrame) -> DataFrame:
+    """The forecasts that have all three quantiles and an actual value."""
     return forecasts.dropna(subset=["actual", *BOUNDS])
 
 

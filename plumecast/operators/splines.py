@@ -1,10 +1,17 @@
 """The two spline fits that need a linear system solved, for one series."""
 
+import math
+
 import numpy as np
 
-_VALUES_PER_SEGMENT = 3
-_MAX_SEGMENTS = 150
-_PENALTIES = np.logspace(-3, 5, 25)
+_PENALTIES = np.logspace(-2, 3, 6)
+_CHECKED_EVERY = 4
+
+# The weight of first differences in the penalty, next to second differences.
+_TENSION = 4.0
+
+# No smaller than the band of a spline of degree 5.
+_BLOCK = 16
 
 
 def natural_slopes(steps: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -32,7 +39,7 @@ def smoothing_spline(steps: np.ndarray, values: np.ndarray, degree: int) -> np.n
 
     The spline models what a straight line leaves over. Penalizing the first as well as the second
     differences of its coefficients keeps it taut across long gaps. The strength of the penalty is
-    chosen by generalized cross-validation, so the result does not depend on the series' units.
+    the one that best predicts every fourth value from the others, so it does not depend on the units.
     """
     if len(steps) < 2:
         return values
@@ -41,16 +48,20 @@ def smoothing_spline(steps: np.ndarray, values: np.ndarray, degree: int) -> np.n
     line = np.polyval(np.polyfit(shares[offsets], values, 1), shares)
     rest = values - line[offsets]
 
-    segments = int(np.clip(len(steps) // _VALUES_PER_SEGMENT, 1, _MAX_SEGMENTS))
-    size = segments + degree
+    segments = min(offsets[-1], 2 * len(steps))
     columns, weights = _uniform_basis(shares * segments, segments, degree)
-    used, heights = columns[offsets], weights[offsets]
-    pairs = used[:, :, None] * size + used[:, None, :]
-    gram = np.bincount(pairs.ravel(), (heights[:, :, None] * heights[:, None, :]).ravel(), size**2).reshape(size, size)
-    moments = np.bincount(used.ravel(), (heights * rest[:, None]).ravel(), size)
+    size = math.ceil((segments + degree) / _BLOCK) * _BLOCK
+    roughness = _TENSION * _difference_blocks([-1, 1], size) + _difference_blocks([1, -2, 1], size)
 
-    coefficients = _cross_validated_fit(gram, moments, rest)
-    return line + (coefficients[columns] * weights).sum(axis=1)
+    def curves(used: np.ndarray | slice, penalties: np.ndarray) -> np.ndarray:
+        at = offsets[used]
+        systems = _gram_blocks(columns[at], weights[at], size)[:, None] + penalties[:, None, None] * roughness[:, None]
+        sides = np.bincount(columns[at].ravel(), (weights[at] * rest[used, None]).ravel(), size)
+        return (_solve_blocks(systems, sides)[:, columns] * weights).sum(axis=2)
+
+    checked = np.arange(len(steps)) % _CHECKED_EVERY == 1
+    errors = np.abs(curves(~checked, _PENALTIES)[:, offsets[checked]] - rest[checked]).sum(axis=1)
+    return line + curves(slice(None), _PENALTIES[[errors.argmin()]])[0]
 
 
 def _uniform_basis(positions: np.ndarray, segments: int, degree: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,15 +75,30 @@ def _uniform_basis(positions: np.ndarray, segments: int, degree: int) -> tuple[n
     return segment[:, None] + np.arange(degree + 1), weights
 
 
-def _cross_validated_fit(gram: np.ndarray, moments: np.ndarray, values: np.ndarray) -> np.ndarray:
-    first, second = (np.diff(np.eye(len(gram)), order, axis=0) for order in (1, 2))
-    # In these axes both the fit and the penalty are diagonal, so trying a penalty costs one division.
-    whitening = np.linalg.inv(np.linalg.cholesky(gram + first.T @ first + second.T @ second))
-    fit_share, rotation = np.linalg.eigh(whitening @ gram @ whitening.T)
-    axes = whitening.T @ rotation
-    projected = axes.T @ moments
+def _gram_blocks(columns: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """AᵀA for a matrix A given by each row's `columns` and `weights`.
+
+    It is banded, so for each block of its rows only the blocks left of, on and right of the diagonal are kept.
+    """
+    rows, partners = columns[:, :, None], columns[:, None, :]
+    cells = rows * 3 * _BLOCK + partners - (rows // _BLOCK - 1) * _BLOCK
+    products = weights[:, :, None] * weights[:, None, :]
+    return np.bincount(cells.ravel(), products.ravel(), size * 3 * _BLOCK).reshape(-1, _BLOCK, 3 * _BLOCK)
+
+
+def _difference_blocks(stencil: list[int], size: int) -> np.ndarray:
+    columns = np.lib.stride_tricks.sliding_window_view(np.arange(size), len(stencil))
+    return _gram_blocks(columns, np.broadcast_to(stencil, columns.shape), size)
+
 
-    gains = 1 / (fit_share + _PENALTIES[:, None] * (1 - fit_share))
-    squared_error = values @ values - (projected**2 * gains * (2 - fit_share * gains)).sum(axis=1)
-    freedom = np.maximum(len(values) - (fit_share * gains).sum(axis=1), 1e-6)
-    return axes @ (gains[np.argmin(squared_error / freedom**2)] * projected)
+def _solve_blocks(systems: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Solve several block-tridiagonal systems with one right-hand side, in time linear in their size."""
+    eliminated = [np.zeros((systems.shape[1], _BLOCK, _BLOCK + 1))]
+    for left, own, right, side in zip(*np.split(systems, 3, axis=3), sides.reshape(-1, _BLOCK, 1)):
+        carried = left @ eliminated[-1]
+        remaining = np.concatenate([right, side - carried[:, :, -1:]], axis=2)
+        eliminated.append(np.linalg.solve(own - carried[:, :, :-1], remaining))
+    solved = [eliminated[0][:, :, -1:]]
+    for block in reversed(eliminated[1:]):
+        solved.append(block[:, :, -1:] - block[:, :, :-1] @ solved[-1])
+    return np.concatenate(solved[:0:-1], axis=1)[:, :, 0]

@@ -4,14 +4,16 @@ This is the decomposition of Taylor and Letham (2018). It is linear in its param
 series finds the optimum that gradient descent would only approach.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plumecast.arrow import map_batches
-from plumecast.operators.series import SERIES
+from plumecast.execution import distribute
+from plumecast.operators.series import SERIES, spanning
 from plumecast.settings import TrendSettings
 
 
@@ -31,7 +33,7 @@ _SEASONS = {
 }
 
 # A shorter series is described by its mean alone.
-MIN_STEPS = {"H": 672, "D": 28, "W": 28, "M": 28}
+_MIN_STEPS = {"H": 672, "D": 28, "W": 28, "M": 28}
 
 _RANK_TOLERANCE = 1e-11
 
@@ -48,31 +50,59 @@ def with_trend_curve(
     With lags, the curve is a one-step estimate that is null for the first steps and feeds on its own
     estimates past the series' end. Dependent terms, as in a constant series, do no harm.
     """
-    seasons = [season for season in _SEASONS[frequency] if getattr(settings, season.name) != "off"]
-    shortest = max(MIN_STEPS[frequency], 4 * settings.lags)
 
-    def fit_all(batch: list[np.ndarray], aheads: np.ndarray) -> list[tuple]:
+    def curves(batch: list[np.ndarray], aheads: np.ndarray) -> Iterator[tuple]:
         lengths = [len(values) + int(steps) for values, steps in zip(batch, aheads)]
-        waves = {season: _waves(season, max(lengths)) for season in seasons}
-
-        def fit(values: np.ndarray, length: int) -> np.ndarray:
-            if len(values) < shortest:
-                return np.full(length, values.mean())
-            used = [s for s in seasons if getattr(settings, s.name) == "on" or len(values) > s.automatic_above]
-            terms = np.vstack([_trend_terms(len(values), length, settings), *(waves[s][:, :length] for s in used)])
-            return _fit_with_lags(terms, values, settings.lags) if settings.lags else _fit(terms, values)
-
-        return [(fit(values, length),) for values, length in zip(batch, lengths)]
+        return zip(map(_fitter(frequency, settings, max(lengths)), batch, lengths))
 
     return map_batches(
         series.withColumn("ahead", ahead),
-        fit_all,
+        curves,
         reads=["filled", "ahead"],
         returns="curve array<double>",
         keep=[*keep, "first_step"],
     )
 
 
+def forecast_trend(
+    series: DataFrame, horizon: int, frequency: str = "D", settings: TrendSettings = TrendSettings()
+) -> DataFrame:
+    """Per series of knots that is long enough to fit, the `estimate` at each `horizon` and `step` after its end.
+
+    Gaps are bridged by straight lines inside the task. So only the knots and the forecast cross to and
+    from Python, never the filled series or its curve, which at hourly steps are many times larger.
+    """
+
+    def forecasts(offsets: list[np.ndarray], values: list[np.ndarray]) -> Iterator[tuple]:
+        fit = _fitter(frequency, settings, max(known[-1] for known in offsets) + 1 + horizon)
+        for known, known_values in zip(offsets, values):
+            filled = np.interp(np.arange(known[-1] + 1), known, known_values)
+            yield (fit(filled, len(filled) + horizon)[len(filled) :].copy(),)
+
+    knots = distribute(spanning(series, _MIN_STEPS[frequency]), *SERIES).selectExpr(
+        *SERIES, "last_step", "transform(knots, knot -> knot.step - first_step) AS offsets", "knots.value"
+    )
+    keep = [*SERIES, "last_step"]
+    paths = map_batches(knots, forecasts, reads=["offsets", "value"], returns="estimates array<double>", keep=keep)
+    rows = paths.select(*keep, F.posexplode("estimates"))
+    return rows.selectExpr(*SERIES, "last_step + pos + 1 AS step", "pos + 1 AS horizon", "col AS estimate")
+
+
+def _fitter(frequency: str, settings: TrendSettings, longest: int) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function from a series to its curve of a given length. All series share one table of waves."""
+    seasons = [season for season in _SEASONS[frequency] if getattr(settings, season.name) != "off"]
+    waves = {season: _waves(season, longest) for season in seasons}
+
+    def fit(values: np.ndarray, length: int) -> np.ndarray:
+        if len(values) < max(_MIN_STEPS[frequency], 4 * settings.lags):
+            return np.full(length, values.mean())
+        used = [s for s in seasons if getattr(settings, s.name) == "on" or len(values) > s.automatic_above]
+        terms = np.vstack([_trend_terms(len(values), length, settings), *(waves[s][:, :length] for s in used)])
+        return _fit_with_lags(terms, values, settings.lags) if settings.lags else _fit(terms, values)
+
+    return fit
+
+
 def _waves(season: _Season, length: int) -> np.ndarray:
     phases = np.outer(np.arange(1, season.harmonics + 1), np.arange(length)) % season.period
     angles = 2 * np.pi * phases / season.period

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Folds, label_of, labelled_step
-from plumecast.execution import distribute
 from plumecast.operators.interpolation import interpolate
 from plumecast.operators.panel import resample
 from plumecast.operators.series import SERIES, align, spanning, unpack
@@ -15,7 +14,7 @@ from plumecast.operators.smoothing import (
     with_estimates,
     with_smoothing_covariate,
 )
-from plumecast.operators.trend import MIN_STEPS, with_trend_curve
+from plumecast.operators.trend import forecast_trend, with_trend_curve
 from plumecast.plans.inputs import daily_series, daily_series_and_calendar
 from plumecast.settings import SmoothingSettings, TrendSettings
 from plumecast.sources.readings import read_observations
@@ -100,9 +99,5 @@ def hourly_trend_season_forecast(
     spark: SparkSession, data_dir: str, settings: TrendSettings = TrendSettings(), horizon: int = 15
 ) -> DataFrame:
     """The next hours of every hourly series, from a trend with daily, weekly and yearly seasons."""
-    series = spanning(resample(read_observations(spark, data_dir), "H").series(), MIN_STEPS["H"])
-    filled = interpolate(distribute(series, *SERIES))
-    curves = with_trend_curve(filled, F.lit(horizon), "H", settings, keep=[*SERIES, "last_step"])
-    hours = curves.select(*SERIES, "last_step", F.posexplode(F.slice("curve", -horizon, horizon)))
-    forecasts = hours.selectExpr(*SERIES, "last_step + pos + 1 AS step", "pos + 1 AS horizon", "col AS estimate")
+    forecasts = forecast_trend(resample(read_observations(spark, data_dir), "H").series(), horizon, "H", settings)
     return forecasts.select(*SERIES, labelled_step("H"), "horizon", "estimate")

@@ -31,6 +31,7 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_series_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]:
+    """The knots of every daily series and the network's calendar, from one scan of the readings."""
     panel, calendar = daily_panel(spark, data_dir).materialized()
     return panel.series(), calendar
 

@@ -28,6 +28,7 @@ def daily_sums(observations: DataFrame) -> DataFrame:
 
 
 def read_daily_means(folder: Folder) -> DataFrame:
+    """The mean `value` and count `n` of every series and day with a measurement."""
     return daily_means_table(folder).read().selectExpr("station", "target", "day", "total / n AS value", "n")
 
 

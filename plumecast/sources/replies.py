@@ -17,8 +17,11 @@ def parse_replies(replies: DataFrame, with_samples: bool = False) -> DataFrame:
     `samples` is null unless it holds one or more equally long lists of numbers.
     """
     fields = "quantiles map<string, array<double>>" + (", samples array<array<double>>" if with_samples else "")
-    document = json_object(F.col("body"), f"predictions array<struct<{fields}>>")
-    parsed = replies.select("reply_id", "request_id", F.get(document["predictions"], 0).alias("prediction"))
+    documents = replies.withColumn("document", json_object(F.col("body"), f"predictions array<struct<{fields}>>"))
+    # A later entry that is no object voids the whole typed list; the first is then cut out on its own.
+    alone = json_object(F.get_json_object("body", "$.predictions[0]"), fields)
+    prediction = F.coalesce(F.get("document.predictions", 0), F.when(F.col("document").isNotNull(), alone))
+    parsed = documents.select("reply_id", "request_id", prediction.alias("prediction"))
 
     entries = F.map_entries("prediction.quantiles")
     all_numbers = F.forall(entries, lambda entry: is_number_array(entry["value"], F.size(entry["value"])))

@@ -84,6 +84,7 @@ class Folder:
         return self.read_table(name)
 
     def read_table(self, name: str) -> DataFrame:
+        """A table that `write_table` wrote."""
         table = self / name
         schema = StructType.fromJson(table.read_json(_SCHEMA_FILE))
         return self.spark.read.schema(schema).parquet(table.path).select(*schema.names)

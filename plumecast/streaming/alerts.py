@@ -34,4 +34,5 @@ def start_tail_alerts(
 
 
 def read_tail_alerts(output: Folder) -> DataFrame:
+    """Every measurement scored so far, with its tail shares and `alert`."""
     return AppendTable(output, _SCHEMA).read()

@@ -43,5 +43,6 @@ def start_forecast_errors(
 
 
 def read_forecast_errors(output: Folder) -> DataFrame:
+    """The count, RMSE, mean interval width and coverage so far, per target and horizon."""
     figures = "sqrt(squared_error / n) AS rmse", "width / n AS mean_width", "n_inside / n AS coverage"
     return _table(output).read().selectExpr("target", "horizon", "n", *figures)

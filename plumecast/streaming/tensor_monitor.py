@@ -52,5 +52,6 @@ def start_tensor_monitor(dumps: DataFrame, output: Folder, interval: str | None
 
 
 def read_tensor_monitor(output: Folder) -> DataFrame:
+    """Each job's and tensor's current row."""
     table, variances = _table(output), ("earliest.variance AS first_variance", "latest.variance AS last_variance")
     return table.read().selectExpr(*table.keys, "n_steps", "last_step", *variances, "first_bad_step")

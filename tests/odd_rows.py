@@ -170,6 +170,7 @@ def forecast_replies() -> list[tuple]:
     rows = [(request, body) for request in [*range(12), None, 0]]
     rows += [(0, json.dumps({"predictions": [usual | change]})) for change in changes]
     rows += [(0, text) for text in (None, body[:-2], '{"error": "busy"}', '{"predictions": []}')]
+    rows.append((0, json.dumps({"predictions": [usual, "busy"]})))
     replies = [(number, *row) for number, row in enumerate(rows)]
     return replies + replies[:2]
 

@@ -60,6 +60,14 @@ def test_a_smoothing_spline_recovers_a_noisy_curve_better_than_straight_lines(de
     assert_allclose(smoothing_spline(time[known], 1000 * noisy, degree), 1000 * smooth, atol=1e-6)
 
 
+def test_a_smoothing_spline_keeps_up_with_a_long_rough_series():
+    random, time = np.random.default_rng(0), np.arange(3000.0)
+    walk = random.normal(size=3000).cumsum()
+    known = (random.random(3000) < 0.9) | np.isin(time, [0, 2999])
+    smooth, lines = smoothing_spline(time[known], walk[known], 3), np.interp(time, time[known], walk[known])
+    assert np.std((smooth - walk)[~known]) < 1.1 * np.std((lines - walk)[~known])
+
+
 def test_the_smoothing_spline_job_keeps_values_and_fills_only_inner_gaps(spark, network_dir):
     filled = wide(gaps.interpolate_smoothing_spline(spark, network_dir), "filled")
     assert_allclose(filled.where(network().notna()), network())
