@@ -11,15 +11,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.session import shared_path
+from plumecast.session import is_local, shared_path
 
 # A hot key is cut into pieces of at most a quarter of a task's even share of the rows.
 _PIECES_PER_TASK = 4
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a compute-heavy stage: the configured shuffle partitions, and one per core at least."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    """Tasks for a compute-heavy stage: one per core, or on a cluster the configured shuffle partitions if more."""
+    configured = None if is_local(spark) else spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(int(configured or 1), spark.sparkContext.defaultParallelism)
 
 
@@ -32,10 +32,10 @@ def distribute(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
-def spread(scan: DataFrame, *keys: Column | str, splits_per_core: float = 1) -> DataFrame:
-    """Repartition a scan with too few splits to keep all cores busy. Large inputs are not shuffled."""
+def spread(scan: DataFrame, splits_per_core: float = 1) -> DataFrame:
+    """Deal out evenly a scan with too few splits to keep all cores busy. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= splits_per_core * cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= splits_per_core * cores else scan
 
 
 def materialize(frame: DataFrame) -> DataFrame:

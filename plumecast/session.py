@@ -33,6 +33,11 @@ def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None
     return SparkSession.builder.appName("plumecast").config(map=settings | dict(conf or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run as threads of one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_path(spark: SparkSession) -> str:
     """The folder for checkpoints and unnamed outputs: `spark.checkpoint.dir`.
 
@@ -41,7 +46,7 @@ def shared_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="plumecast-")
     if context.getCheckpointDir() is None:

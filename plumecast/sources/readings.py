@@ -26,7 +26,7 @@ def to_observations(readings: DataFrame, columns: Iterable[str] = TARGETS.values
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations in a data folder's `readings` table."""
-    return to_observations(_spread_by_day(read_table(spark, data_dir, "readings")))
+    return to_observations(_spread(read_table(spark, data_dir, "readings")))
 
 
 def read_source(
@@ -58,7 +58,7 @@ def read_source(
         *(number(targets[target]).alias(name) for target, name in columns.items()),
     )
     if types[source.time_column] == "string":
-        return to_observations(_spread_by_day(readings), columns.values()), columns
+        return to_observations(_spread(readings), columns.values()), columns
     times = {"ts": F.col("date_text").cast("timestamp_ntz"), "day": F.col("date_text").cast("date")}
     return _cleaned(readings.withColumns(times), columns.values()), columns
 
@@ -68,6 +68,6 @@ def _cleaned(readings: DataFrame, columns: Iterable[str]) -> DataFrame:
     return usable.withColumns({name: finite(F.col(name)) for name in columns})
 
 
-def _spread_by_day(readings: DataFrame) -> DataFrame:
-    # A day's readings stay together, so they still collapse before the next shuffle.
-    return spread(readings, F.substring_index("date_text", " ", 1), splits_per_core=0.5)
+def _spread(readings: DataFrame) -> DataFrame:
+    # Parsing a reading costs little more than shuffling it, so this pays only if most cores would idle.
+    return spread(readings, splits_per_core=0.5)

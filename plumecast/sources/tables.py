@@ -28,15 +28,15 @@ SCHEMAS = {
     "tensor_dumps": "job_name string, tensor_name string, step bigint, shape array<int>, elements array<double>",
 }
 
-# Tables whose rows are whole documents, with the key to spread them by: few bytes, much parsing.
-_DOCUMENT_KEYS = {
-    "csv_uploads": ("upload_id",),
-    "feature_files": ("run_id", "kind"),
-    "channel_lines": ("dataset_id", "channel", "line_no"),
-    "attribution_bundles": ("bundle_id",),
-    "forecast_replies": ("reply_id",),
-    "tensor_dumps": ("job_name", "tensor_name", "step"),
-}
+# Tables whose rows are whole documents: few bytes, much work.
+_DOCUMENT_TABLES = (
+    "csv_uploads",
+    "feature_files",
+    "channel_lines",
+    "attribution_bundles",
+    "forecast_replies",
+    "tensor_dumps",
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,7 +46,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by its declared schema, from a Parquet file or folder."""
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(table, *_DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else table
+    return spread(table) if name in _DOCUMENT_TABLES else table
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -26,7 +26,7 @@ def start_tail_alerts(
     ranks = HistoryRanks.of(measurements(history))
 
     def score(batch: DataFrame) -> DataFrame:
-        lines = good_lines(parse_uploads(spread(batch, "upload_id")))
+        lines = good_lines(parse_uploads(spread(batch)))
         probes = materialize(measurements(lines, "upload_id", "line_no", "ts"))
         return tail_alerts(probes, ranks, ["upload_id", "line_no"], contamination)
 

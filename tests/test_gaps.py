@@ -86,5 +86,5 @@ def test_imputation_over_many_blocks_and_tiles_breaks_exact_ties_by_time(spark):
     values[9] = np.where(np.arange(70) > 66, np.arange(70), np.nan)
     rows = [(str(name), "x", [None if np.isnan(v) else v for v in series]) for name, series in values.items()]
     series = spark.createDataFrame(rows, "station string, target string, value array<double>")
-    imputed = impute_nearest(series, "value", 70, neighbours=3, cells_per_task=150)
+    imputed = impute_nearest(series, "value", 70, neighbours=3, side=2)
     assert_allclose(np.array([row.value for row in sorted(imputed.collect())]).T, nearest_days(values, 3), rtol=1e-12)
