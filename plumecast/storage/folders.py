@@ -1,5 +1,7 @@
 """Folders of tables and small JSON documents, and all-or-nothing publishing."""
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -32,6 +34,10 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def holds(self, name: str) -> bool:
+        files, path = (self / name)._locate()
+        return files.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         files, path = self._locate()
@@ -96,24 +102,33 @@ class Journal:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith(".json")]
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
+
+    def __len__(self) -> int:
+        # Numbers have no holes, so a search finds the end without listing a long stream's many entries.
+        def is_free(number: int) -> bool:
+            return not self.folder.holds(self._name(number))
+
+        beyond = next(filter(is_free, (2**power for power in itertools.count())))
+        return bisect.bisect_left(range(1, beyond), True, key=is_free)
 
     def entries(self) -> list[dict]:
-        return [self.folder.read_json(name) for name in self._names()]
+        return [self.folder.read_json(self._name(number)) for number in range(1, len(self) + 1)]
 
     def head(self) -> tuple[int, dict | None]:
-        """The latest entry and its number; (0, None) for an empty journal."""
-        names = self._names()
-        return (int(names[-1].removesuffix(".json")), self.folder.read_json(names[-1])) if names else (0, None)
+        """The latest entry's number and content; (0, None) for an empty journal."""
+        number = len(self)
+        return number, self.folder.read_json(self._name(number)) if number else None
 
     def latest(self) -> dict | None:
         return self.head()[1]
 
     def append(self, entry: dict, after: int | None = None) -> None:
         """Add an entry. With `after`, raise FileExistsError if that number is no longer the latest."""
-        number = self.head()[0] if after is None else after
-        self.folder.write_json(f"{number + 1:010d}.json", entry)
+        number = len(self) if after is None else after
+        self.folder.write_json(self._name(number + 1), entry)
 
     def ensure_latest(self, entry: dict) -> None:
         """Add an entry unless it is the latest already, so that repeating a step changes nothing."""

@@ -41,7 +41,7 @@ class AppendTable(_BatchTable):
         return self._scan([commit["version"] for commit in self._journal.entries()])
 
     def add(self, rows: DataFrame, progress: dict) -> None:
-        number, _ = self._journal.head()
+        number = len(self._journal)
         with new_version(self.folder) as version:
             rows.write.parquet(version.path, mode="append")
         self._journal.append({"version": version.name, "progress": progress}, after=number)

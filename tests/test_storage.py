@@ -35,6 +35,13 @@ def test_a_journal_refuses_a_stale_writer(folder):
     assert journal.entries() == [{"by": "first"}]
 
 
+def test_a_journal_finds_its_end_at_any_length(folder):
+    journal = Journal(folder)
+    for number in range(1, 11):
+        journal.append({"number": number})
+        assert journal.head() == (number, {"number": number})
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, folder):
     table = UpsertTable(folder, "key int, n bigint", ["key"], {"n": F.sum("n")}, partition=F.floor(F.col("key") / 10))
     table.add(spark.createDataFrame([(1, 1), (2, 1), (11, 1)], table.schema), {"batch": 0})
