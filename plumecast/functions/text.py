@@ -70,9 +70,9 @@ def csv_quote(text: Column) -> Column:
     return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
 
 
-def series_name(suffix: str = "") -> Column:
-    """What a series is called in sheets: its `target`, an underscore, its `station` and the suffix."""
-    return F.concat("target", F.lit("_"), "station", F.lit(suffix))
+def series_name() -> Column:
+    """What a series is called in sheets: its `target`, an underscore and its `station`."""
+    return F.concat("target", F.lit("_"), "station")
 
 
 def strip_suffix(name: Column, suffix: str) -> Column:

@@ -70,9 +70,9 @@ def fold_cuts(tracks: DataFrame, folds: Folds) -> DataFrame:
     return cut_tracks(trained.select("*", folds.numbers()), folds.fold_end(last, F.col("fold")))
 
 
-def covariates_fit(ahead: int = 0) -> Column:
-    """Whether every covariate list is as long as the targets, plus `ahead`."""
-    return F.forall("dynamic_feat", lambda values: F.array_size(values).eqNullSafe(F.size("targets") + ahead))
+def covariates_fit() -> Column:
+    """Whether every covariate list is as long as the targets."""
+    return F.forall("dynamic_feat", lambda values: F.array_size(values).eqNullSafe(F.size("targets")))
 
 
 def record_rows(records: DataFrame) -> DataFrame:

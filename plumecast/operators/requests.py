@@ -16,11 +16,14 @@ from plumecast.operators.metrics import BOUNDS, interval_levels, is_inside, mean
 from plumecast.operators.scaling import unscaled, with_robust_scaler
 from plumecast.operators.series import SERIES, align, spanning, unpack
 
-_VALID_CONFIDENCE = "confidence > 50 AND confidence < 100"
 
+def _fails(test: Column) -> Column:
+    """A test that is null fails too."""
+    return ~test.eqNullSafe(True)
 
-def _fails(test: Column | str) -> Column:
-    return ~(F.expr(test) if isinstance(test, str) else test).eqNullSafe(True)
+
+def _has_bad_confidence() -> Column:
+    return _fails(F.expr("confidence > 50 AND confidence < 100"))
 
 
 def _with_series(requests: DataFrame, series: DataFrame, how: str) -> DataFrame:
@@ -33,7 +36,7 @@ def validate(requests: DataFrame, series: DataFrame, calendar: Calendar, folds:
     last_start = folds.last_context_start(calendar.last, context)
     status = (
         F.when(F.col("steps").isNull(), "unknown_series")
-        .when(_fails(_VALID_CONFIDENCE), "bad_confidence")
+        .when(_has_bad_confidence(), "bad_confidence")
         .when(_fails(origin.between(folds.first_forecast_origin(calendar.last), calendar.last)), "bad_forecast_day")
         .when(_fails(start.between(calendar.first, last_start)), "bad_context_start")
         .otherwise("ok")
@@ -84,7 +87,7 @@ def match_replies(replies: DataFrame, resolved: DataFrame) -> DataFrame:
         F.when(F.col("quantiles").isNull(), "no_quantiles")
         .when(F.col("is_requested").isNull(), "unknown_request")
         .when(F.col("origin").isNull(), "no_forecast_day")
-        .when(_fails(_VALID_CONFIDENCE), "bad_confidence")
+        .when(_has_bad_confidence(), "bad_confidence")
         .when(F.col("center").isNull(), "unknown_series")
     )
     distinct = replies.dropDuplicates(["reply_id"])

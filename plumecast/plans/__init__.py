@@ -1,5 +1,5 @@
 """Ready-made jobs over a data folder.
 
 Every job is a function of a session and that folder and returns a DataFrame. Jobs that write take an
-`output_dir`; without one they write to a new folder below `spark.checkpoint.dir`.
+`output_dir`; without one they use a folder for that job and data below `spark.checkpoint.dir`.
 """

@@ -30,7 +30,7 @@ def load_attribution_bundles(spark: SparkSession, data_dir: str, output_dir: str
     single series, and the others, each with its reason, as `quarantine`.
     """
     parsed = materialize(parse_bundles(read_table(spark, data_dir, "attribution_bundles")))
-    with publishing(output_folder(spark, output_dir, "bundles")) as output:
+    with publishing(output_folder(spark, output_dir, "bundles", data_dir)) as output:
         output.write_table("quarantine", parsed.where("reason IS NOT NULL").select(*_NAMED, "reason"))
         stored = write_by_series(sound_bundles(parsed), output, "explanations", row_id="bundle_id")
     flagged = stored.withColumn("has_interactions", F.col("interactions").isNotNull())

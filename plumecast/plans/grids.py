@@ -92,6 +92,6 @@ def select_series_by_name(
 def export_wide_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a wide CSV sheet of daily means per station in `sheets`, and return what they hold."""
     panel, calendar = daily_panel(spark, data_dir).materialized()
-    with publishing(output_folder(spark, output_dir, "sheets")) as output:
+    with publishing(output_folder(spark, output_dir, "sheets", data_dir)) as output:
         write_sheets(panel.rows(calendar), panel.targets, output / "sheets")
     return read_sheets(output / "sheets").select(*SERIES, labelled_step(), "series_name", "value")

@@ -18,7 +18,7 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     Publishes the good lines as `readings` and the bad ones, each with its reason, as `quarantine`.
     """
     lines = parse_uploads(read_table(spark, data_dir, "csv_uploads"))
-    with publishing(output_folder(spark, output_dir, "uploads")) as output, cached(lines):
+    with publishing(output_folder(spark, output_dir, "uploads", data_dir)) as output, cached(lines):
         output.write_table("quarantine", bad_lines(lines))
         return output.write_table("readings", good_lines(lines).drop("day"))
 
@@ -30,6 +30,7 @@ def merge_uploads_into_daily_means(
 
     The first run loads the table from the readings. Every run then merges in the uploads that the table
     has not counted yet, in `batches` equal spans of upload time, so a stop loses one batch at most.
+    Without an `output_dir` a new table is started.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")

@@ -69,7 +69,7 @@ def publish_forecast_replies(spark: SparkSession, data_dir: str, output_dir: str
     """
     matched = materialize(_matched_replies(spark, data_dir, daily_series(spark, data_dir)))
     columns = ["reply_id", "horizon", "request_id", *SERIES, labelled_step(), *BOUNDS]
-    with publishing(output_folder(spark, output_dir, "replies")) as output:
+    with publishing(output_folder(spark, output_dir, "replies", data_dir)) as output:
         output.write_table("quarantine", matched.where("reason IS NOT NULL").select("reply_id", "request_id", "reason"))
         return output.write_table("forecasts", requests.forecast_rows(matched).select(*columns))
 

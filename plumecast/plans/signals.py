@@ -21,7 +21,7 @@ from plumecast.storage import output_folder, publishing
 def robust_scaler_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each daily series' median and quartile range as `scaler`: what scales inputs and unscales forecasts."""
     states = with_robust_scaler(daily_series(spark, data_dir))
-    with publishing(output_folder(spark, output_dir, "scaler")) as output:
+    with publishing(output_folder(spark, output_dir, "scaler", data_dir)) as output:
         scaler = states.selectExpr(*SERIES, "bigint(size(knots)) AS n_values", "center", "scale")
         return output.write_table("scaler", scaler)
 

@@ -40,7 +40,7 @@ def training_records(
     """One record per stored series, cut before the test folds; the complete ones are published as JSON lines."""
     records = training_cut(stored_tracks(spark, data_dir, folds), folds)
     records = materialize(records.select(*STORED_SERIES, *SERIES, *RECORD, "complete"))
-    with publishing(output_folder(spark, output_dir, "training-records")) as output:
+    with publishing(output_folder(spark, output_dir, "training-records", data_dir)) as output:
         write_records(records, output, [*STORED_SERIES, *SERIES])
     return records
 
@@ -52,7 +52,7 @@ def rolling_test_records(
     keys, end_day = [*STORED_SERIES, "fold", *SERIES], label_of(F.col("end_step")).alias("end_day")
     records = fold_cuts(stored_tracks(spark, data_dir, folds), folds)
     records = materialize(records.select(*keys, end_day, *RECORD, "complete"))
-    with publishing(output_folder(spark, output_dir, "test-records")) as output:
+    with publishing(output_folder(spark, output_dir, "test-records", data_dir)) as output:
         write_records(records, output, keys)
     return records
 
@@ -68,6 +68,6 @@ def forecast_request_payloads(
     forecast_day = label_of(F.col("end_step")).alias("forecast_day")
     payloads = stored_forecast_inputs(spark, data_dir, folds)
     payloads = materialize(payloads.select(*STORED_SERIES, *SERIES, forecast_day, *RECORD, "complete"))
-    with publishing(output_folder(spark, output_dir, "requests")) as output:
+    with publishing(output_folder(spark, output_dir, "requests", data_dir)) as output:
         write_requests(payloads, output / "requests", settings)
     return payloads

@@ -137,9 +137,13 @@ class Journal:
             self.append(entry, after=number)
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
-    """The folder the caller named, or else a new one for this job in the session's shared folder."""
-    return Folder(spark, output_dir or f"{shared_path(spark)}/outputs/{job}-{uuid.uuid4().hex}")
+def output_folder(spark: SparkSession, output_dir: str | None, job: str, data_dir: str | None = None) -> Folder:
+    """The folder the caller named, or else one in the session's shared folder.
+
+    That is the same for every run of the job over one `data_dir`, and a new one if none is given.
+    """
+    key = uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir).rstrip("/")) if data_dir else uuid.uuid4()
+    return Folder(spark, output_dir or f"{shared_path(spark)}/outputs/{job}-{key.hex}")
 
 
 @contextmanager

@@ -5,7 +5,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from plumecast.storage import Journal, RunActiveError, UpsertTable, exclusive_run, published, publishing
+from plumecast.storage import Journal, RunActiveError, UpsertTable, exclusive_run, output_folder, published, publishing
 
 
 def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, folder):
@@ -21,6 +21,11 @@ def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, folder):
     assert len((folder / "versions").names()) == 2
 
 
+def test_reruns_over_the_same_data_share_their_default_folder(spark):
+    first, again, other = (output_folder(spark, None, "job", data_dir).path for data_dir in ("/a", "/a/", "/b"))
+    assert first == again != other and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, folder):
     empty = spark.createDataFrame([], "part string, value double")
     assert folder.write_table("empty", empty, ["part"]).dtypes == empty.dtypes
