@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +23,26 @@ def task_count(spark: SparkSession) -> int:
 
 
 def distribute(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by `keys` into `task_count` parts.
+    """Partition by `keys` into as many parts as the largest input has splits, and at least `task_count`.
 
     Adaptive execution sizes partitions by bytes. It would fold rows that are small but cost a model
     fit each, or grow a thousandfold, into a few tasks; a stated count prevents that.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(max(task_count(frame.sparkSession), input_splits(frame)), *keys)
+
+
+def input_splits(frame: DataFrame) -> int:
+    """The size of the largest table or checkpoint that `frame` reads, in splits. Runs no job."""
+    split_bytes = frame.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    splits = [1]
+    for leaf in map(leaves.apply, range(leaves.size())):
+        match leaf.nodeName():
+            case "LogicalRelation" if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                splits.append(math.ceil(leaf.relation().sizeInBytes() / split_bytes))
+            case "LogicalRDD":
+                splits.append(leaf.rdd().getNumPartitions())
+    return max(splits)
 
 
 def spread(scan: DataFrame, splits_per_core: float = 1) -> DataFrame:
@@ -91,7 +104,7 @@ def skew_join(
 ) -> DataFrame:
     """Inner or left join of `facts` with a `lookup` of one row per key, however hot a key is.
 
-    The keys of the facts are counted first; pass the `count` per key as `key_counts` if it is known.
+    The plan counts the keys of the facts first; pass the `count` per key as `key_counts` if it is known.
     The facts of a hot key are then split by the hash of `salt_by`, and only that key's lookup row is
     copied. All that is broadcast is two numbers per hot key, of which there are at most four per task.
     """
@@ -114,12 +127,16 @@ def skew_join(
 def _hot_keys(counts: DataFrame) -> DataFrame:
     """The keys that are larger than one piece, each with the number of `_salts` that cuts it into pieces."""
     pieces = _PIECES_PER_TASK * task_count(counts.sparkSession)
-    sizes = counts.rollup("_key").agg(F.sum("count").alias("size"))
-    largest = dict(sizes.orderBy(F.desc("size")).limit(pieces + 1).collect())
-    total = largest.pop(None, 0)
-    salts = {key: math.ceil(size * pieces / total) for key, size in largest.items() if size * pieces > total}
-    table = pa.table([pa.array(list(column), pa.int64()) for column in (salts, salts.values())], ["_key", "_salts"])
-    return counts.sparkSession.createDataFrame(table)
+    # The row without a key gets the total, so it is always among the largest.
+    twice = counts.withColumn("_key", F.explode(F.array("_key", F.lit(None))))
+    sizes = twice.groupBy("_key").agg(F.sum("count").alias("size"))
+    largest = sizes.orderBy(F.desc("size"), "_key").limit(pieces + 1)
+    return (
+        largest.agg(F.collect_list(F.struct("_key", "size")).alias("keys"), F.max("size").alias("total"))
+        .select(F.inline("keys"), "total")
+        .select("_key", F.ceil(F.try_divide(F.col("size") * pieces, "total")).alias("_salts"))
+        .where(F.col("_key").isNotNull() & (F.col("_salts") > 1))
+    )
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

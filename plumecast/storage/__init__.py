@@ -1,6 +1,15 @@
 """Job outputs on a shared file system. Nothing here overwrites or deletes what another run wrote."""
 
-from plumecast.storage.folders import Folder, Journal, new_version, output_folder, publish, published, publishing
+from plumecast.storage.folders import (
+    Folder,
+    Journal,
+    new_version,
+    output_folder,
+    publish,
+    published,
+    publishing,
+    scratch_folder,
+)
 from plumecast.storage.lease import RunActiveError, exclusive_run
 from plumecast.storage.tables import AppendTable, UpsertTable
 
@@ -16,4 +25,5 @@ __all__ = [
     "publish",
     "published",
     "publishing",
+    "scratch_folder",
 ]

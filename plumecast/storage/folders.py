@@ -30,6 +30,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with the scheme of its file system."""
+        files, path = self._locate()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def _locate(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -159,6 +165,18 @@ def new_version(output: Folder) -> Iterator[Folder]:
         raise
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a folder under a fresh name in the session's shared folder, and remove it when the block ends."""
+    scratch = Folder(spark, f"{shared_path(spark)}/scratch-{uuid.uuid4().hex}")
+    files, path = scratch._locate()
+    files.mkdirs(path)
+    try:
+        yield scratch
+    finally:
+        files.delete(path, True)
+
+
 @contextmanager
 def publishing(output: Folder) -> Iterator[Folder]:
     """A folder whose content replaces what `output` has published, once the block has succeeded.
