@@ -10,9 +10,23 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
 def _parse(text: Column, fields: str) -> Column:
-    # Spark stops reading at the end of the first value. The closing marker shows that nothing follows it.
-    framed = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    return F.from_json(framed, f"document struct<{fields}>, whole boolean, misfit string", _OPTIONS)
+    """The `document`, whether it is the `whole` text, and `misfit` if something in it was skipped.
+
+    Spark stops reading at the end of the first value. So the text is put in a list between two seals, which it
+    cannot forge because they are its own hash; only a text of exactly one value leaves both in their places.
+    """
+    seal = F.xxhash64(text)
+    marker = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"frame":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
+
+    def unframed(parsed: Column) -> Column:
+        seals = parsed["frame"]["seal"]
+        intact = [F.get(seals, place) == seal.cast("string") for place in (0, 2)]
+        whole = (F.size(seals) == 3) & intact[0] & intact[1]
+        parts = {"document": F.get(parsed["frame"], 1).dropFields("seal"), "whole": whole, "misfit": parsed["misfit"]}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    return let(F.from_json(framed, f"frame array<struct<seal string, {fields}>>, misfit string", _OPTIONS), unframed)
 
 
 def _flawless(parsed: Column) -> Column:

@@ -113,6 +113,7 @@ def channel_lines() -> list[tuple]:
     ]
     lines = [None, "", json.dumps(good)[:-1], json.dumps(good) + " x", json.dumps([good]), json.dumps(good)]
     lines += [json.dumps(long_keys), *(json.dumps(good | change) for change in changes)]
+    lines.append('{"start":"2019-01-01 00:00:00","target":[1,2]},"cat":[0,1]')
     channels = [(1, "train"), (1, "test"), (2, "test")]
     return [(*channel, number, line) for channel in channels for number, line in enumerate(lines, start=1)]
 

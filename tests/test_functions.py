@@ -40,6 +40,8 @@ def test_json_entries_of_the_wrong_type_are_null_and_broken_documents_give_nothi
     expected = {'{"a": [1, 2.5e0]}': [1, 2.5], '{"a": [1, "2", true, [3], null]}': [1, None, None, None, None]}
     # Broken text, made up for the test.
     expected |= dict.fromkeys(['{"a": [1]', '{"a": [1]} {}', '[{"a": [1]}]', "{'a': [1]}", "null", ""])
+    expected |= dict.fromkeys(['{"a":[1]},"b":[0]', '{"a":[1]},{}', '{"a":[1]}],"b":[0', '{}],"frame":[{},{"a":[1]}'])
+    expected['{"a": [1], "seal": [2], "frame": 3}'] = [1]
     found = evaluate(spark, lambda text: lenient_json_object(text, "a array<double>")["a"], expected)
     assert found == list(expected.values())
 
