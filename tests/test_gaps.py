@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from plumecast.operators import imputation
 from plumecast.operators.imputation import impute_nearest
 from plumecast.operators.interpolation import interpolate
 from plumecast.operators.splines import smoothing_spline
@@ -80,11 +81,29 @@ def test_imputation_matches_brute_force(spark, network_dir):
     assert_allclose(wide(result, "imputed"), nearest_days(network()), rtol=1e-9)
 
 
+def imputed(spark, values, **options):
+    rows = [(str(name), "x", [None if np.isnan(v) else v for v in series]) for name, series in values.items()]
+    series = spark.createDataFrame(rows, "station string, target string, value array<double>")
+    return np.array([row.value for row in sorted(impute_nearest(series, "value", len(values), **options).collect())]).T
+
+
 def test_imputation_over_many_blocks_and_tiles_breaks_exact_ties_by_time(spark):
     random = np.random.default_rng(1)
     values = pd.DataFrame(random.choice([1e4 + 0.1, 2e4 + 0.3, np.nan, np.nan], size=(70, 9)))
     values[9] = np.where(np.arange(70) > 66, np.arange(70), np.nan)
-    rows = [(str(name), "x", [None if np.isnan(v) else v for v in series]) for name, series in values.items()]
-    series = spark.createDataFrame(rows, "station string, target string, value array<double>")
-    imputed = impute_nearest(series, "value", 70, neighbours=3, side=2)
-    assert_allclose(np.array([row.value for row in sorted(imputed.collect())]).T, nearest_days(values, 3), rtol=1e-12)
+    assert_allclose(imputed(spark, values, neighbours=3, side=2), nearest_days(values, 3), rtol=1e-12)
+
+
+@pytest.mark.parametrize("gap_share", [0, 0.3])
+def test_steps_without_any_value_take_the_mean_and_cost_no_distances(spark, monkeypatch, gap_share):
+    random, distance_shares = np.random.default_rng(2), imputation._distance_shares
+    values = pd.DataFrame(np.nan, range(200), range(5))
+    values.iloc[5::20] = np.where(random.random((10, 5)) < gap_share, np.nan, random.normal(size=(10, 5)))
+
+    def among_ten_steps(block, offsets):
+        if len(block) != 10:
+            raise ValueError(f"{len(block)} steps are compared")
+        return distance_shares(block, offsets)
+
+    monkeypatch.setattr(imputation, "_distance_shares", among_ten_steps)
+    assert_allclose(imputed(spark, values), nearest_days(values), rtol=1e-12)
