@@ -1,5 +1,6 @@
 """Exact ranks of new measurements within histories of any length."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from plumecast.execution import materialize, skew_join
 from plumecast.operators.series import SERIES, whole_series
 
+_MIN_PAGE_SIZE = 1023
+
 
 def with_count_at_most(frame: DataFrame, into: str, ordered: str, max_size: int, strictly: bool = False) -> DataFrame:
     """Add how many entries of the sorted array `ordered` are at most `value`, or strictly below it.
@@ -40,16 +43,19 @@ class HistoryRanks:
     most_pages: int
 
     @classmethod
-    def of(cls, measurements: DataFrame, page_size: int = 1023) -> "HistoryRanks":
-        """Rank the `value` of measurements by series. Repeats are counted before anything is sorted."""
+    def of(cls, measurements: DataFrame, page_size: int | None = None) -> "HistoryRanks":
+        """Rank the `value` of measurements by series. Repeats are counted before anything is sorted.
+
+        Pages grow with the root of the longest history, so that neither they nor its directory get large.
+        """
         order = [*SERIES, "value"]
         # Range partitioning cuts a long history over many tasks; row numbers then rise with the value.
-        numbered = materialize(
-            measurements.groupBy(*order)
-            .agg(F.count("*").alias("n"))
-            .orderBy(*order)
-            .selectExpr("*", f"monotonically_increasing_id() DIV {page_size} AS page")
-        )
+        counted = measurements.groupBy(*order).agg(F.count("*").alias("n"))
+        numbered = materialize(counted.orderBy(*order).withColumn("number", F.monotonically_increasing_id()))
+        if page_size is None:
+            longest = numbered.groupBy(*SERIES).count().agg(F.max("count")).first()[0] or 0
+            page_size = max(_MIN_PAGE_SIZE, math.isqrt(longest))
+        numbered = numbered.withColumn("page", F.expr(f"number DIV {page_size}"))
         running = F.sum("n").over(Window.partitionBy(*SERIES, "page").orderBy("value"))
         pages = materialize(
             numbered.withColumn("running", running)
