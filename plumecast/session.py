@@ -10,6 +10,10 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every key they have seen, which must not fill the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A run has hundreds of stages; with the default of 100 their generated code is compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column makes building a plan several times slower.

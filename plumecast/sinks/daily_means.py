@@ -9,6 +9,8 @@ from plumecast.settings import TARGETS
 from plumecast.sources.uploads import good_lines, parse_uploads
 from plumecast.storage import Folder, UpsertTable, new_version
 
+_MAX_LEDGERS = 16
+
 
 def daily_means_table(folder: Folder) -> UpsertTable:
     """Sums and counts by series and day. They add up, so a late reading touches only its own month."""
@@ -43,14 +45,19 @@ def merge_uploads(uploads: DataFrame, folder: Folder) -> None:
     """Add the good lines of those uploads that the table has not counted yet.
 
     The ids of a batch are written to a ledger, which takes effect in the same commit as its sums. So
-    batches may be repeated, overlap, or be cut differently after a stop.
+    batches may be repeated, overlap, or be cut differently after a stop. When ledgers pile up, the next one
+    takes over all their ids.
     """
     table = daily_means_table(folder)
     progress = {"ledgers": []} | (table.progress() or {})
     paths = [f"{folder.path}/ledgers/versions/{name}/ids" for name in progress["ledgers"]]
-    fresh = uploads.join(folder.spark.read.schema("upload_id bigint").parquet(*paths), "upload_id", "left_anti")
+    counted = folder.spark.read.schema("upload_id bigint").parquet(*paths)
+    fresh = uploads.join(counted, "upload_id", "left_anti")
     if fresh.isEmpty():
         return
+    earlier, ids = progress["ledgers"], fresh.select("upload_id")
+    if len(earlier) >= _MAX_LEDGERS:
+        earlier, ids = [], ids.union(counted)
     with new_version(folder / "ledgers") as ledger:
-        ledger.write_table("ids", fresh.select("upload_id"))
-    table.add(daily_sums(good_lines(parse_uploads(fresh))), progress | {"ledgers": [*progress["ledgers"], ledger.name]})
+        ledger.write_table("ids", ids)
+    table.add(daily_sums(good_lines(parse_uploads(fresh))), progress | {"ledgers": [*earlier, ledger.name]})

@@ -9,6 +9,7 @@ from plumecast.storage.folders import (
     published,
     publishing,
     scratch_folder,
+    superseded,
 )
 from plumecast.storage.lease import RunActiveError, exclusive_run
 from plumecast.storage.tables import AppendTable, UpsertTable
@@ -26,4 +27,5 @@ __all__ = [
     "published",
     "publishing",
     "scratch_folder",
+    "superseded",
 ]

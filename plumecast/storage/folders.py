@@ -120,13 +120,16 @@ class Journal:
         beyond = next(filter(is_free, (2**power for power in itertools.count())))
         return bisect.bisect_left(range(1, beyond), True, key=is_free)
 
+    def entry(self, number: int) -> dict:
+        return self.folder.read_json(self._name(number))
+
     def entries(self) -> list[dict]:
-        return [self.folder.read_json(self._name(number)) for number in range(1, len(self) + 1)]
+        return [self.entry(number) for number in range(1, len(self) + 1)]
 
     def head(self) -> tuple[int, dict | None]:
         """The latest entry's number and content; (0, None) for an empty journal."""
         number = len(self)
-        return number, self.folder.read_json(self._name(number)) if number else None
+        return number, self.entry(number) if number else None
 
     def latest(self) -> dict | None:
         return self.head()[1]
@@ -199,3 +202,16 @@ def published(output: Folder) -> Folder:
     if entry is None:
         raise FileNotFoundError(f"nothing is published in {output.path}")
     return output / "versions" / entry["version"]
+
+
+def superseded(output: Folder, keep: int = 1) -> list[Folder]:
+    """The versions that `output` once published and still holds, but for the latest `keep`, oldest first.
+
+    No reader of `published` gets them any more, so their owner may retire them. Versions that were never
+    published, such as those of a run in progress, are not listed.
+    """
+    if keep < 1:
+        raise ValueError("the current version must be kept")
+    newest_first = dict.fromkeys(entry["version"] for entry in reversed(Journal(output / "published").entries()))
+    versions = output / "versions"
+    return [versions / name for name in reversed(list(newest_first)[keep:]) if versions.holds(name)]

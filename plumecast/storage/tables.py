@@ -35,16 +35,28 @@ class _BatchTable:
 
 @dataclass(frozen=True)
 class AppendTable(_BatchTable):
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows.
+
+    A commit lists the folders of as many batches as the largest power of two in its number, so a reader finds
+    all n of them in about log n commits.
+    """
+
+    def _folders(self, first: int, last: int) -> list[str]:
+        folders = []
+        while last >= first:
+            listed = self._journal.entry(last)["versions"]
+            folders, last = listed + folders, last - len(listed)
+        return folders
 
     def read(self) -> DataFrame:
-        return self._scan([commit["version"] for commit in self._journal.entries()])
+        return self._scan(self._folders(1, len(self._journal)))
 
     def add(self, rows: DataFrame, progress: dict) -> None:
-        number = len(self._journal)
+        before = len(self._journal)
         with new_version(self.folder) as version:
             rows.write.parquet(version.path, mode="append")
-        self._journal.append({"version": version.name, "progress": progress}, after=number)
+        earlier = self._folders((before & before + 1) + 1, before)
+        self._journal.append({"versions": [*earlier, version.name], "progress": progress}, after=before)
 
 
 @dataclass(frozen=True)

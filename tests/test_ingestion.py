@@ -26,6 +26,7 @@ def test_bad_lines_are_quarantined_and_a_rerun_doubles_nothing(spark, odd_dir, f
 
 
 def test_merging_survives_a_stop_and_overlapping_batches(spark, odd_dir, folder, monkeypatch):
+    monkeypatch.setattr("plumecast.sinks.daily_means._MAX_LEDGERS", 2)
     uploads = read_table(spark, odd_dir, "csv_uploads")
     load_history(read_observations(spark, odd_dir), folder)
     merge_uploads(uploads.where("upload_id = 1"), folder)

@@ -5,7 +5,18 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from plumecast.storage import Journal, RunActiveError, UpsertTable, exclusive_run, output_folder, published, publishing
+from plumecast.storage import (
+    AppendTable,
+    Journal,
+    RunActiveError,
+    UpsertTable,
+    exclusive_run,
+    output_folder,
+    published,
+    publishing,
+    scratch_folder,
+    superseded,
+)
 
 
 def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, folder):
@@ -21,6 +32,32 @@ def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, folder):
     assert len((folder / "versions").names()) == 2
 
 
+def test_only_versions_that_readers_no_longer_get_are_superseded(folder):
+    paths = []
+    for _ in range(3):
+        with publishing(folder) as output:
+            assert [version.path for version in superseded(folder)] == paths[:-1]
+            paths.append(output.path)
+    assert [version.path for version in superseded(folder, keep=2)] == paths[:1]
+    with pytest.raises(ValueError):
+        superseded(folder, keep=0)
+
+
+def test_a_scratch_folder_is_gone_after_its_block(spark):
+    with scratch_folder(spark) as scratch:
+        scratch.touch("marker")
+    assert scratch.names() == []
+
+
+def test_a_table_of_many_batches_is_found_from_few_commits(spark, folder, monkeypatch):
+    table = AppendTable(folder, "id bigint")
+    for number in range(12):
+        table.add(spark.range(number, number + 1, numPartitions=1), {})
+    opened, entry = [], Journal.entry
+    monkeypatch.setattr(Journal, "entry", lambda journal, number: opened.append(number) or entry(journal, number))
+    assert sorted(row.id for row in table.read().collect()) == list(range(12)) and opened == [12, 8]
+
+
 def test_reruns_over_the_same_data_share_their_default_folder(spark):
     first, again, other = (output_folder(spark, None, "job", data_dir).path for data_dir in ("/a", "/a/", "/b"))
     assert first == again != other and first.startswith(spark.conf.get("spark.checkpoint.dir"))
