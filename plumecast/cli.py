@@ -16,6 +16,7 @@ from plumecast import plans
 from plumecast.plans.full_run import forecast_from, run, run_status
 from plumecast.session import build_session
 from plumecast.settings import RunSettings, Settings
+from plumecast.storage import Folder, superseded
 
 Job = Callable[..., DataFrame]
 
@@ -71,6 +72,10 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     forecast = commands.add_parser("forecast", help="forecast from a finished run as of an earlier day")
     forecast.add_argument("config", type=_read_settings)
     forecast.add_argument("origin", help="the last day of history, as yyyy-MM-dd")
+    forecast.add_argument("--start", help="the first day of history; by default the first of the run")
+    old = commands.add_parser("superseded", help="list the earlier versions of an output, which may be removed")
+    old.add_argument("output_dir")
+    old.add_argument("--keep", type=int, default=1, metavar="N", help="spare the latest N versions")
     job = commands.add_parser("job", help="run one job over a data folder")
     job.add_argument("name", choices=jobs, metavar="name")
     job.add_argument("data_dir")
@@ -94,7 +99,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "status":
             print(json.dumps(run_status(build_session(arguments.local), arguments.output_dir), indent=2))
         case "forecast":
-            _deliver(forecast_from(build_session(arguments.local), arguments.config, arguments.origin), arguments.save)
+            spark = build_session(arguments.local)
+            _deliver(forecast_from(spark, arguments.config, arguments.origin, arguments.start), arguments.save)
+        case "superseded":
+            for version in superseded(Folder(build_session(arguments.local), arguments.output_dir), arguments.keep):
+                print(version.path)
         case "job":
             job = jobs[arguments.name]
             options = job_arguments(job, arguments.options)

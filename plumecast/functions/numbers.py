@@ -27,9 +27,9 @@ def denoised(number: Column) -> Column:
     return F.when(F.abs(number) < NOISE, 0.0).otherwise(number)
 
 
-def usable_scale(spread: Column) -> Column:
-    """A spread to divide by: 1 where a series does not vary."""
-    return F.when(spread < NOISE, 1.0).otherwise(spread)
+def usable_scale(spread: Column, flat: Column | float = 1.0) -> Column:
+    """A spread to divide by: `flat` where a series does not vary."""
+    return F.when(spread < NOISE, flat).otherwise(spread)
 
 
 def stable_sum(number: Column) -> Column:

@@ -2,16 +2,16 @@
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.execution import evaluate_once
-from plumecast.functions.arrays import array_mean, indices, sorted_percentile
+from plumecast.execution import distribute, evaluate_once
+from plumecast.functions.arrays import array_mean, indices, let, sorted_percentile
 from plumecast.functions.numbers import NOISE, finite, rounded
 from plumecast.functions.text import series_name
-from plumecast.operators.scaling import SKETCH_ACCURACY
+from plumecast.operators.scaling import SKETCH_ACCURACY, standardized
 from plumecast.operators.series import SERIES, in_time_order, target_place, whole_series
 
 _FIVE_NUMBERS = ("minimum", "q1", "median", "q3", "maximum")
@@ -33,8 +33,8 @@ def catalog(cells: DataFrame, targets: Sequence[str]) -> DataFrame:
     )
 
 
-def profile(series: DataFrame, calendar_length: int) -> DataFrame:
-    """Per series of knots: completeness, distinct values, the most frequent one, moments and quartiles."""
+def profile(series: DataFrame, column: str = "knots.value", keep: Sequence[str] = SERIES) -> DataFrame:
+    """For an array without nulls per series: its counts, its most frequent value, moments and quartiles."""
     values, levels, count, mean = F.col("values"), F.col("levels"), F.size("values").cast("bigint"), F.col("mean")
 
     def moment(order: int) -> Column:
@@ -46,7 +46,7 @@ def profile(series: DataFrame, calendar_length: int) -> DataFrame:
 
     # Once the values are sorted, equal ones form runs: one per distinct value, the longest being the mode.
     steps = {
-        "values": F.sort_array("knots.value"),
+        "values": F.sort_array(column),
         "levels": F.transform(values, lambda value: rounded(value)),
         "starts": F.filter(indices(F.size(values)), lambda i: ~levels[i].eqNullSafe(F.get(levels, i - 1))),
         "mean": array_mean(values),
@@ -57,9 +57,9 @@ def profile(series: DataFrame, calendar_length: int) -> DataFrame:
     variance = F.col("variance")
     sd = F.sqrt(F.try_divide(variance * count, count - 1))
     return series.select(
-        *SERIES,
+        *keep,
         count.alias("n_values"),
-        (calendar_length - count).alias("n_missing"),
+        F.size(F.filter(levels, lambda level: level < 0)).cast("bigint").alias("n_negative"),
         F.size("starts").cast("bigint").alias("n_distinct"),
         (count - F.size(F.array_remove(levels, 0.0))).alias("n_zeros"),
         F.array_min(F.transform("starts", run))["level"].alias("mode"),
@@ -71,6 +71,24 @@ def profile(series: DataFrame, calendar_length: int) -> DataFrame:
     )
 
 
+def with_station_correlations(series: DataFrame, column: str, names: Mapping[str, str]) -> DataFrame:
+    """Add each series' Pearson correlation with every target of its station, in the columns that `names` gives.
+
+    The arrays must be aligned and hold no nulls. It is null for an absent series and one that does not vary.
+    """
+    values = F.col(column)
+    deviation = let(array_mean(values), lambda mean: F.sqrt(array_mean(values, lambda x: (x - mean) * (x - mean))))
+    units = evaluate_once(series, "unit", F.when(deviation >= NOISE, standardized(values)))
+    stations = distribute(units, "station").withColumn(
+        "siblings", F.map_from_entries(F.collect_list(F.struct("target", "unit")).over(Window.partitionBy("station")))
+    )
+
+    def correlation(target: str) -> Column:
+        return array_mean(F.zip_with("unit", F.col("siblings")[target], lambda own, other: own * other))
+
+    return stations.withColumns({name: correlation(target) for target, name in names.items()}).drop("unit", "siblings")
+
+
 def histograms(cells: DataFrame, bins: int = 50) -> DataFrame:
     """Per series, the non-empty ones of `bins` equal bins over its range. A value on an edge goes up."""
     ranged = cells.where("value IS NOT NULL").withColumns(

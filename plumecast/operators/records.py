@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, Folds, label_of
-from plumecast.execution import skew_join
+from plumecast.execution import materialize, skew_join
 from plumecast.functions.arrays import densify, head, indices, is_number_array
 from plumecast.functions.numbers import finite
 
@@ -95,7 +95,7 @@ def with_problems(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The key and `keep` columns of parsed lines, with the list of their `problems`.
 
     A line must have as many covariates and categories as its data set's first readable train line.
-    Only the `keep` columns and a few numbers per line are shuffled to meet that line's counts.
+    Each line is parsed once; only the `keep` columns and a few numbers are shuffled to meet those counts.
     """
     shapes = records.select(
         *LINE,
@@ -105,7 +105,7 @@ def with_problems(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.size("cat").alias("categories"),
         covariates_fit().alias("lengths_fit"),
         F.forall("dynamic_feat", lambda row: row.isNull() | is_number_array(row, F.size(row))).alias("all_known"),
-    )
+    ).transform(materialize)
     readable_line = F.when(F.col("readable"), F.col("line_no"))
     models = (
         shapes.where("channel = 'train'")

@@ -1,15 +1,17 @@
 """Forecast requests, and the replies a hosted forecaster gave to them.
 
-A few series draw most of the requests, and a request may be answered any number of times. Both joins
+A few series draw most of the requests, and a request may be answered any number of times. All joins
 are therefore salted where a key is hot.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, Folds
-from plumecast.execution import evaluate_once, skew_join
-from plumecast.functions.arrays import array_sum, indices, let, sorted_percentile, tail
+from plumecast.execution import evaluate_once, materialize, skew_join
+from plumecast.functions.arrays import array_sum, indices, let, sorted_percentile
 from plumecast.functions.numbers import rounded
 from plumecast.operators.interpolation import with_values
 from plumecast.operators.metrics import BOUNDS, interval_levels, is_inside, mean_wql, rmse
@@ -45,9 +47,9 @@ def validate(requests: DataFrame, series: DataFrame, calendar: Calendar, folds:
     low, _, high = interval_levels(F.col("confidence"))
     selected = F.size(F.filter("steps", lambda step: step.between(start, origin))).cast("bigint")
     details = {"low_level": low, "high_level": high, "n_values": selected}
-    judged = _with_series(requests, known, "left").withColumn("status", status)
+    checked = _with_series(requests, known, "left").withColumn("status", status)
     is_ok = F.col("status") == "ok"
-    return judged.withColumns({name: F.when(is_ok, value) for name, value in details.items()}).drop("steps")
+    return checked.withColumns({name: F.when(is_ok, value) for name, value in details.items()}).drop("steps")
 
 
 def mark_context(requests: DataFrame, series: DataFrame, calendar: Calendar) -> DataFrame:
@@ -61,24 +63,10 @@ def mark_context(requests: DataFrame, series: DataFrame, calendar: Calendar) ->
 
 
 def resolve(requests: DataFrame, series: DataFrame) -> DataFrame:
-    """Requests with what is needed to read their replies.
-
-    That is `origin`, the last step of history; the series' `center` and `scale`; and its values after
-    the origin, as the array `actuals` starting at step `actuals_from`.
-    """
-    states = with_values(with_robust_scaler(spanning(series))).drop("knots", "last_step")
-    joined = _with_series(requests.withColumn("origin", F.unix_date("forecast_day")), states, "left")
-    return joined.select(
-        "request_id",
-        *SERIES,
-        "origin",
-        "confidence",
-        "center",
-        "scale",
-        F.lit(True).alias("is_requested"),
-        F.greatest(F.col("origin") + 1, "first_step").alias("actuals_from"),
-        tail(F.col("value"), F.col("origin") + 1 - F.col("first_step")).alias("actuals"),
-    )
+    """Requests with what is needed to read their replies: the last step of history as `origin`, center and scale."""
+    scalers = with_robust_scaler(spanning(series)).select(*SERIES, "center", "scale")
+    asked = requests.select("request_id", *SERIES, F.unix_date("forecast_day").alias("origin"), "confidence")
+    return _with_series(asked, scalers, "left").withColumn("is_requested", F.lit(True))
 
 
 def match_replies(replies: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -90,22 +78,37 @@ def match_replies(replies: DataFrame, resolved: DataFrame) -> DataFrame:
         .when(_has_bad_confidence(), "bad_confidence")
         .when(F.col("center").isNull(), "unknown_series")
     )
+    counts = replies.groupBy("request_id").count()
     distinct = replies.dropDuplicates(["reply_id"])
-    return skew_join(distinct, resolved, ["request_id"], salt_by=["reply_id"], how="left").withColumn("reason", reason)
+    matched = skew_join(distinct, resolved, ["request_id"], salt_by=["reply_id"], how="left", key_counts=counts)
+    return matched.withColumn("reason", reason)
+
+
+def _horizons() -> Column:
+    return F.array_max(F.transform("quantiles", lambda quantile: F.size(quantile["values"])))
+
 
+def latest_replies(matched: DataFrame) -> DataFrame:
+    """For each series, the matched reply with the highest id among those that give `forecast_rows`."""
+    latest = F.max_by(F.struct(*matched.drop(*SERIES).columns), "reply_id").alias("reply")
+    usable = matched.where(F.col("reason").isNull() & (_horizons() > 0))
+    return usable.groupBy(*SERIES).agg(latest).select(*SERIES, "reply.*")
 
-def forecast_rows(matched: DataFrame) -> DataFrame:
-    """One row per usable reply and `horizon`, with its `step`; low, median, high in the series' units; and `actual`."""
+
+def forecast_rows(matched: DataFrame, **at_step: Callable[[Column], Column]) -> DataFrame:
+    """One row per usable reply and `horizon`, with its `step` and low, median and high in the series' units.
+
+    Each of `at_step` adds a column that is computed from the step and the reply's row.
+    """
 
     def at_level(level: Column) -> Column:
         return F.get(F.filter("quantiles", lambda quantile: quantile["level"] == rounded(level, 4)), 0)["values"]
 
     lists = dict(zip(BOUNDS, map(at_level, interval_levels(F.col("confidence")))))
-    longest = F.array_max(F.transform("quantiles", lambda quantile: F.size(quantile["values"])))
     step = F.col("origin") + F.col("index") + 1
     return (
         matched.where("reason IS NULL")
-        .withColumns(lists | {"longest": longest})
+        .withColumns(lists | {"longest": _horizons()})
         .withColumn("index", F.explode(indices(F.col("longest"))))
         .select(
             "reply_id",
@@ -115,12 +118,22 @@ def forecast_rows(matched: DataFrame) -> DataFrame:
             "confidence",
             step.alias("step"),
             *(unscaled(F.get(name, "index")).alias(name) for name in BOUNDS),
-            F.get("actuals", step - F.col("actuals_from")).alias("actual"),
+            *(column(step).alias(name) for name, column in at_step.items()),
         )
-        .withColumn("inside", is_inside())
     )
 
 
+def measured_cells(series: DataFrame) -> DataFrame:
+    """station, target, `step` and the `actual` value of every knot."""
+    return series.select(*SERIES, F.inline("knots").alias("step", "actual"))
+
+
+def with_actuals(forecasts: DataFrame, measured: DataFrame) -> DataFrame:
+    """Add to forecast rows the `actual` value of `measured_cells`, and whether it lies `inside` the interval."""
+    paired = skew_join(materialize(forecasts), measured, [*SERIES, "step"], salt_by=["reply_id"], how="left")
+    return paired.withColumn("inside", is_inside())
+
+
 def scorable(forecasts: DataFrame) -> DataFrame:
     """The forecasts that have all three quantiles and an actual value."""
     return forecasts.dropna(subset=["actual", *BOUNDS])

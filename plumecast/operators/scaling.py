@@ -15,15 +15,17 @@ from plumecast.settings import TARGETS
 SKETCH_ACCURACY = 2_500
 
 
-def with_robust_scaler(series: DataFrame, values: Column | str = "knots.value") -> DataFrame:
+def with_robust_scaler(
+    series: DataFrame, values: Column | str = "knots.value", flat_scale: Column | float = 1.0
+) -> DataFrame:
     """Add each series' `center` and `scale`: the median and quartile range of an array without nulls.
 
-    A series that does not vary has scale 1; one without values has neither.
+    A series that does not vary has the `flat_scale`; one without values has neither.
     """
 
     def state(ordered: Column) -> Column:
         q1, median, q3 = (sorted_percentile(ordered, level) for level in (0.25, 0.5, 0.75))
-        return F.struct(median.alias("center"), usable_scale(q3 - q1).alias("scale"))
+        return F.struct(median.alias("center"), usable_scale(q3 - q1, flat_scale).alias("scale"))
 
     return evaluate_once(series, "scaler", let(F.sort_array(values), state)).select(*series.columns, "scaler.*")
 

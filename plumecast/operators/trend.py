@@ -32,8 +32,9 @@ _SEASONS = {
     "M": (_Season("yearly", 12, 6, 24),),
 }
 
-# A shorter series is described by its mean alone.
-_MIN_STEPS = {"H": 672, "D": 28, "W": 28, "M": 28}
+# Under four weeks, a daily series is described by its mean alone, and no series is forecast on its own.
+_FOUR_WEEKS = {"H": 672, "D": 28, "W": 4, "M": 1}
+_STEPS_PER_TERM, _STEPS_PER_LAG = 2, 4
 
 _RANK_TOLERANCE = 1e-11
 
@@ -49,6 +50,9 @@ def with_trend_curve(
 
     With lags, the curve is a one-step estimate that is null for the first steps and feeds on its own
     estimates past the series' end. Dependent terms, as in a constant series, do no harm.
+
+    A short series gets the terms that its length supports: a slope from four steps on, every season that it
+    covers twice, a lag per four steps, and as many changepoints as leave two steps for each term.
     """
 
     def curves(batch: list[np.ndarray], aheads: np.ndarray) -> Iterator[tuple]:
@@ -79,7 +83,7 @@ def forecast_trend(
             filled = np.interp(np.arange(known[-1] + 1), known, known_values)
             yield (fit(filled, len(filled) + horizon)[len(filled) :].copy(),)
 
-    knots = distribute(spanning(series, _MIN_STEPS[frequency]), *SERIES).selectExpr(
+    knots = distribute(spanning(series, _FOUR_WEEKS[frequency]), *SERIES).selectExpr(
         *SERIES, "last_step", "transform(knots, knot -> knot.step - first_step) AS offsets", "knots.value"
     )
     keep = [*SERIES, "last_step"]
@@ -94,11 +98,15 @@ def _fitter(frequency: str, settings: TrendSettings, longest: int) -> Callable[[
     waves = {season: _waves(season, longest) for season in seasons}
 
     def fit(values: np.ndarray, length: int) -> np.ndarray:
-        if len(values) < max(_MIN_STEPS[frequency], 4 * settings.lags):
+        known = len(values)
+        if known < (_FOUR_WEEKS["D"] if frequency == "D" else 2 * _STEPS_PER_TERM):
             return np.full(length, values.mean())
-        used = [s for s in seasons if getattr(settings, s.name) == "on" or len(values) > s.automatic_above]
-        terms = np.vstack([_trend_terms(len(values), length, settings), *(waves[s][:, :length] for s in used)])
-        return _fit_with_lags(terms, values, settings.lags) if settings.lags else _fit(terms, values)
+        used = [waves[s][:, :length] for s in seasons if getattr(settings, s.name) == "on" or known > s.automatic_above]
+        lags = min(settings.lags, known // _STEPS_PER_LAG)
+        spare = (known - lags) // _STEPS_PER_TERM - 2 - sum(map(len, used)) - lags
+        changepoints = max(0, min(settings.changepoints, spare))
+        terms = np.vstack([_trend_terms(known, length, changepoints, settings.changepoint_range), *used])
+        return _fit_with_lags(terms, values, lags, settings.lag_overshoot) if lags else _fit(terms, values)
 
     return fit
 
@@ -109,9 +117,9 @@ def _waves(season: _Season, length: int) -> np.ndarray:
     return np.vstack([np.sin(angles), np.cos(angles)])
 
 
-def _trend_terms(known: int, length: int, settings: TrendSettings) -> np.ndarray:
+def _trend_terms(known: int, length: int, changepoints: int, share: float) -> np.ndarray:
     time = np.arange(length) / (known - 1)
-    bends = settings.changepoint_range * np.arange(settings.changepoints + 1) / (settings.changepoints + 1)
+    bends = share * np.arange(changepoints + 1) / (changepoints + 1)
     return np.vstack([np.ones(length), np.maximum(0, time - bends[:, None])])
 
 
@@ -124,14 +132,14 @@ def _fit(terms: np.ndarray, values: np.ndarray) -> np.ndarray:
     return mean + weights @ terms
 
 
-def _fit_with_lags(terms: np.ndarray, values: np.ndarray, lags: int) -> np.ndarray:
+def _fit_with_lags(terms: np.ndarray, values: np.ndarray, lags: int, overshoot: float) -> np.ndarray:
     known, length = len(values), terms.shape[1]
     mean, size = values.mean(), np.abs(values).max() or 1.0
     path = np.pad((values - mean) / size, (0, length - known))
     design = np.hstack([terms[:, lags:known].T, np.lib.stride_tricks.sliding_window_view(path[: known - 1], lags)])
     weights = np.linalg.lstsq(design, path[lags:known], rcond=_RANK_TOLERANCE)[0]
-    # Lags may feed back explosively; the future stays within one span of the values' range.
-    lowest, highest = path.min() - np.ptp(path), path.max() + np.ptp(path)
+    margin = overshoot * (np.ptp(path) or 1.0)
+    lowest, highest = path.min() - margin, path.max() + margin
     for step in range(known, length):
         path[step] = np.clip(np.concatenate([terms[:, step], path[step - lags : step]]) @ weights, lowest, highest)
     return mean + size * np.concatenate([np.full(lags, np.nan), design @ weights, path[known:]])

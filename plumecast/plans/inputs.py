@@ -10,9 +10,10 @@ from plumecast.forecasting.model import INPUTS
 from plumecast.operators.panel import Panel, resample
 from plumecast.operators.records import LINE, cut_tracks, on_strict_calendar, problem_rows, to_tracks, with_problems
 from plumecast.operators.series import SERIES
+from plumecast.settings import FeatureSettings, SourceSettings
 from plumecast.sources.channels import parse_records
-from plumecast.sources.feature_files import STORED_SERIES, stored_series
-from plumecast.sources.readings import read_observations
+from plumecast.sources.feature_files import STORED_SERIES, sheet_lines, stored_series
+from plumecast.sources.readings import read_observations, read_source
 from plumecast.sources.tables import read_table
 from plumecast.storage import Folder
 
@@ -36,6 +37,13 @@ def daily_series_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataF
     return panel.series(), calendar
 
 
+def source_series(spark: SparkSession, source: SourceSettings, settings: FeatureSettings) -> tuple[DataFrame, Calendar]:
+    """The knots and the calendar of any source's series, at the targets and frequency of a feature run."""
+    observations, columns = read_source(spark, source, settings.targets)
+    panel, calendar = resample(observations, settings.frequency, columns).materialized()
+    return panel.series(), calendar
+
+
 def daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cell for every series and every day from the network's first to its last reading."""
     panel, calendar = daily_panel(spark, data_dir).materialized()
@@ -44,7 +52,8 @@ def daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tracks(spark: SparkSession, data_dir: str, folds: Folds) -> DataFrame:
     """The track of every series in the files of earlier feature runs, with its center and scale."""
-    series = on_strict_calendar(stored_series(read_table(spark, data_dir, "feature_files")))
+    files = read_table(spark, data_dir, "feature_files")
+    series = on_strict_calendar(stored_series(files, sheet_lines(files)))
     return to_tracks(series, [*STORED_SERIES, *SERIES, "center", "scale"], folds.horizon)
 
 
@@ -59,8 +68,13 @@ def channel_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consistent_channels(spark: SparkSession, data_dir: str, output: Folder) -> Channels:
+    """`sound_channels` of a data folder's lines."""
+    return sound_channels(channel_records(spark, data_dir), output)
+
+
+def sound_channels(records: DataFrame, output: Folder) -> Channels:
     """The lines that are fit for training; the others are listed in the table `inconsistent_lines` of `output`."""
-    checked = materialize_by(with_problems(channel_records(spark, data_dir), keep=INPUTS), *LINE)
+    checked = materialize_by(with_problems(records, keep=INPUTS), *LINE)
     output.write_table("inconsistent_lines", problem_rows(checked))
     sound = checked.where("size(problems) = 0")
     return Channels(sound.where("channel = 'train'"), sound.where("channel = 'test'"), ("dataset_id", "line_no"))

@@ -1,22 +1,62 @@
 """Getting to know the data before modelling it."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.calendars import labelled_step
+from plumecast.execution import distribute, materialize
 from plumecast.functions.arrays import sample_indices
 from plumecast.operators import profiles
+from plumecast.operators.features import build_covariates
 from plumecast.operators.panel import target_columns
-from plumecast.plans.inputs import daily_panel
-from plumecast.sources.tables import read_table
+from plumecast.operators.series import SERIES, unpack
+from plumecast.plans.inputs import daily_panel, source_series
+from plumecast.settings import FeatureSettings, SourceSettings
+from plumecast.sources.feature_runs import FeatureRun
+from plumecast.sources.tables import read_table, table_path
+from plumecast.storage import Folder, output_folder, publishing
 
+_STATISTICS = ("mean", "sd", "minimum", "q1", "median", "q3", "maximum", "skewness", "kurtosis")
 _MEASURES = ("no2", "o3", "pm10", "pm25", "so2", "co")
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily series' completeness, distinct values, most frequent value, moments and quartiles."""
     panel, calendar = daily_panel(spark, data_dir).materialized()
-    return profiles.profile(panel.series(), calendar.length)
+    profiled = profiles.profile(panel.series()).withColumn("n_missing", calendar.length - F.col("n_values"))
+    return profiled.select(*SERIES, "n_values", "n_missing", "n_distinct", "n_zeros", "mode", *_STATISTICS)
+
+
+def covariate_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_dir: str | None = None,
+    settings: FeatureSettings = FeatureSettings(),
+    bins: int = 50,
+) -> DataFrame:
+    """Every covariate's zeros, negative values, moments, quartiles and correlations within its station.
+
+    The covariates are those of the feature run published in `run_dir`, or else are built from the readings as
+    a run with these settings would. Their `histograms` are published.
+    """
+    if run_dir:
+        run = FeatureRun.published_in(Folder(spark, run_dir))
+        settings, covariates = run.settings, run.series("covariate")
+    else:
+        source = SourceSettings(table_path(data_dir, "readings"))
+        covariates = build_covariates(*source_series(spark, source, settings), settings)
+    covariates = materialize(covariates)
+    with publishing(output_folder(spark, output_dir, "covariate-profile", data_dir)) as output:
+        cells = unpack(distribute(covariates, *SERIES), "covariate").withColumnRenamed("covariate", "value")
+        output.write_table("histograms", profiles.histograms(cells, bins))
+
+    names = {target: "corr_" + re.sub(r"\W", "", column.lower()) for target, column in settings.targets.items()}
+    correlated = profiles.with_station_correlations(covariates, "covariate", names)
+    profiled = profiles.profile(correlated, "covariate", keep=[*SERIES, *names.values()])
+    return profiled.select(*SERIES, "n_values", "n_zeros", "n_negative", *_STATISTICS, *names.values())
 
 
 def series_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:

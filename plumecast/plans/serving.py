@@ -1,20 +1,26 @@
 """Users' forecast requests: checking them, answering them, and reading a hosted forecaster's replies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.calendars import Folds, labelled_step
-from plumecast.execution import materialize
-from plumecast.forecasting.history import answer_requests, learn_from_history
+from plumecast.calendars import Calendar, Folds, labelled_step
+from plumecast.execution import distribute, materialize, shuffle_join
+from plumecast.forecasting.history import learn_from_history, request_records
+from plumecast.forecasting.model import Forecaster
 from plumecast.operators import requests
-from plumecast.operators.metrics import BOUNDS
-from plumecast.operators.scaling import unscaled_bounds
+from plumecast.operators.interpolation import interpolate, with_values
+from plumecast.operators.metrics import BOUNDS, interval_levels
+from plumecast.operators.scaling import unscaled, unscaled_bounds
 from plumecast.operators.series import SERIES
+from plumecast.operators.trend import with_trend_curve
 from plumecast.plans.inputs import daily_series, daily_series_and_calendar
-from plumecast.settings import TARGETS, TrainingSettings
+from plumecast.settings import MAX_SAMPLES, TARGETS, ForecastSettings, TrainingSettings
+from plumecast.sinks.by_series import write_by_series
 from plumecast.sources.replies import parse_replies
 from plumecast.sources.tables import read_table
-from plumecast.storage import output_folder, publishing
+from plumecast.storage import Folder, output_folder, publishing
+
+_WANTS_PATHS = "add_samples = 'True'"
 
 
 def _matched_replies(spark: SparkSession, data_dir: str, series: DataFrame, with_samples: bool = False) -> DataFrame:
@@ -22,6 +28,46 @@ def _matched_replies(spark: SparkSession, data_dir: str, series: DataFrame, with
     return requests.match_replies(replies, requests.resolve(read_table(spark, data_dir, "forecast_requests"), series))
 
 
+def _compared_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]:
+    series, calendar = daily_series_and_calendar(spark, data_dir)
+    forecasts = requests.forecast_rows(_matched_replies(spark, data_dir, series))
+    return requests.with_actuals(forecasts, requests.measured_cells(series)), calendar
+
+
+def _admitted(
+    asked: DataFrame, data_dir: str, output: Folder, folds: Folds, training: TrainingSettings, most_paths: int | None
+) -> tuple[Forecaster, DataFrame]:
+    """The shared model and a record for each request that can be served; the others go to the table `refusals`.
+
+    The model learns from the days up to the first admissible forecast day, and each request is scaled by its
+    own history, so no answer rests on anything after its request's day.
+    """
+    series, calendar = daily_series_and_calendar(asked.sparkSession, data_dir)
+    reason = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("num_samples") < 1, "too_few_paths")
+        .when(F.col("num_samples") > F.lit(most_paths), "too_many_paths")
+    )
+    filled = asked.fillna({"num_samples": ForecastSettings().samples})
+    checked = requests.validate(filled, series, calendar, folds, training.context_length)
+    checked = materialize(checked.select(*asked.columns, reason.alias("reason")))
+    output.write_table("refusals", checked.where("reason IS NOT NULL").select("request_id", "reason"))
+
+    targets, cut = list(TARGETS), folds.first_forecast_origin(calendar.last)
+    learned = learn_from_history(series, targets, calendar, cut, folds.horizon, training)
+    return learned.model, request_records(checked.where("reason IS NULL"), series, targets, calendar, learned)
+
+
+def _forecast_day() -> Column:
+    return F.date_add("forecast_day", "horizon").alias("day")
+
+
+def _paths(model: Forecaster, records: DataFrame, seed: int) -> DataFrame:
+    paths = model.sample_paths(records.where(_WANTS_PATHS), ["request_id"], F.col("num_samples"), seed)
+    value = unscaled(F.col("sample")).alias("value")
+    return paths.select("request_id", "sample_id", "horizon", *SERIES, _forecast_day(), value)
+
+
 def validate_forecast_requests(
     spark: SparkSession, data_dir: str, folds: Folds = Folds(), context_length: int = 90
 ) -> DataFrame:
@@ -35,24 +81,42 @@ def validate_forecast_requests(
 def answer_forecast_requests(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     folds: Folds = Folds(),
     training: TrainingSettings = TrainingSettings(),
     seed: int = 0,
 ) -> DataFrame:
-    """Answer all admissible requests in one batch, in place of a hosted forecaster.
+    """Answer all admissible requests in one batch, each at its own confidence and from its own number of paths.
 
-    The model learns from the days up to the first admissible forecast day, so no answer rests on anything
-    after its own request's day. A series that begins later than that gets no answers.
+    Publishes the quantiles as `answers`, the `sample_paths` behind them where a request asks for those, and
+    `refusals` with a reason: an inadmissible request, or one for no paths or for more than MAX_SAMPLES.
     """
-    series, calendar = daily_series_and_calendar(spark, data_dir)
-    asked = read_table(spark, data_dir, "forecast_requests")
-    checked = requests.validate(asked, series, calendar, folds, training.context_length)
-    admissible = materialize(checked.where("status = 'ok'").select(*asked.columns))
-    cut = folds.first_forecast_origin(calendar.last)
-    model, records = learn_from_history(series, list(TARGETS), calendar, cut, folds.horizon, training)
-    day = F.date_add("forecast_day", "horizon").alias("day")
-    answers = answer_requests(admissible, model, records, seed)
-    return answers.select("request_id", "horizon", *SERIES, day, *unscaled_bounds())
+    with publishing(output_folder(spark, output_dir, "answers", data_dir)) as output:
+        asked = read_table(spark, data_dir, "forecast_requests")
+        model, records = _admitted(asked, data_dir, output, folds, training, MAX_SAMPLES)
+        records, levels = materialize(records), interval_levels(F.col("confidence"))
+        output.write_table("sample_paths", _paths(model, records, seed))
+        answers = model.quantiles(records, ["request_id"], levels, F.col("num_samples"), seed)
+        columns = ["request_id", "horizon", *SERIES, _forecast_day(), *unscaled_bounds()]
+        return output.write_table("answers", answers.select(*columns))
+
+
+def requested_sample_paths(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: Folds = Folds(),
+    training: TrainingSettings = TrainingSettings(),
+    seed: int = 0,
+) -> DataFrame:
+    """Deliver sample paths to every admissible request that asks for them, however many it wants.
+
+    Publishes them as `sample_paths`, and as `refusals` the requests that asked in vain, each with its reason.
+    """
+    with publishing(output_folder(spark, output_dir, "requested-paths", data_dir)) as output:
+        asked = read_table(spark, data_dir, "forecast_requests").where(_WANTS_PATHS)
+        model, records = _admitted(asked, data_dir, output, folds, training, most_paths=None)
+        return output.write_table("sample_paths", _paths(model, records, seed))
 
 
 def mark_context_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +138,27 @@ def publish_forecast_replies(spark: SparkSession, data_dir: str, output_dir: str
         return output.write_table("forecasts", requests.forecast_rows(matched).select(*columns))
 
 
+def series_forecast_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 15
+) -> DataFrame:
+    """Each series' latest decoded forecast, beside its measured values and its trend-season covariate.
+
+    Publishes them as `current_forecasts`, of which `sinks.by_series.read_series` reads a single series.
+    """
+    series, calendar = daily_series_and_calendar(spark, data_dir)
+    latest = requests.latest_replies(_matched_replies(spark, data_dir, series))
+    shown = with_values(interpolate(shuffle_join(distribute(series, *SERIES), latest, SERIES)))
+    curves = with_trend_curve(shown, calendar.last + horizon - F.col("last_step"), keep=[*latest.columns, "value"])
+    rows = requests.forecast_rows(
+        curves,
+        actual=lambda step: F.get("value", step - F.col("first_step")),
+        covariate=lambda step: F.get("curve", step - F.col("first_step")),
+    )
+    view = rows.select(*SERIES, labelled_step(), "reply_id", "horizon", "confidence", *BOUNDS, "actual", "covariate")
+    with publishing(output_folder(spark, output_dir, "current-forecasts", data_dir)) as output:
+        return write_by_series(view, output, "current_forecasts")
+
+
 def reply_subrange_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the replies' sample paths, quantiles for every single day and every range of days in the horizon."""
     matched = _matched_replies(spark, data_dir, daily_series(spark, data_dir), with_samples=True)
@@ -82,8 +167,7 @@ def reply_subrange_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded forecast and its interval beside what was measured on that day."""
-    series, calendar = daily_series_and_calendar(spark, data_dir)
-    forecasts = requests.forecast_rows(_matched_replies(spark, data_dir, series))
+    forecasts, calendar = _compared_forecasts(spark, data_dir)
     return forecasts.where(f"step BETWEEN {calendar.first} AND {calendar.last}").select(
         "reply_id", "horizon", *SERIES, labelled_step(), *BOUNDS, "actual", "inside"
     )
@@ -91,5 +175,4 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RMSE, mean weighted quantile loss and interval coverage of each series' forecasts."""
-    matched = _matched_replies(spark, data_dir, daily_series(spark, data_dir))
-    return requests.series_errors(requests.forecast_rows(matched))
+    return requests.series_errors(_compared_forecasts(spark, data_dir)[0])

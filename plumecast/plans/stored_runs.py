@@ -7,30 +7,38 @@ from plumecast.calendars import Folds, label_of, labelled_step
 from plumecast.execution import materialize
 from plumecast.operators.records import RECORD, fold_cuts, training_cut
 from plumecast.operators.series import SERIES
-from plumecast.operators.stored_views import recent_features
+from plumecast.operators.stored_views import recent_features, recent_run_features
 from plumecast.plans.inputs import stored_forecast_inputs, stored_tracks
 from plumecast.settings import ForecastSettings
 from plumecast.sinks.records import write_records, write_requests
-from plumecast.sources.feature_files import STORED_SERIES, run_steps, series_metadata, sheet_columns, stored_series
+from plumecast.sources import feature_files
+from plumecast.sources.feature_files import STORED_SERIES
+from plumecast.sources.feature_runs import FeatureRun
 from plumecast.sources.tables import read_table
-from plumecast.storage import output_folder, publishing
+from plumecast.storage import Folder, output_folder, publishing
 
 
 def load_feature_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored wide sheets, whose columns differ from run to run, as one long table."""
-    cells = sheet_columns(read_table(spark, data_dir, "feature_files")).select("*", F.inline("cells"))
+    cells = feature_files.sheet_cells(read_table(spark, data_dir, "feature_files"))
     return cells.select("run_id", "kind", "position", *SERIES, labelled_step(), "value")
 
 
 def load_series_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's positional category map and scaler lists as a table keyed by series."""
-    return series_metadata(read_table(spark, data_dir, "feature_files"))
+    return feature_files.series_metadata(read_table(spark, data_dir, "feature_files"))
 
 
-def feature_view(spark: SparkSession, data_dir: str, days: int = 200) -> DataFrame:
-    """The latest days of each stored series in its own units, beside its covariate and anomaly signals."""
+def feature_view(spark: SparkSession, data_dir: str, days: int = 200, run_dir: str | None = None) -> DataFrame:
+    """The latest days of each stored series in its own units, beside its covariate and anomaly signals.
+
+    With `run_dir`, the series are those of the feature run published there, which have no run id or position.
+    """
+    if run_dir:
+        return recent_run_features(FeatureRun.published_in(Folder(spark, run_dir)), days)
     files = read_table(spark, data_dir, "feature_files")
-    view = recent_features(stored_series(files), run_steps(files), days)
+    lines = materialize(feature_files.sheet_lines(files))
+    view = recent_features(feature_files.stored_series(files, lines), feature_files.run_steps(lines), days)
     return view.select(*STORED_SERIES, *SERIES, labelled_step(), "value", "covariate", "od_standardized", "joint_label")
 
 

@@ -11,6 +11,12 @@ from plumecast.calendars import FREQUENCIES, Folds
 # The pollutants that are modelled by default, in order, each with the column that holds it.
 TARGETS = {"NO2": "no2", "O3": "o3", "PM10": "pm10", "PM2.5": "pm25"}
 
+# The hydrocarbons of the second feed, in order; each is held by the column of its name.
+SPECIES = (
+    "ethane propane butane isobutane pentane isopentane hexane heptane octane ethene "
+    "propene butadiene ethyne isoprene pinene benzene toluene ethylbenzene xylene styrene"
+).split()
+
 # Names of gap-filling methods, as pandas spells them, and the curve each stands for on a regular grid.
 FILL_METHODS = {
     "linear": "linear",
@@ -36,8 +42,8 @@ FILL_METHODS = {
 # The metrics of a training job, and their names in job listings.
 METRIC_NAMES = {"mean_wql": "test:mean_wQuantileLoss", "train_loss": "train:final_loss", "rmse": "test:RMSE"}
 
-# The most sample paths that one forecast may ask for.
-MAX_SAMPLES = 10_000
+# Quantiles are read from all of a forecast's sample paths at once; more than these are refused.
+MAX_SAMPLES = 1_000_000
 
 
 def _within(default: Any, low: float, high: float = math.inf) -> Any:
@@ -93,7 +99,11 @@ class Settings:
 
 @dataclass(frozen=True)
 class TrendSettings(Settings):
-    """The trend-season covariate. A season on `auto` is used once a series covers it twice."""
+    """The trend-season covariate. A season on `auto` is used once a series covers it twice.
+
+    Lags may feed back explosively; `lag_overshoot` is how many spans of its range a series' future may then
+    lie outside that range.
+    """
 
     changepoints: int = _within(5, 0, 100)
     changepoint_range: float = _within(0.8, 0, 1)
@@ -101,6 +111,7 @@ class TrendSettings(Settings):
     weekly: str = _one_of("auto", ("auto", "on", "off"))
     daily: str = _one_of("auto", ("auto", "on", "off"))
     lags: int = _within(0, 0, 366)
+    lag_overshoot: float = _within(1.0, 0)
 
 
 @dataclass(frozen=True)
@@ -135,19 +146,22 @@ class AnomalySettings(Settings):
 
 @dataclass(frozen=True)
 class ClusterSettings(Settings):
-    """Clustering by shape. Series are always compared whole; `centroid_length` is the prototypes' detail."""
+    """Clustering by shape. Series and centroids are always compared whole."""
 
     clusters: int = _within(5, 1, 100)
     iterations: int = _within(10, 1, 100)
-    centroid_length: int = _within(256, 1, 10_000)
 
 
 @dataclass(frozen=True)
 class SurrogateSettings(Settings):
-    """The boosted trees that explain one target by the others, and how they are explained."""
+    """The boosted trees that explain one target by the others, and how they are explained.
+
+    A tree may split a feature at `bins` evenly spaced quantiles; with as many bins as steps, at every value.
+    """
 
     trees: int = _within(50, 1, 1000)
     depth: int = _within(4, 1, 6)
+    bins: int = _within(128, 2, 4096)
     learning_rate: float = _within(0.3, 0, 1)
     min_gain: float = _within(0.0, 0)
     background: int = _within(100, 1, 1000)

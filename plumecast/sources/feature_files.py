@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.execution import distribute, evaluate_once
+from plumecast.execution import distribute, evaluate_once, shuffle_join
 from plumecast.functions.arrays import let, tail
 from plumecast.functions.documents import lenient_json_object
 from plumecast.functions.numbers import finite
@@ -30,45 +30,51 @@ def _names() -> Column:
     return tail(F.split(F.substring_index("content", "\n", 1), ","), 1)
 
 
-def _with_rows(files: DataFrame) -> DataFrame:
-    """Sheets with their `names` and `rows`: each day's first well-formed line, in time order."""
+def _sheets(files: DataFrame) -> DataFrame:
+    return files.where(F.col("kind").isin(*SHEETS) & F.col("content").isNotNull())
 
-    def parse(line: Column, line_no: Column) -> Column:
-        step = F.unix_date(iso_day(F.substring_index(line, ",", 1)))
-        return F.struct(step.alias("step"), line_no.alias("line_no"), F.split(line, ",").alias("fields"))
 
-    def is_well_formed(row: Column) -> Column:
-        return (row["line_no"] > 0) & row["step"].isNotNull() & (F.size(row["fields"]) == F.size("names") + 1)
+def _headers(sheets: DataFrame) -> DataFrame:
+    columns = sheets.select("run_id", "kind", F.posexplode(_names()).alias("position", "name"))
+    series = split_series_name(strip_suffix(F.col("name"), COVARIATE_SUFFIX))
+    return columns.select("run_id", "kind", "position", *series)
 
-    def first_of_each_day(rows: Column) -> Column:
-        return F.filter(rows, lambda row, i: ~row["step"].eqNullSafe(F.get(rows, i - 1)["step"]))
 
-    sheets = evaluate_once(files.where(F.col("kind").isin(*SHEETS) & F.col("content").isNotNull()), "names", _names())
-    rows = F.sort_array(F.filter(F.transform(F.split("content", "\n"), parse), is_well_formed))
-    return evaluate_once(sheets, "rows", let(rows, first_of_each_day))
+def sheet_lines(files: DataFrame) -> DataFrame:
+    """One row per sheet and day, from its first well-formed line: run_id, kind, `step` and the `values` by position.
 
+    A task only cuts a sheet into lines; they are spread by day before their cells are parsed.
+    """
+    lines = evaluate_once(_sheets(files), "width", F.size(_names())).select(
+        "run_id", "kind", "width", F.posexplode(F.split("content", "\n")).alias("line_no", "line")
+    )
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    whole = lines.where((F.col("line_no") > 0) & (F.col("width") > 0) & (commas == F.col("width")))
+    dated = evaluate_once(whole, "step", F.unix_date(iso_day(F.substring_index("line", ",", 1))))
+    keys = ["run_id", "kind", "step"]
+    by_day = distribute(dated.where("step IS NOT NULL"), *keys).groupBy(*keys)
+    first = by_day.agg(F.min_by("line", "line_no").alias("line"))
+    values = F.transform(tail(F.split("line", ","), 1), lambda cell: let(decimal_number(cell), finite))
+    return evaluate_once(first, "values", values).drop("line")
 
-def sheet_columns(files: DataFrame) -> DataFrame:
-    """One row per sheet and column: run_id, kind, position, station, target and (step, value) `cells`."""
 
-    def column(name: Column, position: Column) -> Column:
-        def cell(row: Column) -> Column:
-            value = let(decimal_number(row["fields"][position + 1]), finite)
-            return F.struct(row["step"].alias("step"), value.alias("value"))
+def _cells(lines: DataFrame) -> DataFrame:
+    values = lines.select("run_id", "kind", "step", F.posexplode("values").alias("position", "value"))
+    return values.select("run_id", "kind", "position", F.struct("step", "value").alias("cell"))
 
-        return F.struct(name.alias("name"), F.transform("rows", cell).alias("cells"))
 
-    columns = _with_rows(files).select(
-        "run_id", "kind", F.posexplode(F.transform("names", column)).alias("position", "column")
-    )
-    series = split_series_name(strip_suffix(F.col("column.name"), COVARIATE_SUFFIX))
-    return columns.select("run_id", "kind", "position", *series, "column.cells")
+def sheet_cells(files: DataFrame) -> DataFrame:
+    """One row per sheet, column and day: run_id, kind, position, station, target, `step` and `value`."""
+    keys = ["run_id", "kind", "position"]
+    named = shuffle_join(distribute(_cells(sheet_lines(files)), *keys), _headers(_sheets(files)), keys)
+    return named.select(*keys, "station", "target", "cell.*")
 
 
-def run_steps(files: DataFrame) -> DataFrame:
-    """One row per run with `steps`: the sorted days that any of its sheets has."""
-    steps = F.sort_array(F.array_distinct(F.flatten(F.collect_list("rows.step"))))
-    return _with_rows(files).where("size(names) > 0").groupBy("run_id").agg(steps.alias("steps"))
+def run_steps(lines: DataFrame) -> DataFrame:
+    """One row per run of `sheet_lines`, with the sorted `steps` that any of its sheets has and its `count` of cells."""
+    return lines.groupBy("run_id").agg(
+        F.sort_array(F.collect_set("step")).alias("steps"), F.sum(F.size("values")).alias("count")
+    )
 
 
 def series_metadata(files: DataFrame) -> DataFrame:
@@ -76,17 +82,19 @@ def series_metadata(files: DataFrame) -> DataFrame:
     return _pair_by_position(_metadata_parts(files))
 
 
-def stored_series(files: DataFrame) -> DataFrame:
-    """`series_metadata` with the cells of each sheet in the column that SHEETS names; empty if it is absent."""
-    cells = [F.when(F.col("kind") == kind, F.col("cells")).alias(name) for kind, name in SHEETS.items()]
-    series = _pair_by_position([*_metadata_parts(files), sheet_columns(files).select(*STORED_SERIES, *cells)])
+def stored_series(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """`series_metadata` with the (step, value) cells of each sheet's `lines` in the column that SHEETS names."""
+    cells = [
+        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("cell")))).alias(name)
+        for kind, name in SHEETS.items()
+    ]
+    sheets = distribute(_cells(lines), *STORED_SERIES).groupBy(*STORED_SERIES).agg(*cells)
+    series = shuffle_join(series_metadata(files), sheets, STORED_SERIES, "left")
     return series.withColumns({name: F.coalesce(name, F.array()) for name in SHEETS.values()})
 
 
 def _metadata_parts(files: DataFrame) -> list[DataFrame]:
-    headers = files.where("kind = 'target'").select("run_id", F.posexplode(_names()).alias("position", "name"))
-    names = headers.select(*STORED_SERIES, *split_series_name(strip_suffix(F.col("name"), COVARIATE_SUFFIX)))
-
+    names = _headers(files.where("kind = 'target'")).drop("kind")
     document = lenient_json_object(F.col("content"), ", ".join(f"{name} array<double>" for name in _LISTS))
     kinds = {kind for kind, _ in _LISTS.values()}
     lists = {

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.execution import spread
+from plumecast.settings import SPECIES
 
 SCHEMAS = {
     "readings": (
         "reading_id bigint, date_text string, station string, "
         "no2 double, o3 double, pm10 double, pm25 double, so2 double, co double"
     ),
+    "species_readings": ", ".join(
+        ["reading_id bigint, date_text string, station string", *(f"{name} double" for name in SPECIES)]
+    ),
     "csv_uploads": "upload_id bigint, uploaded_at timestamp_ntz, file_name string, content string",
     "feature_files": "run_id bigint, kind string, content string",
     "channel_lines": "dataset_id bigint, channel string, line_no bigint, line string",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumecast.execution import materialize
-from plumecast.operators.requests import forecast_rows, match_replies, resolve, scorable
+from plumecast.operators.requests import forecast_rows, match_replies, measured_cells, resolve, scorable, with_actuals
 from plumecast.sources.replies import parse_replies
 from plumecast.storage import Folder, UpsertTable
 from plumecast.streaming.batches import maintain
@@ -28,10 +28,11 @@ def start_forecast_errors(
 
     Requests are resolved once, when the stream starts. The stream's state holds only the reply ids.
     """
-    resolved = materialize(resolve(requests, series))
+    series = materialize(series)
+    resolved, measured = materialize(resolve(requests, series)), measured_cells(series)
 
     def sums(batch: DataFrame) -> DataFrame:
-        forecasts = scorable(forecast_rows(match_replies(materialize(batch), resolved)))
+        forecasts = scorable(with_actuals(forecast_rows(match_replies(materialize(batch), resolved)), measured))
         return forecasts.groupBy("target", "horizon").agg(
             F.expr("count(*) AS n"),
             F.expr("count_if(inside) AS n_inside"),

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from plumecast.settings import TARGETS
+from plumecast.settings import SPECIES, TARGETS
 from plumecast.sources.tables import table_path
 
 _ID, _TEXT, _NUMBER, _TIME, _DAY = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us"), pa.date32()
@@ -17,12 +17,14 @@ _METRICS = pa.list_(pa.struct({"metric_name": _TEXT, "metric_value": _NUMBER}))
 COLUMNS = {
     "readings": {"reading_id": _ID, "date_text": _TEXT, "station": _TEXT}
     | dict.fromkeys([*TARGETS.values(), "so2", "co"], _NUMBER),
+    "species_readings": {"reading_id": _ID, "date_text": _TEXT, "station": _TEXT} | dict.fromkeys(SPECIES, _NUMBER),
     "csv_uploads": {"upload_id": _ID, "uploaded_at": _TIME, "content": _TEXT, "file_name": _TEXT},
     "feature_files": {"run_id": _ID, "kind": _TEXT, "content": _TEXT},
     "channel_lines": {"dataset_id": _ID, "channel": _TEXT, "line_no": _ID, "line": _TEXT},
     "attribution_bundles": {"bundle_id": _ID, "station": _TEXT, "target": _TEXT, "first_day": _DAY, "body": _TEXT},
     "forecast_requests": {"request_id": _ID, "station": _TEXT, "target": _TEXT}
-    | {"context_start": _DAY, "forecast_day": _DAY, "confidence": pa.int32()},
+    | {"context_start": _DAY, "forecast_day": _DAY, "confidence": pa.int32()}
+    | {"num_samples": pa.int32(), "add_samples": _TEXT},
     "forecast_replies": {"reply_id": _ID, "request_id": _ID, "body": _TEXT},
     "training_jobs": {"job_name": _TEXT, "deployment_id": _ID, "created_at": _TIME, "status": _TEXT}
     | {"output_path": _TEXT, "final_metrics": _METRICS, "tuning_job": _TEXT, "objective": _TEXT},

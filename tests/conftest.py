@@ -26,9 +26,16 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_root: str) -> str:
     """A data folder with some 60,000 readings of 30 stations, and all other tables to match."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumecast import arrow
-from plumecast.execution import materialize, skew_join
+from plumecast.execution import distribute, materialize, skew_join
 from plumecast.plans import gaps, grids, serving, signals, stored_runs
 from plumecast.session import shared_path
+from tests.building import write_tables
 
 
 def physical_plan(frame, capsys):
@@ -31,6 +32,28 @@ def test_skew_join_without_any_hot_key(spark):
     assert skew_join(spark.range(900), spark.range(500), ["id"], salt_by=["id"]).count() == 500
 
 
+def test_skew_join_reads_nothing_until_its_result_is_used(spark):
+    facts = spark.range(9).select(F.when(F.col("id") < 0, 0).otherwise(F.raise_error(F.lit("read"))).alias("id"))
+    assert skew_join(facts, spark.range(5), ["id"], salt_by=["id"]).columns == ["id"]
+
+
+def test_the_number_of_tasks_follows_the_input_and_is_at_least_that_of_the_cores(spark, tmp_path):
+    spark.range(50_000).write.parquet(str(tmp_path / "table"))
+    session = spark.newSession()
+    assert distribute(session.read.parquet(str(tmp_path / "table")), "id").rdd.getNumPartitions() == 4
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    assert distribute(session.read.parquet(str(tmp_path / "table")), "id").rdd.getNumPartitions() > 15
+    assert distribute(materialize(spark.range(0, 90, 1, 9)), "id").rdd.getNumPartitions() == 9
+
+
+def test_the_series_of_one_wide_run_are_viewed_in_several_tasks(spark, tmp_path, capsys):
+    sheet = "\n".join([",".join(["", *(f"O3_{n}" for n in range(400))]), "2016-01-01" + ",1" * 400])
+    view = stored_runs.feature_view(spark, write_tables(tmp_path, feature_files=[(1, "target", sheet)]))
+    assert "line_no" not in physical_plan(view, capsys)
+    tasks = view.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 400 and tasks.nunique() > 2 and tasks.value_counts().max() < 250
+
+
 def test_partition_sums_go_through_a_tree_when_they_are_many(spark, monkeypatch):
     monkeypatch.setattr(arrow, "_BYTES_PER_SUM", 1)
 

@@ -1,5 +1,6 @@
-"""The shared forecasters, judged on values they have not seen."""
+"""The shared forecasters, measured on values they have not seen."""
 
+import dataclasses
 import datetime
 import json
 
@@ -7,15 +8,18 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import SparkContext
 
 from plumecast.forecasting.design import Design
 from plumecast.forecasting.evaluation import score
 from plumecast.forecasting.lstm import ForwardPass, initial_weights
+from plumecast.forecasting.model import Forecaster, train
+from plumecast.forecasting.recurrent import epoch_batch, tiling
 from plumecast.forecasting.store import ModelStore, load_metrics, load_model
 from plumecast.operators.tensors import step_statistics
 from plumecast.plans import forecasts, serving, sql, training
 from plumecast.plans.inputs import consistent_channels
-from plumecast.settings import NetworkSettings, TrainingSettings, TuningSettings
+from plumecast.settings import MAX_SAMPLES, NetworkSettings, TrainingSettings, TuningSettings
 from plumecast.storage import Folder, published
 from tests.building import network, robust_scale, to_readings, wide, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -148,7 +152,7 @@ def test_tuning_keeps_the_best_trial_and_its_saved_model_scores_the_same(spark,
     assert metrics["rmse"] == pytest.approx(trials.rmse.min(), rel=1e-12)
 
 
-def test_stored_series_are_forecast_in_their_own_units(spark, sample_dir, folder):
+def test_stored_series_are_forecast_in_their_own_units(spark, sample_dir, folder, tmp_path):
     rows = forecasts.forecast_job(spark, sample_dir, folder.path).toPandas()
     assert_ordered_and_finite(rows)
     payloads, scalers, cells = (
@@ -169,6 +173,28 @@ def test_stored_series_are_forecast_in_their_own_units(spark, sample_dir, folder
     suffixes = ("_low_quantile", "_mean", "_up_quantile")
     assert [named[f"{first.target}_{first.station}{suffix}"] for suffix in suffixes] == first[BOUNDS].tolist()
 
+    (saved,) = (folder / "models" / "versions").names()
+    (tmp_path / "feature_files.parquet").symlink_to(f"{sample_dir}/feature_files.parquet")
+    model_path = (folder / "models" / "versions" / saved).path
+    again = forecasts.forecast_job(spark, str(tmp_path), folder.path, model_path, confidence=60).toPandas()
+    both = rows.merge(again, on=["run_id", "position", "day"], validate="1:1")
+    assert both.median_x.equals(both.median_y) and (both.high_y < both.high_x).all() and len(both) == len(rows)
+    assert published(folder).read_table("forecasts").toPandas().high.sum() == pytest.approx(again.high.sum())
+
+
+def test_each_of_forty_clusters_has_a_term_of_its_own(spark):
+    effects = np.random.default_rng(0).permutation(np.linspace(-1, 1, 40)).tolist()
+    schema = "cluster int, targets array<double>, dynamic_feat array<array<double>>, cat array<int>"
+    # Each value stands alone in its context, so only the category tells what it will be.
+    rows = [(cluster, [None, None, effect] * 20, [], [0, cluster]) for cluster, effect in enumerate(effects)]
+    trained = train(spark.createDataFrame(rows, schema), TrainingSettings(context_length=1, penalty=1e-3), horizon=1)
+    model = Forecaster.from_document(json.loads(json.dumps(trained.to_document())))
+    assert model.design == trained.design and len(model.design.categories) == 41
+
+    blanks = spark.createDataFrame([(cluster, [None], [], [0, cluster]) for cluster in range(41)], schema)
+    found = model.quantiles(blanks, ["cluster"], [0.1, 0.5, 0.9], 100, 0).toPandas().sort_values("cluster")
+    assert_allclose(found["median"], [*effects, 0], atol=0.02)
+
 
 def test_requests_are_answered_from_their_own_history_at_their_own_confidence(spark, tmp_path):
     values, start = network(), datetime.date(2019, 5, 1)
@@ -193,6 +219,43 @@ def test_requests_are_answered_from_their_own_history_at_their_own_confidence(sp
     assert changed[:30].equals(rows[:30]) and changed["median"][30] > rows["median"][30]
 
 
+def test_late_series_and_any_number_of_paths_are_served(spark, folder, tmp_path):
+    values, start, day = network(), datetime.date(2019, 5, 1), datetime.date(2019, 12, 20)
+    values.loc[values.index[:-20], "b_2"] = np.nan
+    asked = [
+        ("b_2", day, 80, 7, "True"),
+        ("b_2", FORECAST_DAY, 80, None, "True"),
+        ("a", FORECAST_DAY, 90, 10_001, "True"),
+        ("a", day, 80, 1, "true"),
+        ("a", day, 80, 0, "True"),
+        ("a", day, 50, 5, "True"),
+        ("a", day, 80, MAX_SAMPLES + 1, "False"),
+    ]
+    requests = [(number, station, "PM10", start, *rest) for number, (station, *rest) in enumerate(asked)]
+    data_dir = write_tables(tmp_path / "original", readings=to_readings(values), forecast_requests=requests)
+
+    answers = serving.answer_forecast_requests(spark, data_dir, folder.path).toPandas()
+    assert_ordered_and_finite(answers)
+    assert answers.request_id.value_counts().to_dict() == dict.fromkeys(range(4), 15)
+    refusals = dict(published(folder).read_table("refusals").collect())
+    assert refusals == {4: "too_few_paths", 5: "bad_confidence", 6: "too_many_paths"}
+    assert answers.query("request_id < 2")["median"].between(25, 75).all()
+    assert answers.query("request_id == 3").eval("low == high").all()
+
+    delivered = published(folder).read_table("sample_paths").toArrow()
+    paths = delivered.to_pandas()
+    assert paths.groupby("request_id").sample_id.agg(set).tolist() == [set(range(n)) for n in (7, 100, 10_001)]
+    assert len(paths) == 15 * 10_108 and np.isfinite(paths.value).all()
+    many = paths.query("request_id == 2").groupby("horizon").value
+    assert many.nunique().min() > 9_900
+    assert_allclose(many.quantile(0.95), answers.query("request_id == 2").sort_values("horizon").high)
+
+    values[values.index > day] *= 3
+    changed_dir = write_tables(tmp_path / "changed", readings=to_readings(values), forecast_requests=requests)
+    assert_same_rows(serving.requested_sample_paths(spark, changed_dir, folder.path).toArrow(), delivered, tolerance=0)
+    assert dict(published(folder).read_table("refusals").collect()) == {4: "too_few_paths", 5: "bad_confidence"}
+
+
 def test_network_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = initial_weights(inputs=3, layers=2, cells=4, random=random)
@@ -208,15 +271,39 @@ def test_network_gradients_match_finite_differences():
         assert (above - below) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5), name
 
 
+@pytest.mark.parametrize("turns", [1, 4, 50])
+def test_an_epoch_covers_every_step_of_long_and_short_records(turns):
+    sizes = [2, 25, 400]
+    drawn = np.vstack([epoch_batch(tiling(sizes, 25), turns, turn, [0]) for turn in range(turns)])
+    covered = {(record, step) for record, end in drawn for step in range(max(0, end - 25), end)}
+    assert covered == {(record, step) for record, size in enumerate(sizes) for step in range(size)}
+    assert len(drawn) == max(turns, 18)
+
+
 def test_the_network_learns_and_its_tensors_suit_the_diagnostics(spark, sample_dir):
     settings = NetworkSettings(
-        context_length=10, layers=2, cells=8, learning_rate=0.02, epochs=25, sync_interval=15, save_interval=20
+        context_length=10, layers=2, cells=8, learning_rate=0.02, epochs=3, sync_interval=15, save_interval=25
     )
     dumps = training.recurrent_training_with_tensor_capture(spark, sample_dir, settings=settings)
     rows = dumps.toPandas().sort_values("step")
-    assert sorted(set(rows.step)) == [0, 20, 40, 60] and (rows["shape"].map(np.prod) == rows.elements.map(len)).all()
+    steps = sorted(set(rows.step))
+    assert steps[:-1] == list(range(0, steps[-1], 25)) and (rows["shape"].map(np.prod) == rows.elements.map(len)).all()
     losses = np.hstack(rows.elements[rows.tensor_name == "test_loss_output_0"].tolist())
-    assert losses[-1] < losses[0] - 0.3
+    assert len(losses) > 2 and losses[-1] < losses[0] - 0.3
     statistics = step_statistics(dumps).toPandas()
-    assert statistics.kind.value_counts().to_dict() == {"gradient": 4 * 6, "weight": 4 * 4}
+    assert statistics.kind.value_counts().to_dict() == {"gradient": len(steps) * 6, "weight": len(steps) * 4}
     assert (statistics.n_bad == 0).all() and (statistics.variance > 0).all()
+
+
+def test_tensors_follow_the_epochs_but_not_the_number_of_cores(spark, tmp_path, monkeypatch):
+    records = [{"start": "2019-01-01 00:00:00", "target": np.sin(np.arange(100) + n).tolist()} for n in range(8)]
+    lines = [(1, "train", number, json.dumps(record)) for number, record in enumerate(records)]
+    data_dir = write_tables(tmp_path, channel_lines=lines)
+    settings = NetworkSettings(context_length=5, layers=1, cells=3, epochs=1, batch_size=4, save_interval=5)
+
+    one = training.recurrent_training_with_tensor_capture(spark, data_dir, settings=settings)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 7)
+    longer = dataclasses.replace(settings, epochs=2)
+    two = training.recurrent_training_with_tensor_capture(spark, data_dir, settings=longer)
+    assert [sorted({row.step for row in dumps.collect()}) for dumps in (one, two)] == [[0, 5], [0, 5, 10]]
+    assert_same_rows(two.where("step <= 5").toArrow(), one.toArrow(), tolerance=0)
