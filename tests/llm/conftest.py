@@ -26,6 +26,6 @@ def odd_corpus(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
+def small_dir(samples_root: str) -> str:
     """A data folder with 200 documents."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples_root, "sf0.001")
