@@ -108,14 +108,14 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, p
     """Descend on prior * loss(positives as good) + max(0, loss(unlabelled as bad) - prior * loss(positives as bad)).
 
     A risk cannot be negative, so where the second estimate is, the model has overfitted and gains nothing from it.
-    Without any positive there is nothing to learn, and every score is one half.
+    The `penalty` on weights fades with the root of the number of positives. Without any, every score is one half.
     """
     weights = np.zeros(1 + 2 * FEATURES)
     if not len(positives):
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), weights, prior)
     model = QualityModel(positives.mean(axis=0), np.maximum(positives.std(axis=0), _MIN_SPREAD), weights, prior)
     good, mixed = model.terms(positives), model.terms(unlabelled)
-    penalties = np.r_[0, np.full(2 * FEATURES, penalty)]
+    penalties = np.r_[0, np.full(2 * FEATURES, penalty / math.sqrt(len(good)))]
     velocity = np.zeros_like(weights)
     for step in range(_STEPS):
         good_margin, mixed_margin = good @ weights, mixed @ weights
@@ -155,7 +155,7 @@ def describe(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     return materialize(shuffle_join(features, marks, ["doc_id"], "left").fillna({"trusted": False}))
 
 
-def fit(described: DataFrame, sample_rows: int = 20_000, penalty: float = 1e-3) -> QualityModel:
+def fit(described: DataFrame, sample_rows: int = 20_000, penalty: float = 0.5) -> QualityModel:
     """Learn from the result of `describe`; all its rows, the trusted ones too, are the unlabelled set.
 
     Weights are fitted on at most `sample_rows` trusted and as many unlabelled rows, drawn by hash. A first
