@@ -132,3 +132,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     components = near_copies(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return components.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+JOBS = (
+    archive_pages,
+    store_token_ids,
+    exact_duplicates,
+    quality_scores,
+    benchmark_leaks,
+    packed_pieces,
+    language_model_scores,
+    pseudonymized_documents,
+    token_counts,
+    near_duplicates,
+)
