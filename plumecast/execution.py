@@ -14,6 +14,7 @@ from plumecast.session import is_local, shared_path
 
 # A hot key is cut into pieces of at most a quarter of a task's even share of the rows.
 _PIECES_PER_TASK = 4
+_MAX_WAVES = 16
 
 
 def task_count(spark: SparkSession) -> int:
@@ -23,12 +24,14 @@ def task_count(spark: SparkSession) -> int:
 
 
 def distribute(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by `keys` into as many parts as the largest input has splits, and at least `task_count`.
+    """Partition by `keys` into about a part per split of the largest input, in whole waves of `task_count` tasks.
 
     Adaptive execution sizes partitions by bytes. It would fold rows that are small but cost a model
-    fit each, or grow a thousandfold, into a few tasks; a stated count prevents that.
+    fit each, or grow a thousandfold, into a few tasks; a stated count prevents that. Beyond some waves,
+    more parts would balance no better and only splinter the shuffle.
     """
-    return frame.repartition(max(task_count(frame.sparkSession), input_splits(frame)), *keys)
+    tasks = task_count(frame.sparkSession)
+    return frame.repartition(tasks * min(math.ceil(input_splits(frame) / tasks), _MAX_WAVES), *keys)
 
 
 def input_splits(frame: DataFrame) -> int:

@@ -43,7 +43,7 @@ def test_the_number_of_tasks_follows_the_input_and_is_at_least_that_of_the_cores
     assert distribute(session.read.parquet(str(tmp_path / "table")), "id").rdd.getNumPartitions() == 4
     session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
     assert distribute(session.read.parquet(str(tmp_path / "table")), "id").rdd.getNumPartitions() > 15
-    assert distribute(materialize(spark.range(0, 90, 1, 9)), "id").rdd.getNumPartitions() == 9
+    assert distribute(materialize(spark.range(0, 90, 1, 9)), "id").rdd.getNumPartitions() == 12
 
 
 def test_the_series_of_one_wide_run_are_viewed_in_several_tasks(spark, tmp_path, capsys):
