@@ -1,5 +1,5 @@
 -- uses: daily_series_grid
-WITH judged AS (
+WITH checked AS (
     SELECT request_id, confidence, count(value) FILTER (day BETWEEN context_start AND forecast_day) AS selected, CASE
         WHEN count(value) = 0 THEN 'unknown_series'
         WHEN (confidence > 50 AND confidence < 100) IS NOT true THEN 'bad_confidence'
@@ -12,4 +12,4 @@ WITH judged AS (
 )
 SELECT request_id, status, if(status = 'ok', 0.5 - confidence / 200, NULL) AS low_level,
     if(status = 'ok', 0.5 + confidence / 200, NULL) AS high_level, if(status = 'ok', selected, NULL) AS n_values
-FROM judged
+FROM checked

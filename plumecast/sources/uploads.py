@@ -44,8 +44,8 @@ def parse_uploads(uploads: DataFrame, targets: Mapping[str, str] = TARGETS) -> D
         .when(F.coalesce("station", F.lit("")) == "", "no_station")
         .when(F.col("day").isNull(), "bad_date")
     )
-    judged = evaluate_once(evaluate_once(lines, "day", day_first_day(F.col("date_text"))), "reason", reason)
-    return judged.withColumns({name: decimal_number(F.trim(name)) for name in targets.values()}).select(
+    checked = evaluate_once(evaluate_once(lines, "day", day_first_day(F.col("date_text"))), "reason", reason)
+    return checked.withColumns({name: decimal_number(F.trim(name)) for name in targets.values()}).select(
         "upload_id",
         (F.col("offset") + 2).alias("line_no"),
         "station",
