@@ -176,7 +176,7 @@ def fit(described: DataFrame, sample_rows: int = 20_000, penalty: float = 0.5) -
 def drop_low_quality(documents: DataFrame, trusted: DataFrame, threshold: float = 0.7) -> DataFrame:
     """All columns of the rows that score at least `threshold`. The texts are not shuffled.
 
-    Every row is judged by its text alone, null as empty, whatever its id. If no document is trusted there
+    Every row is scored by its text alone, null as empty, whatever its id. If no document is trusted there
     is no ground for rejecting one, and all stay.
     """
     model = fit(describe(documents, trusted))
