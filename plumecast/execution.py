@@ -14,6 +14,8 @@ from plumecast.session import is_local, shared_path
 
 # A hot key is cut into pieces of at most a quarter of a task's even share of the rows.
 _PIECES_PER_TASK = 4
+# Every task hands on this many of its largest keys. A key beyond them has under 0.05% of the rows.
+_MAX_HOT_KEYS = 2048
 _MAX_WAVES = 16
 
 
@@ -133,7 +135,7 @@ def _hot_keys(counts: DataFrame) -> DataFrame:
     # The row without a key gets the total, so it is always among the largest.
     twice = counts.withColumn("_key", F.explode(F.array("_key", F.lit(None))))
     sizes = twice.groupBy("_key").agg(F.sum("count").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "_key").limit(pieces + 1)
+    largest = sizes.orderBy(F.desc("size"), "_key").limit(min(pieces, _MAX_HOT_KEYS) + 1)
     return (
         largest.agg(F.collect_list(F.struct("_key", "size")).alias("keys"), F.max("size").alias("total"))
         .select(F.inline("keys"), "total")
