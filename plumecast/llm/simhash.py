@@ -1,52 +1,52 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002)."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from plumecast.execution import evaluate_once, materialize, shuffle_join, skew_join
-from plumecast.functions.arrays import indices, let
-from plumecast.llm.batches import list_sizes, owners, stretches
+from xxhash import xxh64_intdigest
+
+from plumecast.execution import materialize, shuffle_join, skew_join
+from plumecast.llm.batches import (
+    bounds_of,
+    byte_sizes,
+    joined_bytes,
+    list_sizes,
+    ranges,
+    run_sums,
+    split_words,
+    text_function,
+)
 from plumecast.llm.components import connected_components
 from plumecast.llm.corpus import DOCUMENT, identified, without
 from plumecast.llm.hamming import hamming_links
 
-_BREAKS = "\t\n\v\f\r"
-_HASHES_AT_ONCE = 2**17
-
 
-def shingle_hashes(text: Column, length: int) -> Column:
-    """XXH64, with Spark's seed 42, of every run of `length` words; of all words if there are fewer."""
-    plain = F.translate(text, ascii_uppercase + _BREAKS, ascii_lowercase + " " * len(_BREAKS))
+def _shingle_hashes(texts: pa.Array, length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """XXH64 of every run of `length` words, or of all words if there are fewer, and the number of them per text."""
+    lists = split_words(pc.ascii_lower(texts))
+    sizes, spaced = list_sizes(lists), pc.binary_join_element_wise(lists.flatten(), "", " ")
+    stream, places = joined_bytes(spaced).tobytes(), bounds_of(byte_sizes(spaced))
+    counts = np.minimum(sizes, np.maximum(sizes - length + 1, 1))
+    firsts = ranges(bounds_of(sizes)[:-1], counts)
+    spans = zip(places[firsts].data, (places[firsts + np.minimum(sizes, length).repeat(counts)] - 1).data)
+    return np.fromiter((xxh64_intdigest(stream[start:end], seed) for start, end in spans), "<u8", len(firsts)), counts
 
-    def hashes(words: Column) -> Column:
-        count = F.least(F.size(words), F.greatest(F.size(words) - length + 1, F.lit(1)))
-        return F.transform(indices(count), lambda at: F.xxhash64(F.concat_ws(" ", F.slice(words, at + 1, length))))
 
-    return let(F.array_remove(F.split(plain, " "), ""), hashes)
+def fingerprint(text: Column, shingle_words: int = 4, seed: int = 42) -> Column:
+    """The 64 bits that are set in over half of the hashes of a text's shingles, repeats included.
 
+    Words are cut at ASCII white space, have A to Z in lower case, and are joined by one space.
+    """
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    bits_of_byte = np.arange(256)[:, None] >> np.arange(8) & 1
-    sizes = list_sizes(hashes)
-    fingerprints = np.zeros((len(sizes), 8), np.uint8)
-    for rows in stretches(sizes + 256, _HASHES_AT_ONCE):
-        octets = hashes[rows].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        cells = owners(sizes[rows]) * 256
-        for place in range(8):
-            counts = np.bincount(cells + octets[:, place], minlength=256 * len(sizes[rows])).reshape(-1, 256)
-            majority = 2 * (counts @ bits_of_byte) > sizes[rows, None]
-            fingerprints[rows, place] = np.packbits(majority, axis=1, bitorder="little")[:, 0]
-    return pa.array(fingerprints.view(np.int64)[:, 0])
-
+    def majority_bits(texts: pa.Array) -> pa.Array:
+        hashes, counts = _shingle_hashes(texts, shingle_words, seed)
+        octets = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T)
+        votes = np.column_stack([run_sums(octet >> bit & 1, counts) for octet in octets for bit in range(8)])
+        return pa.array(np.packbits(2 * votes > counts[:, None], bitorder="little").view("<i8"))
 
-def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """`doc_id`, `version` and `fingerprint`: the bits set in over half of the shingles' hashes, repeats included."""
-    hashed = evaluate_once(identified(documents), "hashes", shingle_hashes(F.col("text"), shingle_words))
-    return hashed.select(*DOCUMENT, F.arrow_udf(_majority_bits, "long")("hashes").alias("fingerprint"))
+    return text_function(majority_bits, "long")(text)
 
 
 def near_copies(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -56,7 +56,9 @@ def near_copies(documents: DataFrame, shingle_words: int = 4, max_distance: int
     Texts without words have the fingerprint 0 and link like any other. A repeated row is reported twice,
     and rows without an id are not reported. Fingerprints whose smallest id is the same count as linked.
     """
-    prints = materialize(fingerprints(documents, shingle_words))
+    prints = materialize(
+        identified(documents).select(*DOCUMENT, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    )
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("count")))
     components = connected_components(hamming_links(nodes, max_distance))
     labels = shuffle_join(nodes, components, ["node"], "left").select(
