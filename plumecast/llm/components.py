@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.execution import materialize, shuffle_join
+from plumecast.execution import materialize, skew_join
 from plumecast.storage import scratch_folder
 
 
@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component's smallest node has no row. No step adds links, a chain of n nodes takes about log n
     passes, and every pass is written to the shared folder. The many links into a popular node are only
-    reduced map-side or joined, where adaptive execution splits them.
+    reduced map-side, or joined with a salt.
     """
     edges = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
@@ -31,7 +31,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Lead each link on to the smallest parent of its parent."""
     lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest")).withColumnRenamed("node", "parent")
     return (
-        shuffle_join(edges.select("node", "parent"), lowest, ["parent"], "left")
+        skew_join(edges.select("node", "parent"), lowest, ["parent"], salt_by=["node"], how="left")
         .groupBy("node", F.coalesce("lowest", "parent").alias("parent"))
         .agg(F.bool_or(F.col("lowest").isNotNull()).alias("moved"))
     )
