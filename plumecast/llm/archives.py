@@ -42,8 +42,8 @@ _LINK_FIELDS = {name.lower() for name in (warc.RECORD_ID, warc.CONCURRENT_TO, wa
 def write_pages(pages: DataFrame, output: Folder, fetched_at: datetime | None = None) -> DataFrame:
     """Publish a response record for every row of `page_id`, `url` and `html`, and list the archives.
 
-    The payload is the html in UTF-8, empty for null. A repeated row gets a record of its own, and so does a
-    row without id or address. No rows give no archives. Nothing is shuffled.
+    The payload is the whole html in UTF-8, empty for null. A repeated row gets a record of its own, and so
+    does a row without id or address. Other columns are ignored, no rows give no archives, and nothing is shuffled.
     """
     date = f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 

@@ -2,6 +2,7 @@
 
 A corpus is any DataFrame with a whole number `doc_id` and a string `text`. Operators read only these
 two columns, so no other column can clash with theirs, and a null text counts as empty throughout.
+Texts are always read whole: a task holds a few megabytes of them at a time, or one longer text.
 """
 
 from collections.abc import Sequence

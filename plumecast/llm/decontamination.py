@@ -79,8 +79,8 @@ def _plain_words(texts: pa.Array) -> pa.ListArray:
 def index_items(benchmark: DataFrame, settings: LeakSettings, shard_words: int) -> DataFrame:
     """Per distinct item its `words`, the length of its `question`, its `postings` and its `shard`.
 
-    A benchmark has `item_id` and either `question` and `answer`, or `text`, whose first half then stands for
-    the question. A posting is the place of a word pair in the item and its BM25 weight among all items.
+    A benchmark has `item_id` and `text`, whose first half stands for the question, or else `question` and
+    `answer`. A posting is the place of a word pair in the item and its BM25 weight among all items.
     """
 
     def words(name: str) -> Column:
@@ -198,7 +198,8 @@ def find_leaks(
     `shard_words` words and one more item, with a pass over the documents for each; the result is the same.
 
     Null and empty texts match nothing. Null ids are reported as null, a repeated document twice and a
-    repeated item once. An empty benchmark gives no rows.
+    repeated item once. Texts of any length are searched whole, and of equally good passages the first counts.
+    Other columns are ignored. No documents or no items give no rows.
     """
     spark, schema = documents.sparkSession, from_arrow_schema(_LEAK)
     index = index_items(benchmark, settings, shard_words)

@@ -26,6 +26,8 @@ def exact_copies(documents: DataFrame, hash_bytes: int = 16) -> DataFrame:
     the most code points stays, then the smallest id. Null, empty and blank texts are one group. Rows that
     repeat an id and a text are one document; rows without an id are not reported. The result is the same
     for any `hash_bytes`; a shorter hash only means that more texts are compared.
+
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     rows, content = identified(documents), without_white_space(F.col("text"))
     digests = rows.select(*DOCUMENT, F.unhex(F.sha2(content, 256)).alias("sha256")).distinct()

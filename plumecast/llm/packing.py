@@ -105,7 +105,7 @@ def pack(
 
     Columns: `doc_id`, `start`, `length`, `doc_tokens`, `sequence_id`, `offset`, and `ids` as little-endian
     unsigned 32-bit integers. Every row is packed, also a repeated one or one without id; a null or empty
-    text is `end_id` alone.
+    text is `end_id` alone. Other columns are ignored, and no rows give no pieces.
     """
     if capacity < 1 or (min_gap is not None and min_gap < 1):
         raise ValueError("capacity and min_gap must be positive")

@@ -105,6 +105,7 @@ class PpmModel:
 
         The end of a text counts as a byte, and a null or empty text has only that. Repeated rows and rows
         without an id are scored like any other. A model that has seen nothing spends eight bits on each byte.
+        Texts of any length are scored whole, other columns are ignored, and no rows give no rows.
         """
         spark, order = documents.sparkSession, self.order
         # The first two levels follow from the counts of byte pairs, of which there are at most 65,536.

@@ -2,6 +2,7 @@
 
 A value that passes the check of its kind is replaced by another valid one of the same shape. The replacement
 depends only on the secret and the value, not on its separators, so equal values stay linked across documents.
+Candidates are read from left to right and do not overlap, so a value inside a longer one that fails is missed.
 """
 
 import hashlib
@@ -212,7 +213,7 @@ def pseudonymize(
     """Every row with its whole `text` rewritten, and the kinds of the values that were `replaced` in it.
 
     All else in a text stays as it is, and a null text stays null. Rows are treated one by one, without a
-    shuffle; other columns are kept, except that one named `replaced` is overwritten.
+    shuffle; other columns are kept, except that one named `replaced` is overwritten. No rows give no rows.
     """
     rewritten = evaluate_once(documents, "replaced", pseudonymized(F.col("text"), secret, kinds, restore=restore))
     return rewritten.withColumns({"text": F.col("replaced.text"), "replaced": F.col("replaced.replaced")})

@@ -68,7 +68,8 @@ def with_token_counts(documents: DataFrame, model_path: str, column: str = "n_to
     """Every row with the number of tokens that the library would give for its whole `text`, in `column`.
 
     Begin and end tokens are not counted, so a null or empty text has 0. Rows are counted one by one, whatever
-    their id, and a column of that name is replaced. Nothing is shuffled, and executors need no model file.
+    their id, and a column of that name is replaced. No rows give no rows. Nothing is shuffled, and executors
+    need no model file.
     """
     compiled = compile_model(Path(model_path).read_bytes())
     counter = WorkerCache(documents.sparkSession, compiled, lambda parts: TokenCounter(**parts))

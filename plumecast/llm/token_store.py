@@ -43,7 +43,7 @@ def write_tokens(
 
     A null or empty text is stored as the end id alone. Rows without an id come first, rows that share
     one are ordered by their text, and a repeated row is stored twice. A block holds the documents of
-    about `block_text_bytes` of text, or one longer document. No rows give no shards.
+    about `block_text_bytes` of text, or one longer document. Other columns are ignored; no rows give no shards.
     """
     spark = documents.sparkSession
     encoder = shared_encoder(spark, tokenizer_path)

@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from plumecast.llm import jobs
-from plumecast.llm.token_counts import TokenCounter, compile_model
+from plumecast.llm.token_counts import TokenCounter, compile_model, with_token_counts
 from plumecast.llm.tokenizing import tokenizer_file
 from plumecast.llm.transducer import PLAIN_SYMBOLS, Transducer, merge_rules, prefix_counts
 from tests.llm.corpora import ODD_ROWS, in_order, write_corpus
@@ -63,3 +63,9 @@ def test_the_job_counts_odd_rows(spark, tmp_path, library):
     counts = [(doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in ODD_ROWS]
     result = jobs.token_counts(spark, write_corpus(tmp_path, ODD_ROWS)).collect()
     assert in_order(result) == in_order((*row, row[2] > 4096) for row in counts)
+
+
+def test_a_column_of_the_same_name_is_replaced_and_all_others_are_kept(odd_corpus, library):
+    counted = with_token_counts(odd_corpus, tokenizer_file(jobs.PIECE_MODEL), column="count")
+    assert counted.columns == odd_corpus.columns
+    assert all(row["count"] == len(library.encode(row.text or "")) for row in counted.collect())
