@@ -155,6 +155,13 @@ def describe(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     return materialize(shuffle_join(features, marks, ["doc_id"], "left").fillna({"trusted": False}))
 
 
+def _lowest_lots(rows: DataFrame, size: int) -> pa.Table:
+    """Lots are spread evenly, so a cut that about twice `size` rows pass spares sorting all the others."""
+    share = 2 * size / max(rows.count(), 1)
+    candidates = rows.where(F.col("lot") / 2.0**64 + 0.5 <= share)
+    return candidates.select("lot", "features").orderBy("lot").limit(size).toArrow()
+
+
 def fit(described: DataFrame, sample_rows: int = 20_000, penalty: float = 0.5) -> QualityModel:
     """Learn from the result of `describe`; all its rows, the trusted ones too, are the unlabelled set.
 
@@ -162,10 +169,7 @@ def fit(described: DataFrame, sample_rows: int = 20_000, penalty: float = 0.5) -
     model sees half of the trusted ones; the prior is then counted over all documents, against the other half.
     """
     rows = described.withColumn("lot", F.xxhash64("doc_id", "features"))
-    positives, unlabelled = (
-        part.select("lot", "features").orderBy("lot").limit(sample_rows).toArrow()
-        for part in (rows.where("trusted"), rows)
-    )
+    positives, unlabelled = _lowest_lots(rows.where("trusted"), sample_rows), _lowest_lots(rows, sample_rows)
     good, mixed = _matrix(positives["features"]), _matrix(unlabelled["features"])
     first = minimise_risk(good[positives["lot"].to_numpy() % 2 == 0], mixed, 0.5, penalty)
     unseen = F.col("trusted") & (F.col("lot") % 2 != 0)
