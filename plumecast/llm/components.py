@@ -31,17 +31,21 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Lead each link on to the smallest parent of its parent."""
     lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest")).withColumnRenamed("node", "parent")
     return (
-        skew_join(edges.select("node", "parent"), lowest, ["parent"], salt_by=["node"], how="left")
+        skew_join(edges.drop("moved"), lowest, ["parent"], salt_by=["node", "via"], how="left")
         .groupBy("node", F.coalesce("lowest", "parent").alias("parent"))
         .agg(F.bool_or(F.col("lowest").isNotNull()).alias("moved"))
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node its smallest parent, and hang its other parents below that one."""
+    """Leave each node its smallest parent, and hang its other parents below that one.
+
+    Many nodes may give the same new link; `via` tells these apart, so that they can be spread over tasks.
+    """
     is_other = F.col("parent") != F.col("lowest")
     return edges.withColumn("lowest", F.min("parent").over(Window.partitionBy("node"))).select(
         F.when(is_other, F.col("parent")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("parent"),
+        F.col("node").alias("via"),
         (F.col("moved") | is_other).alias("moved"),
     )
