@@ -1,8 +1,9 @@
 """An adaptive context-mixing range coder for token ids.
 
-The ids of a block are cut into lanes that are coded in lockstep, one id per lane and step, so that
-every operation is a vector operation. Each lane has its own range; all lanes teach one model, which
-starts afresh in every block. Only integers are used, so every machine decodes alike.
+The ids that occur in a block are numbered as its *symbols*. The block is cut into lanes that are coded in
+lockstep, one symbol per lane and step, so that every operation is a vector operation. Each lane has its own
+range; all lanes teach one model, which starts afresh in every block. All arithmetic is exact, so every
+machine decodes alike.
 """
 
 import struct
@@ -13,90 +14,90 @@ import numpy as np
 MAX_VOCABULARY = 2**19
 
 _STEPS = 512
-_BASE_BITS, _WEIGHT_BITS, _DIGIT_BITS = 20, 10, 32
-_TOTAL_BITS = _BASE_BITS + _WEIGHT_BITS
-_HASH_BITS = 19
-_TRUST_LEVELS = 4
-_GOLDEN_RATIO = 0x9E3779B1
-# Number of ids, vocabulary size, CRC-32 of the ids as little-endian 32-bit integers.
+_MAX_BASE_BITS, _WEIGHT_BITS, _DIGIT_BITS = 20, 10, 32
+_FULL_TRUST = 3
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
+# Number of ids, their CRC-32 as little-endian 32-bit integers, size of the deflated bitmap of those that occur.
 _HEADER = "<III"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
 
 class _Mixer:
-    """The distribution of each lane's next id: a weighted sum of three predictions.
+    """The distribution of each lane's next symbol: a weighted sum of three predictions.
 
-    Order 0 spreads its weight by the frequencies so far. Orders 1 and 2 each put theirs on the id that
-    has lately followed the last one or two ids. The weights are the predictions' success rates, kept
-    apart by how far each guess is trusted and by whether the two agree.
+    Order 0 spreads its weight by the frequencies so far. Orders 1 and 2 each put theirs on the symbol that
+    has lately followed the last one or two. The weights are the predictions' success rates, kept apart by
+    how far each guess is trusted and by whether the two agree. All weights add up to 2 ** `total_bits`.
     """
 
-    def __init__(self, lanes: int, vocabulary: int):
-        self._vocabulary = vocabulary
-        self._counts = np.zeros(vocabulary, np.int64)
+    def __init__(self, lanes: int, symbols: int):
+        self._symbols = symbols
+        self._base_bits = min(max(symbols.bit_length() + 4, 12), _MAX_BASE_BITS)
+        self.total_bits = self._base_bits + _WEIGHT_BITS
+        self._counts = np.zeros(symbols, np.int64)
         self._unlearned: list[np.ndarray] = []
         self._steps = 0
-        # Per context a guessed id above two bits of trust: first by the last id, then by a hash of the last two.
-        self._guesses = np.zeros(vocabulary + 2**_HASH_BITS, np.int32)
-        self._successes = np.ones((2 * _TRUST_LEVELS**2, 3), np.int64)
-        self._slots = np.zeros((2, lanes), np.int64) + [[0], [vocabulary]]
+        # Per context a guess above two bits of trust: first by the last symbol, then by a hash of the last two.
+        self._guesses = np.zeros(symbols + 2 ** (self._base_bits + 1), np.int32)
+        self._successes = np.ones((3, 2 * (_FULL_TRUST + 1) ** 2), np.int64)
+        self._slots = np.zeros((2, lanes), np.intp) + [[0], [symbols]]
+        self._scrambled_last = np.zeros(lanes, np.uint32)
         self._refresh_frequencies()
         self._predict()
 
     def _refresh_frequencies(self) -> None:
-        weights = self._counts if self._steps else np.ones(self._vocabulary, np.int64)
-        self._widths = 1 + weights * (2**_BASE_BITS - self._vocabulary) // weights.sum()
-        self._widths[weights.argmax()] += 2**_BASE_BITS - self._widths.sum()
-        self._starts = np.cumsum(self._widths) - self._widths
+        weights = self._counts if self._steps else np.ones(self._symbols, np.int64)
+        self._widths = (1 + weights * (2**self._base_bits - self._symbols) // weights.sum()).astype(np.int32)
+        self._widths[weights.argmax()] += 2**self._base_bits - self._widths.sum()
+        self._starts = np.cumsum(self._widths, dtype=np.int32) - self._widths
         self._owners = None
 
     def _predict(self) -> None:
-        entries = self._guesses.take(self._slots).astype(np.int64)
-        self._guess, self._trust = entries >> 2, entries & 3
-        self._situation = (self._trust[0] * _TRUST_LEVELS + self._trust[1]) * 2 + (self._guess[0] == self._guess[1])
-        shares = self._successes[:, 1:] * (2**_WEIGHT_BITS - 1) // self._successes.sum(axis=1, keepdims=True)
-        weights = shares.T.take(self._situation, axis=1)
+        self._entries = self._guesses.take(self._slots)
+        self._guess, self._trust = self._entries >> 2, self._entries & 3
+        self._situation = self._trust[0] << 3 | self._trust[1] << 1 | (self._guess[0] == self._guess[1])
+        shares = self._successes[1:] * (2**_WEIGHT_BITS - 1) // self._successes.sum(axis=0)
+        weights = shares.astype(np.int32).take(self._situation, axis=1)
         self._base_weight = 2**_WEIGHT_BITS - weights[0] - weights[1]
-        self._mass = weights << _BASE_BITS
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each lane's id starts in the cumulated distribution, and how wide it is."""
-        start = self._base_weight * self._starts.take(ids) + (self._mass * (self._guess < ids)).sum(axis=0)
-        width = self._base_weight * self._widths.take(ids) + (self._mass * (self._guess == ids)).sum(axis=0)
-        return start.view(np.uint64), width.view(np.uint64)
+        self._mass = weights << self._base_bits
 
     def find(self, points: np.ndarray) -> np.ndarray:
-        """The id whose interval holds each lane's point."""
+        """The symbol whose interval holds each lane's point."""
         if self._owners is None:
-            self._owners = np.arange(self._vocabulary, dtype=np.int32).repeat(self._widths)
-        begins = self._base_weight * self._starts.take(self._guess)
+            self._owners = np.arange(self._symbols, dtype=np.int32).repeat(self._widths)
+        beyond = points - self._base_weight * self._starts.take(self._guess)
         in_order = self._guess[0] <= self._guess[1]
-        begins[1] += self._mass[0] * in_order
-        begins[0] += self._mass[1] * ~in_order
-        guessed = np.minimum(np.maximum(points - begins, 0), self._mass).sum(axis=0)
-        places = (points - guessed).astype(np.uint32) // self._base_weight.astype(np.uint32)
-        return self._owners.take(places, mode="clip").astype(np.int64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in each lane's id and predict the next."""
-        right = self._guess == ids
-        winner = np.maximum(right[0], 2 * right[1])
-        self._successes += np.bincount(3 * self._situation + winner, minlength=self._successes.size).reshape(-1, 3)
-
-        trust = self._trust + 2 * right - 1
-        entries = np.where(trust < 0, ids << 2, self._guess << 2 | np.minimum(trust, _TRUST_LEVELS - 1))
-        self._guesses.put(self._slots, entries.astype(np.int32))
-        pair = self._slots[0] * _GOLDEN_RATIO + ids
-        self._slots[1] = self._vocabulary + ((pair * _GOLDEN_RATIO >> 32 - _HASH_BITS) & (2**_HASH_BITS - 1))
-        self._slots[0] = ids
-
-        self._unlearned.append(ids)
+        beyond[1] -= self._mass[0] * in_order
+        beyond[0] -= self._mass[1] * ~in_order
+        guessed = np.minimum(beyond & ~(beyond >> 31), self._mass)
+        places = (points - guessed[0] - guessed[1]) / self._base_weight
+        return self._owners.take(places.astype(np.intp), mode="clip")
+
+    def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each lane's symbol starts in the cumulated distribution and how wide it is. Then learn from it."""
+        index, right = symbols.astype(np.intp), self._guess == symbols
+        below, own = self._mass & (self._guess - symbols >> 31), self._mass * right
+        start = self._base_weight * self._starts.take(index) + below[0] + below[1]
+        width = self._base_weight * self._widths.take(index) + own[0] + own[1]
+
+        hits = right.view(np.int8)
+        outcomes = self._situation + np.maximum(hits[0], hits[1] + hits[1]) * self._successes.shape[1]
+        self._successes += np.bincount(outcomes, minlength=self._successes.size).reshape(3, -1)
+        entries = self._entries + ((right & (self._trust < _FULL_TRUST)).view(np.int8) + hits - 1)
+        entries += ((symbols << 2) - entries) * (~right & (self._trust == 0))
+        self._guesses[self._slots.ravel()] = entries.ravel()
+        pair = (self._scrambled_last + symbols.view(np.uint32)) * _GOLDEN_RATIO
+        self._slots[0], self._slots[1] = index, self._symbols + (pair >> 31 - self._base_bits)
+        self._scrambled_last = symbols.view(np.uint32) * _GOLDEN_RATIO
+
+        self._unlearned.append(index)
         self._steps += 1
-        if self._steps.bit_count() == 1:
-            self._counts += np.bincount(np.concatenate(self._unlearned), minlength=self._vocabulary)
+        if self._steps.bit_count() == 1 and self._steps < _STEPS:
+            self._counts += np.bincount(np.concatenate(self._unlearned), minlength=self._symbols)
             self._unlearned = []
             self._refresh_frequencies()
         self._predict()
+        return start.astype(np.uint64), width.astype(np.uint64)
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -107,20 +108,22 @@ def _shape(count: int) -> tuple[int, int]:
 
 def encode(ids: np.ndarray) -> bytes:
     """One block that can be decoded on its own."""
-    vocabulary = int(ids.max(initial=0)) + 1
-    if vocabulary > MAX_VOCABULARY:
+    if ids.max(initial=0) >= MAX_VOCABULARY:
         raise ValueError(f"ids must be below {MAX_VOCABULARY}")
     lanes, steps = _shape(len(ids))
-    by_step = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int64, order="C")
+    padded = np.pad(ids, (0, lanes * steps - len(ids))).astype(np.intp)
+    occurs = np.bincount(padded, minlength=1) > 0
+    occurs[0] = True
+    by_step = (np.cumsum(occurs, dtype=np.int32) - 1).take(padded).reshape(lanes, steps).T.copy()
 
-    model = _Mixer(lanes, vocabulary)
+    model = _Mixer(lanes, int(occurs.sum()))
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    digits = np.zeros((steps + 1, lanes), np.uint64)
+    digits = np.zeros((steps + 1, lanes), "<u4")
     carries = np.zeros((steps + 1, lanes), bool)
     written = np.ones((steps + 1, lanes), bool)
     for step, current in enumerate(by_step):
-        start, width = model.interval(current)
-        span >>= _TOTAL_BITS
+        start, width = model.advance(current)
+        span >>= model.total_bits
         start *= span
         low += start
         carries[step] = low < start
@@ -129,47 +132,53 @@ def encode(ids: np.ndarray) -> bytes:
         shift = written[step] * np.uint64(_DIGIT_BITS)
         low <<= shift
         span <<= shift
-        model.learn(current)
 
     # The range is at least a digit wide, so rounding its low end up to a whole digit stays inside.
     end = low + np.uint64(2**_DIGIT_BITS - 1)
     digits[steps], carries[steps] = end >> _DIGIT_BITS, end < low
-    carry = np.zeros(lanes, np.uint64)
+    carry = np.zeros(lanes, bool)
     for step in reversed(range(steps + 1)):
         digits[step] += carry
-        carry = np.where(written[step], digits[step] >> _DIGIT_BITS, carry) + carries[step]
+        carry = carry & (~written[step] | (digits[step] == 0)) | carries[step]
+
+    bitmap = zlib.compress(np.packbits(occurs))
+    header = struct.pack(_HEADER, len(ids), zlib.crc32(ids.astype("<u4", copy=False)), len(bitmap))
+    lane, step = np.nonzero(written.T.copy())
+    return header + bitmap + np.bincount(lane).astype("<u2").tobytes() + digits[step, lane].tobytes()
 
-    header = struct.pack(_HEADER, len(ids), vocabulary, zlib.crc32(ids.astype("<u4")))
-    return header + written.sum(axis=0).astype("<u2").tobytes() + digits.astype("<u4").T[written.T].tobytes()
+
+def _quotients(dividends: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Exact small quotients: estimated a little too low in floating point, which is faster, and then corrected."""
+    estimates = (dividends / divisors.view(np.int64) * (1 - 2**-40)).astype(np.int64)
+    return estimates.astype(np.int32) + (dividends - estimates.view(np.uint64) * divisors >= divisors)
 
 
 def decode(block: bytes) -> np.ndarray:
     """The ids of a block. Raises ValueError if they are not those that were encoded."""
-    count, vocabulary, checksum = struct.unpack_from(_HEADER, block)
+    count, checksum, bitmap_bytes = struct.unpack_from(_HEADER, block)
+    bitmap, coded = np.split(np.frombuffer(block, np.uint8, offset=_HEADER_BYTES), [bitmap_bytes])
+    occurring = np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8))).astype("<u4")
     lanes, steps = _shape(count)
-    lengths = np.frombuffer(block, "<u2", lanes, _HEADER_BYTES).astype(np.int64)
+    lengths, digits = coded[: 2 * lanes].view("<u2").astype(np.int64), coded[2 * lanes :].view("<u4")
     # A zero after each lane stands for the digit that the encoder rounded away.
-    digits = np.frombuffer(block, "<u4", offset=_HEADER_BYTES + 2 * lanes)
     digits = np.insert(digits.astype(np.uint64), np.cumsum(lengths), 0)
     cursor = np.cumsum(lengths + 1) - lengths
 
-    model = _Mixer(lanes, vocabulary)
+    model = _Mixer(lanes, len(occurring))
     above_low, span = digits[cursor - 1] << _DIGIT_BITS | digits[cursor], np.full(lanes, 2**64 - 1, np.uint64)
-    by_step = np.zeros((steps, lanes), "<u4")
+    by_step = np.zeros((steps, lanes), np.int32)
     for step in range(steps):
-        span >>= _TOTAL_BITS
-        by_step[step] = current = model.find((above_low // span).view(np.int64))
-        start, width = model.interval(current)
+        span >>= model.total_bits
+        by_step[step] = current = model.find(_quotients(above_low, span))
+        start, width = model.advance(current)
         above_low -= start * span
         span *= width
-        reads = span < 2**_DIGIT_BITS
-        cursor += reads
-        shift = reads * np.uint64(_DIGIT_BITS)
-        above_low = above_low << shift | digits.take(cursor, mode="clip") * reads
-        span <<= shift
-        model.learn(current)
+        reading = np.flatnonzero(span < 2**_DIGIT_BITS)
+        cursor[reading] += 1
+        above_low[reading] = above_low[reading] << _DIGIT_BITS | digits.take(cursor[reading], mode="clip")
+        span[reading] <<= _DIGIT_BITS
 
-    ids = by_step.T.ravel()[:count]
+    ids = occurring.take(by_step.T.ravel()[:count])
     if zlib.crc32(ids) != checksum:
         raise ValueError("the decoded ids do not match their checksum")
     return ids
