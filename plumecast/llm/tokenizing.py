@@ -2,19 +2,23 @@
 
 import os
 from pathlib import Path
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from plumecast.llm.batches import WorkerCache, as_lists, bounds_of, list_sizes, positions, run_sums, split_words
+from plumecast.llm.batches import WorkerCache, bounds_of, byte_sizes, joined_bytes, list_sizes, ranges, run_sums
 
 # Ids travel between operators as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 4096
-_PROBE = " th e\tin\ng\r\n\x0b\x0cIt 's 1 2 . . é  x "
+_WORDS_PER_CALL = 256
+_KEY_BYTES = 16
+_BLANK, _LETTER, _MARK, _OTHER = range(4)
+_PROBE = " th e\tin\ng\r\n\x0b\x0cIt 's 1 2 . . é  x, it's.,! e.g. " + "s".join(punctuation)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,51 +29,105 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts without added special tokens, truncation or padding.
 
-    If the tokenizer drops white space and never reads across it, the library sees each distinct word
-    once, and the ids of up to `cached_words` words are remembered. The ids are the same either way.
+    If the tokenizer drops white space and never reads across it, nor from an ASCII letter into a punctuation
+    mark, texts are cut there into words, and the library only sees those that are not remembered. A word of up
+    to 16 bytes is remembered in one of `cached_words` slots until another takes it. The ids are the same either way.
     """
 
-    def __init__(self, definition: str, cached_words: int = 2**20):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == [i for word in _PROBE.split() for i in self._ids(word)]
-        self._cached_words = cached_words
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+    def __init__(self, definition: str, cached_words: int = 2**21):
+        # Spark gives every core a task already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        kinds = {_BLANK: whitespace, _LETTER: ascii_letters, _MARK: set(punctuation) - set(added)}
+        self._kinds = bytes(next((kind for kind in kinds if chr(code) in kinds[kind]), _OTHER) for code in range(256))
+        probe = f"{_PROBE} {added} ".encode()
+        by_word = [self._ids(probe[start:end].decode()) for start, end in zip(*self._word_spans(probe))]
+        self._by_word = self._ids(probe.decode()) == sum(by_word, [])
+
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # A slot holds both halves of a word's key, where its ids start in the pool, and how many they are.
+        self._slots = np.zeros((cached_words, 4), np.int64)
+        self._pool = np.zeros(0, ID_TYPE)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the number of ids per text."""
         if self._by_word:
-            words = split_words(texts)
-            coded = words.flatten().dictionary_encode()
-            lists = self._lookup(coded.dictionary.cast(pa.string())).take(coded.indices)
-            sizes = run_sums(list_sizes(lists), list_sizes(words))
+            spaced = pc.binary_join_element_wise("", texts.fill_null(""), "", " ")
+            data = joined_bytes(spaced).tobytes()
+            starts, ends = self._word_spans(data)
+            places, counts = self._look_up(data, starts, ends - starts)
+            ids = self._pool.take(ranges(places, counts))
+            sizes = run_sums(counts, np.diff(np.searchsorted(starts, bounds_of(byte_sizes(spaced)))))
         else:
             lists = pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.list_(pa.uint32()))
-            sizes = list_sizes(lists)
-        return np.insert(lists.flatten().to_numpy(), np.cumsum(sizes), end_id).astype(ID_TYPE, copy=False), sizes + 1
+            ids, sizes = lists.flatten().to_numpy(), list_sizes(lists)
+        return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _lookup(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._cached_words or self._words.nbytes > 32 * self._cached_words:
-            # Frequent words are met early, so the older half is the better one to keep.
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        places = positions(words, self._words)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        return self._word_ids.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return as_lists(pa.array(encoding.ids, pa.uint32()), sizes)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _word_spans(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words of a text start and end that has white space at both its ends."""
+        kinds = np.frombuffer(data.translate(self._kinds), np.uint8)
+        blank = kinds == _BLANK
+        cuts = np.flatnonzero((blank[:-1] != blank[1:]) | (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1
+        words = np.flatnonzero(~blank.take(cuts))
+        return cuts.take(words), cuts.take(words + 1)
+
+    def _look_up(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, where its ids start in the pool and how many they are."""
+        if len(self._pool) > 4 * len(self._slots):
+            self._slots[:], self._pool = 0, self._pool[:0]
+        keys = _keys(data, starts, lengths)
+        mixed = (keys[0] * 0x2545F4914F6CDD1D + keys[1] * 0x1E3779B97F4A7C15).view(np.uint64) >> 32
+        slots = (mixed * len(self._slots) >> 32).view(np.int64)
+        found = self._slots.take(slots, axis=0)
+        new = np.flatnonzero((found[:, 0] != keys[0]) | (found[:, 1] != keys[1]) | (lengths > _KEY_BYTES))
+
+        letters = np.frombuffer(data, np.uint8).take(ranges(starts[new], lengths[new]))
+        buffers = [None, pa.py_buffer(bounds_of(lengths[new])), pa.py_buffer(letters)]
+        coded = pa.Array.from_buffers(pa.large_string(), len(new), buffers).dictionary_encode()
+        found[new] = np.column_stack([keys[0][new], keys[1][new], self._add(coded.dictionary)[coded.indices]])
+        short = new[lengths[new] <= _KEY_BYTES]
+        self._slots[slots[short]] = found[short]
+        return found[:, 2].copy(), found[:, 3].copy()
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Put the ids of words into the pool: a row per word of where they start and how many they are."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        order, runs, counts = np.argsort(is_plain, kind="stable"), [self._pool], [np.zeros(0, np.int64)]
+        for plain in (False, True):
+            some = words.filter(is_plain == plain).to_numpy(zero_copy_only=False).tolist()
+            for at in range(0, len(some), _WORDS_PER_CALL):
+                ids, sizes = self._encode_words(some[at : at + _WORDS_PER_CALL], plain)
+                runs.append(ids)
+                counts.append(sizes)
+        sizes, added = np.concatenate(counts), np.zeros((len(words), 2), np.int64)
+        added[order] = np.column_stack([len(self._pool) + bounds_of(sizes)[:-1], sizes])
+        self._pool = np.concatenate(runs)
+        return added
+
+    def _encode_words(self, words: list[str], only_letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        if only_letters:
+            # Each has at least one token that ends a word. If none has more, these tokens tell them apart.
+            ids = np.array(self._ids(" ".join(words)), ID_TYPE)
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+
+def _keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The first and second eight bytes of each word, inverted so that zeros stand only for what lies beyond it."""
+    eights = np.ndarray(len(data) + 8, "<i8", data + bytes(_KEY_BYTES), strides=(1,))
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64).view(np.int64)
+    return [~eights[starts + skip] & masks.take(lengths - skip, mode="clip") for skip in (0, 8)]
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> WorkerCache:

@@ -1,4 +1,5 @@
 import io
+import random
 import zlib
 from itertools import accumulate
 
@@ -16,7 +17,9 @@ from tests.llm.corpora import ODD_ROWS, in_order, prose, write_corpus
 def test_the_encoder_gives_the_ids_of_the_library_also_when_its_memory_overflows(name):
     library = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(library.to_str(), cached_words=50)
-    for texts in ([text for _, text in ODD_ROWS], [prose(9, 300)], [None], [prose(9, 300), prose(8, 300)]):
+    parts = [*"abZé1.,'^!  \n\u0301", "'s", "<|endoftext|>"]
+    jumbles = ["".join(random.Random(seed).choices(parts, k=seed % 40)) for seed in range(400)]
+    for texts in ([text for _, text in ODD_ROWS], [prose(9, 300)], [None], [prose(9, 300), prose(8, 300)], jumbles):
         expected = [[*library.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
         ids, sizes = encoder.encode(pa.array(texts, pa.string()), 2)
         assert [run.tolist() for run in np.split(ids, sizes.cumsum()[:-1])] == expected
