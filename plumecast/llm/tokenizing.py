@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from plumecast.llm.batches import WorkerCache, bounds_of, byte_sizes, joined_bytes, list_sizes, ranges, run_sums
+from plumecast.llm.batches import WorkerCache, bounds_of, byte_sizes, joined_bytes, ranges, run_sums, stretches
 
 # Ids travel between operators as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+_BYTES_AT_ONCE = 2**19
 _WORDS_PER_CALL = 256
 _KEY_BYTES = 16
 _BLANK, _LETTER, _MARK, _OTHER = range(4)
@@ -53,22 +54,27 @@ class Encoder:
         self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         # A slot holds both halves of a word's key, where its ids start in the pool, and how many they are.
         self._slots = np.zeros((cached_words, 4), np.int64)
-        self._pool = np.zeros(0, ID_TYPE)
+        self._pool, self._pooled = np.zeros(0, ID_TYPE), 0
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the number of ids per text."""
-        if self._by_word:
-            spaced = pc.binary_join_element_wise("", texts.fill_null(""), "", " ")
-            data = joined_bytes(spaced).tobytes()
-            starts, ends = self._word_spans(data)
-            places, counts = self._look_up(data, starts, ends - starts)
-            ids = self._pool.take(ranges(places, counts))
-            sizes = run_sums(counts, np.diff(np.searchsorted(starts, bounds_of(byte_sizes(spaced)))))
-        else:
-            lists = pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.list_(pa.uint32()))
-            ids, sizes = lists.flatten().to_numpy(), list_sizes(lists)
+        encode_some = self._encode_by_word if self._by_word else self._encode_whole
+        parts = [encode_some(texts[rows].fill_null("")) for rows in stretches(byte_sizes(texts), _BYTES_AT_ONCE)]
+        ids, sizes = map(np.concatenate, zip(*parts))
         return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        runs = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
+        return np.concatenate(runs), np.array([len(run) for run in runs])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spaced = pc.binary_join_element_wise("", texts, "", " ")
+        data = joined_bytes(spaced).tobytes()
+        starts, ends = self._word_spans(data)
+        places, counts = self._look_up(data, starts, ends - starts)
+        words = np.diff(np.searchsorted(starts, bounds_of(byte_sizes(spaced))))
+        return self._pool.take(ranges(places, counts)), run_sums(counts, words)
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -82,8 +88,8 @@ class Encoder:
 
     def _look_up(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word, where its ids start in the pool and how many they are."""
-        if len(self._pool) > 4 * len(self._slots):
-            self._slots[:], self._pool = 0, self._pool[:0]
+        if self._pooled > 4 * len(self._slots):
+            self._slots[:] = self._pooled = 0
         keys = _keys(data, starts, lengths)
         mixed = (keys[0] * 0x2545F4914F6CDD1D + keys[1] * 0x1E3779B97F4A7C15).view(np.uint64) >> 32
         slots = (mixed * len(self._slots) >> 32).view(np.int64)
@@ -101,7 +107,7 @@ class Encoder:
     def _add(self, words: pa.Array) -> np.ndarray:
         """Put the ids of words into the pool: a row per word of where they start and how many they are."""
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        order, runs, counts = np.argsort(is_plain, kind="stable"), [self._pool], [np.zeros(0, np.int64)]
+        runs, counts = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
         for plain in (False, True):
             some = words.filter(is_plain == plain).to_numpy(zero_copy_only=False).tolist()
             for at in range(0, len(some), _WORDS_PER_CALL):
@@ -109,8 +115,11 @@ class Encoder:
                 runs.append(ids)
                 counts.append(sizes)
         sizes, added = np.concatenate(counts), np.zeros((len(words), 2), np.int64)
-        added[order] = np.column_stack([len(self._pool) + bounds_of(sizes)[:-1], sizes])
-        self._pool = np.concatenate(runs)
+        bounds = self._pooled + bounds_of(sizes)
+        added[np.argsort(is_plain, kind="stable")] = np.column_stack([bounds[:-1], sizes])
+        if bounds[-1] > len(self._pool):
+            self._pool.resize(bounds[-1] * 5 // 4, refcheck=False)
+        self._pool[bounds[0] : bounds[-1]], self._pooled = np.concatenate(runs), bounds[-1]
         return added
 
     def _encode_words(self, words: list[str], only_letters: bool) -> tuple[np.ndarray, np.ndarray]:
