@@ -1,18 +1,22 @@
 """A quality classifier that learns from trusted and unlabelled documents, without any known bad one.
 
-It minimises the non-negative unbiased risk of Kiryo et al. (2017). The share of good documents among the
-unlabelled ones, which that risk needs, is found by best-bin estimation (Garg et al., 2021).
+It minimises the non-negative unbiased risk of Kiryo et al. (2017) by Newton steps, for each of which Spark adds
+up the loss of all documents. The share of good documents among the unlabelled ones, which that risk needs, is
+found by best-bin estimation (Garg et al., 2021).
 """
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumecast.arrow import sum_partitions
 from plumecast.execution import materialize, shuffle_join
 from plumecast.llm.batches import byte_sizes, joined_bytes, list_sizes, owners, run_sums, split_words, text_function
 
@@ -21,7 +25,9 @@ _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits,
 FEATURES = len(_BYTE_CLASSES) + 2 + 7
 
 _BINS = 1000
-_STEPS, _LEARNING_RATE, _MOMENTUM = 300, 0.1, 0.9
+_RISK_TOLERANCE = 1e-5
+# The last digits of a sum depend on how the rows were split, and must not reach the scores.
+_WEIGHT_DECIMALS = 5
 _MIN_SPREAD = 0.02
 _USUAL_SPREADS = 2.0
 
@@ -104,27 +110,84 @@ class QualityModel:
         return F.arrow_udf(predict, "double")(features)
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float) -> QualityModel:
-    """Descend on prior * loss(positives as good) + max(0, loss(unlabelled as bad) - prior * loss(positives as bad)).
+class _Risk(NamedTuple):
+    """The two parts of the risk at some weights, each laid out as by `_loss_as_bad`."""
+
+    of_good: np.ndarray
+    of_bad: np.ndarray
+
+    def value(self) -> float:
+        return self.of_good[0, 0] + max(self.of_bad[0, 0], 0)
+
+    def newton_step(self, pull: float) -> tuple[np.ndarray, float, float]:
+        """The step, about how much it gains, and the new `pull`.
+
+        The second part pulls fully while it stays positive, not at all while it stays negative, and otherwise
+        just enough for the step to end where it is zero.
+        """
+        good_slope, bad_slope = self.of_good[0, 1:], self.of_bad[0, 1:]
+        inverse = np.linalg.pinv((self.of_good + pull * self.of_bad)[1:, 1:], hermitian=True)
+        unpulled = self.of_bad[0, 0] - bad_slope @ inverse @ good_slope
+        pull = float(np.clip(unpulled / (bad_slope @ inverse @ bad_slope or 1), 0, 1))
+        step = -inverse @ (good_slope + pull * bad_slope)
+        foreseen = self.of_good[0, 0] + good_slope @ step + max(self.of_bad[0, 0] + bad_slope @ step, 0)
+        return step, self.value() - foreseen, pull
+
+
+def _bordered(value: float, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return np.block([[value, slope], [slope[:, None], curvature]])
+
+
+def _loss_as_bad(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rows' summed logistic loss if they are bad: its Hessian, bordered by its gradient and, first, its value."""
+    margins = terms @ weights
+    chances = _sigmoid(margins)
+    return _bordered(np.logaddexp(0, margins).sum(), chances @ terms, terms.T * (chances * (1 - chances)) @ terms)
+
+
+def _corpus_loss_as_bad(rows: DataFrame, model: QualityModel) -> np.ndarray:
+    """`_loss_as_bad` of all rows. Each task hands on one matrix, and only their sum is collected."""
+    side = len(model.weights) + 1
+
+    def add_up(batches: Iterator[list]) -> np.ndarray:
+        losses = (_loss_as_bad(model.terms(np.array(features)), model.weights) for (features,) in batches)
+        return sum(losses, np.zeros((side, side)))
+
+    return sum_partitions(rows.select("features"), add_up, side**2).reshape(side, side)
+
+
+def minimise_risk(
+    positives: np.ndarray, unlabelled: DataFrame, prior: float, penalty: float, start: np.ndarray | None = None
+) -> QualityModel:
+    """Minimise prior * loss(positives as good) + max(0, loss(unlabelled as bad) - prior * loss(positives as bad)).
 
     A risk cannot be negative, so where the second estimate is, the model has overfitted and gains nothing from it.
-    The `penalty` on weights fades with the root of the number of positives. Without any, every score is one half.
+    With the logistic loss the whole is convex, so weights to `start` from only save passes over the `features`
+    of `unlabelled`. The `penalty` on weights fades with the root of the number of positives. Without positives
+    or without unlabelled rows, every score is one half.
     """
-    weights = np.zeros(1 + 2 * FEATURES)
-    if not len(positives):
+    weights, count = np.zeros(1 + 2 * FEATURES), unlabelled.count()
+    if not len(positives) or not count:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), weights, prior)
     model = QualityModel(positives.mean(axis=0), np.maximum(positives.std(axis=0), _MIN_SPREAD), weights, prior)
-    good, mixed = model.terms(positives), model.terms(unlabelled)
-    penalties = np.r_[0, np.full(2 * FEATURES, penalty / math.sqrt(len(good)))]
-    velocity = np.zeros_like(weights)
-    for step in range(_STEPS):
-        good_margin, mixed_margin = good @ weights, mixed @ weights
-        slope = penalties * weights - prior * _sigmoid(-good_margin) @ good / len(good)
-        if np.logaddexp(0, mixed_margin).mean() >= prior * np.logaddexp(0, good_margin).mean():
-            slope += _sigmoid(mixed_margin) @ mixed / len(mixed) - prior * _sigmoid(good_margin) @ good / len(good)
-        velocity = _MOMENTUM * velocity - _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * slope
-        weights = weights + velocity
-    return replace(model, weights=weights)
+    good = model.terms(positives)
+    ridge = np.diag(np.r_[0, np.full(2 * FEATURES, penalty / math.sqrt(len(good)))])
+
+    def risk_at(weights: np.ndarray) -> _Risk:
+        as_good, as_bad = (prior * _loss_as_bad(terms, weights) / len(good) for terms in (-good, good))
+        mixed = _corpus_loss_as_bad(unlabelled, replace(model, weights=weights)) / count
+        return _Risk(as_good + _bordered(weights @ ridge @ weights / 2, ridge @ weights, ridge), mixed - as_bad)
+
+    weights = weights if start is None else start
+    risk = risk_at(weights)
+    step, gain, pull = risk.newton_step(1.0)
+    while gain > _RISK_TOLERANCE:
+        if (trial := risk_at(weights + step)).value() <= risk.value() - gain / 100:
+            weights, risk = weights + step, trial
+            step, gain, pull = risk.newton_step(pull)
+        else:
+            step, gain = step / 2, gain / 2
+    return replace(model, weights=weights.round(_WEIGHT_DECIMALS))
 
 
 def estimate_prior(scored: DataFrame) -> float | None:
@@ -165,16 +228,16 @@ def _lowest_lots(rows: DataFrame, size: int) -> pa.Table:
 def fit(described: DataFrame, sample_rows: int = 20_000, penalty: float = 0.5) -> QualityModel:
     """Learn from the result of `describe`; all its rows, the trusted ones too, are the unlabelled set.
 
-    Weights are fitted on at most `sample_rows` trusted and as many unlabelled rows, drawn by hash. A first
-    model sees half of the trusted ones; the prior is then counted over all documents, against the other half.
+    The positives are at most `sample_rows` trusted rows, drawn by hash; the unlabelled loss and the prior
+    cover every row. A first model sees half of the positives, and the prior is counted against the other half.
     """
     rows = described.withColumn("lot", F.xxhash64("doc_id", "features"))
-    positives, unlabelled = _lowest_lots(rows.where("trusted"), sample_rows), _lowest_lots(rows, sample_rows)
-    good, mixed = _matrix(positives["features"]), _matrix(unlabelled["features"])
-    first = minimise_risk(good[positives["lot"].to_numpy() % 2 == 0], mixed, 0.5, penalty)
+    positives = _lowest_lots(rows.where("trusted"), sample_rows)
+    good = _matrix(positives["features"])
+    first = minimise_risk(good[positives["lot"].to_numpy() % 2 == 0], described, 0.5, penalty)
     unseen = F.col("trusted") & (F.col("lot") % 2 != 0)
     prior = estimate_prior(rows.select(first.score(F.col("features")).alias("score"), unseen.alias("trusted")))
-    return minimise_risk(good, mixed, 1.0 if prior is None else prior, penalty)
+    return minimise_risk(good, described, 1.0 if prior is None else prior, penalty, first.weights)
 
 
 def drop_low_quality(documents: DataFrame, trusted: DataFrame, threshold: float = 0.7) -> DataFrame:
