@@ -2,7 +2,7 @@
 
 A value that passes the check of its kind is replaced by another valid one of the same shape. The replacement
 depends only on the secret and the value, not on its separators, so equal values stay linked across documents.
-Candidates are read from left to right and do not overlap, so a value inside a longer one that fails is missed.
+Candidates may overlap: one that fails its check hides no other, and of two valid ones the earlier is replaced.
 """
 
 import hashlib
@@ -171,40 +171,71 @@ KINDS = {
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}_])(?<!\d\.)", r"(?:(?![\p{L}\p{N}_]|\.\d)|(?=T\d\d:))"
 
 
+def _settle(findings: Column) -> Column:
+    """For each finding the new `text` of its `stretch`, which ends where the next starts, and the `kind` replaced.
+
+    A finding's first characters are `taken` if they belong to an earlier value that is replaced.
+    """
+
+    def is_replaced(finding: Column, taken: Column) -> Column:
+        return (taken == 0) & finding["pseudonym"]["text"].isNotNull()
+
+    def reach(finding: Column, taken: Column) -> Column:
+        return F.when(is_replaced(finding, taken), finding["length"]).otherwise(taken)
+
+    # The numbers are listed in a string, which is far cheaper to extend than an array.
+    def advance(state: Column, finding: Column) -> Column:
+        taken = F.greatest(reach(finding, state["taken"]) - F.length(finding["stretch"]), F.lit(0))
+        return F.struct(taken.alias("taken"), F.concat_ws(",", state["listed"], taken.cast("string")).alias("listed"))
+
+    def rewritten(finding: Column, taken: Column) -> Column:
+        pseudonym = F.when(is_replaced(finding, taken), finding["pseudonym"])
+        text = F.concat_ws("", pseudonym["text"], F.substr(finding["stretch"], reach(finding, taken) + 1))
+        return F.struct(text.alias("text"), pseudonym["kind"].alias("kind"))
+
+    scanned = F.aggregate(findings, F.struct(F.lit(0).alias("taken"), F.lit("0").alias("listed")), advance)
+    return F.zip_with(findings, head(F.split(scanned["listed"], ",").cast("array<int>"), F.size(findings)), rewritten)
+
+
 def pseudonymized(text: Column, secret: str, kinds: tuple[str, ...] = tuple(KINDS), *, restore: bool = False) -> Column:
     """A struct of the new `text` and of the kind of each value that was `replaced`, in order.
 
     Keys derived from `secret` appear in the query plan, so guard plans and event logs like the secret itself.
-    With `restore`, pseudonyms turn back into their values; a date does if it is written year first or day
-    first with leading zeros, since other forms may be read in two ways.
+    With `restore`, pseudonyms turn back into their values unless they may be read in two ways: a value that
+    overlaps another candidate, or a date that is written neither year first nor day first with leading zeros.
     """
     if not secret or not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"give a secret and some of the kinds {', '.join(KINDS)}")
     chosen = {name: kind for name, kind in KINDS.items() if name in kinds}
-    pattern = f"{_BEFORE}(?:{'|'.join(kind.pattern for kind in chosen.values())}){_AFTER}"
+    start = f"{_BEFORE}(?=({'|'.join(kind.pattern for kind in chosen.values())}){_AFTER})"
 
     def attempt(value: Column, name: str) -> tuple[Column, Column]:
         key = F.lit(hmac.new(secret.encode(), name.encode(), hashlib.sha256).hexdigest())
         new = chosen[name].replace(value, lambda digits, radices: permute(digits, radices, key, inverse=restore))
-        return value.rlike(f"^(?:{chosen[name].pattern})$"), F.struct(F.lit(name).alias("kind"), new.alias("new"))
+        return value.rlike(f"^(?:{chosen[name].pattern})$"), F.struct(F.lit(name).alias("kind"), new.alias("text"))
 
-    def examine(value: Column) -> Column:
+    def examine(value: Column, stretch: Column) -> Column:
         first, *others = (attempt(value, name) for name in chosen)
-        return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
+        pseudonym = reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
+        return F.struct(pseudonym.alias("pseudonym"), F.length(value).alias("length"), stretch.alias("stretch"))
 
     def outcome(new_text: Column, replaced: Column) -> Column:
         return F.struct(new_text.alias("text"), replaced.alias("replaced"))
 
     def rewrite(candidates: Column) -> Column:
-        def assemble(findings: Column) -> Column:
-            fillings = F.zip_with(findings["new"], candidates, lambda new, old: F.coalesce(new, old))
-            replaced = F.filter(findings, lambda finding: finding["new"].isNotNull())["kind"]
-            return outcome(_interleave(F.split(text, pattern), fillings), replaced)
+        def assemble(stretches: Column) -> Column:
+            def joined(parts: Column) -> Column:
+                new_text = F.concat(F.substr(stretches[0], F.lit(2)), F.array_join(parts["text"], ""))
+                return outcome(new_text, F.array_compact(parts["kind"]))
+
+            return let(let(F.zip_with(candidates, tail(stretches, 1), examine), _settle), joined)
 
+        # With a blank in front, there is a stretch before the first candidate even if the text starts with it.
+        stretches = F.split(F.concat(F.lit(" "), text), start)
         unchanged = outcome(text, F.array().cast("array<string>"))
-        return F.when(F.size(candidates) > 0, let(F.transform(candidates, examine), assemble)).otherwise(unchanged)
+        return F.when(F.size(candidates) > 0, let(stretches, assemble)).otherwise(unchanged)
 
-    return let(F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)), rewrite)
+    return let(F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(start), 1)), rewrite)
 
 
 def pseudonymize(

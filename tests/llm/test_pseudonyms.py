@@ -113,3 +113,20 @@ def test_the_job_is_one_pass_without_python_or_an_address_left(spark, small_dir,
         for frame in (spark.read.parquet(f"{small_dir}/documents.parquet"), result)
     )
     assert before and len(before) == len(after) and not before & after
+
+
+def test_a_failed_candidate_hides_no_value_and_the_earlier_of_two_valid_ones_wins(spark, new):
+    card, phone, email = "4111 1111 1111 1111", "+1 (202) 555-0143", "jo.doe42@mail.example.com"
+    frames = [
+        "{card}",
+        "valid until 2027 {card} thanks",
+        "XY12 {card}",
+        "{card} {card} 2027",
+        "🙂 {email},{phone} 2027 {card}",
+        "{phone} 東京 {email} 8812 {card}\n" * 3000,
+    ]
+    rows = [(number, frame.format(card=card, phone=phone, email=email)) for number, frame in enumerate(frames)]
+    result = sorted(pseudonymize(corpus(spark, rows), "secret").collect())
+    for frame, row in zip(frames, result, strict=True):
+        assert row.text == frame.format(card=new[card], phone=new[phone], email=new[email])
+        assert row.replaced == re.findall(r"{(\w+)}", frame)
