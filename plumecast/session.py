@@ -1,7 +1,10 @@
 """Spark sessions, and the folder that all machines of a session share."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,12 +50,21 @@ def shared_path(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        path = tempfile.mkdtemp(prefix="plumecast-")
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return path
+        if not configured and not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or _temporary_folder())
+    return configured or context.getCheckpointDir()
+
+
+def _temporary_folder() -> str:
+    """A new folder. The checkpoints in it are removed when the program ends; outputs stay."""
+    folder = Path(tempfile.mkdtemp(prefix="plumecast-"))
+
+    @atexit.register
+    def remove_checkpoints() -> None:
+        for checkpoint in list(folder.glob("*/rdd-*")):
+            shutil.rmtree(checkpoint, ignore_errors=True)
+
+    return str(folder)
