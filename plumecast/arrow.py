@@ -3,6 +3,7 @@
 Arrays reach a function as numpy views with NaN for null, and NaN returns as null.
 """
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -50,6 +51,18 @@ def from_numpy(rows: Sequence, kind: pa.DataType) -> pa.Array:
     return column
 
 
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays with their shapes and types as one binary value, for data that only later tasks read."""
+    packed = io.BytesIO()
+    np.savez(packed, *arrays)
+    return packed.getvalue()
+
+
+def unpack_arrays(packed: bytes) -> list[np.ndarray]:
+    with np.load(io.BytesIO(packed)) as arrays:
+        return list(arrays.values())
+
+
 def map_batches(
     frame: DataFrame,
     function: Callable[..., Iterable[tuple]],
