@@ -15,8 +15,9 @@ from plumecast.execution import materialize, spread
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "labels": "doc_id bigint, quality int",
+    "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 # A document is an id with a text; `version` tells apart the texts that share an id.

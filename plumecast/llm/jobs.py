@@ -7,14 +7,17 @@ from plumecast.llm import archives, quality
 from plumecast.llm.corpus import DOCUMENT, read_table, whole_text
 from plumecast.llm.decontamination import find_leaks
 from plumecast.llm.exact_dedup import exact_copies
+from plumecast.llm.filter_audit import audit_filters, heuristic_filters
 from plumecast.llm.packing import pack
 from plumecast.llm.ppm import PpmModel
 from plumecast.llm.pseudonyms import pseudonymize
 from plumecast.llm.simhash import near_copies
+from plumecast.llm.spelling import group_variants, word_occurrences
 from plumecast.llm.token_counts import with_token_counts
 from plumecast.llm.token_store import read_tokens, write_tokens
 from plumecast.llm.tokenizing import tokenizer_file
 from plumecast.llm.unigram import UnigramModel
+from plumecast.llm.vector_search import quantize, top_k
 from plumecast.storage import output_folder, scratch_folder
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -134,6 +137,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Find the `k` embeddings with the highest inner product for each one whose id `query_every` divides."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what each of five filters removes, in every order in which they could be applied."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(documents, labels, heuristic_filters(whole_text()), "E", F.col("source"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each word of the documents to the far more frequent spelling that is one edit away, if there is one."""
+    return group_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
 JOBS = (
     archive_pages,
     store_token_ids,
@@ -145,4 +165,7 @@ JOBS = (
     pseudonymized_documents,
     token_counts,
     near_duplicates,
+    nearest_vectors,
+    filter_interactions,
+    spelling_variants,
 )

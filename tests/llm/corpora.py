@@ -5,11 +5,14 @@ import re
 import string
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumecast.llm.corpus import SCHEMAS
+
 # Names that the operators use for columns of their own.
 CLASHING = ["version", "hash", "count", "row", "document", "score", "stream", "ids", "fingerprint", "key", "is_first"]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -46,10 +49,11 @@ def corpus(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(table).withColumns({name: F.lit("clash") for name in CLASHING})
 
 
-def write_corpus(folder: Path, documents: list[tuple], labels=(), benchmark=(), pages=()) -> str:
+def write_corpus(folder: Path, documents: list[tuple], labels=(), benchmark=(), pages=(), embeddings=()) -> str:
     tables = {
-        "documents": _table(documents, doc_id=pa.int64(), text=pa.string()),
-        "labels": _table(labels, doc_id=pa.int64(), quality=pa.int32()),
+        "documents": _table(documents, doc_id=pa.int64(), text=pa.string(), source=pa.string()),
+        "labels": _table(labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()),
+        "embeddings": _table(embeddings, vec_id=pa.int64(), embedding=pa.list_(pa.float32())),
         "benchmark": _table(benchmark, item_id=pa.int64(), text=pa.string()),
         "pages": _table(pages, page_id=pa.int64(), url=pa.string(), html=pa.string()),
     }
@@ -58,6 +62,14 @@ def write_corpus(folder: Path, documents: list[tuple], labels=(), benchmark=(),
     return str(folder)
 
 
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """A DuckDB statement's result over the corpus tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
 def _table(rows: list[tuple], **columns: pa.DataType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
 
