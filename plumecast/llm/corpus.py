@@ -5,12 +5,11 @@ two columns, so no other column can clash with theirs, and a null text counts as
 Texts are always read whole: a task holds a few megabytes of them at a time, or one longer text.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumecast.execution import materialize, spread
+from plumecast.execution import materialize, shuffle_join, spread
+from plumecast.llm.bloom import sift
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -54,16 +53,10 @@ def identified(documents: DataFrame) -> DataFrame:
     return versioned(documents).where(F.col("doc_id").isNotNull())
 
 
-def join_marks(documents: DataFrame, marks: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join documents with a table of a few fixed-size fields about some of them.
-
-    The marks are counted. If they fit the session's broadcast limit, the texts stay where they are;
-    otherwise both sides are shuffled by document.
-    """
-    marks = materialize(marks)
-    limit = documents.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    fits = marks.count() * len(marks.columns) * _FIELD_BYTES <= limit
-    return documents.join(marks.hint("broadcast" if fits else "merge"), list(keys), how)
+def fetch(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """The `marks`, a table of a few fixed-size fields about some documents, each with the `text` of its rows."""
+    rows = versioned(documents).select("doc_id", _document(), "text")
+    return _join_marks(rows, marks, "inner").select(*marks.columns, "text")
 
 
 def without(documents: DataFrame, dropped: DataFrame, *, single: bool = False) -> DataFrame:
@@ -71,10 +64,37 @@ def without(documents: DataFrame, dropped: DataFrame, *, single: bool = False) -
 
     With `single`, only one stays of the rows that repeat an id and a text.
     """
-    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), version()).alias("document")
-    rows = documents.select(document, F.struct("*").alias("row"))
-    kept = join_marks(rows, dropped.select(F.struct(*DOCUMENT).alias("document")), ["document"], "left_anti")
-    if single:
-        repeat = F.row_number().over(Window.partitionBy("document").orderBy(F.lit(0)))
-        kept = kept.withColumn("is_first", repeat == 1).where("is_first")
-    return kept.select("row.*")
+    rows = documents.select(F.col("doc_id").cast("long"), version(), F.struct("*").alias("row"))
+    rows = rows.select("doc_id", _document(), "row")
+    return _join_marks(_once(rows) if single else rows, dropped.select(*DOCUMENT), "left_anti").select("row.*")
+
+
+def _document() -> Column:
+    """One join key, which also matches where the id is null."""
+    return F.struct(*DOCUMENT).alias("document")
+
+
+def _join_marks(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+    """An inner or anti join that moves as few texts as it can.
+
+    The marks are counted. If they fit the session's broadcast limit, all texts stay where they are; otherwise
+    those are shuffled whose ids pass a Bloom filter of the marks.
+    """
+    marks = materialize(marks)
+    keyed = marks.select("*", _document()).drop("doc_id")
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if marks.count() * len(marks.columns) * _FIELD_BYTES <= limit:
+        return rows.join(F.broadcast(keyed), "document", how)
+    likely, others = sift(rows, marks, "doc_id")
+    joined = shuffle_join(likely, keyed, ["document"], how)
+    return joined.unionByName(others) if how == "left_anti" else joined
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """One row of each document. Repeats are sought among the ids alone, and only their rows are shuffled."""
+    repeated = materialize(rows.groupBy("doc_id").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return rows
+    likely, others = sift(rows, repeated, "doc_id")
+    repeat = F.row_number().over(Window.partitionBy("document").orderBy(F.lit(0)))
+    return likely.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat").unionByName(others)

@@ -1,7 +1,8 @@
 """Exact deduplication with DataFrame functions only.
 
-Documents are grouped by a 128-bit hash of their content. Only those that share a hash are fetched
-again and told apart by their bytes, so a collision never costs a document.
+Documents are grouped by a 128-bit hash of their content, and each group's best is chosen by lengths and ids alone.
+Only those that share a hash are fetched again and compared with the bytes of their best, through a join that splits
+a popular text over many tasks. Any that differ are grouped anew, so a collision never costs a document.
 """
 
 from functools import reduce
@@ -9,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.execution import materialize, skew_join
-from plumecast.llm.corpus import DOCUMENT, identified, join_marks, without
+from plumecast.execution import materialize, shuffle_join, skew_join
+from plumecast.llm.corpus import DOCUMENT, fetch, identified, without
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -29,35 +30,43 @@ def exact_copies(documents: DataFrame, hash_bytes: int = 16) -> DataFrame:
 
     Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
-    rows, content = identified(documents), without_white_space(F.col("text"))
-    digests = rows.select(*DOCUMENT, F.unhex(F.sha2(content, 256)).alias("sha256")).distinct()
-    hashed = materialize(digests).withColumn("hash", F.substring("sha256", 1, hash_bytes))
-    shared = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1))
-    marked = materialize(skew_join(hashed, shared, ["hash"], salt_by=DOCUMENT, how="left", key_counts=shared))
-
-    suspects = marked.where(F.col("count").isNotNull()).select(*DOCUMENT, "hash", "sha256")
-    rank = F.struct((-F.length("text")).alias("shortness"), *DOCUMENT)
-    fetched = materialize(
-        join_marks(rows, suspects, DOCUMENT, "inner")
-        .select(*suspects.columns, content.cast("binary").alias("content"), rank.alias("rank"))
-        .dropDuplicates(DOCUMENT)
-    )
-    groups = fetched.groupBy("hash", "content").agg(F.min("rank").alias("best"), F.count("*").alias("group_size"))
-    # Written as an equality, the comparison would become a join key and the texts would be shuffled once more.
-    same_bytes = F.col("content").between(F.col("group_content"), F.col("group_content"))
-    compared = skew_join(
-        fetched, groups.withColumnRenamed("content", "group_content"), ["hash"], salt_by=DOCUMENT, key_counts=shared
-    ).where(same_bytes)
-
-    copies = compared.select(
+    digest = F.unhex(F.sha2(_content(), 256)).alias("sha256")
+    digests = identified(documents).select(*DOCUMENT, F.length("text").alias("length"), digest).distinct()
+    members = materialize(digests).withColumn("hash", F.substring("sha256", 1, hash_bytes))
+    rank = F.struct((-F.col("length")).alias("shortness"), *DOCUMENT)
+    kept = F.coalesce(rank == F.col("best"), F.lit(True)).alias("kept")
+    while True:
+        groups = members.groupBy("hash").agg(F.count("*").alias("count"), F.min(rank).alias("best"))
+        shared = materialize(groups.where(F.col("count") > 1))
+        grouped = materialize(skew_join(members, shared, ["hash"], salt_by=DOCUMENT, how="left", key_counts=shared))
+        suspects = grouped.where(F.col("count") > 1).select(*DOCUMENT, "hash", kept)
+        strangers = materialize(_strangers(documents, suspects, shared))
+        if strangers.isEmpty():
+            break
+        longer = F.when(F.col("differs"), F.concat("hash", "sha256")).otherwise(F.col("hash"))
+        members = shuffle_join(grouped, strangers, DOCUMENT, "left").withColumn("hash", longer).select(*members.columns)
+
+    return grouped.select(
         *DOCUMENT,
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("rank") == F.col("best")).alias("kept"),
-        "sha256",
+        F.coalesce("best.doc_id", "doc_id").alias("keep_id"),
+        F.coalesce("count", F.lit(1)).alias("group_size"),
+        kept,
+        F.lower(F.hex("sha256")).alias("text_sha256"),
     )
-    singles = marked.where(F.col("count").isNull()).select(*DOCUMENT, "doc_id", F.lit(1), F.lit(True), "sha256")
-    return copies.union(singles).withColumn("text_sha256", F.lower(F.hex("sha256"))).drop("sha256")
+
+
+def _content() -> Column:
+    return without_white_space(F.col("text")).cast("binary").alias("content")
+
+
+def _strangers(documents: DataFrame, suspects: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The suspects whose bytes are not those of the one that is `kept` for their `hash`."""
+    fetched = materialize(fetch(documents, suspects).select(*suspects.columns, _content()))
+    best = fetched.where("kept").groupBy("hash").agg(F.first("content").alias("best_content"))
+    others = fetched.where(~F.col("kept")).withColumn("row", F.monotonically_increasing_id())
+    compared = skew_join(others, best, ["hash"], salt_by=["row"], key_counts=sizes)
+    differs = (F.col("content") != F.col("best_content")).alias("differs")
+    return compared.select(*DOCUMENT, differs).where("differs").distinct()
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:

@@ -25,6 +25,14 @@ def odd_corpus(spark):
     return corpus(spark, ODD_ROWS)
 
 
+@pytest.fixture(params=["-1", "10m"])
+def any_broadcast_limit(spark, request):
+    """Runs a test as for a table of marks that may be broadcast, and for one that may not."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_dir(samples_root: str) -> str:
     """A data folder with 200 documents."""

@@ -41,6 +41,8 @@ ODD_ROWS = [
     (8, prose(2, 40)),
     (None, prose(3, 40)),
 ]
+# Longer than the slabs in which tasks read texts.
+LONG_TEXT = ". ".join([prose(4, 400)] * 1000)
 
 
 def corpus(spark: SparkSession, rows: list[tuple]) -> DataFrame:
