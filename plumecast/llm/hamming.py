@@ -3,10 +3,15 @@
 If two fingerprints are close, they are very close in at least one of a few segments. Every fingerprint
 is filed under the value of each segment, and probes the values in a small Hamming ball around its own.
 What it meets there is verified on all 64 bits, so no link is missed and none is false.
+
+Probes are never rows. A value within radius r of another shares at least one of r + 1 pieces with it, so a
+segment's table is partitioned once by each piece, and the ball is enumerated inside the tasks. That makes one
+shuffled row per fingerprint and bit of distance, plus one, however large the balls are.
 """
 
 import math
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,16 +19,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.execution import task_count
+from plumecast.execution import spread, task_count
 from plumecast.llm.batches import ranges, stretches
 
-# A bucket is a segment's value, followed by six bits for the segment's number.
-_NUMBER_BITS = 6
 _ROWS_PER_GROUP, _GROUPS_PER_TASK = 250_000, 8
+_MAX_SIDE = 2**22
 _PAIRS_AT_ONCE = 2**20
-_CROWDED_BUCKETS = 100_000
-# Shuffling a probe takes about as long as verifying this many candidates.
-_PROBE_COST = 50
+# A probe takes about as long as verifying this many candidates.
+_PROBE_COST = 10
+
+
+class Route(NamedTuple):
+    """A segment's table, partitioned by the bits of one `piece`, and the `flips` that are probed in it."""
+
+    segment: "Segment"
+    piece: int
+    flips: list[int]
 
 
 class Segment(NamedTuple):
@@ -31,14 +42,18 @@ class Segment(NamedTuple):
     width: int
     radius: int
 
-    def ball(self) -> list[int]:
-        """The bit patterns that lead from a value to those within the radius."""
-        flipped = (bits for size in range(self.radius + 1) for bits in combinations(range(self.width), size))
-        return [sum(1 << bit for bit in bits) for bits in flipped]
-
     def ball_size(self) -> int:
         return sum(math.comb(self.width, size) for size in range(self.radius + 1))
 
+    def routes(self) -> Iterator[Route]:
+        """Each bit pattern that leads to a value within the radius goes with the first piece that it leaves alone."""
+        flipped = (bits for size in range(self.radius + 1) for bits in combinations(range(self.width), size))
+        ball = [sum(1 << bit for bit in bits) for bits in flipped]
+        for low, high in pairwise(self.width * cut // (self.radius + 1) for cut in range(self.radius + 2)):
+            piece = 2**high - 2**low
+            yield Route(self, piece, [flip for flip in ball if not flip & piece])
+            ball = [flip for flip in ball if flip & piece]
+
 
 def split_bits(parts: int, max_distance: int) -> list[Segment]:
     """Segments whose radii, each plus one, add up to more than `max_distance`: no close pair can exceed them all."""
@@ -61,31 +76,32 @@ def hamming_links(nodes: DataFrame, max_distance: int, segments: int | None = No
     """Links of `node` and `other` that connect all fingerprints within `max_distance` bits of each other.
 
     `nodes` is a materialized table of distinct values of `fingerprint`, each with a `node` id. Tasks give out
-    a spanning forest of the pairs they verify, never the pairs. A crowded bucket is cut into a grid of tiles
-    of at least `tile_side` entries by as many probes, each a small share of a task. The number of
-    `segments` changes the work, not the result.
+    a spanning forest of the pairs they verify, never the pairs. The fingerprints that share a piece are a bucket.
+    A crowded one is cut into parts of at least `tile_side`, and each two parts meet in a tile, which is a small
+    share of a task. The number of `segments` changes the work, not the result.
     """
     if not 0 <= max_distance < 64 or not 2 <= (segments or 2) <= 64:
         raise ValueError("max_distance must be from 0 to 63 and segments from 2 to 64")
     count = nodes.count()
-    parts = split_bits(segments, max_distance) if segments else cheapest_split(count, max_distance)
-    values = (F.shiftrightunsigned("fingerprint", part.shift).bitwiseAND(2**part.width - 1) for part in parts)
-    buckets = [F.shiftleft(value, _NUMBER_BITS) + number for number, value in enumerate(values)]
-    filed = nodes.select("node", "fingerprint", F.explode(F.array(*buckets)).alias("home"))
-
-    expected_rows = count * sum(2 + part.ball_size() / 2 for part in parts)
-    tasks = max(task_count(nodes.sparkSession), math.ceil(expected_rows / _ROWS_PER_GROUP / _GROUPS_PER_TASK))
-    groups = tasks * _GROUPS_PER_TASK
-    side = max(tile_side, int(expected_rows / groups / 4))
+    split = split_bits(segments, max_distance) if segments else cheapest_split(count, max_distance)
+    routes = [route for segment in split for route in segment.routes()]
+    pieces = [F.shiftrightunsigned("fingerprint", route.segment.shift).bitwiseAND(route.piece) for route in routes]
+    filed = spread(nodes.select("node", "fingerprint")).select("*", F.posexplode(F.array(pieces)).alias("route", "piece"))
+
+    rows = count * len(routes)
+    tasks = max(task_count(nodes.sparkSession), math.ceil(rows / _ROWS_PER_GROUP / _GROUPS_PER_TASK))
+    groups, usual_bucket = tasks * _GROUPS_PER_TASK, count >> min(route.piece.bit_count() for route in routes)
+    side = min(max(tile_side, rows // (4 * groups), 2 * usual_bucket), _MAX_SIDE)
+    # Fewer than four buckets per group can be that large.
+    crowded = filed.groupBy("route", "piece").agg(F.ceil(F.count("*") / side).alias("parts")).where("parts > 1")
 
     def link(group: pa.Table) -> pa.Table:
-        return _spanning_links(group, max_distance)
+        return _spanning_links(group, routes, max_distance)
 
     return (
-        _visits(filed, parts)
-        .join(F.broadcast(_grids(filed, parts, side)), "bucket", "left")
-        .select("node", "fingerprint", "bucket", F.inline(_tiles()))
-        .select("node", "fingerprint", "is_probe", F.xxhash64("bucket", "tile").alias("tile"))
+        filed.join(F.broadcast(crowded), ["route", "piece"], "left")
+        .withColumn("tile", F.explode(_tiles()))
+        .select("node", "fingerprint", "route", F.xxhash64("route", "piece", "tile").alias("tile"))
         .withColumn("group", F.pmod("tile", F.lit(groups)))
         .repartition(tasks, "group")
         .groupBy("group")
@@ -93,56 +109,41 @@ def hamming_links(nodes: DataFrame, max_distance: int, segments: int | None = No
     )
 
 
-def _visits(filed: DataFrame, parts: list[Segment]) -> DataFrame:
-    """Each row once for every `bucket` in the ball around its `home`. Of two buckets, only the lower visits."""
-    balls = [[bits << _NUMBER_BITS for bits in part.ball()] for part in parts]
-    segment = F.col("home").bitwiseAND(2**_NUMBER_BITS - 1).cast("int")
-    flips = F.get(F.from_json(F.lit(str(balls)), "array<array<long>>"), segment)
-    visits = filed.withColumn("flip", F.explode(flips)).withColumn("bucket", F.col("home").bitwiseXOR(F.col("flip")))
-    return visits.where(F.col("bucket") >= F.col("home"))
-
-
-def _grids(filed: DataFrame, parts: list[Segment], side: int) -> DataFrame:
-    """The numbers of `rows` and `columns` of tiles for the most crowded buckets; any other is one tile."""
-    crowds = _visits(filed.groupBy("home").count().where(F.col("count") > side), parts)
-    entries = F.sum(F.when(F.col("flip") == 0, F.col("count")))
-    grids = crowds.groupBy("bucket").agg(
-        F.coalesce(F.ceil(entries / side), F.lit(1)).alias("rows"), F.ceil(F.sum("count") / side).alias("columns")
-    )
-    return grids.orderBy((F.col("rows") * F.col("columns")).desc(), "bucket").limit(_CROWDED_BUCKETS)
-
-
 def _tiles() -> Column:
-    """A visit probes one column of its bucket's grid; at home it is also an entry in one row."""
-    rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
-    lot = F.xxhash64("fingerprint")
+    """The tiles in which a fingerprint's part of its bucket meets each part."""
+    parts = F.coalesce("parts", F.lit(1))
+    own = F.pmod(F.xxhash64("fingerprint"), parts)
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda part: F.least(own, part) * parts + F.greatest(own, part))
 
-    def role(is_probe: bool, row: Column, column: Column) -> Column:
-        return F.struct(F.lit(is_probe).alias("is_probe"), (row * columns + column).alias("tile"))
 
-    probes = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: role(True, row, F.pmod(lot, columns)))
-    entries = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: role(False, F.pmod(lot, rows), column))
-    return F.when(F.col("flip") == 0, F.concat(probes, entries)).otherwise(probes)
-
-
-def _spanning_links(group: pa.Table, max_distance: int) -> pa.Table:
-    group = group.sort_by([("is_probe", "ascending"), ("tile", "ascending")])
-    tiles, fingerprints = group["tile"].to_numpy(), group["fingerprint"].to_numpy().view(np.uint64)
+def _spanning_links(group: pa.Table, routes: list[Route], max_distance: int) -> pa.Table:
+    fingerprints = group["fingerprint"].to_numpy().view(np.uint64)
     nodes, members = np.unique(group["node"].to_numpy(), return_inverse=True)
-    probes = np.flatnonzero(group["is_probe"].to_numpy())
-    table = tiles[: len(tiles) - len(probes)]
-    firsts = np.searchsorted(table, tiles[probes], "left")
-    matches = np.searchsorted(table, tiles[probes], "right") - firsts
+    tiles = np.unique(group["tile"].to_numpy(), return_inverse=True)[1].astype(np.uint64)
 
     roots = np.arange(len(nodes))
-    for some in stretches(matches, _PAIRS_AT_ONCE):
-        asking, met = probes[some].repeat(matches[some]), ranges(firsts[some], matches[some])
-        close = np.flatnonzero(np.bitwise_count(fingerprints[asking] ^ fingerprints[met]) <= max_distance)
-        roots = _unite(roots, members[asking[close]], members[met[close]])
+    for number, (segment, _, flips) in enumerate(routes):
+        rows = np.flatnonzero(group["route"].to_numpy() == number)
+        keys = tiles[rows] << segment.width | fingerprints[rows] >> segment.shift & 2**segment.width - 1
+        rows = rows[np.argsort(keys)]
+        bits, sets = fingerprints[rows], members[rows]
+        for asking, met in _probe(np.sort(keys), flips):
+            close = np.flatnonzero(np.bitwise_count(bits[asking] ^ bits[met]) <= max_distance)
+            roots = _unite(roots, sets[asking[close]], sets[met[close]])
     linked = roots != np.arange(len(nodes))
     return pa.table({"node": nodes[linked], "other": nodes[roots[linked]]})
 
 
+def _probe(table: np.ndarray, flips: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of places in a sorted table whose keys differ by one of the `flips`. Only the earlier one asks."""
+    for flip in flips:
+        asking = np.flatnonzero(table ^ flip >= table)
+        firsts = np.maximum(np.searchsorted(table, table[asking] ^ flip, "left"), asking + 1)
+        matches = np.searchsorted(table, table[asking] ^ flip, "right") - firsts
+        for some in stretches(matches, _PAIRS_AT_ONCE):
+            yield asking[some].repeat(matches[some]), ranges(firsts[some], matches[some])
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Merge the sets of each pair; before and after, `roots` names the smallest member of every set."""
     while True:

@@ -53,13 +53,12 @@ def near_copies(documents: DataFrame, shingle_words: int = 4, max_distance: int
     """`doc_id`, `version`, `fingerprint` and `component_id` of every document.
 
     Fingerprints link at up to `max_distance` differing bits, and a component is named after its smallest id.
-    Texts without words have the fingerprint 0 and link like any other. A repeated row is reported twice,
-    and rows without an id are not reported. Fingerprints whose smallest id is the same count as linked.
+    Texts without words have the fingerprint 0 and link like any other. Rows that repeat an id and a text are
+    one document; rows without an id are not reported. Fingerprints whose smallest id is the same count as linked.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    prints = materialize(
-        identified(documents).select(*DOCUMENT, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    )
+    bits = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    prints = materialize(identified(documents).select(*DOCUMENT, bits).distinct())
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("count")))
     components = connected_components(hamming_links(nodes, max_distance))
     labels = shuffle_join(nodes, components, ["node"], "left").select(

@@ -8,7 +8,7 @@ import xxhash
 from plumecast.llm import jobs
 from plumecast.llm.components import connected_components
 from plumecast.llm.hamming import cheapest_split, hamming_links, split_bits
-from tests.llm.corpora import ODD_ROWS, in_order, prose, words, write_corpus
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, in_order, prose, words, write_corpus
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -33,7 +33,8 @@ def close_pairs(prints: list[tuple[int, int]], distance: int) -> list[tuple[int,
 def test_fingerprints_and_components_match_brute_force(spark, tmp_path):
     drifting = prose(5, 400).split()
     rows = ODD_ROWS + [(100 - step, " ".join(drifting[3 * step : 300 + 3 * step]).upper()) for step in range(30)]
-    prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows if doc_id is not None]
+    rows.append((200, LONG_TEXT))
+    prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in set(rows) if doc_id is not None]
     labels = smallest_reachable(dict(prints), close_pairs(prints, 4))
     assert labels[12] == labels[7] == 3 and len(set(labels.values())) < len(labels) - 15
 
@@ -63,6 +64,15 @@ def test_segments_widen_with_the_corpus_and_always_cover_the_distance():
             assert sum(segment.radius + 1 for segment in split_bits(parts, distance)) == distance + 1
 
 
+@pytest.mark.parametrize("fingerprints", [10**4, 10**9, 10**12])
+def test_a_fingerprint_takes_five_routes_at_any_size_and_they_probe_the_whole_ball_once(fingerprints):
+    segments = cheapest_split(fingerprints, 4)
+    assert sum(len(list(segment.routes())) for segment in segments) == 5
+    for segment in segments:
+        flips = [flip for route in segment.routes() for flip in route.flips if not flip & route.piece]
+        assert len(flips) == len(set(flips)) == segment.ball_size()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(node, node + 1) for node in range(20)] + [(999, node) for node in range(100, 400)] + [(50, 50)]
     table = pa.table(dict(zip(["node", "other"], zip(*links))))
