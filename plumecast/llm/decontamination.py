@@ -1,18 +1,21 @@
 """Finding the items of a benchmark in training documents.
 
 Spark builds a BM25 index of the items, whose terms are pairs of neighbouring words. Every passage of every
-document is a query against it, and each item that it retrieves is verified by the words they share.
-The documents are not shuffled.
+document is a query against it, and each item that it retrieves is verified by the words they share. An item's
+threshold is the least score that a match could leave in its best passage, so retrieval loses nothing that would be
+verified. The documents are not shuffled.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Collection, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,14 +29,17 @@ from plumecast.llm.batches import (
     joined_bytes,
     list_sizes,
     owners,
+    ranges,
     slabs,
     split_words,
     text_function,
 )
 from plumecast.llm.corpus import DOCUMENT, versioned, without
+from plumecast.llm.overlap import KINDS, LeakSettings, verify
 from plumecast.llm.wand import BlockMaxIndex
 
-_FULL_SCORE = 2**30
+# Impacts are in units of their item's threshold, so that one threshold serves all items.
+_THRESHOLD = 2**30
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -43,30 +49,11 @@ _LEAK = pa.schema(
         "question_overlap": pa.float64(),
         "answer_overlap": pa.float64(),
         "longest_run": pa.int64(),
+        "kind": pa.string(),
     }
 )
 
 
-@dataclass(frozen=True)
-class LeakSettings:
-    """When an item counts as leaked.
-
-    It is retrieved if a passage reaches `min_score` of the BM25 score that the item's own text would get.
-    It is verified if runs of `ngram` shared words cover `min_overlap` of both its question and its answer,
-    or `min_run` words in a row. An item of fewer than `min_words` words would be met by chance and is not
-    looked for. A passage starts every `stride` words and reaches on by the length of the longest item.
-    """
-
-    min_score: float = 0.3
-    ngram: int = 4
-    min_overlap: float = 0.6
-    min_run: int = 13
-    min_words: int = 8
-    stride: int = 64
-    k1: float = 1.2
-    b: float = 0.75
-
-
 def _plain_words(texts: pa.Array) -> pa.ListArray:
     """The runs of letters and digits of each text, in lower case."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
@@ -77,10 +64,11 @@ def _plain_words(texts: pa.Array) -> pa.ListArray:
 
 
 def index_items(benchmark: DataFrame, settings: LeakSettings, shard_words: int) -> DataFrame:
-    """Per distinct item its `words`, the length of its `question`, its `postings` and its `shard`.
+    """Per distinct item that has a word: its `words`, the length of its `question`, its `weights` and its `shard`.
 
     A benchmark has `item_id` and `text`, whose first half stands for the question, or else `question` and
-    `answer`. A posting is the place of a word pair in the item and its BM25 weight among all items.
+    `answer`. Each pair of words in the item has a weight, and so has the word of an item without a pair.
+    A term that occurs several times shares its BM25 weight among its places.
     """
 
     def words(name: str) -> Column:
@@ -94,130 +82,171 @@ def index_items(benchmark: DataFrame, settings: LeakSettings, shard_words: int)
         benchmark.withColumn("words", whole)
         .select(F.col("item_id").cast("long"), "words", question.alias("question"))
         .distinct()
-        .where(F.size("words") >= max(settings.min_words, 2))
-        .withColumns({"item": F.xxhash64("item_id", "words", "question"), "length": F.size("words") - 1})
+        .where(F.size("words") > 0)
+        .withColumn("item", F.xxhash64("item_id", "words", "question"))
+        .withColumn("length", F.greatest(F.size("words") - 1, F.lit(1)))
     )
-    count, mean_length = items.agg(F.count("*"), F.avg("length")).first()
+    count, total = items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(1))).first()
 
-    pairs = F.transform(indices(F.col("length")), lambda at: F.concat_ws(" ", F.slice("words", at + 1, 2)))
+    pairs = F.transform(indices(F.col("length")), lambda at: F.concat_ws(" ", *(F.get("words", at + n) for n in (0, 1))))
     postings = (
         items.select("item", "length", F.posexplode(pairs).alias("place", "term"))
         .groupBy("item", "length", "term")
-        .agg(F.min("place").alias("place"), F.count("*").alias("frequency"))
+        .agg(F.collect_list("place").alias("places"))
     )
     rarity = F.log1p((count - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    saturation = settings.k1 * (1 - settings.b + settings.b * F.col("length") / (mean_length or 1))
-    weight = rarity * F.col("frequency") * (settings.k1 + 1) / (F.col("frequency") + saturation)
+    saturation = settings.k1 * (1 - settings.b + settings.b * F.col("length") * (count / total))
+    weight = rarity * (settings.k1 + 1) / (F.size("places") + saturation)
     weighted = (
         shuffle_join(postings, postings.groupBy("term").count(), ["term"])
+        .select("item", weight.alias("weight"), "places")
+        .select("item", F.explode("places").alias("place"), "weight")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("place", weight.alias("weight")))).alias("postings"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "weight")))["weight"].alias("weights"))
     )
-    # The running total is over two numbers per item.
-    before = F.sum("length").over(Window.orderBy("item")) - F.col("length")
-    shards = items.select("item", F.floor(before / shard_words).alias("shard"))
+    # Hashing fills the shards to about nine tenths. What would overfill one goes to another.
+    lots = math.ceil(total / (0.9 * shard_words))
+    lot = F.pmod("item", F.lit(lots))
+    before = F.sum("length").over(Window.partitionBy(lot).orderBy("item")) - F.col("length")
+    shards = items.select("item", (F.floor(before / shard_words) * lots + lot).alias("shard"))
     return materialize(shuffle_join(shuffle_join(items, weighted, ["item"]), shards, ["item"]))
 
 
+def least_score(weights: np.ndarray, settings: LeakSettings) -> float:
+    """A score that some passage reaches in every text that holds the item with these `weights`.
+
+    A match has so many of the item's pairs, at worst its lightest ones, and so many passages tile it.
+    """
+
+    def passages(words: int) -> int:
+        return math.ceil((words + settings.stride - 2) / (2 * settings.stride))
+
+    length = len(weights) + 1
+    if length < settings.min_words or len(weights) == 1:
+        return weights.sum() / passages(length)
+    pairs = max(1, math.floor(settings.min_overlap * length * (1 - 1 / settings.ngram)))
+    scattered = np.sort(weights)[:pairs].sum() / passages(settings.window(length))
+    if length < settings.min_run:
+        return scattered
+    in_a_row = sliding_window_view(weights, settings.min_run - 1).sum(axis=1).min()
+    return min(scattered, in_a_row / passages(settings.min_run))
+
+
 class _Searcher:
-    """One shard of the index, as a worker holds it."""
+    """One shard of the index, as a worker holds it. Words are numbered, and two more numbers follow theirs."""
 
-    def __init__(self, items: pa.Table, settings: LeakSettings, reach: int):
-        self._settings, self._reach = settings, reach
-        self._stride = max(settings.stride, reach)
+    def __init__(self, items: pa.Table, settings: LeakSettings):
+        self._settings = settings
         self._item_ids, self._questions = items["item_id"].to_pylist(), items["question"].to_pylist()
-        words, postings = items["words"].combine_chunks(), items["postings"].combine_chunks()
-        coded = words.flatten().dictionary_encode()
-        self._vocabulary, self._words = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-        self._bounds = bounds_of(list_sizes(words))
-
-        item = owners(list_sizes(postings))
-        places, weights = (field.to_numpy() for field in postings.flatten().flatten())
-        terms = pa.array(self._pairs(self._words)[self._bounds[item] + places]).dictionary_encode()
-        impacts = np.ceil(weights / np.bincount(item, weights)[item] * _FULL_SCORE).astype(np.int64)
+        lists, weighted = items["words"].combine_chunks(), items["weights"].combine_chunks()
+        coded, sizes, lengths = lists.flatten().dictionary_encode(), list_sizes(lists), list_sizes(weighted)
+        words, weights = coded.indices.to_numpy().astype(np.int64), weighted.flatten().to_numpy()
+        self._vocabulary, self._has_single_words = coded.dictionary, bool((sizes == 1).any())
+        self._unknown, self._no_word = len(self._vocabulary), len(self._vocabulary) + 1
+        self._words, self._weights = np.split(words, sizes.cumsum()[:-1]), np.split(weights, lengths.cumsum()[:-1])
+
+        terms = pa.array(self._pairs(words, sizes)[ranges(bounds_of(sizes)[:-1], lengths)]).dictionary_encode()
         self._terms = terms.dictionary
-        self._index = BlockMaxIndex(terms.indices.to_numpy().astype(np.int64), item, impacts)
-
-    def _pairs(self, words: np.ndarray) -> np.ndarray:
-        return words[:-1] * (len(self._vocabulary) + 1) + words[1:]
-
-    def leaks(self, rows: pa.RecordBatch) -> list[dict]:
-        """For each document and each item that is verified in it, the passage with the best score."""
-        lists = _plain_words(rows["text"])
+        keys, postings = np.unique(owners(lengths) * len(self._terms) + terms.indices.to_numpy(), return_inverse=True)
+        item, term = np.divmod(keys, len(self._terms))
+        thresholds = np.array([least_score(own, settings) for own in self._weights])
+        shares = np.minimum(np.bincount(postings, weights) / thresholds[item], 1)
+        self._index = BlockMaxIndex(term, item, (shares * _THRESHOLD).astype(np.int64) + 1)
+
+    def _term(self, words: np.ndarray, following: np.ndarray | int) -> np.ndarray:
+        return words * (self._no_word + 1) + following
+
+    def _pairs(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The term that starts at each word of consecutive texts; a text's last word stands alone."""
+        following = np.roll(words, -1)
+        following[sizes.cumsum()[sizes > 0] - 1] = self._no_word
+        return self._term(words, following)
+
+    def leaks(self, lists: pa.ListArray) -> Iterator[tuple[int, dict]]:
+        """For each list of words and each item that is verified in it, the list's number and the evidence."""
         sizes = list_sizes(lists)
-        known = pc.index_in(lists.flatten(), self._vocabulary).fill_null(len(self._vocabulary))
-        words, bounds = known.to_numpy().astype(np.int64), bounds_of(sizes)
-        first_passages = bounds_of(-(-sizes // self._stride))
-
-        hits = self._retrieve(words, bounds, first_passages)
-        found = {}
-        for passage, item, score in hits[np.lexsort((hits[:, 0], -hits[:, 2]))].tolist():
-            row = int(np.searchsorted(first_passages, passage, "right")) - 1
-            start = bounds[row] + (passage - first_passages[row]) * self._stride
-            text = words[start : min(start + self._stride + self._reach + 1, bounds[row + 1])]
-            if (row, item) not in found and (overlap := self._verify(text.tolist(), item)):
-                names = {name: rows[name][row].as_py() for name in DOCUMENT}
-                retrieved = {"item_id": self._item_ids[item], "score": min(1.0, score / _FULL_SCORE)}
-                found[row, item] = names | retrieved | overlap
-        return list(found.values())
-
-    def _retrieve(self, words: np.ndarray, bounds: np.ndarray, first_passages: np.ndarray) -> np.ndarray:
-        terms = pc.index_in(pa.array(self._pairs(words)), self._terms).fill_null(-1).to_numpy()
-        places = np.flatnonzero(terms >= 0)
+        words = pc.index_in(lists.flatten(), self._vocabulary).fill_null(self._unknown).to_numpy().astype(np.int64)
+        bounds = bounds_of(sizes)
+        for (row, item), hits in groupby(sorted(self._retrieve(words, sizes)), itemgetter(0, 1)):
+            own, weights = self._words[item], self._weights[item]
+            text = self._around(words[bounds[row] : bounds[row + 1]], [start for *_, start in hits], len(own))
+            if evidence := verify(text, own.tolist(), self._questions[item], self._settings):
+                pairs, held = (self._pairs(np.asarray(some), np.array([len(some)])) for some in (own, text))
+                score = weights[np.isin(pairs[:-1], held)].sum() / weights.sum() if len(own) > 1 else 1.0
+                yield row, {"item_id": self._item_ids[item], "score": score} | evidence._asdict()
+
+    def _retrieve(self, words: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the item and the first word of every passage that reaches an item's threshold."""
+        stride, bounds = self._settings.stride, bounds_of(sizes)
+        first_passages = bounds_of(-(-sizes // stride))
+        asked = self._pairs(words, sizes)
+        if self._has_single_words:
+            asked = np.concatenate([asked, self._term(words, self._no_word)])
+        terms = pc.index_in(pa.array(asked), self._terms).fill_null(-1).to_numpy()
+        places = np.flatnonzero(terms >= 0) % max(len(words), 1)
         rows = np.searchsorted(bounds, places, "right") - 1
-        inside = places + 1 < bounds[rows + 1]
-        places, rows = places[inside], rows[inside]
-        passage, depth = np.divmod(places - bounds[rows], self._stride)
-        keys = (first_passages[rows] + passage) * len(self._terms) + terms[places]
-        also_in_previous = (passage > 0) & (depth < self._reach)
-        keys = np.sort(np.concatenate([keys, keys[also_in_previous] - len(self._terms)]))
+        passage = (places - bounds[rows]) // stride
+        keys = (first_passages[rows] + passage) * len(self._terms) + terms[terms >= 0]
+        keys = np.sort(np.concatenate([keys, keys[passage > 0] - len(self._terms)]))
         queries, terms = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(self._terms))
-        return self._index.search(queries, terms, max(1, round(self._settings.min_score * _FULL_SCORE)))
-
-    def _verify(self, passage: list[int], item: int) -> dict | None:
-        words = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
-        size = min(self._settings.ngram, len(words))
-        present = set(zip(*(passage[shift:] for shift in range(size))))
-        shared = [gram in present for gram in zip(*(words[shift:] for shift in range(size)))]
-        covered = np.convolve(shared, np.ones(size)) > 0
-        parts = np.split(covered, [self._questions[item]])
-        question, answer = (float(part.mean()) if len(part) else 1.0 for part in parts)
-        run = max((len(list(grams)) + size - 1 for is_shared, grams in groupby(shared) if is_shared), default=0)
-        if min(question, answer) < self._settings.min_overlap and run < self._settings.min_run:
-            return None
-        return {"question_overlap": question, "answer_overlap": answer, "longest_run": run}
+
+        passages, items, _ = self._index.search(queries, terms, _THRESHOLD).T
+        rows = np.searchsorted(first_passages, passages, "right") - 1
+        return zip(rows.tolist(), items.tolist(), ((passages - first_passages[rows]) * stride).tolist())
+
+    def _around(self, words: np.ndarray, starts: list[int], item_words: int) -> list[int]:
+        """The words within an item's window of the passages at rising `starts`. No window spans what is left out."""
+        reach, taken, text = self._settings.window(item_words), 0, []
+        for start in starts:
+            if text and start - reach > taken:
+                text += [self._unknown] * reach
+            text += words[max(start - reach, taken) : (taken := start + 2 * self._settings.stride + reach)].tolist()
+        return text
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings(), shard_words: int = 2**20
+    documents: DataFrame,
+    benchmark: DataFrame,
+    settings: LeakSettings = LeakSettings(),
+    shard_words: int = 2**20,
+    shards_per_pass: int = 4,
 ) -> DataFrame:
     """A row for each document and each benchmark item that is verified in it.
 
-    Columns: `doc_id`, `version`, `item_id`, the relative BM25 `score`, `question_overlap`, `answer_overlap`
-    and `longest_run`. Case, punctuation and white space do not matter. The index is broadcast in shards of
-    `shard_words` words and one more item, with a pass over the documents for each; the result is the same.
+    Columns: `doc_id`, `version`, `item_id`, the BM25 `score` around the match relative to the item's own, and the
+    `overlap.Evidence`. Case, punctuation and white space do not matter, and items do not affect each other's
+    verdicts. The index is broadcast in shards of `shard_words` words and one more item, with a pass over the
+    documents for every `shards_per_pass`; the result is the same.
 
     Null and empty texts match nothing. Null ids are reported as null, a repeated document twice and a
-    repeated item once. Texts of any length are searched whole, and of equally good passages the first counts.
-    Other columns are ignored. No documents or no items give no rows.
+    repeated item once. Texts and items of any length are searched whole. Other columns are ignored. No documents
+    or no items give no rows.
     """
     spark, schema = documents.sparkSession, from_arrow_schema(_LEAK)
     index = index_items(benchmark, settings, shard_words)
-    shards, reach = index.agg(F.collect_set("shard"), F.max("length")).first()
 
-    def search_shard(shard: int) -> DataFrame:
+    def load(shard: int) -> WorkerCache:
         items = index.where(F.col("shard") == shard).toArrow().sort_by("item")
-        searcher = WorkerCache(spark, items, lambda table: _Searcher(table, settings, reach))
+        return WorkerCache(spark, items, lambda table: _Searcher(table, settings))
+
+    def search_shards(shards: tuple[int, ...]) -> DataFrame:
+        searchers = list(map(load, shards))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in slabs(batches):
-                yield pa.RecordBatch.from_pylist(searcher.get().leaks(some), _LEAK)
+                words = _plain_words(some["text"])
+                found = (leak for searcher in searchers for leak in searcher.get().leaks(words))
+                named = [{name: some[name][row].as_py() for name in DOCUMENT} | leak for row, leak in found]
+                yield pa.RecordBatch.from_pylist(named, _LEAK)
 
         return materialize(versioned(documents).mapInArrow(search, schema))
 
-    return reduce(DataFrame.union, map(search_shard, shards), spark.createDataFrame(_LEAK.empty_table()))
+    passes = batched(sorted(index.agg(F.collect_set("shard")).first()[0]), shards_per_pass)
+    return reduce(DataFrame.union, map(search_shards, passes), spark.createDataFrame(_LEAK.empty_table()))
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """All columns of the rows in which no item is verified."""
-    return without(documents, find_leaks(documents, benchmark, settings))
+def drop_leaks(
+    documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings(), kinds: Collection[str] = KINDS
+) -> DataFrame:
+    """All columns of the rows that hold no item in one of these `kinds`."""
+    return without(documents, find_leaks(documents, benchmark, settings).where(F.col("kind").isin(list(kinds))))

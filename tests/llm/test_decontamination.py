@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -8,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from plumecast.llm import jobs
-from plumecast.llm.decontamination import find_leaks
+from plumecast.llm.decontamination import drop_leaks, find_leaks
 from plumecast.llm.wand import BlockMaxIndex
-from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, in_order, prose
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 1000])
@@ -60,11 +61,13 @@ def test_leaks_are_found_wherever_they_lie_and_verified_on_question_and_answer(s
     documents = corpus(spark, ODD_ROWS + shifted + planted)
     leaks = find_leaks(documents, spark.createDataFrame(pa.table(benchmark)), shard_words=80).collect()
 
-    expected = [(20, 1), (21, 2), (None, None), *((doc_id, 0) for doc_id, _ in shifted)]
+    short = [(1, 8), (1, 8), (2, 8), (9, 8)]
+    expected = [(20, 1), (21, 2), (None, None), *short, *((doc_id, 0) for doc_id, _ in shifted)]
     assert in_order((leak.doc_id, leak.item_id) for leak in leaks) == in_order(expected)
-    assert {leak[3:] for leak in leaks if leak.doc_id != 21} == {(1.0, 1.0, 1.0, 24)}
+    assert {leak[3:] for leak in leaks if leak.doc_id != 21} == {(1.0, 1.0, 1.0, n, "verbatim") for n in (3, 24)}
     (partial,) = [leak for leak in leaks if leak.doc_id == 21]
-    assert partial[3:] == pytest.approx((relative_bm25(edited, items[2], items), 11 / 12, 9 / 12, 8))
+    assert partial.kind == "question_and_answer"
+    assert partial[3:7] == pytest.approx((relative_bm25(edited, items[2], items), 11 / 12, 9 / 12, 8))
 
 
 def test_the_job_finds_the_documents_that_hold_an_item_and_no_others(spark, sample_dir):
@@ -75,3 +78,77 @@ def test_the_job_finds_the_documents_that_hold_an_item_and_no_others(spark, samp
     items = plain("benchmark")
     expected = [(doc, item) for doc, text in plain("documents").items() for item in items if items[item] in text]
     assert expected and in_order(row[:2] for row in jobs.benchmark_leaks(spark, sample_dir).collect()) == expected
+
+
+def how_held(text: list[str], item: list[str]) -> str | None:
+    """The default settings, applied to every run and every window of a text."""
+
+    def runs(words: list[str], size: int) -> list[tuple]:
+        return list(zip(*(words[shift:] for shift in range(size))))
+
+    if f" {' '.join(item)} " in f" {' '.join(text)} ":
+        return "verbatim"
+    grams, own, question = runs(text, 4), runs(item, 4), math.ceil(len(item) / 2)
+    if len(item) < 8 or not set(grams) & set(own):
+        return None
+    for start in range(len(grams)):
+        window = set(grams[start : start + 2 * len(item) - 3])
+        covered = np.convolve([gram in window for gram in own], np.ones(4)) > 0
+        if min(covered[:question].mean(), covered[question:].mean()) >= 0.6:
+            return "question_and_answer"
+    return "excerpt" if set(runs(text, 13)) & set(runs(item, 13)) else None
+
+
+def edited_copy(item: list[str], rate: float, chance: random.Random) -> list[str]:
+    """That share of the words is replaced, deleted or followed by another."""
+    places = chance.sample(range(len(item)), round(rate * len(item)))
+    edits = [chance.choice([["new"], [], [word, "new"]]) if at in places else [word] for at, word in enumerate(item)]
+    return [word for edit in edits for word in edit]
+
+
+def search(spark, texts: list[list[str]], items: list[list[str]], **options) -> dict:
+    documents, benchmark = (corpus(spark, list(enumerate(map(" ".join, table)))) for table in (texts, items))
+    leaks = find_leaks(documents, benchmark.withColumnRenamed("doc_id", "item_id"), **options).collect()
+    return {(leak.doc_id, leak.item_id): leak.kind for leak in leaks}
+
+
+def test_retrieval_loses_nothing_that_verifying_every_item_everywhere_finds(spark):
+    chance = random.Random(0)
+    items = [prose(500 + size, size).split() for size in (1, 2, 3, 7, 8, 9, 12, 13, 20, 33, 34, 60, 130, 300)]
+    items += [["ka"] * 15, items[9][:20] + items[8]]
+    texts = []
+    for number in range(320):
+        item = items[number % len(items)]
+        copy, cut = edited_copy(item, chance.choice([0, 0.05, 0.1, 0.2, 0.3]), chance), chance.randrange(len(item))
+        gap = prose(number, chance.randrange(3 * len(item))).split()
+        copy = chance.choice([copy, copy, copy[cut : cut + chance.randint(11, 15)], copy[:cut] + gap + copy[cut:]])
+        texts.append(prose(1000 + number, chance.randrange(200)).split() + copy + prose(-number, number % 5).split())
+
+    verdicts = {(doc, at): how_held(text, item) for doc, text in enumerate(texts) for at, item in enumerate(items)}
+    expected = {pair: kind for pair, kind in verdicts.items() if kind}
+    assert min(Counter(expected.values()).values()) > 20 and len(set(expected.values())) == 3
+    assert search(spark, texts, items, shard_words=150, shards_per_pass=3) == expected
+
+
+def test_nine_in_ten_copies_are_found_with_a_tenth_of_their_words_edited(spark, record_property):
+    chance = random.Random(1)
+    items = [prose(number, 15 + number % 45).split() for number in range(450)]
+    found = search(spark, [prose(-1, 50).split() + edited_copy(item, 0.1, chance) for item in items], items)
+    recall = sum((number, number) in found for number in range(450)) / 450
+    record_property("recall", recall)
+    assert recall >= 0.9
+
+
+def test_no_item_changes_the_verdict_on_another(spark):
+    item, long_item, short = prose(1, 24).split(), prose(2, 1000).split(), ["Who wrote Quuxland?", "Zebulon"]
+    apart = item[:12] + prose(3, 700).split() + item[12:]
+    texts = [apart, [LONG_TEXT, *short], ["see", *long_item[400:455]]]
+    assert search(spark, texts, [item, short]) == {(1, 1): "verbatim"}
+    assert search(spark, texts, [item, short, long_item]) == {(1, 1): "verbatim", (2, 2): "excerpt"}
+
+
+def test_only_the_chosen_kinds_of_leak_are_dropped(spark):
+    item = prose(1, 60)
+    documents = corpus(spark, [(1, item), (2, " ".join(item.split()[:14]))])
+    benchmark = documents.where("doc_id = 1").withColumnRenamed("doc_id", "item_id")
+    assert [row.doc_id for row in drop_leaks(documents, benchmark, kinds=["verbatim"]).collect()] == [2]
