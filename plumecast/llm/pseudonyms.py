@@ -2,240 +2,116 @@
 
 A value that passes the check of its kind is replaced by another valid one of the same shape. The replacement
 depends only on the secret and the value, not on its separators, so equal values stay linked across documents.
-Candidates may overlap: one that fails its check hides no other, and of two valid ones the earlier is replaced.
+
+The kinds take turns, and each sees only the pieces of the text that no surer kind has claimed. So a phone number
+ends where a valid card begins. The time is linear in the length of the text.
 """
 
 import hashlib
 import hmac
-from collections.abc import Callable
-from datetime import date
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.execution import evaluate_once
-from plumecast.functions.arrays import head, let, tail
+from plumecast.functions.arrays import let
 from plumecast.llm.feistel import permute
+from plumecast.llm.value_formats import KINDS, Cipher
 
-# Enciphers digits with the given radices.
-Cipher = Callable[[Column, Column], Column]
-
-_FIRST_DAY = date(1900, 1, 1)
-# The 73,049 days from 1900 to 2099, as two digits.
-_DAY_RADICES = [17, 4297]
-_DATE_FORMATS = "yyyy-MM-dd yyyy/MM/dd dd.MM.yyyy dd/MM/yyyy MM/dd/yyyy d.M.yyyy d/M/yyyy M/d/yyyy".split()
-
-
-def _digits(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit("[0-9]"), 0).cast("array<long>")
-
-
-def _interleave(gaps: Column, fillings: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
-
-
-def _with_digits(value: Column, digits: Column) -> Column:
-    """`value` with its digits replaced in order."""
-    return _interleave(F.split(value, "[0-9]"), digits.cast("array<string>"))
-
-
-def _decimal(digits: Column, cipher: Cipher) -> Column:
-    return cipher(digits, F.array_repeat(F.lit(10), F.size(digits)))
-
-
-def _luhn_digit(digits: Column) -> Column:
-    weighted = F.transform(F.reverse(digits), lambda d, at: F.when((at % 2 == 0) & (d < 9), 2 * d % 9).otherwise(d))
-    return F.pmod(-F.aggregate(weighted, F.lit(0).cast("long"), lambda total, digit: total + digit), F.lit(10))
-
-
-def _card(value: Column, cipher: Cipher) -> Column:
-    """Keeps the first digit, which names the industry, and gets a fitting Luhn digit."""
-
-    def replace(digits: Column) -> Column:
-        body = F.concat(head(digits, 1), _decimal(F.slice(digits, 2, F.size(digits) - 2), cipher))
-        is_valid = _luhn_digit(head(digits, F.size(digits) - 1)) == F.element_at(digits, -1)
-        return F.when(is_valid, _with_digits(value, let(body, lambda new: F.array_append(new, _luhn_digit(new)))))
-
-    return let(_digits(value), replace)
-
-
-def _iban(value: Column, cipher: Cipher) -> Column:
-    """Keeps the country and all letters, and gets fitting check digits."""
-    country, account = F.substring(value, 1, 2), F.substring(value, 5, 64)
-
-    def checked(account: Column) -> Column:
-        characters = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit("[0-9A-Z]"), 0)
-        numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
-        rest = F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
-        return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
-
-    is_valid = (checked(account) == value) & (F.size(_digits(account)) >= 2)
-    return F.when(is_valid, let(_with_digits(account, _decimal(_digits(account), cipher)), checked))
-
-
-def _social_security(value: Column, cipher: Cipher) -> Column:
-    """Areas run from 001 to 899 without 666; groups and serials start at 1."""
-
-    def written(new: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", new[0] + F.when(new[0] < 665, 1).otherwise(2), new[1] + 1, new[2] + 1)
-
-    def replace(parts: Column) -> Column:
-        area = parts[0]
-        digits = F.array(area - F.when(area < 666, 1).otherwise(2), parts[1] - 1, parts[2] - 1)
-        is_valid = (F.array_min(parts) > 0) & (area != 666) & (area < 900)
-        return F.when(is_valid, let(cipher(digits, F.lit([898, 99, 9999])), written))
-
-    return let(F.split(value, "-").cast("array<long>"), replace)
-
-
-def _phone(value: Column, cipher: Cipher) -> Column:
-    """Keeps what follows a plus sign as the country: 1, 7, or else two digits."""
-    country = F.when(value.rlike(r"^\+[17]"), 1).when(value.startswith("+"), 2).otherwise(0)
-
-    def replace(digits: Column) -> Column:
-        new = F.concat(head(digits, country), _decimal(tail(digits, country), cipher))
-        return F.when(F.size(digits).between(8, 15), _with_digits(value, new))
-
-    return let(_digits(value), replace)
-
-
-def _address(value: Column, cipher: Cipher) -> Column:
-    """Every octet keeps its number of digits."""
-
-    def by_width(octets: Column, one: int, two: int, three: int) -> Column:
-        return F.transform(octets, lambda octet: F.when(octet < 10, one).when(octet < 100, two).otherwise(three))
-
-    def replace(octets: Column) -> Column:
-        lowest = by_width(octets, 0, 10, 100)
-        new = cipher(F.zip_with(octets, lowest, lambda octet, low: octet - low), by_width(octets, 10, 90, 156))
-        written = F.zip_with(new, lowest, lambda digit, low: (digit + low).cast("string"))
-        return F.when(F.array_max(octets) <= 255, F.array_join(written, "."))
-
-    return let(F.split(value, r"\.").cast("array<long>"), replace)
-
-
-def _date(value: Column, cipher: Cipher) -> Column:
-    """A real day from 1900 to 2099, written in the first format that reads the value."""
-    first_day, radix = F.lit(_FIRST_DAY), _DAY_RADICES[1]
-
-    def replace(readings: Column) -> Column:
-        def written(new: Column) -> Column:
-            day = F.date_add(first_day, (new[0] * radix + new[1]).cast("int"))
-            formats = enumerate(_DATE_FORMATS)
-            return F.coalesce(*(F.when(readings[at].isNotNull(), F.date_format(day, form)) for at, form in formats))
-
-        number = F.datediff(F.get(F.array_compact(readings), 0), first_day)
-        new = cipher(F.array(F.floor(number / radix), number % radix), F.lit(_DAY_RADICES))
-        return F.when(number.between(0, _DAY_RADICES[0] * radix - 1), let(new, written))
-
-    return let(F.array(*(F.try_to_date(value, form) for form in _DATE_FORMATS)), replace)
+# A candidate is no part of a longer word or of a longer number with dots; only a clock time may follow at once.
+_BEFORE, _AFTER = r"(?<![\p{L}\p{N}_])(?<!\d\.)", r"(?:(?![\p{L}\p{N}_]|\.\d)|(?=T\d\d:))"
+# Letters for 0 to 8. No value is so long that more candidates of its kind could begin inside it.
+_OVERLAPS = "abcdefghi"
 
 
-def _email(value: Column, cipher: Cipher) -> Column:
-    """Before the @, ASCII letters become letters of the same case and digits become digits."""
-    name, movable = F.substring_index(value, "@", 1), "[0-9A-Za-z]"
+def _piece(text: Column, kind: str | None = None) -> Column:
+    return F.struct(text.alias("text"), F.lit(kind).cast("string").alias("kind"))
 
-    def replace(codes: Column) -> Column:
-        lowest = F.transform(codes, lambda code: F.when(code >= 97, 97).when(code >= 65, 65).otherwise(48))
-        radices = F.transform(codes, lambda code: F.when(code >= 65, 26).otherwise(10))
-        new = cipher(F.zip_with(codes, lowest, lambda code, low: code - low), radices)
-        new_name = _interleave(F.split(name, movable), F.zip_with(new, lowest, lambda digit, low: F.char(digit + low)))
-        return F.when(F.size(codes) > 0, F.concat_ws("@", new_name, F.substring_index(value, "@", -1)))
 
-    return let(F.transform(F.regexp_extract_all(name, F.lit(movable), 0), lambda letter: F.ascii(letter)), replace)
+def _chosen(values: Column, pseudonyms: Column, lengths: Column) -> Column:
+    """The numbers of the valid candidates that begin inside no earlier chosen one, given their stretches' `lengths`.
 
+    A fold would copy its growing result at every step. So a regular expression makes the scan, over a list of each
+    candidate's number and a letter for how many of the next ones begin inside it.
+    """
 
-class Kind(NamedTuple):
-    """What a candidate looks like, and its pseudonym, which is null if the candidate fails the kind's check."""
+    def entry(pseudonym: Column, number: Column) -> Column:
+        def step_on(so_far: Column, steps: Column) -> Column:
+            left = so_far["left"] - F.get(lengths, number + steps)
+            return F.struct(left.alias("left"), F.when(left > 0, steps).otherwise(so_far["inside"]).alias("inside"))
 
-    pattern: str
-    replace: Callable[[Column, Cipher], Column]
+        start = F.struct(F.length(values[number]).alias("left"), F.lit(0).alias("inside"))
+        inside = F.aggregate(F.sequence(F.lit(1), F.lit(len(_OVERLAPS) - 1)), start, step_on)["inside"]
+        return F.concat(number.cast("string"), F.when(pseudonym.isNull(), "-").otherwise(F.char(inside + ord("a"))))
 
+    skips = "|".join(rf"{letter}(?:\d++\D){{{count}}}" for count, letter in enumerate(_OVERLAPS))
+    entries = F.array_join(F.transform(pseudonyms, entry), "")
+    return F.regexp_extract_all(entries, F.lit(rf"(\d++)(?:{skips})"), 1).cast("array<int>")
 
-# Where two patterns fit, the earlier one wins.
-KINDS = {
-    "email": Kind(r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    "iban": Kind(r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){1,2}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
-    "card": Kind(r"[1-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    "social_security": Kind(r"\d{3}-\d{2}-\d{4}", _social_security),
-    "date": Kind(r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}", _date),
-    "ip_address": Kind(r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}", _address),
-    "phone": Kind(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}",
-        _phone,
-    ),
-}
-# A candidate is no part of a longer word or of a longer number with dots; only a clock time may follow at once.
-_BEFORE, _AFTER = r"(?<![\p{L}\p{N}_])(?<!\d\.)", r"(?:(?![\p{L}\p{N}_]|\.\d)|(?=T\d\d:))"
 
+def _claim(text: Column, name: str, cipher: Cipher) -> Column:
+    """The pieces of a text: the pseudonyms of its values of one kind, and what lies around them."""
+    start = f"(?=({KINDS[name].pattern}){_AFTER}){_BEFORE}"
 
-def _settle(findings: Column) -> Column:
-    """For each finding the new `text` of its `stretch`, which ends where the next starts, and the `kind` replaced.
+    def cut(values: Column, stretches: Column, pseudonyms: Column) -> Column:
+        """Stretch n + 1 reaches from where candidate n begins to where the next one does."""
 
-    A finding's first characters are `taken` if they belong to an earlier value that is replaced.
-    """
+        def joined(first: Column, last: Column, skipped: Column) -> Column:
+            some = F.transform(F.sequence(first, F.coalesce(last, F.size(values))), lambda at: stretches[at])
+            return _piece(F.substr(F.array_join(some, ""), skipped + 1))
 
-    def is_replaced(finding: Column, taken: Column) -> Column:
-        return (taken == 0) & finding["pseudonym"]["text"].isNotNull()
+        def assemble(chosen: Column) -> Column:
+            def from_value_on(number: Column, at: Column) -> Column:
+                rest = joined(number + 1, F.get(chosen, at + 1), F.length(values[number]))
+                return F.array(_piece(pseudonyms[number], name), rest)
 
-    def reach(finding: Column, taken: Column) -> Column:
-        return F.when(is_replaced(finding, taken), finding["length"]).otherwise(taken)
+            before = joined(F.lit(0), F.get(chosen, 0), F.lit(1))
+            return F.concat(F.array(before), F.flatten(F.transform(chosen, from_value_on)))
 
-    # The numbers are listed in a string, which is far cheaper to extend than an array.
-    def advance(state: Column, finding: Column) -> Column:
-        taken = F.greatest(reach(finding, state["taken"]) - F.length(finding["stretch"]), F.lit(0))
-        return F.struct(taken.alias("taken"), F.concat_ws(",", state["listed"], taken.cast("string")).alias("listed"))
+        lengths = F.transform(stretches, lambda stretch: F.length(stretch))
+        return let(let(lengths, partial(_chosen, values, pseudonyms)), assemble)
 
-    def rewritten(finding: Column, taken: Column) -> Column:
-        pseudonym = F.when(is_replaced(finding, taken), finding["pseudonym"])
-        text = F.concat_ws("", pseudonym["text"], F.substr(finding["stretch"], reach(finding, taken) + 1))
-        return F.struct(text.alias("text"), pseudonym["kind"].alias("kind"))
+    def examine(values: Column) -> Column:
+        # With a blank in front, there is a stretch before the first candidate even if the text starts with it.
+        stretches = F.split(F.concat(F.lit(" "), text), start)
+        pseudonyms = F.transform(values, lambda value: KINDS[name].replace(value, cipher))
+        pieces = let(F.array(stretches, pseudonyms), lambda both: cut(values, both[0], both[1]))
+        return F.when(F.size(values) > 0, pieces).otherwise(F.array(_piece(text)))
 
-    scanned = F.aggregate(findings, F.struct(F.lit(0).alias("taken"), F.lit("0").alias("listed")), advance)
-    return F.zip_with(findings, head(F.split(scanned["listed"], ",").cast("array<int>"), F.size(findings)), rewritten)
+    return let(F.regexp_extract_all(text, F.lit(start), 1), examine)
 
 
 def pseudonymized(text: Column, secret: str, kinds: tuple[str, ...] = tuple(KINDS), *, restore: bool = False) -> Column:
     """A struct of the new `text` and of the kind of each value that was `replaced`, in order.
 
+    A candidate that fails its check hides no other, and of two valid ones of a kind that overlap, the earlier is
+    replaced.
+
     Keys derived from `secret` appear in the query plan, so guard plans and event logs like the secret itself.
-    With `restore`, pseudonyms turn back into their values unless they may be read in two ways: a value that
-    overlaps another candidate, or a date that is written neither year first nor day first with leading zeros.
+    With `restore`, pseudonyms turn back into their values, except that a value which overlaps another candidate
+    may be read in two ways and that a date may gain leading zeros.
     """
     if not secret or not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"give a secret and some of the kinds {', '.join(KINDS)}")
-    chosen = {name: kind for name, kind in KINDS.items() if name in kinds}
-    start = f"{_BEFORE}(?=({'|'.join(kind.pattern for kind in chosen.values())}){_AFTER})"
 
-    def attempt(value: Column, name: str) -> tuple[Column, Column]:
+    def claim(piece: Column, name: str) -> Column:
         key = F.lit(hmac.new(secret.encode(), name.encode(), hashlib.sha256).hexdigest())
-        new = chosen[name].replace(value, lambda digits, radices: permute(digits, radices, key, inverse=restore))
-        return value.rlike(f"^(?:{chosen[name].pattern})$"), F.struct(F.lit(name).alias("kind"), new.alias("text"))
+        return _claim(piece["text"], name, partial(permute, key=key, inverse=restore))
 
-    def examine(value: Column, stretch: Column) -> Column:
-        first, *others = (attempt(value, name) for name in chosen)
-        pseudonym = reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
-        return F.struct(pseudonym.alias("pseudonym"), F.length(value).alias("length"), stretch.alias("stretch"))
+    def take_turn(pieces: Column, turn: Column) -> Column:
+        def split_up(piece: Column) -> Column:
+            claimed = F.when(piece["kind"].isNotNull(), F.array(piece))
+            return reduce(lambda cases, name: cases.when(turn == name, claim(piece, name)), kinds, claimed)
+
+        return F.flatten(F.transform(pieces, split_up))
 
     def outcome(new_text: Column, replaced: Column) -> Column:
         return F.struct(new_text.alias("text"), replaced.alias("replaced"))
 
-    def rewrite(candidates: Column) -> Column:
-        def assemble(stretches: Column) -> Column:
-            def joined(parts: Column) -> Column:
-                new_text = F.concat(F.substr(stretches[0], F.lit(2)), F.array_join(parts["text"], ""))
-                return outcome(new_text, F.array_compact(parts["kind"]))
-
-            return let(let(F.zip_with(candidates, tail(stretches, 1), examine), _settle), joined)
-
-        # With a blank in front, there is a stretch before the first candidate even if the text starts with it.
-        stretches = F.split(F.concat(F.lit(" "), text), start)
-        unchanged = outcome(text, F.array().cast("array<string>"))
-        return F.when(F.size(candidates) > 0, let(stretches, assemble)).otherwise(unchanged)
-
-    return let(F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(start), 1)), rewrite)
+    pieces = F.aggregate(F.lit([name for name in KINDS if name in kinds]), F.array(_piece(text)), take_turn)
+    rewritten = let(pieces, lambda done: outcome(F.array_join(done["text"], ""), F.array_compact(done["kind"])))
+    return F.when(text.rlike("[0-9@]"), rewritten).otherwise(outcome(text, F.array().cast("array<string>")))
 
 
 def pseudonymize(

@@ -1,7 +1,9 @@
 """All personal data in this file is made up for the tests."""
 
+import random
 import re
-from datetime import datetime
+import unicodedata
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -10,15 +12,30 @@ from pyspark.sql import functions as F
 from plumecast.llm import jobs
 from plumecast.llm.feistel import permute
 from plumecast.llm.pseudonyms import pseudonymize
-from tests.llm.corpora import ODD_ROWS, corpus, in_order
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, in_order
+from tests.llm.plain_pseudonyms import feistel, pseudonymize_text, with_check_digits, with_luhn_digit
 
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
-    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
+    "iban": [
+        "DE89370400440532013000",
+        "DE89 3704 0044 0532 0130 00",
+        "GB82 WEST 1234 5698 7654 32",
+        "BE68 5390 0754 7034",
+        "FR14 2004 1010 0505 0001 3M02 606",
+    ],
     "social_security": ["123-45-6789", "899-01-0001"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "(202) 555-0143", "+12025550143", "+49 30 5550 1234"],
+    "phone": [
+        "+1 (202) 555-0143",
+        "202-555-0143",
+        "(202) 555-0143",
+        "+12025550143",
+        "+49 30 5550 1234",
+        "+33 1 23 45 67 89",
+        "+4222222222222",
+    ],
     "ip_address": ["192.0.2.17", "0.99.255.100"],
-    "date": ["2020-02-29", "29.02.2020", "29/02/2020", "1900-01-01", "2099/12/31"],
+    "date": ["2020-02-29", "29.02.2020", "29/02/2020", "1900-01-01", "2099/12/31", "02/22/2000", "11/09/2000"],
     "email": ["Jo.Doe42@mail.example.com", "jo.doe42@mail.example.com"],
 }
 INVALID = [
@@ -60,6 +77,7 @@ def test_the_network_permutes_its_whole_domain_by_key(spark):
     first, second = ([tuple(row[column]) for row in rows] for column in range(2))
     assert sorted(first) == sorted(second) == list(product(range(4), range(3), range(5)))
     assert sorted(first) != first != second
+    assert first == [tuple(feistel(plain, [4, 3, 5], "a")) for plain in sorted(first)]
 
 
 def test_valid_values_change_and_keep_their_shape(outcome, new):
@@ -130,3 +148,59 @@ def test_a_failed_candidate_hides_no_value_and_the_earlier_of_two_valid_ones_win
     for frame, row in zip(frames, result, strict=True):
         assert row.text == frame.format(card=new[card], phone=new[phone], email=new[email])
         assert row.replaced == re.findall(r"{(\w+)}", frame)
+
+
+def test_a_value_keeps_its_pseudonym_whatever_stands_beside_it(spark, new):
+    texts = [
+        ["BE68 5390 0754 7034", " 50 EUR"],
+        ["+33 1 23 45 67 89", " ", "4111 1111 1111 1111"],
+        ["+49 30 5550 1234", " ", "123-45-6789"],
+        ["+49 30 5550 1234", ". 20 people"],
+        ["+49 30 5550 1234", " ", "202-555-0143", " ", "29.02.2020", " ", "192.0.2.17"],
+        [LONG_TEXT, " ", "FR14 2004 1010 0505 0001 3M02 606", " 1000"],
+    ]
+    result = sorted(pseudonymize(corpus(spark, list(enumerate(map("".join, texts)))), "secret").collect())
+    assert [row.text for row in result] == ["".join(new.get(part, part) for part in parts) for parts in texts]
+
+
+def test_a_plain_scanner_agrees_on_random_neighbours(spark):
+    chance = random.Random(0)
+
+    def drawn(shape: str) -> str:
+        return re.sub("#", lambda _: str(chance.randrange(10)), shape)
+
+    makers = [
+        lambda: " ".join(re.findall("....", with_luhn_digit(drawn("4" + "#" * 14)))),
+        lambda: with_check_digits("BE", drawn(" ####" * 3)),
+        lambda: with_check_digits("DE", drawn(" ####" * 4 + " ##")),
+        lambda: drawn(chance.choice(["###-##-####", "+49 ## #### ####", "+33 # ## ## ## ##"])),
+        lambda: drawn(chance.choice(["##", "####", "#### ####", "EUR", "4242 " * 6 + "4242"])),
+    ]
+    parts = [[chance.choice(makers)() + chance.choice([" ", " ", ", ", ". "]) for _ in range(6)] for _ in range(300)]
+    texts = list(map("".join, parts))
+    result = sorted(pseudonymize(corpus(spark, list(enumerate(texts))), "secret").collect())
+    assert [row.text for row in result] == [pseudonymize_text(text, "secret") for text in texts]
+
+
+def test_all_days_are_permuted_and_alike_in_every_format(spark):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(73_049)]
+    notations = "%Y-%m-%d,%d/%m/%Y,%m/%d/%Y"
+    texts = [" ".join(f"{day:{notations}}" for day in days[part::8]) for part in range(8)]
+    result = pseudonymize(corpus(spark, list(enumerate(texts))), "secret", ("date",)).collect()
+    written = [day for row in result for day in row.text.split()]
+    assert sorted(written) == [f"{day:{notations}}" for day in days]
+    assert sum(old == new for old, new in zip(" ".join(texts).split(), written)) < 20
+
+
+def test_mailboxes_of_any_length_and_script_are_permuted_within_it(spark):
+    def shape(name: str) -> list[tuple]:
+        return [(unicodedata.category(letter), ord(letter) // 128) for letter in name]
+
+    names = ["иван.петров", "Zoë.Müller-7", "山田太郎", "𝐚𝐛𝐜𝐝", "x9." * 3000 + "jo"]
+    documents = corpus(spark, [(number, f"to {name}@example.com") for number, name in enumerate(names)])
+    hidden = sorted(row[:2] for row in pseudonymize(documents, "secret", ("email",)).collect())
+    for name, (_, text) in zip(names, hidden, strict=True):
+        new_name = re.fullmatch("to (.*)@example.com", text)[1]
+        assert shape(new_name) == shape(name) and sum(map(str.__ne__, new_name, name)) > len(name) / 2
+    restored = pseudonymize(corpus(spark, hidden), "secret", ("email",), restore=True)
+    assert sorted(restored.select("doc_id", "text").collect()) == sorted(documents.select("doc_id", "text").collect())
