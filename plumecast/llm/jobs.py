@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.llm import archives, quality
+from plumecast.llm import archives
 from plumecast.llm.corpus import DOCUMENT, read_table, whole_text
 from plumecast.llm.decontamination import find_leaks
 from plumecast.llm.exact_dedup import exact_copies
@@ -11,6 +11,7 @@ from plumecast.llm.filter_audit import audit_filters, heuristic_filters
 from plumecast.llm.packing import pack
 from plumecast.llm.ppm import PpmModel
 from plumecast.llm.pseudonyms import pseudonymize
+from plumecast.llm.quality import QualityClassifier
 from plumecast.llm.simhash import near_copies
 from plumecast.llm.spelling import group_variants, word_occurrences
 from plumecast.llm.token_counts import with_token_counts
@@ -80,9 +81,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a classifier that has seen good documents and unlabelled ones, but no bad label."""
-    described = quality.describe(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
-    score = quality.fit(described).score(F.col("features"))
-    scored = described.select("doc_id", _fold(4).eqNullSafe(2).alias("held_out"), score.alias("score"))
+    classifier = QualityClassifier.learn(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+    scored = classifier.scores().select("doc_id", _fold(4).eqNullSafe(2).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 

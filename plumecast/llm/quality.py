@@ -6,7 +6,6 @@ found by best-bin estimation (Garg et al., 2021).
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -18,64 +17,19 @@ from pyspark.sql import functions as F
 
 from plumecast.arrow import sum_partitions
 from plumecast.execution import materialize, shuffle_join
-from plumecast.llm.batches import byte_sizes, joined_bytes, list_sizes, owners, run_sums, split_words, text_function
+from plumecast.llm.corpus import DOCUMENT, texts, versioned, without
+from plumecast.llm.text_features import FEATURES, SURPRISES, TextFeatures
 
-# Bytes are counted by these classes, and in two more: other ASCII, and everything beyond ASCII.
-_BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n", ".,", "!?", ";:'\"()-")
-FEATURES = len(_BYTE_CLASSES) + 2 + 7
-
-_BINS = 1000
+# With finer bins, chance picks the best one and the prior comes out too low.
+_BINS = 10
 _RISK_TOLERANCE = 1e-5
 # The last digits of a sum depend on how the rows were split, and must not reach the scores.
 _WEIGHT_DECIMALS = 5
-_MIN_SPREAD = 0.02
-_USUAL_SPREADS = 2.0
-
-
-def _describe(texts: pa.Array) -> pa.Array:
-    classes = np.where(np.arange(256) < 128, len(_BYTE_CLASSES), len(_BYTE_CLASSES) + 1).astype(np.uint8)
-    for number, members in enumerate(_BYTE_CLASSES):
-        classes[list(members.encode())] = number
-    kinds, sizes = len(_BYTE_CLASSES) + 2, byte_sizes(texts)
-    cells = (np.arange(len(texts)) * kinds).repeat(sizes)
-    cells += np.frombuffer(joined_bytes(texts).tobytes().translate(classes.tobytes()), np.uint8)
-    shares = np.bincount(cells, minlength=kinds * len(texts)).reshape(-1, kinds) / np.maximum(sizes, 1)[:, None]
-
-    lists = split_words(texts)
-    counts, flat = list_sizes(lists), lists.flatten()
-    rows, words = owners(counts), flat.dictionary_encode().indices.to_numpy().astype(np.int64)
-    same_row = rows[1:] == rows[:-1]
-    distinct, most = _variety(rows, words, len(texts))
-    pairs = (words[:-1] * (words.max(initial=0) + 1) + words[1:])[same_row]
-    distinct_pairs, _ = _variety(rows[1:][same_row], pairs, len(texts))
-    stutters = np.bincount(rows[1:][same_row & (words[1:] == words[:-1])], minlength=len(texts))
-
-    total = np.maximum(counts, 1)
-    measures = [
-        np.log1p(counts) / 10,
-        np.log1p(sizes / total) / 2,
-        run_sums(byte_sizes(flat) <= 3, counts) / total,
-        np.log(distinct + 2) / np.log(counts + 2),
-        np.sqrt(np.maximum(most - 1, 0) / total),
-        np.sqrt(np.maximum(counts - 1 - distinct_pairs, 0) / total),
-        np.sqrt(stutters / total),
-    ]
-    features = np.column_stack([np.sqrt(shares), *measures]).astype(np.float32)
-    return pa.FixedSizeListArray.from_arrays(features.ravel(), FEATURES).cast(pa.list_(pa.float32()))
-
-
-def _variety(rows: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the number of its distinct values, and how often the most frequent one occurs."""
-    bits = int(values.max(initial=0)).bit_length()
-    keys, repeats = np.unique(rows << bits | values, return_counts=True)
-    most = np.zeros(count, np.int64)
-    np.maximum.at(most, keys >> bits, repeats)
-    return np.bincount(keys >> bits, minlength=count), most
-
-
-def text_features(text: Column) -> Column:
-    """What the classifier sees of a whole text: its mix of characters, its length and how it repeats itself."""
-    return text_function(_describe, "array<float>")(text)
+_MIN_SPREAD = 0.03
+# These quantiles of the trusted rows lie this many spreads from the center; a few wrong labels do not move them.
+_USUAL_RANGE, _USUAL_SPREADS = (0.025, 0.975), 2.0
+# What the penalty pulls the weights to: until the corpus shows otherwise, unusually surprising text is suspect.
+PRESUMED_WEIGHTS = np.r_[np.zeros(1 + FEATURES - SURPRISES), np.full(SURPRISES, -1.5), np.zeros(FEATURES)]
 
 
 def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -102,7 +56,7 @@ class QualityModel:
         return np.column_stack([np.ones(len(features)), np.log1p(beyond)])
 
     def score(self, features: Column) -> Column:
-        """The probability that a text with these `text_features` is good."""
+        """The probability that a text with these `TextFeatures` is good."""
 
         def predict(rows: pa.Array) -> pa.Array:
             return pa.array(_sigmoid((self.terms(_matrix(rows)) * self.weights).sum(axis=1)))
@@ -163,20 +117,22 @@ def minimise_risk(
 
     A risk cannot be negative, so where the second estimate is, the model has overfitted and gains nothing from it.
     With the logistic loss the whole is convex, so weights to `start` from only save passes over the `features`
-    of `unlabelled`. The `penalty` on weights fades with the root of the number of positives. Without positives
-    or without unlabelled rows, every score is one half.
+    of `unlabelled`. The `penalty` on leaving the presumed weights fades with the root of the number of positives.
+    Without positives or without unlabelled rows, every score is one half.
     """
     weights, count = np.zeros(1 + 2 * FEATURES), unlabelled.count()
     if not len(positives) or not count:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), weights, prior)
-    model = QualityModel(positives.mean(axis=0), np.maximum(positives.std(axis=0), _MIN_SPREAD), weights, prior)
+    low, high = np.quantile(positives, _USUAL_RANGE, axis=0)
+    model = QualityModel((low + high) / 2, np.maximum((high - low) / (2 * _USUAL_SPREADS), _MIN_SPREAD), weights, prior)
     good = model.terms(positives)
-    ridge = np.diag(np.r_[0, np.full(2 * FEATURES, penalty / math.sqrt(len(good)))])
+    ridge = np.eye(len(weights)) * penalty / math.sqrt(len(good))
 
     def risk_at(weights: np.ndarray) -> _Risk:
         as_good, as_bad = (prior * _loss_as_bad(terms, weights) / len(good) for terms in (-good, good))
         mixed = _corpus_loss_as_bad(unlabelled, replace(model, weights=weights)) / count
-        return _Risk(as_good + _bordered(weights @ ridge @ weights / 2, ridge @ weights, ridge), mixed - as_bad)
+        change = weights - PRESUMED_WEIGHTS
+        return _Risk(as_good + _bordered(change @ ridge @ change / 2, ridge @ change, ridge), mixed - as_bad)
 
     weights = weights if start is None else start
     risk = risk_at(weights)
@@ -207,46 +163,71 @@ def estimate_prior(scored: DataFrame) -> float | None:
     return min(1.0, float(overall[best] / trusted[best]))
 
 
-def describe(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """`doc_id`, `features` and whether the id is among the `trusted` ones, for every row. Reads the texts once.
+def fit(described: DataFrame, penalty: float = 0.4) -> QualityModel:
+    """Learn from materialized rows of `features`; all of them, the `trusted` ones too, are the unlabelled set.
 
-    A null text is described as empty, and a row without an id is not trusted. Trusted ids that are null,
-    repeated or unknown change nothing.
+    The positives are the distinct rows that are `sampled`. A first model sees half of them, and the prior is
+    counted against the trusted rows of the other half.
     """
-    features = documents.select(F.col("doc_id").cast("long"), text_features(F.col("text")).alias("features"))
-    marks = trusted.select(F.col("doc_id").cast("long")).distinct().withColumn("trusted", F.lit(True))
-    return materialize(shuffle_join(features, marks, ["doc_id"], "left").fillna({"trusted": False}))
+    is_seen = (F.xxhash64("features") % 2 == 0).alias("is_seen")
+    positives = described.where("sampled").select("features", is_seen).distinct().orderBy("features").toArrow()
+    good = _matrix(positives["features"])
+    first = minimise_risk(good[positives["is_seen"].to_numpy()], described, 0.5, penalty)
+    unseen = (F.col("trusted") & ~is_seen).alias("trusted")
+    prior = estimate_prior(described.select(first.score(F.col("features")).alias("score"), unseen))
+    return minimise_risk(good, described, 1.0 if prior is None else prior, penalty, first.weights)
 
 
-def _lowest_lots(rows: DataFrame, size: int) -> pa.Table:
-    """Lots are spread evenly, so a cut that about twice `size` rows pass spares sorting all the others."""
-    share = 2 * size / max(rows.count(), 1)
-    candidates = rows.where(F.col("lot") / 2.0**64 + 0.5 <= share)
-    return candidates.select("lot", "features").orderBy("lot").limit(size).toArrow()
+@dataclass(frozen=True)
+class QualityClassifier:
+    """A model with the features that it reads, and the `doc_id`, `version` and `features` of what it learnt from."""
+
+    features: TextFeatures
+    model: QualityModel
+    described: DataFrame
+
+    @classmethod
+    def learn(
+        cls, documents: DataFrame, trusted: DataFrame, sample_rows: int = 20_000, penalty: float = 0.4
+    ) -> "QualityClassifier":
+        """Learn from all documents, of which those with a `trusted` id are known to be good.
+
+        The n-grams and the positives come from at most `sample_rows` trusted ids, drawn by hash; the unlabelled loss
+        and the prior cover every row, also a repeated one. Texts of any length are read whole, null as empty, and
+        a row without an id is not trusted. Trusted ids that are null, repeated or unknown change nothing, and other
+        columns are ignored. Without documents or without trusted ones, every score is one half.
+        """
+        listed = trusted.select(F.col("doc_id").cast("long"))
+        marks = materialize(shuffle_join(texts(documents).select("doc_id").distinct(), listed, ["doc_id"], "left_semi"))
+        sample = F.broadcast(materialize(_lowest_lots(marks, sample_rows)).withColumn("sampled", F.lit(True)))
+        features = TextFeatures(texts(documents).join(sample, "doc_id"))
+        rows = versioned(documents).select(*DOCUMENT, features(F.col("text")).alias("features"))
+        marked = shuffle_join(rows, marks.withColumn("trusted", F.lit(True)), ["doc_id"], "left")
+        described = materialize(marked.join(sample, "doc_id", "left").fillna(False))
+        return cls(features, fit(described, penalty), described)
 
+    def score(self, text: Column) -> Column:
+        """The probability that any text is good."""
+        return self.model.score(self.features(text))
 
-def fit(described: DataFrame, sample_rows: int = 20_000, penalty: float = 0.5) -> QualityModel:
-    """Learn from the result of `describe`; all its rows, the trusted ones too, are the unlabelled set.
+    def scores(self) -> DataFrame:
+        """`doc_id`, `version` and `score` of every row that was learnt from, without reading the texts again."""
+        return self.described.select(*DOCUMENT, self.model.score(F.col("features")).alias("score"))
 
-    The positives are at most `sample_rows` trusted rows, drawn by hash; the unlabelled loss and the prior
-    cover every row. A first model sees half of the positives, and the prior is counted against the other half.
-    """
-    rows = described.withColumn("lot", F.xxhash64("doc_id", "features"))
-    positives = _lowest_lots(rows.where("trusted"), sample_rows)
-    good = _matrix(positives["features"])
-    first = minimise_risk(good[positives["lot"].to_numpy() % 2 == 0], described, 0.5, penalty)
-    unseen = F.col("trusted") & (F.col("lot") % 2 != 0)
-    prior = estimate_prior(rows.select(first.score(F.col("features")).alias("score"), unseen.alias("trusted")))
-    return minimise_risk(good, described, 1.0 if prior is None else prior, penalty, first.weights)
+
+def _lowest_lots(ids: DataFrame, size: int) -> DataFrame:
+    """Lots are spread evenly, so a cut that about twice `size` ids pass spares sorting all the others."""
+    share, lot = 2 * size / max(ids.count(), 1), F.xxhash64("doc_id")
+    return ids.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
 
 
 def drop_low_quality(documents: DataFrame, trusted: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """All columns of the rows that score at least `threshold`. The texts are not shuffled.
+    """All columns of the rows that score at least `threshold`.
 
     Every row is scored by its text alone, null as empty, whatever its id. If no document is trusted there
     is no ground for rejecting one, and all stay.
     """
-    model = fit(describe(documents, trusted))
-    if not model.weights.any():
+    classifier = QualityClassifier.learn(documents, trusted)
+    if not classifier.model.weights.any():
         return documents
-    return documents.where(model.score(text_features(F.col("text"))) >= threshold)
+    return without(documents, classifier.scores().where(F.col("score") < threshold))
