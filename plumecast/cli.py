@@ -40,12 +40,13 @@ def job_arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
     if unknown := sorted(set(options) - set(list(parameters)[2:])):
         raise ValueError(f"{job.__name__} has no option {', '.join(unknown)}")
 
-    def convert(kind: Any, value: Any) -> Any:
+    def convert(parameter: inspect.Parameter, value: Any) -> Any:
         if not isinstance(value, dict):
             return value
-        return kind.from_dict(value) if issubclass(kind, Settings) else kind(**value)
+        kind = parameter.annotation
+        return kind.from_dict(value, parameter.default) if issubclass(kind, Settings) else kind(**value)
 
-    return {name: convert(parameters[name].annotation, value) for name, value in options.items()}
+    return {name: convert(parameters[name], value) for name, value in options.items()}
 
 
 def _read_settings(path: str) -> RunSettings:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, Folds, step_of
 from plumecast.execution import materialize_by
-from plumecast.forecasting.evaluation import Channels
-from plumecast.forecasting.model import INPUTS
+from plumecast.forecasting.model import INPUTS, Channels
 from plumecast.operators.panel import Panel, resample
 from plumecast.operators.records import LINE, cut_tracks, on_strict_calendar, problem_rows, to_tracks, with_problems
 from plumecast.operators.series import SERIES

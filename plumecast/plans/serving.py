@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, Folds, labelled_step
 from plumecast.execution import distribute, materialize, shuffle_join
-from plumecast.forecasting.history import learn_from_history, request_records
+from plumecast.forecasting.history import history_until, request_records
 from plumecast.forecasting.model import Forecaster
 from plumecast.operators import requests
 from plumecast.operators.interpolation import interpolate, with_values
@@ -35,7 +35,13 @@ def _compared_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def _admitted(
-    asked: DataFrame, data_dir: str, output: Folder, folds: Folds, training: TrainingSettings, most_paths: int | None
+    asked: DataFrame,
+    data_dir: str,
+    output: Folder,
+    folds: Folds,
+    training: TrainingSettings,
+    seed: int,
+    most_paths: int | None,
 ) -> tuple[Forecaster, DataFrame]:
     """The shared model and a record for each request that can be served; the others go to the table `refusals`.
 
@@ -54,8 +60,9 @@ def _admitted(
     output.write_table("refusals", checked.where("reason IS NOT NULL").select("request_id", "reason"))
 
     targets, cut = list(TARGETS), folds.first_forecast_origin(calendar.last)
-    learned = learn_from_history(series, targets, calendar, cut, folds.horizon, training)
-    return learned.model, request_records(checked.where("reason IS NULL"), series, targets, calendar, learned)
+    history = history_until(series, targets, calendar, cut, folds.horizon)
+    records = request_records(checked.where("reason IS NULL"), series, targets, calendar, history)
+    return history.learn(training, seed), records
 
 
 def _forecast_day() -> Column:
@@ -93,7 +100,7 @@ def answer_forecast_requests(
     """
     with publishing(output_folder(spark, output_dir, "answers", data_dir)) as output:
         asked = read_table(spark, data_dir, "forecast_requests")
-        model, records = _admitted(asked, data_dir, output, folds, training, MAX_SAMPLES)
+        model, records = _admitted(asked, data_dir, output, folds, training, seed, MAX_SAMPLES)
         records, levels = materialize(records), interval_levels(F.col("confidence"))
         output.write_table("sample_paths", _paths(model, records, seed))
         answers = model.quantiles(records, ["request_id"], levels, F.col("num_samples"), seed)
@@ -115,7 +122,7 @@ def requested_sample_paths(
     """
     with publishing(output_folder(spark, output_dir, "requested-paths", data_dir)) as output:
         asked = read_table(spark, data_dir, "forecast_requests").where(_WANTS_PATHS)
-        model, records = _admitted(asked, data_dir, output, folds, training, most_paths=None)
+        model, records = _admitted(asked, data_dir, output, folds, training, seed, most_paths=None)
         return output.write_table("sample_paths", _paths(model, records, seed))
 
 

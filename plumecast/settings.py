@@ -42,6 +42,8 @@ FILL_METHODS = {
 # The metrics of a training job, and their names in job listings.
 METRIC_NAMES = {"mean_wql": "test:mean_wQuantileLoss", "train_loss": "train:final_loss", "rmse": "test:RMSE"}
 
+FAMILIES = ("linear", "boosted", "recurrent")
+
 # Quantiles are read from all of a forecast's sample paths at once; more than these are refused.
 MAX_SAMPLES = 1_000_000
 
@@ -81,20 +83,20 @@ class Settings:
                     raise ValueError(f"{spec.name} must lie from {low} to {high}, not {value!r}")
 
     @classmethod
-    def from_dict(cls, document: Mapping[str, Any]) -> Self:
-        """Settings from parsed JSON. Absent keys take their defaults; unknown keys are refused."""
+    def from_dict(cls, document: Mapping[str, Any], defaults: Self | None = None) -> Self:
+        """Settings from parsed JSON. Absent keys take their usual or the given defaults; unknown keys are refused."""
         if not isinstance(document, Mapping):
             raise ValueError(f"{cls.__name__} must be given as an object, not {document!r}")
         kinds = {spec.name: spec.type for spec in dataclasses.fields(cls)}
         if unknown := sorted(set(document) - set(kinds)):
             raise ValueError(f"unknown keys in {cls.__name__}: {', '.join(unknown)}")
 
-        def convert(kind: type, value: Any) -> Any:
-            if issubclass(kind, Settings):
-                return kind.from_dict(value)
+        def convert(name: str, value: Any) -> Any:
+            if issubclass(kinds[name], Settings):
+                return kinds[name].from_dict(value, getattr(defaults or cls, name, None))
             return tuple(value) if isinstance(value, list) else value
 
-        return cls(**{name: convert(kinds[name], value) for name, value in document.items()})
+        return cls(**(vars(defaults) if defaults else {}) | {name: convert(name, document[name]) for name in document})
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ class TrendSettings(Settings):
     """The trend-season covariate. A season on `auto` is used once a series covers it twice.
 
     Lags may feed back explosively; `lag_overshoot` is how many spans of its range a series' future may then
-    lie outside that range.
+    lie outside that range. A series of fewer than `min_steps` steps is described by its mean alone.
     """
 
     changepoints: int = _within(5, 0, 100)
@@ -112,6 +114,7 @@ class TrendSettings(Settings):
     daily: str = _one_of("auto", ("auto", "on", "off"))
     lags: int = _within(0, 0, 366)
     lag_overshoot: float = _within(1.0, 0)
+    min_steps: int = _within(0, 0)
 
 
 @dataclass(frozen=True)
@@ -134,22 +137,42 @@ class SmoothingSettings(Settings):
         return range(self.min_season, self.max_season, self.season_step)
 
 
+@dataclass(frozen=True)
+class AutoencoderSettings(Settings):
+    """Four hidden layers: of `outer_units`, twice `inner_units`, and `outer_units` again. `penalty` is per step."""
+
+    outer_units: int = _within(64, 1, 512)
+    inner_units: int = _within(32, 1, 512)
+    epochs: int = _within(30, 1, 1000)
+    learning_rate: float = _within(0.01, 1e-5, 1)
+    penalty: float = _within(0.003, 1e-9, 1)
+
+
 @dataclass(frozen=True)
 class AnomalySettings(Settings):
-    """The expected share of outliers, and the rolling mean and power that smooth the signals."""
+    """The expected share of outliers, and the rolling mean and power that smooth the signals.
+
+    The whole network is judged by its leading principal `components`, or by a deep autoencoder.
+    """
 
     contamination: float = _within(0.05, 0.01, 0.5)
     window: int = _within(3, 1)
     power: int = _within(1, 1, 5)
     components: int = _within(3, 1, 32)
+    joint_model: str = _one_of("components", ("components", "autoencoder"))
+    autoencoder: AutoencoderSettings = AutoencoderSettings()
 
 
 @dataclass(frozen=True)
 class ClusterSettings(Settings):
-    """Clustering by shape. Series and centroids are always compared whole."""
+    """Clustering by shape. Series and centroids are always compared whole.
+
+    With a `band`, warping shifts time by at most that many steps, and takes linear instead of quadratic time.
+    """
 
     clusters: int = _within(5, 1, 100)
     iterations: int = _within(10, 1, 100)
+    band: int = _within(0, 0)
 
 
 @dataclass(frozen=True)
@@ -203,13 +226,44 @@ class FeatureSettings(Settings):
         return Folds(self.horizon, self.test_folds)
 
 
+@dataclass(frozen=True)
+class BoostingSettings(Settings):
+    """The trees of the boosted forecaster."""
+
+    trees: int = _within(40, 1, 1000)
+    depth: int = _within(4, 1, 8)
+    learning_rate: float = _within(0.2, 0.001, 1)
+
+
+@dataclass(frozen=True)
+class NetworkSettings(Settings):
+    """The recurrent network. `batch_size` is per task. A category enters as `embedding` numbers, or at 0 as a flag."""
+
+    context_length: int = _within(90, 1, 500)
+    layers: int = _within(3, 1, 8)
+    cells: int = _within(60, 1, 200)
+    embedding: int = _within(0, 0, 50)
+    dropout: float = _within(0.1, 0, 0.2)
+    learning_rate: float = _within(0.001, 1e-5, 0.1)
+    epochs: int = _within(20, 1, 1000)
+    batch_size: int = _within(16, 1, 1024)
+    sync_interval: int = _within(50, 1, 1000)
+    save_interval: int = _within(250, 1, 1000)
+
+
 @dataclass(frozen=True)
 class TrainingSettings(Settings):
-    """The shared forecaster, and the test RMSE in scaled units that it must stay under to go live."""
+    """The shared forecaster, and the test RMSE in scaled units that it must stay under to go live.
+
+    `penalty` shrinks linear weights and the leaves of trees. `context_length` also holds for the `network`.
+    """
 
     context_length: int = _within(90, 1, 500)
     penalty: float = _within(30.0, 1e-6, 1e6)
     max_rmse: float = _within(1.0, 0, 100)
+    family: str = _one_of("linear", FAMILIES)
+    boosting: BoostingSettings = BoostingSettings()
+    network: NetworkSettings = NetworkSettings(embedding=30)
 
 
 @dataclass(frozen=True)
@@ -224,18 +278,28 @@ class TuningSettings(Settings):
 
 
 @dataclass(frozen=True)
-class NetworkSettings(Settings):
-    """The recurrent network whose tensors are captured. `batch_size` is per task."""
+class NetworkTuningSettings(Settings):
+    """The Bayesian search over the recurrent network's settings. Ranges include their bounds."""
 
-    context_length: int = _within(90, 1, 500)
-    layers: int = _within(3, 1, 8)
-    cells: int = _within(60, 1, 200)
-    dropout: float = _within(0.1, 0, 0.2)
-    learning_rate: float = _within(0.001, 1e-5, 0.1)
-    epochs: int = _within(20, 1, 1000)
-    batch_size: int = _within(16, 1, 1024)
-    sync_interval: int = _within(50, 1, 1000)
-    save_interval: int = _within(250, 1, 1000)
+    trials: int = _within(6, 1, 50)
+    parallel_trials: int = _within(2, 1, 5)
+    objective: str = _one_of("rmse", METRIC_NAMES)
+    learning_rate: tuple = _within((0.0001, 0.01), 1e-5, 0.1)
+    epochs: tuple = _within((10, 20), 1, 1000)
+    cells: tuple = _within((50, 80), 1, 200)
+    layers: tuple = _within((1, 4), 1, 8)
+    context_length: tuple = _within((30, 360), 1, 500)
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        (lowest, highest), *counted = self.ranges.values()
+        if lowest == highest and math.prod(high - low + 1 for low, high in counted) < self.trials:
+            raise ValueError(f"the ranges hold fewer than {self.trials} different settings")
+
+    @property
+    def ranges(self) -> dict[str, tuple]:
+        counted = {name: getattr(self, name) for name in ("epochs", "cells", "layers", "context_length")}
+        return {"learning_rate": tuple(map(float, self.learning_rate))} | counted
 
 
 @dataclass(frozen=True)
@@ -268,7 +332,10 @@ class SourceSettings(Settings):
 
 @dataclass(frozen=True)
 class RunSettings(Settings):
-    """A whole run, from raw readings to published forecasts."""
+    """A whole run, from raw readings to published forecasts.
+
+    A recurrent forecaster is tuned by `network_tuning`, any other by `tuning`. Tensors are captured from `network`.
+    """
 
     source: SourceSettings = SourceSettings()
     output_dir: str = ""
@@ -281,6 +348,7 @@ class RunSettings(Settings):
     features: FeatureSettings = field(default_factory=FeatureSettings)
     training: TrainingSettings = TrainingSettings()
     tuning: TuningSettings = TuningSettings()
+    network_tuning: NetworkTuningSettings = NetworkTuningSettings()
     network: NetworkSettings = NetworkSettings()
     forecast: ForecastSettings = ForecastSettings()
 
