@@ -84,7 +84,8 @@ def test_imputation_matches_brute_force(spark, network_dir):
 def imputed(spark, values, **options):
     rows = [(str(name), "x", [None if np.isnan(v) else v for v in series]) for name, series in values.items()]
     series = spark.createDataFrame(rows, "station string, target string, value array<double>")
-    return np.array([row.value for row in sorted(impute_nearest(series, "value", len(values), **options).collect())]).T
+    filled = sorted(impute_nearest(series, "value", len(values), **options).collect())
+    return np.array([row.value for row in filled], float).T
 
 
 def test_imputation_over_many_blocks_and_tiles_breaks_exact_ties_by_time(spark):
@@ -100,10 +101,24 @@ def test_steps_without_any_value_take_the_mean_and_cost_no_distances(spark, monk
     values = pd.DataFrame(np.nan, range(200), range(5))
     values.iloc[5::20] = np.where(random.random((10, 5)) < gap_share, np.nan, random.normal(size=(10, 5)))
 
-    def among_ten_steps(block, offsets):
-        if len(block) != 10:
-            raise ValueError(f"{len(block)} steps are compared")
-        return distance_shares(block, offsets)
+    def among_ten_steps(left, right):
+        if np.isnan(np.hstack([left, right])).all(axis=0).any():
+            raise ValueError("an empty step is compared")
+        return distance_shares(left, right)
 
     monkeypatch.setattr(imputation, "_distance_shares", among_ten_steps)
     assert_allclose(imputed(spark, values), nearest_days(values), rtol=1e-12)
+
+
+def test_a_block_gets_only_two_stretches_of_each_series_and_late_series_find_far_donors(spark, monkeypatch):
+    random, distance_shares = np.random.default_rng(3), imputation._distance_shares
+    values = pd.DataFrame(random.normal(size=(400, 8)).cumsum(axis=0))
+    values = values.mask(np.arange(400)[:, None] < [0, 0, 30, 30, 210, 330, 399, 400])
+
+    def within_stretches(left, right):
+        if max(left.shape[1], right.shape[1]) > 64:
+            raise ValueError("a block holds more than its stretches")
+        return distance_shares(left, right)
+
+    monkeypatch.setattr(imputation, "_distance_shares", within_stretches)
+    assert_allclose(imputed(spark, values, side=64), nearest_days(values), rtol=1e-12)
