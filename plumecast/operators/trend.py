@@ -5,13 +5,15 @@ series finds the optimum that gradient descent would only approach.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.arrow import map_batches
+from plumecast.arrow import map_batches, map_rows
 from plumecast.execution import distribute
 from plumecast.operators.series import SERIES, spanning
 from plumecast.settings import TrendSettings
@@ -24,6 +26,15 @@ class _Season(NamedTuple):
     automatic_above: int
 
 
+class _Terms(NamedTuple):
+    """What a series is fitted with, besides its mean."""
+
+    slope: bool = False
+    changepoints: int = 0
+    lags: int = 0
+    seasons: tuple[_Season, ...] = ()
+
+
 # Three harmonics of a 7-day period are the same as one effect per weekday.
 _SEASONS = {
     "H": (_Season("daily", 24, 6, 47), _Season("weekly", 168, 4, 335), _Season("yearly", 8766, 6, 17520)),
@@ -52,7 +63,8 @@ def with_trend_curve(
     estimates past the series' end. Dependent terms, as in a constant series, do no harm.
 
     A short series gets the terms that its length supports: a slope from four steps on, every season that it
-    covers twice, a lag per four steps, and as many changepoints as leave two steps for each term.
+    covers twice, a lag per four steps, and as many changepoints as leave two steps for each term. `trend_terms`
+    tells which those are.
     """
 
     def curves(batch: list[np.ndarray], aheads: np.ndarray) -> Iterator[tuple]:
@@ -88,24 +100,78 @@ def forecast_trend(
     )
     keep = [*SERIES, "last_step"]
     paths = map_batches(knots, forecasts, reads=["offsets", "value"], returns="estimates array<double>", keep=keep)
-    rows = paths.select(*keep, F.posexplode("estimates"))
+    return _by_horizon(paths)
+
+
+def forecast_each_step(
+    series: DataFrame, horizon: int, frequency: str = "D", settings: TrendSettings = TrendSettings()
+) -> DataFrame:
+    """Per series, the `estimate` at each `horizon` and `step` after its end, from a separate fit for each horizon.
+
+    The lags of a fit are the values of `filled` that were the latest that many steps before, so no estimate feeds
+    another. A horizon for which a series is too short to give an example is estimated by its mean.
+    """
+
+    def forecasts(batch: list[np.ndarray]) -> Iterator[tuple]:
+        design = _designer(frequency, settings, max(map(len, batch)) + horizon)
+        for values in batch:
+            terms, lags = design(len(values), len(values) + horizon)
+            yield (np.array([_fit_ahead(terms, values, lags, ahead) for ahead in range(1, horizon + 1)]),)
+
+    keep, spread = [*SERIES, "last_step"], distribute(series, *SERIES)
+    paths = map_batches(spread, forecasts, reads=["filled"], returns="estimates array<double>", keep=keep)
+    return _by_horizon(paths)
+
+
+def trend_terms(series: DataFrame, frequency: str = "D", settings: TrendSettings = TrendSettings()) -> DataFrame:
+    """Per series that has knots, the `steps` it spans and the terms that its length supports, up to those set."""
+
+    def describe(steps: int) -> tuple:
+        terms = _supported_terms(int(steps), frequency, settings)
+        return terms.slope, terms.changepoints, terms.lags, ",".join(season.name for season in terms.seasons)
+
+    spans = spanning(series).withColumn("steps", F.col("last_step") - F.col("first_step") + 1)
+    returns = "slope boolean, changepoints int, lags int, seasons string"
+    return map_rows(spans, describe, reads=["steps"], returns=returns, keep=[*SERIES, "steps"])
+
+
+def _by_horizon(paths: DataFrame) -> DataFrame:
+    rows = paths.select(*SERIES, "last_step", F.posexplode("estimates"))
     return rows.selectExpr(*SERIES, "last_step + pos + 1 AS step", "pos + 1 AS horizon", "col AS estimate")
 
 
+def _supported_terms(known: int, frequency: str, settings: TrendSettings) -> _Terms:
+    if known < max(settings.min_steps, _FOUR_WEEKS["D"] if frequency == "D" else 2 * _STEPS_PER_TERM):
+        return _Terms()
+    modes = {season: getattr(settings, season.name) for season in _SEASONS[frequency]}
+    seasons = tuple(s for s, mode in modes.items() if mode == "on" or (mode == "auto" and known > s.automatic_above))
+    lags = min(settings.lags, known // _STEPS_PER_LAG)
+    spare = (known - lags) // _STEPS_PER_TERM - 2 - sum(2 * season.harmonics for season in seasons) - lags
+    return _Terms(True, max(0, min(settings.changepoints, spare)), lags, seasons)
+
+
+def _designer(frequency: str, settings: TrendSettings, longest: int) -> Callable[[int, int], tuple[np.ndarray, int]]:
+    """A function from a series' known and whole length to its terms and lags. All share one table of waves."""
+    waves = cache(partial(_waves, length=longest))
+
+    def design(known: int, length: int) -> tuple[np.ndarray, int]:
+        terms = _supported_terms(known, frequency, settings)
+        if not terms.slope:
+            return np.ones((1, length)), 0
+        trend = _trend_terms(known, length, terms.changepoints, settings.changepoint_range)
+        return np.vstack([trend, *(waves(season)[:, :length] for season in terms.seasons)]), terms.lags
+
+    return design
+
+
 def _fitter(frequency: str, settings: TrendSettings, longest: int) -> Callable[[np.ndarray, int], np.ndarray]:
-    """A function from a series to its curve of a given length. All series share one table of waves."""
-    seasons = [season for season in _SEASONS[frequency] if getattr(settings, season.name) != "off"]
-    waves = {season: _waves(season, longest) for season in seasons}
+    """A function from a series to its curve of a given length."""
+    design = _designer(frequency, settings, longest)
 
     def fit(values: np.ndarray, length: int) -> np.ndarray:
-        known = len(values)
-        if known < (_FOUR_WEEKS["D"] if frequency == "D" else 2 * _STEPS_PER_TERM):
+        terms, lags = design(len(values), length)
+        if len(terms) == 1:
             return np.full(length, values.mean())
-        used = [waves[s][:, :length] for s in seasons if getattr(settings, s.name) == "on" or known > s.automatic_above]
-        lags = min(settings.lags, known // _STEPS_PER_LAG)
-        spare = (known - lags) // _STEPS_PER_TERM - 2 - sum(map(len, used)) - lags
-        changepoints = max(0, min(settings.changepoints, spare))
-        terms = np.vstack([_trend_terms(known, length, changepoints, settings.changepoint_range), *used])
         return _fit_with_lags(terms, values, lags, settings.lag_overshoot) if lags else _fit(terms, values)
 
     return fit
@@ -136,10 +202,17 @@ def _fit_with_lags(terms: np.ndarray, values: np.ndarray, lags: int, overshoot:
     known, length = len(values), terms.shape[1]
     mean, size = values.mean(), np.abs(values).max() or 1.0
     path = np.pad((values - mean) / size, (0, length - known))
-    design = np.hstack([terms[:, lags:known].T, np.lib.stride_tricks.sliding_window_view(path[: known - 1], lags)])
+    design = np.hstack([terms[:, lags:known].T, sliding_window_view(path[: known - 1], lags)])
     weights = np.linalg.lstsq(design, path[lags:known], rcond=_RANK_TOLERANCE)[0]
     margin = overshoot * (np.ptp(path) or 1.0)
     lowest, highest = path.min() - margin, path.max() + margin
     for step in range(known, length):
         path[step] = np.clip(np.concatenate([terms[:, step], path[step - lags : step]]) @ weights, lowest, highest)
     return mean + size * np.concatenate([np.full(lags, np.nan), design @ weights, path[known:]])
+
+
+def _fit_ahead(terms: np.ndarray, values: np.ndarray, lags: int, ahead: int) -> float:
+    mean, size = values.mean(), np.abs(values).max() or 1.0
+    path, steps = (values - mean) / size, np.r_[ahead + lags - 1 if lags else 0 : len(values), len(values) - 1 + ahead]
+    design = np.hstack([terms[:, steps].T, path[steps[:, None] - ahead - np.arange(lags)]])
+    return mean + size * design[-1] @ np.linalg.lstsq(design[:-1], path[steps[:-1]], rcond=_RANK_TOLERANCE)[0]

@@ -14,7 +14,7 @@ from plumecast.operators.smoothing import (
     with_estimates,
     with_smoothing_covariate,
 )
-from plumecast.operators.trend import forecast_trend, with_trend_curve
+from plumecast.operators.trend import forecast_each_step, forecast_trend, with_trend_curve
 from plumecast.plans.inputs import daily_series, daily_series_and_calendar
 from plumecast.settings import SmoothingSettings, TrendSettings
 from plumecast.sources.readings import read_observations
@@ -95,6 +95,15 @@ def trend_season_with_lags(spark: SparkSession, data_dir: str, lags: int = 7, mi
     return cells.select(*SERIES, labelled_step(), "filled", F.col("curve").alias("estimate"))
 
 
+def trend_season_multistep_forecast(
+    spark: SparkSession, data_dir: str, lags: int = 7, horizon: int = 15, min_days: int = 56
+) -> DataFrame:
+    """The next days of every series from trend, seasons and its last days, with a separate fit for each day ahead."""
+    filled = interpolate(spanning(daily_series(spark, data_dir), min_days))
+    forecasts = forecast_each_step(filled, horizon, "D", TrendSettings(lags=lags))
+    return forecasts.select(*SERIES, "horizon", labelled_step(), "estimate")
+
+
 def hourly_trend_season_forecast(
     spark: SparkSession, data_dir: str, settings: TrendSettings = TrendSettings(), horizon: int = 15
 ) -> DataFrame:
