@@ -9,6 +9,8 @@ from plumecast.execution import evaluate_once
 from plumecast.functions.arrays import array_mean, let, sorted_percentile
 from plumecast.functions.numbers import denoised, usable_scale
 from plumecast.operators.metrics import BOUNDS
+from plumecast.operators.order_statistics import exact_percentiles
+from plumecast.operators.series import SERIES
 from plumecast.settings import TARGETS
 
 # The rank error of a sketch is at most 1 / accuracy.
@@ -70,3 +72,10 @@ def sketch_robust_scaler(observations: DataFrame, targets: Mapping[str, str] = T
     stations = observations.groupBy("station").agg(F.array(*map(sketch, targets, targets.values())).alias("sketches"))
     series = stations.select("station", F.inline_outer("sketches")).where("n > 0")
     return series.withColumn("scale", usable_scale(F.col("q3") - F.col("q1")))
+
+
+def select_robust_scaler(measurements: DataFrame) -> DataFrame:
+    """The columns of `sketch_robust_scaler` without any error, from a row per series and raw `value`."""
+    quartiles = (F.col("percentiles")[place].alias(name) for place, name in enumerate(["q1", "center", "q3"]))
+    series = exact_percentiles(measurements, SERIES, [0.25, 0.5, 0.75]).select(*SERIES, "n", *quartiles)
+    return series.withColumn("scale", usable_scale(F.col("q3") - F.col("q1")))

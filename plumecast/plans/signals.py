@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.calendars import labelled_step
-from plumecast.execution import distribute
+from plumecast.execution import distribute, materialize, materialize_by
 from plumecast.functions.numbers import denoised
+from plumecast.operators.autoencoder import train_autoencoder
 from plumecast.operators.interpolation import interpolate, with_values
-from plumecast.operators.joint import joint_signals
+from plumecast.operators.joint import joint_signals, reconstructed_cells, residual_signals
+from plumecast.operators.panel import measurements
 from plumecast.operators.rolling import rolling_power, rolling_sum
-from plumecast.operators.scaling import scaled, sketch_robust_scaler, standardized, with_robust_scaler
+from plumecast.operators.scaling import (
+    scaled,
+    select_robust_scaler,
+    sketch_robust_scaler,
+    standardized,
+    with_robust_scaler,
+)
 from plumecast.operators.series import SERIES, align, in_time_order, spanning, unpack
 from plumecast.operators.tails import network_totals, sketch_tail_scores, with_tail_scores, with_tail_signals
+from plumecast.operators.trend import with_trend_curve
 from plumecast.plans.inputs import daily_grid, daily_panel, daily_series, daily_series_and_calendar
 from plumecast.settings import AnomalySettings
 from plumecast.sources.readings import read_observations
@@ -40,6 +49,11 @@ def approx_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketch_robust_scaler(read_observations(spark, data_dir))
 
 
+def exact_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of every series' raw measurements, found without sorting any series or holding it in a task."""
+    return select_robust_scaler(measurements(read_observations(spark, data_dir)))
+
+
 def rolling_series_windows(spark: SparkSession, data_dir: str, width: int = 7, power: int = 2) -> DataFrame:
     """Every daily series' rolling sum, its rolling mean raised to a power, and the next day's value."""
     return daily_grid(spark, data_dir).select(
@@ -88,3 +102,36 @@ def joint_extremeness(spark: SparkSession, data_dir: str, settings: AnomalySetti
     series, calendar = daily_series_and_calendar(spark, data_dir)
     signals = joint_signals(align(with_values(spanning(series)), calendar, "value"), "value", calendar, settings)
     return signals.select(labelled_step(), "score", "label", "score_smooth", "label_sum")
+
+
+def autoencoder_anomaly_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AnomalySettings = AnomalySettings(),
+    horizon: int = 15,
+    seed: int = 0,
+) -> DataFrame:
+    """Signal the days whose covariates a deep autoencoder reconstructs worst, with each series' part in the error.
+
+    Publishes the smoothed signals per day as `joint_score` and `joint_label`, and the network as `series_weights`
+    and `hidden_layers.json`.
+    """
+    series, calendar = daily_series_and_calendar(spark, data_dir)
+    extended = calendar.extended(horizon)
+    curves = with_trend_curve(interpolate(spanning(series)), extended.last - F.col("last_step"))
+    vector = F.transform(standardized("curve"), lambda value: F.coalesce(denoised(value), F.lit(0.0)))
+    vectors = materialize_by(align(curves, extended, "curve").select(*SERIES, vector.alias("vector")), *SERIES)
+
+    model = train_autoencoder(vectors, extended.length, settings.autoencoder, seed)
+    signals = materialize(residual_signals(vectors, model.patterns, extended, settings))
+    with publishing(output_folder(spark, output_dir, "autoencoder", data_dir)) as output:
+        for name, column in {"joint_score": "score_smooth", "joint_label": "label_sum"}.items():
+            output.write_table(name, signals.select(labelled_step(), F.col(column).alias(name)))
+        output.write_table("series_weights", model.series_weights)
+        output.write_json("hidden_layers.json", [layer.tolist() for layer in model.hidden])
+
+    # The signals have one row per day.
+    cells = reconstructed_cells(vectors, model.patterns, extended).join(F.broadcast(signals), "step")
+    named = cells.withColumnRenamed("vector", "standardized")
+    return named.select(*SERIES, labelled_step(), "standardized", "reconstructed", *signals.drop("step").columns)
