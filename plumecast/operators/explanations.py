@@ -2,7 +2,7 @@
 
 An *explanation* is one row about one explained series, over N steps from `first_step` and F `features`:
 `bases` (N), `phis` and `feature_values` (N by F), and perhaps `interactions` (N by F by F). Each view is
-computed on that row and then laid out as rows, so none needs a shuffle. `keys` names the columns that
+computed on that row and then laid out as rows, so none needs a join. `keys` names the columns that
 a view keeps to tell explanations apart.
 """
 
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.arrow import map_rows
-from plumecast.execution import evaluate_once
+from plumecast.execution import distribute, evaluate_once
 from plumecast.functions.arrays import array_mean, array_sum, indices
 from plumecast.functions.numbers import rounded
+from plumecast.operators.linkage import complete_linkage_order
 from plumecast.operators.series import unpack
 
 
@@ -42,6 +43,10 @@ def _in_order(array: str) -> Column:
     return F.transform("order", lambda index: F.col(array)[index])
 
 
+def _present(explanations: DataFrame, **singular: str) -> dict[str, str]:
+    return {array: name for array, name in singular.items() if array in explanations.columns}
+
+
 def with_predictions(explanations: DataFrame) -> DataFrame:
     """Add `predictions`: each step's base plus its attributions."""
     return explanations.withColumn("predictions", F.zip_with("bases", "phis", _prediction))
@@ -49,12 +54,8 @@ def with_predictions(explanations: DataFrame) -> DataFrame:
 
 def attribution_rows(explanations: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per step and feature: feature_value, phi and base; y, prediction and standard_error if present."""
-
-    def present(**singular: str) -> dict[str, str]:
-        return {array: name for array, name in singular.items() if array in explanations.columns}
-
-    per_step = present(bases="base", ys="y", predictions="prediction")
-    per_feature = present(feature_values="feature_value", phis="phi", standard_errors="standard_error")
+    per_step = _present(explanations, bases="base", ys="y", predictions="prediction")
+    per_feature = _present(explanations, feature_values="feature_value", phis="phi", standard_errors="standard_error")
     steps = unpack(explanations, *per_step, *per_feature, keep=[*keys, "features"])
     rows = steps.select(*keys, "step", *per_step, F.inline(F.arrays_zip("features", *per_feature)))
     return rows.withColumnsRenamed({"features": "feature"} | per_step | per_feature)
@@ -120,11 +121,15 @@ def dependence(explanations: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _around(explanations: DataFrame, step: int, reach: int, *arrays: str) -> DataFrame:
+    start = F.greatest(F.col("anchor") - reach, F.lit(0))
+    window = {name: F.slice(name, start + 1, F.col("anchor") + reach - start) for name in arrays}
+    return _covering(explanations, step).withColumns(window | {"first_step": F.col("first_step") + start})
+
+
 def paths_around(explanations: DataFrame, keys: Sequence[str], step: int, reach: int = 10) -> DataFrame:
     """How predictions build up, least important feature first, on the steps in [step - reach, step + reach)."""
-    start = F.greatest(F.col("anchor") - reach, F.lit(0))
-    window = {name: F.slice(name, start + 1, F.col("anchor") + reach - start) for name in ("bases", "phis")}
-    near = _covering(explanations, step).withColumns(window | {"first_step": F.col("first_step") + start})
+    near = _around(explanations, step, reach, "bases", "phis")
     steps = unpack(_with_importances(near, descending=False), "bases", "phis", keep=[*keys, "features", "order"])
     path = steps.withColumn("phis", _in_order("phis")).select("*", F.posexplode("order").alias("rank", "i"))
     running = _prediction(F.col("bases"), F.slice("phis", 1, F.col("rank") + 1))
@@ -146,7 +151,8 @@ def interaction_rows(explanations: DataFrame, keys: Sequence[str], by_name: bool
 
     `entry` is the matrix entry. `effect` is the pair's whole effect: the matrix holds it in two halves.
     """
-    arrays = ["interactions", "feature_values", "bases", *({"predictions"} & set(explanations.columns))]
+    optional = _present(explanations, ys="y", predictions="prediction")
+    arrays = ["interactions", "feature_values", "bases", *optional]
     steps = unpack(_with_pairs(explanations, by_name), *arrays, keep=[*keys, "features", "pairs"])
     return steps.select("*", F.inline("pairs")).selectExpr(
         *keys,
@@ -158,7 +164,7 @@ def interaction_rows(explanations: DataFrame, keys: Sequence[str], by_name: bool
         "interactions[a][b] AS entry",
         "interactions[a][b] * IF(a = b, 1, 2) AS effect",
         "bases AS base",
-        *(["predictions AS prediction"] if "predictions" in arrays else []),
+        *(f"{array} AS {name}" for array, name in optional.items()),
     )
 
 
@@ -177,6 +183,27 @@ def interaction_strengths(explanations: DataFrame, keys: Sequence[str]) -> DataF
     return ranked.selectExpr(*keys, "pair.*", "rank + 1 AS place")
 
 
+def interaction_paths_around(explanations: DataFrame, keys: Sequence[str], step: int, reach: int = 10) -> DataFrame:
+    """`paths_around` by main effects and whole pair effects. All paths start from the base of the first step."""
+
+    def effect(matrix: Column, pair: Column) -> Column:
+        return matrix[pair["a"]][pair["b"]] * F.when(pair["a"] == pair["b"], 1).otherwise(2)
+
+    def ranked(pair: Column) -> Column:
+        strength = rounded(array_mean(F.col("interactions"), lambda matrix: F.abs(effect(matrix, pair))))
+        names = (F.col("features")[pair[side]].alias(f"feature_{side}") for side in "ab")
+        return F.struct(strength, F.struct(*names).alias("names"), pair.alias("pair"))
+
+    near = _around(explanations.withColumn("base", F.col("bases")[0]), step, reach, "interactions")
+    ordered = evaluate_once(_with_pairs(near, by_name=True), "order", F.sort_array(F.transform("pairs", ranked)))
+    steps = unpack(ordered, "interactions", keep=[*keys, "base", "order"])
+    effects = F.transform("order.pair", lambda pair: effect(F.col("interactions"), pair))
+    path = steps.withColumn("effects", effects).select("*", F.posexplode("order").alias("rank", "entry"))
+    return path.withColumn("running", _prediction(F.col("base"), F.slice("effects", 1, F.col("rank") + 1))).selectExpr(
+        *keys, "step", "entry.names.*", "rank + 1 AS path_step", "effects[rank] AS effect", "running"
+    )
+
+
 def draw_steps(explanations: DataFrame, keys: Sequence[str], draws: int = 100, seed: int = 0) -> DataFrame:
     """Up to `draws` steps of each explanation, with replacement. A draw depends only on the seed and the keys."""
     size = F.size("bases")
@@ -204,3 +231,13 @@ def similarity_order(explanations: DataFrame, keys: Sequence[str]) -> DataFrame:
     returns = "score array<double>, position array<int>"
     projected = map_rows(explanations, project, reads=["phis"], returns=returns, keep=[*keys, "first_step"])
     return unpack(projected, "score", "position", keep=keys)
+
+
+def dendrogram_order(explanations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per step: its `position` when the steps are clustered hierarchically by their attributions, and the `height`
+    of the merge that united it with the step one position before.
+    """
+    returns = "position array<int>, height array<double>"
+    spread = distribute(explanations.select(*keys, "first_step", "phis"), *keys)
+    ordered = map_rows(spread, complete_linkage_order, reads=["phis"], returns=returns, keep=[*keys, "first_step"])
+    return unpack(ordered, "position", "height", keep=keys)

@@ -64,6 +64,13 @@ def decision_paths(spark: SparkSession, data_dir: str, day: str = "2016-12-01",
     return _dated(explanations.paths_around(_bundles(spark, data_dir), _ID, day_step(day), reach))
 
 
+def interaction_decision_paths(
+    spark: SparkSession, data_dir: str, day: str = "2016-12-01", reach: int = 10
+) -> DataFrame:
+    """How predictions build up from main effects and pairwise interactions on the days around a chosen one."""
+    return _dated(explanations.interaction_paths_around(_bundles(spark, data_dir), _ID, day_step(day), reach))
+
+
 def interaction_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day and pair of features, both values and the pair's whole effect, or a feature's main effect."""
     return _dated(explanations.interaction_rows(_bundles(spark, data_dir), _ID).drop("entry", "base"))
@@ -82,3 +89,8 @@ def sample_explanations(spark: SparkSession, data_dir: str, draws: int = 100, se
 def explanation_similarity_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of every explanation in an order that puts days with similar attributions together."""
     return _dated(explanations.similarity_order(_bundles(spark, data_dir), _ID))
+
+
+def explanation_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of every explanation as leaves of a complete-linkage tree; a large height starts a new group of days."""
+    return _dated(explanations.dendrogram_order(_bundles(spark, data_dir), _ID))

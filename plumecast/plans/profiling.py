@@ -9,6 +9,7 @@ from plumecast.calendars import labelled_step
 from plumecast.execution import distribute, materialize
 from plumecast.functions.arrays import sample_indices
 from plumecast.operators import profiles
+from plumecast.operators.concordance import concordance
 from plumecast.operators.features import build_covariates
 from plumecast.operators.panel import target_columns
 from plumecast.operators.series import SERIES, unpack
@@ -70,6 +71,12 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.correlations(panel.rows(), panel.targets)
 
 
+def target_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many pairs of days each two targets of a station move alike or oppositely, and Kendall's tau-b."""
+    panel = daily_panel(spark, data_dir)
+    return concordance(panel.rows(), panel.targets)
+
+
 def station_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily table: its missing cells, and its complete, empty and duplicate days."""
     panel, calendar = daily_panel(spark, data_dir).materialized()

@@ -142,7 +142,7 @@ def warping_distance(a, b):
 
 
 def grow_tree(x, residual, depth):
-    """A tree by trying every split, as a function of a matrix of rows."""
+    """A tree by trying every split, as a function of a matrix of rows. A NaN takes each branch by its share."""
 
     def fit(part):
         return part.sum() ** 2 / (len(part) + 1)
@@ -156,7 +156,12 @@ def grow_tree(x, residual, depth):
         return lambda rows: np.full(len(rows), 0.3 * residual.sum() / (len(residual) + 1))
     left = x[:, feature] <= edge
     low, high = (grow_tree(x[side], residual[side], depth - 1) for side in (left, ~left))
-    return lambda rows: np.where(rows[:, feature] <= edge, low(rows), high(rows))
+
+    def predict(rows):
+        share = np.where(np.isnan(rows[:, feature]), left.mean(), rows[:, feature] <= edge)
+        return share * low(rows) + (1 - share) * high(rows)
+
+    return predict
 
 
 def boost(x, y, count, depth):
