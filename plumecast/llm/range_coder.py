@@ -38,7 +38,9 @@ class _Mixer:
         self._unlearned: list[np.ndarray] = []
         self._steps = 0
         # Per context a guess above two bits of trust: first by the last symbol, then by a hash of the last two.
-        self._guesses = np.zeros(symbols + 2 ** (self._base_bits + 1), np.int32)
+        # The upper half tells when it was made. Where lanes teach one context at once, the last lane thus wins.
+        self._guesses = np.zeros(symbols + 2 ** (self._base_bits + 1), np.int64)
+        self._stamps = np.arange(lanes, dtype=np.int64) << 32
         self._successes = np.ones((3, 2 * (_FULL_TRUST + 1) ** 2), np.int64)
         self._slots = np.zeros((2, lanes), np.intp) + [[0], [symbols]]
         self._scrambled_last = np.zeros(lanes, np.uint32)
@@ -53,7 +55,7 @@ class _Mixer:
         self._owners = None
 
     def _predict(self) -> None:
-        self._entries = self._guesses.take(self._slots)
+        self._entries = self._guesses.take(self._slots).astype(np.int32)
         self._guess, self._trust = self._entries >> 2, self._entries & 3
         self._situation = self._trust[0] << 3 | self._trust[1] << 1 | (self._guess[0] == self._guess[1])
         shares = self._successes[1:] * (2**_WEIGHT_BITS - 1) // self._successes.sum(axis=0)
@@ -85,7 +87,8 @@ class _Mixer:
         self._successes += np.bincount(outcomes, minlength=self._successes.size).reshape(3, -1)
         entries = self._entries + ((right & (self._trust < _FULL_TRUST)).view(np.int8) + hits - 1)
         entries += ((symbols << 2) - entries) * (~right & (self._trust == 0))
-        self._guesses[self._slots.ravel()] = entries.ravel()
+        self._stamps += len(symbols) << 32
+        np.maximum.at(self._guesses, self._slots.ravel(), (self._stamps + entries).ravel())
         pair = (self._scrambled_last + symbols.view(np.uint32)) * _GOLDEN_RATIO
         self._slots[0], self._slots[1] = index, self._symbols + (pair >> 31 - self._base_bits)
         self._scrambled_last = symbols.view(np.uint32) * _GOLDEN_RATIO

@@ -24,7 +24,9 @@ _PROBE = " th e\tin\ng\r\n\x0b\x0cIt 's 1 2 . . é  x, it's.,! e.g. " + "s".join
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}, or pass that folder")
+    return os.path.join(folder, name)
 
 
 class Encoder:

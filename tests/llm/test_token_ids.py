@@ -1,6 +1,8 @@
 import io
 import random
+import struct
 import zlib
+from bisect import bisect_right
 from itertools import accumulate
 
 import numpy as np
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from plumecast.llm import jobs, range_coder, token_store
 from plumecast.llm.tokenizing import Encoder, tokenizer_file
-from tests.llm.corpora import ODD_ROWS, in_order, prose, write_corpus
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, in_order, prose, write_corpus
 
 
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -32,6 +34,62 @@ def test_the_range_coder_round_trips(count, vocabulary):
     assert np.array_equal(range_coder.decode(range_coder.encode(ids)), ids)
 
 
+def decode_one_by_one(block: bytes) -> list[int]:
+    """The block format in whole numbers, lane by lane."""
+    count, _, size = struct.unpack_from("<III", block)
+    bitmap = "".join(f"{byte:08b}" for byte in zlib.decompress(block[12 : 12 + size]))
+    alphabet, lanes = [at for at, bit in enumerate(bitmap) if bit == "1"], -(-count // 512)
+    stored = (digit for (digit,) in struct.iter_unpack("<I", block[12 + size + 2 * lanes :]))
+    digits = [iter([next(stored) for _ in range(n)]) for n in struct.unpack_from(f"<{lanes}H", block, 12 + size)]
+    values, spans = [next(own) << 32 | next(own, 0) for own in digits], [2**64 - 1] * lanes
+
+    bits, seen = min(max(len(alphabet).bit_length() + 4, 12), 20), [0] * len(alphabet)
+    guesses, successes, decoded = {}, [[1, 1, 1] for _ in range(32)], [[0, 0] for _ in range(lanes)]
+    for step in range(-(-count // lanes)):
+        if step.bit_count() <= 1:
+            counts = seen if step else [1] * len(alphabet)
+            base = [1 + n * (2**bits - len(alphabet)) // sum(counts) for n in counts]
+            base[counts.index(max(counts))] += 2**bits - sum(base)
+        old_guesses, old_successes = dict(guesses), [list(row) for row in successes]
+        for lane, symbols in enumerate(decoded):
+            pair = (symbols[-2] * 0x9E3779B1 + symbols[-1]) * 0x9E3779B1 % 2**32
+            contexts = (1, symbols[-1]), (2, pair >> 31 - bits)
+            (first, first_trust), (second, second_trust) = made = [old_guesses.get(key, (0, 0)) for key in contexts]
+            situation = 8 * first_trust + 2 * second_trust + (first == second)
+            shares = [n * 1023 // sum(old_successes[situation]) for n in old_successes[situation][1:]]
+            widths = [(1024 - sum(shares)) * width for width in base]
+            widths[first] += shares[0] << bits
+            widths[second] += shares[1] << bits
+
+            unit, starts = spans[lane] >> bits + 10, [0, *accumulate(widths)]
+            symbol = bisect_right(starts, values[lane] // unit) - 1
+            values[lane], spans[lane] = values[lane] - starts[symbol] * unit, widths[symbol] * unit
+            if spans[lane] < 2**32:
+                values[lane], spans[lane] = values[lane] << 32 | next(digits[lane], 0), spans[lane] << 32
+
+            symbols.append(symbol)
+            seen[symbol] += 1
+            successes[situation][2 if symbol == second else symbol == first] += 1
+            for key, (guess, trust) in zip(contexts, made):
+                wrong = (guess, trust - 1) if trust else (symbol, 0)
+                guesses[key] = (guess, min(trust + 1, 3)) if guess == symbol else wrong
+    return [alphabet[symbol] for symbols in decoded for symbol in symbols[2:]][:count]
+
+
+@pytest.mark.parametrize("count", [1, 513, 9000])
+def test_a_plain_decoder_reads_the_blocks(count):
+    ids = (np.random.default_rng(count).random(count) ** 4 * 40).astype(np.uint32) * 7
+    assert decode_one_by_one(range_coder.encode(ids)) == ids.tolist()
+
+
+def test_a_stored_block_stays_readable():
+    block = bytes.fromhex(
+        "4c0400004ed8ced90f000000789c3bc0000206609207000b2900fd02000300030027000ac3e91ce171fdf171d390e95112ffea55"
+        "9000f3eee55b744f7488ad4b52"
+    )
+    assert range_coder.decode(block).tolist() == [n % 3 * 50 + (n % 97 == 0) for n in range(1100)]
+
+
 def test_each_order_of_context_shortens_the_code():
     def bits_per_id(ids) -> float:
         return 8 * len(range_coder.encode(np.array(ids, np.uint32).ravel())) / np.size(ids)
@@ -66,6 +124,13 @@ def test_a_store_of_many_blocks_gives_back_all_ids_in_order(odd_corpus, folder,
 
 
 def test_the_job_reports_places_and_checksums(spark, tmp_path, library_ids):
-    rows = jobs.store_token_ids(spark, write_corpus(tmp_path, [(5, "Hello there"), (1, None)])).collect()
-    checksums = [zlib.crc32(np.array([*library_ids(text), 2], "<u4")) for text in (None, "Hello there")]
-    assert in_order(rows) == [(1, 0, 1, checksums[0]), (5, 1, 3, checksums[1])]
+    rows = jobs.store_token_ids(spark, write_corpus(tmp_path, [(5, "Hello there"), (9, LONG_TEXT), (1, None)]))
+    empty, short, long = (np.array([*library_ids(text), 2], "<u4") for text in (None, "Hello there", LONG_TEXT))
+    expected = [(1, 0, 1, zlib.crc32(empty)), (5, 1, 3, zlib.crc32(short)), (9, 4, len(long), zlib.crc32(long))]
+    assert in_order(rows.collect()) == expected
+
+
+def test_a_missing_vocabulary_folder_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        tokenizer_file(jobs.WORD_TOKENIZER)
