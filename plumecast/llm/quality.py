@@ -166,11 +166,12 @@ def estimate_prior(scored: DataFrame) -> float | None:
 def fit(described: DataFrame, penalty: float = 0.4) -> QualityModel:
     """Learn from materialized rows of `features`; all of them, the `trusted` ones too, are the unlabelled set.
 
-    The positives are the distinct rows that are `sampled`. A first model sees half of them, and the prior is
+    The positives are the documents that are `sampled`. A first model sees half of them, and the prior is
     counted against the trusted rows of the other half.
     """
     is_seen = (F.xxhash64("features") % 2 == 0).alias("is_seen")
-    positives = described.where("sampled").select("features", is_seen).distinct().orderBy("features").toArrow()
+    sample = described.where("sampled").select(*DOCUMENT, "features", is_seen).dropDuplicates(DOCUMENT)
+    positives = sample.toArrow().sort_by([(name, "ascending") for name in DOCUMENT])
     good = _matrix(positives["features"])
     first = minimise_risk(good[positives["is_seen"].to_numpy()], described, 0.5, penalty)
     unseen = (F.col("trusted") & ~is_seen).alias("trusted")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plumecast.arrow import sum_partitions
 from plumecast.execution import materialize
@@ -118,21 +119,24 @@ def _variety(rows: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarr
 
 
 class TextFeatures:
-    """A column function from a text to its FEATURES. It knows the n-grams of a bounded sample of `trusted` texts."""
+    """A column function from a text to its FEATURES, by the n-grams of a bounded sample of `trusted` documents.
+
+    They are dealt by id to a few `tasks`, each of which counts a text only once.
+    """
 
     def __init__(self, trusted: DataFrame, tasks: int = 4):
         sizes = [2 * math.prod(shape) for shape in _FAMILIES]
 
         def count(batches: Iterator[list]) -> np.ndarray:
-            totals = [np.zeros(size) for size in sizes]
-            for rows in slabs(pa.record_batch({"text": pa.array(texts, pa.string())}) for (texts,) in batches):
+            totals, texts = [np.zeros(size) for size in sizes], {text for (some,) in batches for text in some}
+            for rows in slabs(pa.table({"text": pa.array(texts, pa.string())}).to_batches()):
                 for total, (cells, _) in zip(totals, _Slab(rows["text"]).grams()):
                     total += np.bincount(cells, minlength=len(total))
             return np.concatenate(totals)
 
-        distinct = materialize(trusted.select("text").repartition(tasks, "text").distinct()).coalesce(tasks)
+        dealt = materialize(trusted.repartitionById(tasks, F.hash("doc_id")).select("text"))
         tables = []
-        for counts, shape in zip(np.split(sum_partitions(distinct, count, sum(sizes)), np.cumsum(sizes)), _FAMILIES):
+        for counts, shape in zip(np.split(sum_partitions(dealt, count, sum(sizes)), np.cumsum(sizes)), _FAMILIES):
             of_other_half = counts.reshape(2, *shape)[::-1] + _SMOOTHING
             tables.append(np.log(of_other_half.sum(axis=2, keepdims=True) / of_other_half).astype(np.float32))
         self._surprises = trusted.sparkSession.sparkContext.broadcast(tables)
