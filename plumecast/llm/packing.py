@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumecast.execution import input_splits, task_count
 from plumecast.llm.batches import slabs
 from plumecast.llm.corpus import texts
 from plumecast.llm.tokenizing import ID_TYPE, as_binary, shared_encoder
@@ -98,10 +99,10 @@ def pack(
 ) -> DataFrame:
     """The pieces of all documents, each with its place in a sequence of at most `capacity` ids.
 
-    Documents are dealt by the hash of their id and text into streams, and a task packs one stream in id
-    order, so the result depends neither on the input's layout nor on the cluster. A document is cut only
-    where it exceeds a window, or when a stream ends and gaps of at least `min_gap` ids are closed; with
-    None they stay open.
+    Documents are dealt by the hash of their id and text into streams, each of which is packed in id order,
+    so the result depends neither on the input's layout nor on the cluster. A task takes as many streams as
+    make up one input split. A document is cut only where it exceeds a window, or when a stream ends and gaps
+    of at least `min_gap` ids are closed; with None they stay open.
 
     Columns: `doc_id`, `start`, `length`, `doc_tokens`, `sequence_id`, `offset`, and `ids` as little-endian
     unsigned 32-bit integers. Every row is packed, also a repeated one or one without id; a null or empty
@@ -111,6 +112,8 @@ def pack(
         raise ValueError("capacity and min_gap must be positive")
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
     streams = max(1, math.ceil(documents.count() / documents_per_stream))
+    streams_per_task = max(1, streams // max(task_count(documents.sparkSession), input_splits(documents)))
+    tasks = math.ceil(streams / streams_per_task)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Piece]]:
         for rows in slabs(batches, _TEXT_BYTES):
@@ -127,7 +130,7 @@ def pack(
     return (
         texts(documents)
         .withColumn("stream", F.pmod(F.xxhash64("doc_id", "text"), F.lit(streams)).cast("int"))
-        .repartitionById(streams, "stream")
+        .repartitionById(tasks, F.col("stream") % tasks)
         .sortWithinPartitions("stream", "doc_id", "text")
         .mapInArrow(run, ", ".join([*(f"`{name}` long" for name in _NUMBERS), "ids binary"]))
     )
