@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumecast.execution import materialize, shuffle_join
-from plumecast.functions.arrays import indices
+from plumecast.functions.arrays import head
 from plumecast.llm.batches import (
     WorkerCache,
     bounds_of,
@@ -88,7 +88,8 @@ def index_items(benchmark: DataFrame, settings: LeakSettings, shard_words: int)
     )
     count, total = items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(1))).first()
 
-    pairs = F.transform(indices(F.col("length")), lambda at: F.concat_ws(" ", *(F.get("words", at + n) for n in (0, 1))))
+    firsts = head(F.col("words"), F.col("length"))
+    pairs = F.transform(firsts, lambda word, at: F.concat_ws(" ", word, F.get("words", at + 1)))
     postings = (
         items.select("item", "length", F.posexplode(pairs).alias("place", "term"))
         .groupBy("item", "length", "term")

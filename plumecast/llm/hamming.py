@@ -86,7 +86,7 @@ def hamming_links(nodes: DataFrame, max_distance: int, segments: int | None = No
     split = split_bits(segments, max_distance) if segments else cheapest_split(count, max_distance)
     routes = [route for segment in split for route in segment.routes()]
     pieces = [F.shiftrightunsigned("fingerprint", route.segment.shift).bitwiseAND(route.piece) for route in routes]
-    filed = spread(nodes.select("node", "fingerprint")).select("*", F.posexplode(F.array(pieces)).alias("route", "piece"))
+    filed = spread(nodes).select("node", "fingerprint", F.posexplode(F.array(pieces)).alias("route", "piece"))
 
     rows = count * len(routes)
     tasks = max(task_count(nodes.sparkSession), math.ceil(rows / _ROWS_PER_GROUP / _GROUPS_PER_TASK))

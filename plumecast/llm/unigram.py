@@ -34,6 +34,8 @@ class UnigramModel:
 
         A token seen c times among N, of which V are distinct, has the probability (c + s) / (N + s * (V + 1)).
         Tokens are the words, with A to Z in lower case, and the end; a null or empty text has only that.
+        Repeated rows and rows without an id are counted and scored like any other. Texts of any length are scored
+        whole, other columns are ignored, and no rows give no rows.
         """
         words, kinds = self.counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         tokens, end_known = words + self.documents, int(self.documents > 0)

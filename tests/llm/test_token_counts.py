@@ -11,7 +11,7 @@ from plumecast.llm import jobs
 from plumecast.llm.token_counts import TokenCounter, compile_model, with_token_counts
 from plumecast.llm.tokenizing import tokenizer_file
 from plumecast.llm.transducer import PLAIN_SYMBOLS, Transducer, merge_rules, prefix_counts
-from tests.llm.corpora import ODD_ROWS, in_order, write_corpus
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, in_order, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +60,9 @@ def test_other_kinds_of_vocabulary_are_refused():
 
 
 def test_the_job_counts_odd_rows(spark, tmp_path, library):
-    counts = [(doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in ODD_ROWS]
-    result = jobs.token_counts(spark, write_corpus(tmp_path, ODD_ROWS)).collect()
+    rows = [*ODD_ROWS, (20, LONG_TEXT)]
+    counts = [(doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows]
+    result = jobs.token_counts(spark, write_corpus(tmp_path, rows)).collect()
     assert in_order(result) == in_order((*row, row[2] > 4096) for row in counts)
 
 
