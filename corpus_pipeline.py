@@ -16,11 +16,13 @@ from plumecast.llm.packing import pack
 from plumecast.llm.quality import drop_low_quality
 from plumecast.llm.simhash import drop_near_copies
 from plumecast.llm.tokenizing import tokenizer_file
+from plumecast.session import prefer_small_batches
 from plumecast.storage import output_folder, publishing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose text, null as empty, the classifier accepts; all of them if none is trusted."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs, jobs.trusted_documents(spark, sf_dir), jobs.QUALITY_THRESHOLD)
 
 
@@ -31,16 +33,19 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of close fingerprints; texts without words are one group."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that hold no benchmark item, among them all null and empty texts."""
+    prefer_small_batches(spark)
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the pieces of all rows with their places in the sequences and their `ids`; an empty text is one end id."""
+    prefer_small_batches(spark)
     pieces = pack(docs, tokenizer_file(jobs.WORD_TOKENIZER), jobs.PACKING_END_ID, jobs.SEQUENCE_TOKENS)
     return jobs.piece_report(pieces, "ids")
 

@@ -22,6 +22,7 @@ _DEFAULTS = {
     # Recording a Python call site per column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=512m"
 
 
@@ -45,6 +46,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python tasks 4 MB at a time, unless the session sets a size of its own.
+
+    The JVM and the Python worker both keep room for the largest batch that they have ever held, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def shared_path(spark: SparkSession) -> str:
     """The folder for checkpoints and unnamed outputs: `spark.checkpoint.dir`.
 
