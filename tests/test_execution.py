@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plumecast import arrow
 from plumecast.execution import distribute, materialize, skew_join
 from plumecast.plans import gaps, grids, serving, signals, stored_runs
-from plumecast.session import shared_path
+from plumecast.session import prefer_small_batches, shared_path
 from tests.building import write_tables
 
 
@@ -114,3 +114,11 @@ assert output_folder(spark, None, "job", "data").path == output.path
     subprocess.run([sys.executable, "-c", program], env=without_defaults, cwd=Path(__file__).parents[1], check=True)
     (folder,) = tmp_path.glob("plumecast-*")
     assert list(folder.rglob("*.parquet")) and not list(folder.rglob("rdd-*"))
+
+
+def test_small_batches_are_preferred_only_where_no_size_is_set(spark):
+    key, plain, tuned = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    tuned.conf.set(key, "32m")
+    for session in (plain, tuned):
+        prefer_small_batches(session)
+    assert (plain.conf.get(key), tuned.conf.get(key)) == ("4m", "32m")

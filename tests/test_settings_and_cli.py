@@ -5,6 +5,7 @@ import pytest
 
 from plumecast import cli
 from plumecast.calendars import Folds
+from plumecast.plans.features import hourly_feature_job
 from plumecast.plans.forecasts import rolling_backtest
 from plumecast.settings import ForecastSettings, RunSettings, SmoothingSettings, TrainingSettings
 
@@ -17,6 +18,13 @@ def test_settings_round_trip_through_json():
     assert RunSettings.from_dict(json.loads(json.dumps(dataclasses.asdict(settings)))) == settings
 
 
+def test_a_partial_object_keeps_the_other_defaults_of_its_place():
+    settings = RunSettings.from_dict(MINIMAL | {"training": {"network": {"epochs": 2}}, "network": {"epochs": 2}})
+    assert (settings.training.network.embedding, settings.network.embedding) == (30, 0)
+    (hourly,) = cli.job_arguments(hourly_feature_job, {"settings": {"clustering": {"clusters": 3}}}).values()
+    assert (hourly.fill_method, hourly.clustering.band, hourly.clustering.clusters) == ("linear", 168, 3)
+
+
 @pytest.mark.parametrize(
     "change",
     [
