@@ -42,11 +42,13 @@ def slabs(batches: Iterable[pa.RecordBatch], limit: int = SLAB_BYTES) -> Iterato
             yield batch[rows]
 
 
-def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def text_function(
+    function: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLAB_BYTES
+) -> Callable[[Column], Column]:
     """A column function that applies `function` to slabs of texts, with null as the empty text."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        runs = stretches(byte_sizes(texts) + _ROW_BYTES, SLAB_BYTES)
+        runs = stretches(byte_sizes(texts) + _ROW_BYTES, limit)
         return pa.concat_arrays([function(texts[rows].fill_null("")) for rows in runs])
 
     return F.arrow_udf(apply, returns)

@@ -16,8 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.arrow import sum_partitions
-from plumecast.execution import materialize
 from plumecast.llm.batches import (
     byte_sizes,
     joined_bytes,
@@ -40,6 +38,7 @@ _HASH_BITS = 18
 _FAMILIES = ((2 ** (_HASH_BITS - 8), 256), (1, 2**_HASH_BITS), (1, 2**_HASH_BITS), (256, len(_OPENINGS) + 1))
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.1
+_SLAB_BYTES, _PARTS_PER_TABLE = 2**19, 16
 # The surprise that each family forgives a text. A few odd joints, as around a number or a name, say nothing.
 _ALLOWANCES = (0, 0, 0, 20)
 
@@ -118,25 +117,41 @@ def _variety(rows: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarr
     return np.bincount(keys >> bits, minlength=count), most
 
 
-class TextFeatures:
-    """A column function from a text to its FEATURES, by the n-grams of a bounded sample of `trusted` documents.
+def _count_grams(documents: DataFrame, tasks: int) -> list[np.ndarray]:
+    """Each family's table of counts. Documents are dealt by id to `tasks`, each of which counts a text only once."""
+
+    def blank_tables() -> list[np.ndarray]:
+        return [np.zeros(2 * math.prod(shape), np.int64) for shape in _FAMILIES]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, seen = blank_tables(), set()
+        for rows in slabs(batches, _SLAB_BYTES):
+            if texts := set(rows["text"].to_pylist()) - seen:
+                seen |= texts
+                for total, (cells, _) in zip(totals, _Slab(pa.array(texts)).grams()):
+                    np.add.at(total, cells, 1)
+        for family, total in enumerate(totals):
+            for part, counts in enumerate(np.split(total, _PARTS_PER_TABLE)):
+                yield pa.record_batch({"family": [family], "part": [part], "counts": [counts.tobytes()]})
 
-    They are dealt by id to a few `tasks`, each of which counts a text only once.
-    """
+    def add_up(shares: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counts, np.int64) for counts in shares["counts"].to_pylist())
+        return shares[:1].set_column(2, "counts", [[total.astype(np.float32).tobytes()]])
 
-    def __init__(self, trusted: DataFrame, tasks: int = 4):
-        sizes = [2 * math.prod(shape) for shape in _FAMILIES]
+    schema = "family long, part long, counts binary"
+    shares = documents.repartitionById(tasks, F.hash("doc_id")).select("text").mapInArrow(count, schema)
+    tables = blank_tables()
+    for family, part, counts in shares.groupBy("family", "part").applyInArrow(add_up, schema).collect():
+        tables[family].reshape(_PARTS_PER_TABLE, -1)[part] = np.frombuffer(counts, np.float32)
+    return tables
 
-        def count(batches: Iterator[list]) -> np.ndarray:
-            totals, texts = [np.zeros(size) for size in sizes], {text for (some,) in batches for text in some}
-            for rows in slabs(pa.table({"text": pa.array(texts, pa.string())}).to_batches()):
-                for total, (cells, _) in zip(totals, _Slab(rows["text"]).grams()):
-                    total += np.bincount(cells, minlength=len(total))
-            return np.concatenate(totals)
 
-        dealt = materialize(trusted.repartitionById(tasks, F.hash("doc_id")).select("text"))
+class TextFeatures:
+    """A column function from a text to its FEATURES, by the n-grams of a bounded sample of `trusted` documents."""
+
+    def __init__(self, trusted: DataFrame, tasks: int = 8):
         tables = []
-        for counts, shape in zip(np.split(sum_partitions(dealt, count, sum(sizes)), np.cumsum(sizes)), _FAMILIES):
+        for counts, shape in zip(_count_grams(trusted, tasks), _FAMILIES):
             of_other_half = counts.reshape(2, *shape)[::-1] + _SMOOTHING
             tables.append(np.log(of_other_half.sum(axis=2, keepdims=True) / of_other_half).astype(np.float32))
         self._surprises = trusted.sparkSession.sparkContext.broadcast(tables)
@@ -151,4 +166,4 @@ class TextFeatures:
             features = np.column_stack(slab.form() + surprises).astype(np.float32)
             return pa.FixedSizeListArray.from_arrays(features.ravel(), FEATURES).cast(pa.list_(pa.float32()))
 
-        return text_function(describe, "array<float>")(text)
+        return text_function(describe, "array<float>", _SLAB_BYTES)(text)
