@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.llm import archives
-from plumecast.llm.corpus import DOCUMENT, read_table, whole_text
+from plumecast.llm.corpus import read_table, texts, whole_text
 from plumecast.llm.decontamination import find_leaks
 from plumecast.llm.exact_dedup import exact_copies
 from plumecast.llm.filter_audit import audit_filters, heuristic_filters
+from plumecast.llm.lookups import count_keys, sum_values
 from plumecast.llm.packing import pack
-from plumecast.llm.ppm import PpmModel
+from plumecast.llm.ppm import PpmModel, grams_of
 from plumecast.llm.pseudonyms import pseudonymize
 from plumecast.llm.quality import QualityClassifier
 from plumecast.llm.simhash import near_copies
@@ -17,13 +18,14 @@ from plumecast.llm.spelling import group_variants, word_occurrences
 from plumecast.llm.token_counts import with_token_counts
 from plumecast.llm.token_store import read_tokens, write_tokens
 from plumecast.llm.tokenizing import tokenizer_file
-from plumecast.llm.unigram import UnigramModel
+from plumecast.llm.unigram import UnigramModel, words_of
 from plumecast.llm.vector_search import quantize, top_k
 from plumecast.storage import output_folder, scratch_folder
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
 STORE_END_ID, PACKING_END_ID = 2, 1
 SEQUENCE_TOKENS, CONTEXT_TOKENS = 2048, 4096
+CONTEXT_BYTES = 4
 QUALITY_THRESHOLD = 0.7
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 # Anyone can undo pseudonyms that are made with this. Pass a secret of your own for real data.
@@ -102,14 +104,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a byte model and by a word baseline, both learnt from nine tenths of them."""
     documents, held_out = read_table(spark, data_dir, "documents"), _fold(10).eqNullSafe(0)
     training = documents.where(~held_out)
-    words = UnigramModel.fit(training).score(documents).withColumnRenamed("score", "base_score")
-    letters = PpmModel.fit(training).score(documents)
-    document = F.struct(*DOCUMENT).alias("document")
-    once = letters.groupBy(document).agg(F.min("score").alias("score"), F.max("bits_per_byte").alias("bits_per_byte"))
-    return (
-        words.select("*", document)
-        .join(once.hint("merge"), "document")
-        .select("doc_id", held_out.alias("held_out"), *words.drop(*DOCUMENT).columns, "score", "bits_per_byte")
+    word_counts, gram_counts = count_keys(texts(training), words_of, grams_of(CONTEXT_BYTES))
+    base, model = UnigramModel(word_counts, training.count()), PpmModel(gram_counts, CONTEXT_BYTES)
+    return sum_values(texts(documents), words=base.lookup(), grams=model.lookup()).select(
+        "doc_id", held_out.alias("held_out"), *base.scores(F.col("words"), "base_score"), *model.scores(F.col("grams"))
     )
 
 

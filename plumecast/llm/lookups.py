@@ -1,13 +1,18 @@
-"""Counting the keys of texts, such as words, and adding up per text what a large table says about its keys."""
+"""Counting the keys of texts, such as words, and adding up per text what a large table says about its keys.
 
+Both take several kinds of keys at once, so that models which are used together read the texts together.
+"""
+
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from plumecast.execution import materialize, shuffle_join, skew_join
 from plumecast.llm.batches import as_lists, list_sizes, positions, run_sums, slabs
@@ -18,26 +23,45 @@ _PENDING_COUNTS = 2**20
 _MAX_KEY_BYTES = 64
 
 
-def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
-    """The `count` of every `key` in the column `text`, materialized. Tasks add up their counts before the shuffle."""
+class Lookup(NamedTuple):
+    """Where the values of a text's keys are found.
+
+    `frequent` holds `key` and the value columns for a bounded number of keys; it is broadcast and settles
+    most occurrences on the spot. All other keys are shuffled: `look_up` gets them as a table of distinct
+    `key`s and must give the values of each. No sum depends on which keys are frequent.
+    """
+
+    keys_of: KeysOf
+    frequent: pa.Table
+    look_up: Callable[[DataFrame], DataFrame]
+
 
-    def merged(parts: list[pa.StructArray]) -> list[pa.RecordBatch]:
+def count_keys(texts: DataFrame, *kinds: KeysOf) -> list[DataFrame]:
+    """Per kind the `count` of every `key` in the column `text`, materialized. Tasks add up before the shuffle."""
+    names = {f"key_{number}": keys_of for number, keys_of in enumerate(kinds)}
+    key_types = {name: keys_of(pa.array([""])).type.value_type for name, keys_of in names.items()}
+    schema = pa.schema(key_types | {"count": pa.int64()})
+
+    def merged(name: str, parts: list[pa.StructArray]) -> list[pa.RecordBatch]:
         counts = pa.Table.from_struct_array(pa.chunked_array(parts))
         totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return totals.select(["values", "counts_sum"]).rename_columns(["key", "count"]).to_batches()
+        blank = {other: pa.nulls(len(totals), key_type) for other, key_type in key_types.items()}
+        return pa.table(blank | {name: totals["values"], "count": totals["counts_sum"]}).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        pending = defaultdict(list)
         for rows in slabs(batches):
-            parts.append(keys_of(rows["text"]).flatten().value_counts())
-            if sum(map(len, parts)) > _PENDING_COUNTS:
-                yield from merged(parts)
-                parts = []
-        if parts:
-            yield from merged(parts)
+            for name, keys_of in names.items():
+                pending[name].append(keys_of(rows["text"]).flatten().value_counts())
+                if sum(map(len, pending[name])) > _PENDING_COUNTS:
+                    yield from merged(name, pending.pop(name))
+        for name, parts in pending.items():
+            yield from merged(name, parts)
 
-    partial = texts.select("text").mapInArrow(count, f"key {key_type}, count long")
-    return materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
+    partial = texts.select("text").mapInArrow(count, from_arrow_schema(schema))
+    totals = materialize(partial.groupBy(*names).agg(F.sum("count").alias("count")))
+    by_kind = [totals.select(F.col(name).alias("key"), "count").dropna() for name in names]
+    return by_kind if len(kinds) == 1 else list(map(materialize, by_kind))
 
 
 def frequent_keys(counts: DataFrame, most: int) -> DataFrame:
@@ -52,47 +76,42 @@ def frequent_keys(counts: DataFrame, most: int) -> DataFrame:
     return short.where(magnitude >= lowest)
 
 
-def sum_values(
-    rows: DataFrame, keys_of: KeysOf, frequent: pa.Table, look_up: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """`rows` with `text` replaced by its number of `keys` and by the sum over them of each value column.
-
-    `frequent` holds `key` and the value columns for a bounded number of keys; it is broadcast and settles
-    most occurrences on the spot. All other keys are shuffled: `look_up` gets them as a table of distinct
-    `key`s and must give the values of each. The sums do not depend on which keys are frequent.
-    """
+def sum_values(rows: DataFrame, **lookups: Lookup) -> DataFrame:
+    """`rows` with `text` replaced by a struct per lookup: the number of its `keys`, and the sum of each value."""
     kept = [name for name in rows.columns if name != "text"]
-    names = [name for name in frequent.column_names if name != "key"]
-    shared = rows.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
+    context, cutters = rows.sparkSession.sparkContext, {name: lookup.keys_of for name, lookup in lookups.items()}
+    shared = context.broadcast({name: lookup.frequent.combine_chunks() for name, lookup in lookups.items()})
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value["key"].combine_chunks()
-        # A key that is not frequent has the place -1, and there a zero stands.
-        values = {name: np.append(shared.value[name].to_numpy(), 0) for name in names}
         for some in slabs(batches):
-            lists = keys_of(some["text"])
-            sizes, keys = list_sizes(lists), lists.flatten()
-            coded = keys.dictionary_encode()
-            places, codes = positions(coded.dictionary, known), coded.indices.to_numpy()
-            is_rare = (places < 0).take(codes)
-            yield pa.record_batch(
-                {name: some[name] for name in kept}
-                | {"keys": sizes}
-                | {name: run_sums(column[places].take(codes), sizes) for name, column in values.items()}
-                | {"rare": as_lists(keys.filter(is_rare), run_sums(is_rare, sizes))}
-            )
-
-    types = {field.name: from_arrow_type(field.type) for field in frequent.schema}
-    added = {"keys": LongType()} | {name: types[name] for name in names} | {"rare": ArrayType(types["key"])}
-    schema = StructType([rows.schema[name] for name in kept] + [StructField(*field) for field in added.items()])
+            sums = {name: _settled(keys_of(some["text"]), shared.value[name]) for name, keys_of in cutters.items()}
+            yield pa.record_batch({name: some[name] for name in kept} | sums)
+
+    added = {name: _settled(own.keys_of(pa.array([""])), own.frequent[:0]).type for name, own in lookups.items()}
+    schema = StructType([rows.schema[name] for name in kept] + from_arrow_schema(pa.schema(added)).fields)
     settled = materialize(rows.mapInArrow(settle, schema).withColumn("row", F.monotonically_increasing_id()))
 
-    rare = settled.select("row", F.explode("rare").alias("key"))
-    wanted = materialize(rare.groupBy("key").count())
-    rest = (
-        skew_join(rare, look_up(wanted.select("key")), ["key"], salt_by=["row"], key_counts=wanted)
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
-    )
-    totals = ((F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in names)
-    return shuffle_join(settled.drop("rare"), rest, ["row"], "left").select(*kept, "keys", *totals)
+    summed = settled.withColumns({name: F.col(name).dropFields("rare") for name in lookups})
+    for name, lookup in lookups.items():
+        values = [value for value in lookup.frequent.column_names if value != "key"]
+        rare = settled.select("row", F.explode(f"{name}.rare").alias("key"))
+        wanted = materialize(rare.groupBy("key").count())
+        found = skew_join(rare, lookup.look_up(wanted.select("key")), ["key"], salt_by=["row"], key_counts=wanted)
+        rest = found.groupBy("row").agg(F.struct(*(F.sum(value).alias(value) for value in values)).alias("rest"))
+        totals = ((F.col(name)[value] + F.coalesce(f"rest.{value}", F.lit(0))).alias(value) for value in values)
+        joined = shuffle_join(summed, rest, ["row"], "left")
+        summed = joined.withColumn(name, F.struct(f"{name}.keys", *totals)).drop("rest")
+    return summed.drop("row")
+
+
+def _settled(lists: pa.ListArray, frequent: pa.Table) -> pa.StructArray:
+    """For each list the number of its `keys`, the sums of the frequent ones' values, and the `rare` ones."""
+    sizes, keys = list_sizes(lists), lists.flatten()
+    coded = keys.dictionary_encode()
+    places, codes = positions(coded.dictionary, frequent["key"].combine_chunks()), coded.indices.to_numpy()
+    is_rare = (places < 0).take(codes)
+    # A key that is not frequent has the place -1, and there a zero stands.
+    values = {name: np.append(frequent[name].to_numpy(), 0) for name in frequent.column_names if name != "key"}
+    sums = {name: run_sums(column[places].take(codes), sizes) for name, column in values.items()}
+    rare = as_lists(keys.filter(is_rare), run_sums(is_rare, sizes))
+    return pa.record_batch({"keys": sizes, **sums, "rare": rare}).to_struct_array()

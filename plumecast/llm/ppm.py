@@ -14,13 +14,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.execution import task_count
 from plumecast.llm.batches import as_lists, bounds_of, byte_sizes, joined_bytes, ranges
 from plumecast.llm.corpus import DOCUMENT, texts, versioned
-from plumecast.llm.lookups import count_keys, frequent_keys, sum_values
+from plumecast.llm.lookups import KeysOf, Lookup, count_keys, frequent_keys, sum_values
 
 # No UTF-8 text holds this byte. It fills the context before a text and is predicted once at its end.
 BOUNDARY = b"\xff"
@@ -37,6 +37,13 @@ def _grams(texts: pa.Array, order: int) -> pa.ListArray:
     return as_lists((windows >> np.uint64(56 - 8 * order)).view(np.int64)[begins_gram], sizes)
 
 
+def grams_of(order: int) -> KeysOf:
+    """What a model of that order counts in a text."""
+    if not 2 <= order <= 6:
+        raise ValueError("order must be from 2 to 6")
+    return partial(_grams, order=order)
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Places in sorted `keys`; one beyond the last for what is absent."""
     places = np.searchsorted(keys, wanted)
@@ -96,9 +103,7 @@ class PpmModel:
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 4) -> "PpmModel":
         """Count all bytes of all rows' texts, with A to Z in lower case, in contexts of up to `order` bytes."""
-        if not 2 <= order <= 6:
-            raise ValueError("order must be from 2 to 6")
-        return cls(count_keys(texts(documents), partial(_grams, order=order), "long"), order)
+        return cls(*count_keys(texts(documents), grams_of(order)), order)
 
     def score(self, documents: DataFrame, broadcast_grams: int = 2**19) -> DataFrame:
         """`doc_id`, `version`, the log10 probability `score` and `bits_per_byte` of every row.
@@ -107,7 +112,15 @@ class PpmModel:
         without an id are scored like any other. A model that has seen nothing spends eight bits on each byte.
         Texts of any length are scored whole, other columns are ignored, and no rows give no rows.
         """
-        spark, order = documents.sparkSession, self.order
+        sums = sum_values(versioned(documents), grams=self.lookup(broadcast_grams))
+        return sums.select(*DOCUMENT, *self.scores(F.col("grams")))
+
+    def scores(self, sums: Column) -> list[Column]:
+        """The columns of `score`, from the sums of the model's `lookup`."""
+        return [sums["score"].alias("score"), (-sums["score"] * math.log2(10) / sums["keys"]).alias("bits_per_byte")]
+
+    def lookup(self, broadcast_grams: int = 2**19) -> Lookup:
+        spark, order = self.counts.sparkSession, self.order
         # The first two levels follow from the counts of byte pairs, of which there are at most 65,536.
         pairs = self.counts.groupBy(F.col("key").bitwiseAND(0xFFFF)).agg(F.sum("count"), F.count("*")).toArrow()
         top = spark.sparkContext.broadcast((pairs[0].to_numpy(), pairs[1].to_numpy()))
@@ -132,7 +145,4 @@ class PpmModel:
                 .applyInArrow(price_subtrees, "key long, score double")
             )
 
-        frequent = price(frequent_keys(self.counts, broadcast_grams)).toArrow()
-        bits = -F.col("score") * math.log2(10) / F.col("keys")
-        sums = sum_values(versioned(documents), partial(_grams, order=order), frequent, price)
-        return sums.select(*DOCUMENT, "score", bits.alias("bits_per_byte"))
+        return Lookup(grams_of(order), price(frequent_keys(self.counts, broadcast_grams)).toArrow(), price)

@@ -2,19 +2,20 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.execution import shuffle_join
 from plumecast.llm.batches import split_words
 from plumecast.llm.corpus import DOCUMENT, texts, versioned
-from plumecast.llm.lookups import count_keys, frequent_keys, sum_values
+from plumecast.llm.lookups import Lookup, count_keys, frequent_keys, sum_values
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
+def words_of(texts: pa.Array) -> pa.ListArray:
     return split_words(pc.ascii_lower(texts))
 
 
@@ -24,12 +25,13 @@ class UnigramModel:
 
     counts: DataFrame
     documents: int
+    smoothing: float = 0.1
 
     @classmethod
     def fit(cls, documents: DataFrame) -> "UnigramModel":
-        return cls(count_keys(texts(documents), _words, "string"), documents.count())
+        return cls(*count_keys(texts(documents), words_of), documents.count())
 
-    def score(self, documents: DataFrame, smoothing: float = 0.1, broadcast_words: int = 2**19) -> DataFrame:
+    def score(self, documents: DataFrame, broadcast_words: int = 2**19) -> DataFrame:
         """`doc_id`, `version`, `n_tokens`, `n_known`, `train_tokens` and the log10 probability `score` of every row.
 
         A token seen c times among N, of which V are distinct, has the probability (c + s) / (N + s * (V + 1)).
@@ -37,26 +39,31 @@ class UnigramModel:
         Repeated rows and rows without an id are counted and scored like any other. Texts of any length are scored
         whole, other columns are ignored, and no rows give no rows.
         """
-        words, kinds = self.counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        tokens, end_known = words + self.documents, int(self.documents > 0)
-        total = tokens + smoothing * (kinds + end_known + 1)
+        sums = sum_values(versioned(documents), words=self.lookup(broadcast_words))
+        return sums.select(*DOCUMENT, *self.scores(F.col("words")))
+
+    def scores(self, sums: Column, name: str = "score") -> list[Column]:
+        """The columns of `score`, from the sums of the model's `lookup`."""
+        tokens, total = self._totals
+        return [
+            (sums["keys"] + 1).alias("n_tokens"),
+            (sums["known"] + int(self.documents > 0)).alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            (sums["score"] + math.log10((self.documents + self.smoothing) / total)).alias(name),
+        ]
 
+    def lookup(self, broadcast_words: int = 2**19) -> Lookup:
         def values(counted: DataFrame) -> DataFrame:
             count = F.coalesce("count", F.lit(0))
-            return counted.select(
-                "key", F.log10((count + smoothing) / total).alias("score"), (count > 0).cast("long").alias("known")
-            )
-
-        sums = sum_values(
-            versioned(documents),
-            _words,
-            values(frequent_keys(self.counts, broadcast_words)).toArrow(),
-            lambda keys: values(shuffle_join(keys, self.counts, ["key"], "left")),
-        )
-        return sums.select(
-            *DOCUMENT,
-            (F.col("keys") + 1).alias("n_tokens"),
-            (F.col("known") + end_known).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.col("score") + math.log10((self.documents + smoothing) / total)).alias("score"),
-        )
+            score = F.log10((count + self.smoothing) / self._totals[1])
+            return counted.select("key", score.alias("score"), (count > 0).cast("long").alias("known"))
+
+        frequent = values(frequent_keys(self.counts, broadcast_words)).toArrow()
+        return Lookup(words_of, frequent, lambda keys: values(shuffle_join(keys, self.counts, ["key"], "left")))
+
+    @cached_property
+    def _totals(self) -> tuple[int, float]:
+        """The number of training tokens, as counted and as smoothed."""
+        words, kinds = self.counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        tokens = words + self.documents
+        return tokens, tokens + self.smoothing * (kinds + (self.documents > 0) + 1)
