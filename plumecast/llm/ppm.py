@@ -5,6 +5,8 @@ with the `order` bytes before it, packed into a number whose lowest byte is the
 
 The context trie grows with the corpus and is never in one place. Below its first two levels it falls apart
 into subtrees by the last two bytes of the context; tasks build those and price the grams that lead into them.
+A subtree that is too large for one task is dealt out by its twigs, the nodes just above its leaves, which have at
+most 65,536 grams each. Every part then gets the summed counts of the nodes on the way to its twigs.
 """
 
 import math
@@ -17,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.execution import task_count
+from plumecast.execution import shuffle_join, task_count
 from plumecast.llm.batches import as_lists, bounds_of, byte_sizes, joined_bytes, ranges
 from plumecast.llm.corpus import DOCUMENT, texts, versioned
 from plumecast.llm.lookups import KeysOf, Lookup, count_keys, frequent_keys, sum_values
 
 # No UTF-8 text holds this byte. It fills the context before a text and is predicted once at its end.
 BOUNDARY = b"\xff"
-_GRAMS_PER_GROUP = 2**19
+_TOP_LEVELS = 2
 
 
 def _grams(texts: pa.Array, order: int) -> pa.ListArray:
@@ -93,12 +95,54 @@ def _log_probabilities(grams: np.ndarray, levels: list[_Level]) -> np.ndarray:
     return result
 
 
+def _context(depth: int) -> Column:
+    return F.shiftright("key", 8).bitwiseAND(256**depth - 1)
+
+
+def deal_subtrees(grams: DataFrame, order: int, group_size: int) -> DataFrame:
+    """The rows of `key` and `count`, each in a `group` of about `group_size` that holds all that its grams need.
+
+    A row counts in the levels from `shallowest` to `deepest`. The grams of a subtree that is cut count only from
+    their twigs down, and the nodes above come as rows of their own. At most 65,536 sizes are collected or broadcast.
+    """
+    spark, subtree, twig_depth = grams.sparkSession, _context(_TOP_LEVELS).alias("subtree"), order - 1
+    sizes = grams.groupBy(subtree).agg(F.count("*").alias("size")).toArrow()
+    groups = F.lit(max(task_count(spark), math.ceil(sizes["size"].to_numpy().sum() / group_size)))
+    large = sizes.filter(pc.field("size") > group_size)
+    if not len(large) or twig_depth <= _TOP_LEVELS:
+        whole = {"shallowest": F.lit(_TOP_LEVELS), "deepest": F.lit(order)}
+        return grams.withColumns(whole | {"group": F.pmod(F.hash(subtree), groups)})
+
+    part = F.coalesce(F.pmod(F.xxhash64(_context(twig_depth)), F.ceil(F.col("size") / group_size)), F.lit(0))
+    dealt = grams.select("*", subtree).join(F.broadcast(spark.createDataFrame(large)), "subtree", "left")
+    dealt = dealt.select(
+        *grams.columns,
+        F.when(F.col("size").isNull(), _TOP_LEVELS).otherwise(twig_depth).alias("shallowest"),
+        F.lit(order).alias("deepest"),
+        F.pmod(F.hash("subtree") + part, groups).alias("group"),
+    )
+
+    def node_at(depth: int) -> Column:
+        shortened = F.col("key").bitwiseAND(256 ** (depth + 1) - 1)
+        return F.struct(F.lit(depth).alias("deepest"), _context(depth).alias("node"), shortened.alias("key"))
+
+    path = F.inline(F.array(*map(node_at, range(_TOP_LEVELS, twig_depth))))
+    passed = dealt.where(F.col("shallowest") > _TOP_LEVELS).select(path, "count", "group")
+    totals = passed.where(F.col("count") > 0).groupBy("deepest", "node", "key").agg(F.sum("count").alias("count"))
+    above = shuffle_join(passed.select("deepest", "node", "group").distinct(), totals, ["deepest", "node"])
+    return dealt.unionByName(above.drop("node").withColumn("shallowest", F.col("deepest")))
+
+
 @dataclass(frozen=True)
 class PpmModel:
-    """The `count` of every gram (`key`) of the training texts; it may be stored as a table and loaded again."""
+    """The `count` of every gram (`key`) of the training texts; it may be stored as a table and loaded again.
+
+    A task builds the trie for about `group_size` grams at a time, which changes no score.
+    """
 
     counts: DataFrame
     order: int
+    group_size: int = 2**19
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 4) -> "PpmModel":
@@ -120,29 +164,25 @@ class PpmModel:
         return [sums["score"].alias("score"), (-sums["score"] * math.log2(10) / sums["keys"]).alias("bits_per_byte")]
 
     def lookup(self, broadcast_grams: int = 2**19) -> Lookup:
-        spark, order = self.counts.sparkSession, self.order
+        order = self.order
         # The first two levels follow from the counts of byte pairs, of which there are at most 65,536.
-        pairs = self.counts.groupBy(F.col("key").bitwiseAND(0xFFFF)).agg(F.sum("count"), F.count("*")).toArrow()
-        top = spark.sparkContext.broadcast((pairs[0].to_numpy(), pairs[1].to_numpy()))
-        groups = max(task_count(spark), math.ceil(pairs[2].to_numpy().sum() / _GRAMS_PER_GROUP))
+        pairs = self.counts.groupBy(F.col("key").bitwiseAND(0xFFFF)).agg(F.sum("count")).toArrow()
+        top = self.counts.sparkSession.sparkContext.broadcast((pairs[0].to_numpy(), pairs[1].to_numpy()))
 
         def price_subtrees(rows: pa.Table) -> pa.Table:
             grams, counts = rows["key"].to_numpy(), rows["count"].to_numpy()
+            shallowest, deepest = rows["shallowest"].to_numpy(), rows["deepest"].to_numpy()
             levels = []
             for depth in range(order + 1):
-                seen = top.value if depth < 2 else (grams[counts > 0], counts[counts > 0])
+                counted = (counts > 0) & (shallowest <= depth) & (depth <= deepest)
+                seen = top.value if depth < _TOP_LEVELS else (grams[counted], counts[counted])
                 levels.append(_Level(depth, *seen, levels[-1] if levels else None))
             wanted = grams[counts == 0]
             return pa.table({"key": wanted, "score": _log_probabilities(wanted, levels)})
 
         def price(grams: DataFrame) -> DataFrame:
-            subtree = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-            return (
-                self.counts.select("key", "count")
-                .union(grams.select("key", F.lit(0)))
-                .withColumn("group", F.pmod(F.xxhash64(subtree), F.lit(groups)))
-                .groupBy("group")
-                .applyInArrow(price_subtrees, "key long, score double")
-            )
+            rows = self.counts.select("key", "count").union(grams.select("key", F.lit(0)))
+            groups = deal_subtrees(rows, order, self.group_size).groupBy("group")
+            return groups.applyInArrow(price_subtrees, "key long, score double")
 
         return Lookup(grams_of(order), price(frequent_keys(self.counts, broadcast_grams)).toArrow(), price)
