@@ -2,19 +2,21 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.execution import materialize, skew_join
 from plumecast.storage import scratch_folder
 
+_SALTS = 4096
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it can reach, for links between `node` and `other`.
 
     A component's smallest node has no row. No step adds links, a chain of n nodes takes about log n
-    passes, and every pass is written to the shared folder. The many links into a popular node are only
-    reduced map-side, or joined with a salt.
+    passes, and every pass is written to the shared folder. The many links of a popular node are only
+    reduced map-side, or split by a salt.
     """
     edges = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
@@ -38,12 +40,18 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node its smallest parent, and hang its other parents below that one.
+    """Leave each node its smallest parent, and hang each of its other parents below a smaller one.
 
-    Many nodes may give the same new link; `via` tells these apart, so that they can be spread over tasks.
+    The parents first meet by salt, and only the smallest of each salt go on to meet each other. Many nodes may give
+    the same new link; `via` tells these apart, so that they can be spread over tasks.
     """
+
+    def smallest(name: str, salt: Column) -> Column:
+        return F.min(name).over(Window.partitionBy("node", salt))
+
     is_other = F.col("parent") != F.col("lowest")
-    return edges.withColumn("lowest", F.min("parent").over(Window.partitionBy("node"))).select(
+    by_salt = edges.withColumn("lowest", smallest("parent", F.pmod(F.xxhash64("parent"), F.lit(_SALTS))))
+    return by_salt.withColumn("lowest", smallest("lowest", F.when(is_other, F.col("parent")))).select(
         F.when(is_other, F.col("parent")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("parent"),
         F.col("node").alias("via"),

@@ -79,3 +79,9 @@ def test_components_of_a_chain_and_a_star(spark):
     expected = smallest_reachable({node for link in links for node in link}, links)
     found = dict(connected_components(spark.createDataFrame(table)).collect())
     assert found == {node: label for node, label in expected.items() if node != label}
+
+
+def test_a_node_with_more_parents_than_salts_joins_them_all(spark):
+    links = spark.range(1, 10_000).selectExpr("10000L AS node", "id AS other")
+    found = connected_components(links).collect()
+    assert sorted(found) == [(node, 1) for node in range(2, 10_001)]
