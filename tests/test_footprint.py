@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from plumecast.operators import features
+from plumecast.operators.clustering import cluster_by_shape
 from plumecast.plans.features import feature_job
 from plumecast.plans.inputs import source_series
-from plumecast.settings import FeatureSettings, SourceSettings
+from plumecast.settings import ClusterSettings, FeatureSettings, SourceSettings
 from plumecast.sources.tables import table_path
 from plumecast.storage import Folder, published
 from tests.building import write_tables
@@ -57,3 +58,11 @@ def test_a_feature_run_writes_the_same_gzipped_records_in_both_key_styles(run_di
     short, long = records("short_keys"), records("long_keys")
     assert len(short) == 24 * 3 and list(long[0]) == ["start", "target", "feat_dynamic_real", "feat_static_cat"]
     assert sorted(str(record.values()) for record in short) == sorted(str(record.values()) for record in long)
+
+
+def test_clustering_keeps_one_copy_of_the_series_however_many_passes_it_makes(spark):
+    shapes = enumerate(np.random.default_rng(0).normal(size=(30, 20)).tolist())
+    series = spark.createDataFrame([(str(n), "O3", shape) for n, shape in shapes], ["station", "target", "y"])
+    before = checkpoints(spark)
+    clustering = cluster_by_shape(series, "y", ClusterSettings(iterations=2))
+    assert len(checkpoints(spark) - before) == 1 and clustering.members.count() == 30
