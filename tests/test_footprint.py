@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from plumecast.operators import features
@@ -66,3 +67,9 @@ def test_clustering_keeps_one_copy_of_the_series_however_many_passes_it_makes(sp
     before = checkpoints(spark)
     clustering = cluster_by_shape(series, "y", ClusterSettings(iterations=2))
     assert len(checkpoints(spark) - before) == 1 and clustering.members.count() == 30
+
+
+@pytest.mark.parametrize("table", ["tracks", "features", "explanations"])
+def test_the_large_tables_of_a_run_are_compressed_with_zstandard(run_dir, table):
+    files = [pq.read_metadata(path) for path in Path(published(run_dir).path, table).rglob("part-*")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
