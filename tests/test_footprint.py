@@ -12,8 +12,9 @@ import pytest
 from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
 from plumecast.plans.features import feature_job
-from plumecast.plans.inputs import source_series
+from plumecast.plans.inputs import sound_channels, source_series
 from plumecast.settings import ClusterSettings, FeatureSettings, SourceSettings
+from plumecast.sources.feature_runs import FeatureRun
 from plumecast.sources.tables import table_path
 from plumecast.storage import Folder, published
 from tests.building import write_tables
@@ -73,3 +74,14 @@ def test_clustering_keeps_one_copy_of_the_series_however_many_passes_it_makes(sp
 def test_the_large_tables_of_a_run_are_compressed_with_zstandard(run_dir, table):
     files = [pq.read_metadata(path) for path in Path(published(run_dir).path, table).rglob("part-*")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_checking_the_records_of_a_published_run_leaves_no_shuffle_files(spark, run_dir, folder):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {path for local in folders for path in Path(local).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    channels = sound_channels(FeatureRun.published_in(run_dir).records(), folder)
+    assert shuffle_files() <= before
+    assert (channels.train.count(), channels.test.count()) == (24, 72)
