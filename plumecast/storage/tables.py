@@ -4,15 +4,17 @@ A batch is written to a new folder and then entered in a journal, together with
 `progress`. A stop at any moment thus leaves a table before or after a batch, and the note says which.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from plumecast.execution import distribute, materialize, task_count
+from plumecast.execution import materialize, task_count
 from plumecast.storage.folders import Folder, Journal, new_version
 
+_ROWS_PER_MERGE_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class _BatchTable:
@@ -80,18 +82,19 @@ class UpsertTable(_BatchTable):
         number, commit = self._journal.head()
         partitions = commit["partitions"] if commit else {}
         changes = materialize(changes)
-        touched = [f"part={part}" for (part,) in changes.select(self.partition).distinct().collect()]
+        sizes = changes.select(self.partition.alias("part")).groupBy("part").count()
+        touched = {f"part={part}": rows for part, rows in sizes.collect()}
         stored = self._scan([partitions[name] for name in touched if name in partitions])
 
-        # The fewer partitions a batch touches, the more tasks and files share each of them.
-        shard = F.pmod(F.xxhash64(*self.keys), F.lit(max(1, task_count(self.folder.spark) // max(1, len(touched)))))
-        placed = changes.unionByName(stored).withColumns({"part": self.partition, "shard": shard})
+        # Even ranges split a large partition over many tasks, and still give each task only a few files to write.
+        tasks = math.ceil((sum(touched.values()) + stored.count()) / _ROWS_PER_MERGE_TASK)
+        placed = changes.unionByName(stored).withColumn("part", self.partition)
         merged = (
-            distribute(placed, "part", "shard")
-            .groupBy("part", "shard", *self.keys)
+            placed.repartitionByRange(max(tasks, task_count(self.folder.spark)), "part", *self.keys)
+            .groupBy("part", *self.keys)
             .agg(*(merge.alias(name) for name, merge in self.merges.items()))
         )
         with new_version(self.folder) as version:
-            merged.drop("shard").write.parquet(version.path, mode="append", partitionBy="part")
+            merged.write.parquet(version.path, mode="append", partitionBy="part")
         partitions |= {name: f"{version.name}/{name}" for name in touched}
         self._journal.append({"partitions": partitions, "progress": progress}, after=number)

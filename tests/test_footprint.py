@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
@@ -16,7 +17,7 @@ from plumecast.plans.inputs import sound_channels, source_series
 from plumecast.settings import ClusterSettings, FeatureSettings, SourceSettings
 from plumecast.sources.feature_runs import FeatureRun
 from plumecast.sources.tables import table_path
-from plumecast.storage import Folder, published
+from plumecast.storage import Folder, UpsertTable, published, tables
 from tests.building import write_tables
 
 
@@ -85,3 +86,16 @@ def test_checking_the_records_of_a_published_run_leaves_no_shuffle_files(spark,
     channels = sound_channels(FeatureRun.published_in(run_dir).records(), folder)
     assert shuffle_files() <= before
     assert (channels.train.count(), channels.test.count()) == (24, 72)
+
+
+def rows_per_file(table):
+    return [pq.read_metadata(urlparse(path).path).num_rows for path in table.inputFiles()]
+
+
+def test_an_upsert_splits_a_large_partition_over_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_PER_MERGE_TASK", 100)
+    table = UpsertTable(folder, "key bigint, n bigint", ["key"], {"n": F.sum("n")}, F.least("key", F.lit(4)))
+    for keys in (1000, 5):
+        table.add(spark.range(keys).selectExpr("id AS key", "1L AS n"), {})
+        assert max(rows_per_file(table.read())) < 200
+    assert dict(table.read().collect()) == {key: 1 + (key < 5) for key in range(1000)}
