@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from plumecast import execution
 from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
+from plumecast.plans import attributions
 from plumecast.plans.features import feature_job
 from plumecast.plans.inputs import sound_channels, source_series
-from plumecast.settings import ClusterSettings, FeatureSettings, SourceSettings
+from plumecast.settings import ClusterSettings, FeatureSettings, SourceSettings, SurrogateSettings
 from plumecast.sources.feature_runs import FeatureRun
 from plumecast.sources.tables import table_path
 from plumecast.storage import Folder, UpsertTable, published, tables
@@ -99,3 +101,15 @@ def test_an_upsert_splits_a_large_partition_over_tasks(spark, folder, monkeypatc
         table.add(spark.range(keys).selectExpr("id AS key", "1L AS n"), {})
         assert max(rows_per_file(table.read())) < 200
     assert dict(table.read().collect()) == {key: 1 + (key < 5) for key in range(1000)}
+
+
+@pytest.fixture
+def twelve_parts(readings_dir, monkeypatch):
+    """Let the readings count as twelve parts, although they are a single split."""
+    size = Path(table_path(readings_dir, "readings")).stat().st_size
+    monkeypatch.setattr(execution, "_BYTES_PER_FINE_PART", size // 12 + 1)
+
+
+def test_bundles_are_sorted_and_written_a_few_at_a_time(spark, readings_dir, folder, twelve_parts):
+    bundles = attributions.export_attribution_bundles(spark, readings_dir, folder.path, SurrogateSettings(trees=2))
+    assert bundles.count() == 24 and len(bundles.inputFiles()) > 8
