@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.calendars import Calendar, label_of, step_of
-from plumecast.execution import distribute, materialize_leanly
+from plumecast.execution import distribute_finely, materialize_leanly
 from plumecast.functions.numbers import stable_sum
 from plumecast.operators.series import SERIES, with_knots
 from plumecast.settings import TARGETS
@@ -48,7 +48,7 @@ class Panel:
         """Gather `period_means` by station. A station has at most one per step of the calendar."""
         columns = periods.drop("station").columns
         timeline = F.sort_array(F.collect_list(F.struct(*columns))).alias("timeline")
-        stations = distribute(periods, "station").groupBy("station").agg(timeline)
+        stations = distribute_finely(periods, "station").groupBy("station").agg(timeline)
         return cls(stations.selectExpr("station", *(f"timeline.{name}" for name in columns)), tuple(targets), frequency)
 
     def materialized(self) -> tuple["Panel", Calendar]:
@@ -86,7 +86,7 @@ class Panel:
 
     def _periods(self, calendar: Calendar | None = None) -> DataFrame:
         # Every later window or grouping by station or by series reuses this partitioning.
-        stations, places = distribute(self.stations, "station"), range(len(self.targets))
+        stations, places = distribute_finely(self.stations, "station"), range(len(self.targets))
         arrays = stations.drop("station").columns
         if calendar is None:
             return stations.select("station", F.inline(F.arrays_zip(*arrays)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plumecast import execution
 from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
-from plumecast.plans import attributions
+from plumecast.plans import attributions, profiling
 from plumecast.plans.features import feature_job
 from plumecast.plans.inputs import sound_channels, source_series
 from plumecast.settings import ClusterSettings, FeatureSettings, SourceSettings, SurrogateSettings
@@ -113,3 +113,8 @@ def twelve_parts(readings_dir, monkeypatch):
 def test_bundles_are_sorted_and_written_a_few_at_a_time(spark, readings_dir, folder, twelve_parts):
     bundles = attributions.export_attribution_bundles(spark, readings_dir, folder.path, SurrogateSettings(trees=2))
     assert bundles.count() == 24 and len(bundles.inputFiles()) > 8
+
+
+def test_concordance_gets_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
+    result = profiling.target_concordance(spark, readings_dir)
+    assert result.rdd.getNumPartitions() == 12 and [row.n for row in result.collect()] == [84] * 36
