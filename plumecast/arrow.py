@@ -85,13 +85,29 @@ def map_batches(
             size = min(_ROWS_PER_CALL, 1 + batch.num_rows * _BYTES_PER_CALL // max(batch.nbytes, 1))
             for start in range(0, batch.num_rows, size):
                 rows = batch.slice(start, size)
-                results = zip(*function(*(to_numpy(rows[name]) for name in reads)))
-                columns = [from_numpy(values, kind) for values, kind in zip(results, kinds, strict=True)]
-                yield pa.record_batch([rows[name] for name in keep] + columns, names=names)
+                for results in _portions(function(*(to_numpy(rows[name]) for name in reads))):
+                    columns = [from_numpy(values, kind) for values, kind in zip(zip(*results), kinds, strict=True)]
+                    yield pa.record_batch([rows[name][: len(results)] for name in keep] + columns, names=names)
+                    rows = rows.slice(len(results))
+                if rows.num_rows:
+                    raise ValueError(f"the function gave no result for {rows.num_rows} rows")
 
     return frame.select(*dict.fromkeys([*keep, *reads])).mapInArrow(run, schema)
 
 
+def _portions(results: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """A few megabytes of results at a time; they may be far larger than the rows they come from."""
+    portion, size = [], 0
+    for result in results:
+        portion.append(result)
+        size += sum(getattr(value, "nbytes", 0) for value in result)
+        if size >= _BYTES_PER_CALL:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def map_rows(
     frame: DataFrame, function: Callable[..., tuple], *, reads: Sequence[str], returns: str, keep: Sequence[str]
 ) -> DataFrame:

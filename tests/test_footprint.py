@@ -6,11 +6,12 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from plumecast import execution
+from plumecast import arrow, execution
 from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
 from plumecast.plans import attributions, profiling
@@ -118,3 +119,13 @@ def test_bundles_are_sorted_and_written_a_few_at_a_time(spark, readings_dir, fol
 def test_concordance_gets_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
     result = profiling.target_concordance(spark, readings_dir)
     assert result.rdd.getNumPartitions() == 12 and [row.n for row in result.collect()] == [84] * 36
+
+
+def test_results_far_larger_than_their_rows_are_handed_on_in_portions(spark, monkeypatch):
+    frame = spark.range(1)
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda _, run, schema: run)
+    run = arrow.map_rows(frame, lambda n: (np.full(2**17, n),), reads=["id"], returns="wide array<long>", keep=["id"])
+    batches = list(run([pa.record_batch({"id": range(20)})]))
+    assert [batch.num_rows for batch in batches] == [8, 8, 4]
+    table = pa.Table.from_batches(batches)
+    assert table["id"].to_pylist() == [row[-1] for row in arrow.to_numpy(table["wide"])] == list(range(20))
