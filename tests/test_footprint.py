@@ -129,3 +129,8 @@ def test_results_far_larger_than_their_rows_are_handed_on_in_portions(spark, mon
     assert [batch.num_rows for batch in batches] == [8, 8, 4]
     table = pa.Table.from_batches(batches)
     assert table["id"].to_pylist() == [row[-1] for row in arrow.to_numpy(table["wide"])] == list(range(20))
+
+
+def test_correlations_get_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
+    result = profiling.target_correlations(spark, readings_dir)
+    assert result.rdd.getNumPartitions() == 12 and [row.n for row in result.collect()] == [84] * 36
