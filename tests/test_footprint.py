@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plumecast import arrow, execution
 from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
+from plumecast.operators.imputation import impute_nearest
 from plumecast.plans import attributions, profiling
 from plumecast.plans.features import feature_job
 from plumecast.plans.inputs import sound_channels, source_series
@@ -134,3 +135,11 @@ def test_results_far_larger_than_their_rows_are_handed_on_in_portions(spark, mon
 def test_correlations_get_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
     result = profiling.target_correlations(spark, readings_dir)
     assert result.rdd.getNumPartitions() == 12 and [row.n for row in result.collect()] == [84] * 36
+
+
+def test_a_task_fills_only_so_many_series_however_large_the_network_is(spark):
+    series = spark.range(9000).selectExpr("string(id) AS station", "'O3' AS target", "array(1D, id, NULL) AS value")
+    filled = impute_nearest(execution.materialize(series), "value", 3).withColumn("task", F.spark_partition_id())
+    rows = filled.toPandas()
+    assert len(rows) == 9000 and rows.task.value_counts().max() < 1200
+    assert all(value[2] == (1 + int(station)) / 2 for station, value in zip(rows.station, rows.value))
