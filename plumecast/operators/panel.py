@@ -18,9 +18,14 @@ def period_means(observations: DataFrame, frequency: str = "D", targets: Mapping
 
     This is the only step that sees raw readings. Each task sums its own rows first and the shuffle key
     includes the period, so a station that sends a third of all readings weighs no more than any other.
+
+    Hours are about as many as readings, so a task that summed them first would hold its whole split in a hash
+    table. They are dealt into small parts by that same key before they are summed.
     """
-    step = step_of(F.col("ts" if frequency == "H" else "day"), frequency)
-    return observations.groupBy("station", step.alias("step")).agg(
+    stepped = observations.withColumn("step", step_of(F.col("ts" if frequency == "H" else "day"), frequency))
+    if frequency == "H":
+        stepped = distribute_finely(stepped, "station", "step")
+    return stepped.groupBy("station", "step").agg(
         *((stable_sum(F.col(name)) / F.count(name)).alias(f"mean_{i}") for i, name in enumerate(targets.values())),
         *(F.count(name).alias(f"n_{i}") for i, name in enumerate(targets.values())),
     )

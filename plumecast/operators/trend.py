@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.arrow import map_batches, map_rows
-from plumecast.execution import distribute
+from plumecast.execution import distribute, distribute_finely
 from plumecast.operators.series import SERIES, spanning
 from plumecast.settings import TrendSettings
 
@@ -95,7 +95,7 @@ def forecast_trend(
             filled = np.interp(np.arange(known[-1] + 1), known, known_values)
             yield (fit(filled, len(filled) + horizon)[len(filled) :].copy(),)
 
-    knots = distribute(spanning(series, _FOUR_WEEKS[frequency]), *SERIES).selectExpr(
+    knots = distribute_finely(spanning(series, _FOUR_WEEKS[frequency]), *SERIES).selectExpr(
         *SERIES, "last_step", "transform(knots, knot -> knot.step - first_step) AS offsets", "knots.value"
     )
     keep = [*SERIES, "last_step"]
