@@ -15,11 +15,13 @@ from plumecast import arrow, execution
 from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
 from plumecast.operators.imputation import impute_nearest
+from plumecast.operators.panel import period_means
 from plumecast.plans import attributions, covariates, profiling
 from plumecast.plans.features import feature_job
 from plumecast.plans.inputs import sound_channels, source_series
 from plumecast.settings import ClusterSettings, FeatureSettings, SourceSettings, SurrogateSettings
 from plumecast.sources.feature_runs import FeatureRun
+from plumecast.sources.readings import read_observations
 from plumecast.sources.tables import table_path
 from plumecast.storage import Folder, UpsertTable, published, tables
 from tests.building import write_tables
@@ -148,3 +150,8 @@ def test_a_task_fills_only_so_many_series_however_large_the_network_is(spark):
 def test_hourly_forecasts_get_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
     result = covariates.hourly_trend_season_forecast(spark, readings_dir)
     assert result.rdd.getNumPartitions() == 12 and len(result.collect()) == 24 * 15
+
+
+def test_the_hours_of_one_split_are_summed_in_many_tasks(spark, readings_dir, twelve_parts):
+    hours = period_means(read_observations(spark, readings_dir), "H")
+    assert hours.rdd.getNumPartitions() == 12 and len(hours.collect()) == 6 * 84
