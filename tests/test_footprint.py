@@ -19,7 +19,7 @@ from plumecast.operators.panel import period_means
 from plumecast.plans import attributions, covariates, profiling
 from plumecast.plans.features import feature_job
 from plumecast.plans.inputs import sound_channels, source_series
-from plumecast.settings import ClusterSettings, FeatureSettings, SourceSettings, SurrogateSettings
+from plumecast.settings import ClusterSettings, FeatureSettings, SmoothingSettings, SourceSettings, SurrogateSettings
 from plumecast.sources.feature_runs import FeatureRun
 from plumecast.sources.readings import read_observations
 from plumecast.sources.tables import table_path
@@ -155,3 +155,8 @@ def test_hourly_forecasts_get_more_tasks_as_the_readings_grow(spark, readings_di
 def test_the_hours_of_one_split_are_summed_in_many_tasks(spark, readings_dir, twelve_parts):
     hours = period_means(read_observations(spark, readings_dir), "H")
     assert hours.rdd.getNumPartitions() == 12 and len(hours.collect()) == 6 * 84
+
+
+def test_smoothing_gets_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
+    result = covariates.smoothing_covariate(spark, readings_dir, SmoothingSettings(max_season=15, holdout=14))
+    assert result.rdd.getNumPartitions() == 12 and len(result.collect()) == 24 * (87 + 15)
