@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from plumecast import arrow, execution
+from plumecast import arrow, execution, streaming
 from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
 from plumecast.operators.imputation import impute_nearest
@@ -20,9 +20,10 @@ from plumecast.plans import attributions, covariates, profiling
 from plumecast.plans.features import feature_job
 from plumecast.plans.inputs import sound_channels, source_series
 from plumecast.settings import ClusterSettings, FeatureSettings, SmoothingSettings, SourceSettings, SurrogateSettings
+from plumecast.sinks.daily_means import read_daily_means
 from plumecast.sources.feature_runs import FeatureRun
 from plumecast.sources.readings import read_observations
-from plumecast.sources.tables import table_path
+from plumecast.sources.tables import stream_table, table_path
 from plumecast.storage import Folder, UpsertTable, published, tables
 from tests.building import write_tables
 
@@ -160,3 +161,10 @@ def test_the_hours_of_one_split_are_summed_in_many_tasks(spark, readings_dir, tw
 def test_smoothing_gets_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
     result = covariates.smoothing_covariate(spark, readings_dir, SmoothingSettings(max_season=15, holdout=14))
     assert result.rdd.getNumPartitions() == 12 and len(result.collect()) == 24 * (87 + 15)
+
+
+def test_a_streamed_month_is_merged_by_several_tasks(spark, readings_dir, folder, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_PER_MERGE_TASK", 200)
+    streaming.start_daily_means(stream_table(spark, readings_dir, "readings"), folder).awaitTermination()
+    sizes = rows_per_file(read_daily_means(folder))
+    assert sum(sizes) == 24 * 84 and max(sizes) < 400
