@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.calendars import labelled_step
-from plumecast.execution import distribute, materialize, materialize_by
+from plumecast.execution import distribute_finely, materialize, materialize_by
 from plumecast.functions.numbers import denoised
 from plumecast.operators.autoencoder import train_autoencoder
 from plumecast.operators.interpolation import interpolate, with_values
@@ -85,7 +85,7 @@ def tail_anomaly_signals(
 ) -> DataFrame:
     """From raw readings to smoothed anomaly signals: resample, fill, scale, score the tails, cut off and roll."""
     series, calendar = daily_series_and_calendar(spark, data_dir)
-    filled = with_robust_scaler(interpolate(distribute(series, *SERIES)), "filled")
+    filled = with_robust_scaler(interpolate(distribute_finely(series, *SERIES)), "filled")
     cells = unpack(align(filled, calendar, "filled").withColumn("scaled", scaled("filled")), "filled", "scaled")
     return with_tail_signals(cells, "filled", settings).select(
         *SERIES, labelled_step(), "filled", "scaled", "score", "label", "score_smooth", "label_smooth"

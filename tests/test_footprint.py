@@ -16,7 +16,7 @@ from plumecast.operators import features
 from plumecast.operators.clustering import cluster_by_shape
 from plumecast.operators.imputation import impute_nearest
 from plumecast.operators.panel import period_means
-from plumecast.plans import attributions, covariates, ingestion, profiling
+from plumecast.plans import attributions, covariates, ingestion, profiling, signals
 from plumecast.plans.features import feature_job
 from plumecast.plans.inputs import sound_channels, source_series
 from plumecast.settings import ClusterSettings, FeatureSettings, SmoothingSettings, SourceSettings, SurrogateSettings
@@ -173,3 +173,8 @@ def test_a_streamed_month_is_merged_by_several_tasks(spark, readings_dir, folder
 def test_first_readings_get_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
     result = ingestion.first_reading_per_timestamp(spark, readings_dir)
     assert result.rdd.getNumPartitions() == 12 and [row.copies for row in result.collect()] == [1] * 6 * 84
+
+
+def test_tail_signals_get_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
+    result = signals.tail_anomaly_signals(spark, readings_dir)
+    assert result.rdd.getNumPartitions() == 12 and len(result.collect()) == 24 * 87
