@@ -13,18 +13,20 @@ from plumecast.operators.series import SERIES, with_knots
 from plumecast.settings import TARGETS
 
 
-def period_means(observations: DataFrame, frequency: str = "D", targets: Mapping[str, str] = TARGETS) -> DataFrame:
+def period_means(
+    observations: DataFrame, frequency: str = "D", targets: Mapping[str, str] = TARGETS, min_parts: int = 1
+) -> DataFrame:
     """One row per station and `step` with readings: `mean_i` and `n_i` for the target at each place i.
 
-    This is the only step that sees raw readings. Each task sums its own rows first and the shuffle key
-    includes the period, so a station that sends a third of all readings weighs no more than any other.
+    This is the only step that sees raw readings. The shuffle key includes the period, so a station that sends a
+    third of all readings is spread over all tasks.
 
-    Hours are about as many as readings, so a task that summed them first would hold its whole split in a hash
-    table. They are dealt into small parts by that same key before they are summed.
+    There may be as many hours or days as readings, so a task that summed them first would hold its whole split in
+    a hash table. They are dealt into small parts by that same key before they are summed, at least `min_parts`.
     """
     stepped = observations.withColumn("step", step_of(F.col("ts" if frequency == "H" else "day"), frequency))
-    if frequency == "H":
-        stepped = distribute_finely(stepped, "station", "step")
+    if frequency in ("H", "D"):
+        stepped = distribute_finely(stepped, "station", "step", at_least=min_parts)
     return stepped.groupBy("station", "step").agg(
         *((stable_sum(F.col(name)) / F.count(name)).alias(f"mean_{i}") for i, name in enumerate(targets.values())),
         *(F.count(name).alias(f"n_{i}") for i, name in enumerate(targets.values())),

@@ -178,3 +178,10 @@ def test_first_readings_get_more_tasks_as_the_readings_grow(spark, readings_dir,
 def test_tail_signals_get_more_tasks_as_the_readings_grow(spark, readings_dir, twelve_parts):
     result = signals.tail_anomaly_signals(spark, readings_dir)
     assert result.rdd.getNumPartitions() == 12 and len(result.collect()) == 24 * 87
+
+
+def test_the_days_of_one_split_are_dealt_out_before_any_task_sums_them(spark, readings_dir, twelve_parts):
+    days = period_means(read_observations(spark, readings_dir))
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan.partition("Exchange hashpartitioning")[2]
+    assert days.rdd.getNumPartitions() == 12 and [row.n_0 for row in days.collect()] == [1] * 6 * 84
