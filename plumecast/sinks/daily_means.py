@@ -23,9 +23,9 @@ def daily_means_table(folder: Folder) -> UpsertTable:
     )
 
 
-def daily_sums(observations: DataFrame) -> DataFrame:
-    """What observations add to the table."""
-    cells = by_target(period_means(observations), list(TARGETS)).where("n > 0")
+def daily_sums(observations: DataFrame, min_parts: int = 1) -> DataFrame:
+    """What observations add to the table, summed in at least `min_parts` tasks."""
+    cells = by_target(period_means(observations, min_parts=min_parts), list(TARGETS)).where("n > 0")
     return cells.select("station", "target", labelled_step(), F.expr("value * n AS total"), "n")
 
 

@@ -1,13 +1,18 @@
 """Daily means of a stream of readings."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from plumecast.settings import TARGETS
 from plumecast.sinks.daily_means import daily_means_table, daily_sums
 from plumecast.sources.readings import to_observations
 from plumecast.storage import Folder
 from plumecast.streaming.batches import maintain
 
+_READINGS_PER_TASK = 400_000
+
 
 def start_daily_means(readings: DataFrame, output: Folder, interval: str | None = None) -> StreamingQuery:
     """Add every reading to the day it was measured, however late it is. Read with `read_daily_means`.
@@ -15,4 +20,10 @@ def start_daily_means(readings: DataFrame, output: Folder, interval: str | None
     The running sums live in the table, not in the stream's state, so no watermark has to drop late
     readings to keep that state small.
     """
-    return maintain(daily_means_table(output), to_observations(readings), daily_sums, interval)
+    needed = readings.select("station", "date_text", *TARGETS.values())
+    return maintain(daily_means_table(output), needed, _batch_sums, interval)
+
+
+def _batch_sums(readings: DataFrame) -> DataFrame:
+    # A batch does not tell the size of its files, and a backlog may be of any size, so its rows are counted.
+    return daily_sums(to_observations(readings), math.ceil(readings.count() / _READINGS_PER_TASK))
